@@ -1,5 +1,7 @@
 """What a kind of CSV file holds, and the order feed that the ready-made jobs use."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -34,6 +36,11 @@ class Feed:
         if not self.key or not required.issuperset(self.key):
             raise ValueError(f"the key {self.key} must consist of required columns")
 
+    @classmethod
+    def of_table(cls, table_schema: StructType, key: list[str]) -> Feed:
+        """The feed whose files hold all of a table's columns but the stamps."""
+        return cls(StructType([field for field in table_schema if field.name not in STAMPS]), key)
+
     @property
     def columns(self) -> list[str]:
         """The names of the file's columns."""

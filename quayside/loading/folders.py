@@ -1,5 +1,7 @@
 """Loading the files of a landing folder, where the files themselves are the arrivals."""
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,13 +59,15 @@ class FolderLoader:
         with StagingTable(self.loader.dataset) as staging:
             positioned = staging.write(with_positions(text.coalesce(tasks)))
             blocks = measure(describe_blocks(positioned))
-            with_lines = blocks.rows.groupBy("object_name").agg(F.max("modified_at"))
-            arrivals = self._as_arrivals(self._unlogged_without_lines(listed).union(with_lines))
+            files = blocks.rows.select("object_name", "modified_at").union(self.unlogged(listed))
+            arrivals = self._as_arrivals(files.dropDuplicates(["object_name"]))
             self.loader.upsert(arrivals, number_lines(positioned, blocks.for_join), batch)
 
-    def _unlogged_without_lines(self, listed: Measured) -> DataFrame:
-        files = listed.rows.where(~is_csv("object_name") | (F.col("size_bytes") == 0))
-        if self._has_log():
+    def unlogged(self, listed: Measured) -> DataFrame:
+        """The listed files that give no lines and that the log does not have yet."""
+        is_empty = F.col("size_bytes") <= len(BOM_UTF8)
+        files = listed.rows.where(~is_csv("object_name") | is_empty)
+        if self.loader.has_log():
             files = lacking(self._addressed(files), self.loader.read_log(), ["source_file"])
         return files.select("object_name", "modified_at")
 
@@ -89,10 +93,7 @@ class FolderLoader:
     def _addressed(self, files: DataFrame) -> DataFrame:
         return files.withColumn("source_file", F.concat(F.lit(self._address), "object_name"))
 
-    def _has_log(self) -> bool:
-        return self.loader.log_table in self.loader.dataset.tables()
-
     def _last_arrival_seq(self) -> int:
-        if not self._has_log():
+        if not self.loader.has_log():
             return 0
         return self.loader.read_log().agg(F.max("arrival_seq")).first()[0] or 0

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from quayside.feed import ORDERS, Feed
 from quayside.loading.files import StagedFiles, stage_files
 from quayside.loading.outcomes import dead_letters, log_entries, with_status
-from quayside.loading.upserts import folders_holding
-from quayside.operators.backlog import Backlog
+from quayside.loading.upserts import backlog_for, folders_holding
 from quayside.operators.merge import latest_per_key, unmatched, upsert
 from quayside.session import in_parallel
 from quayside.sources.csv_lines import is_valid
@@ -48,6 +47,10 @@ class Loader:
         """The table as it is now."""
         return self.dataset.read(self.table)
 
+    def has_log(self) -> bool:
+        """Whether anything has been loaded yet."""
+        return self.log_table in self.dataset.tables()
+
     def read_log(self) -> DataFrame:
         """The outcome of every arrival so far."""
         return self.dataset.read(self.log_table)
@@ -95,14 +98,11 @@ class Loader:
 
     def _upsert(self, files: StagedFiles, lines: DataFrame, draft: Draft) -> None:
         draft.create(self.table, self.feed.table_schema)
-        rows = files.accepted_rows()
-        folders = folders_holding(draft, self.table, rows, self.feed.key)
-        backlog = Backlog(draft.read(self.table, folders), rows, self.feed.key, "arrival_seq")
+        backlog = backlog_for(draft, self.table, files.accepted_rows(), self.feed.key, "arrival_seq")
         outcomes = with_status(files.verdicts.rows, backlog.rejected_loads())
-        inserts = backlog.outcomes().select("arrival_seq", "rows_inserted")
         writes = [
-            lambda: draft.rewrite(self.table, folders, backlog.merged_table()),
-            lambda: self._log(draft, outcomes.join(inserts, "arrival_seq", "left")),
+            lambda: draft.rewrite(self.table, backlog.touched_parts, backlog.merged_table()),
+            lambda: self._log(draft, outcomes.join(backlog.inserts(), "arrival_seq", "left")),
         ]
         if self.keep_dead_letters:
             writes.append(

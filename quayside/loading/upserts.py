@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from quayside.feed import Feed
 from quayside.functions.text import or_unknown
 from quayside.operators.backlog import Backlog
-from quayside.operators.joins import having
+from quayside.operators.joins import attach
 from quayside.operators.merge import (
     Condition,
     always,
@@ -30,12 +30,19 @@ from quayside.storage.checkpoints import measure
 from quayside.storage.dataset import Dataset, Draft
 
 
-def folders_holding(draft: Draft, table: str, rows: DataFrame, key: Sequence[str]) -> list[str]:
-    """The table's folders that hold a key of ``rows``."""
+def folders_holding(draft: Draft, table: str, batch: DataFrame, key: Sequence[str]) -> list[str]:
+    """The table's folders that hold a key of a batch, which has one row per key."""
     if not draft.folders(table):
         return []
-    hits = having(draft.read_with_folder(table), rows, key).select(FOLDER_COLUMN).distinct()
-    return sorted(row[FOLDER_COLUMN] for row in hits.collect())
+    hits = attach(draft.read_with_folder(table), batch.select(*key), key, "left_semi")
+    return sorted(row[FOLDER_COLUMN] for row in hits.select(FOLDER_COLUMN).distinct().collect())
+
+
+def backlog_for(
+    draft: Draft, table: str, loads: DataFrame, key: Sequence[str], turn: str = "load_seq"
+) -> Backlog:
+    """The loads as a backlog against just those folders of the table that they touch."""
+    return Backlog(draft.read_with_folder(table), loads, key, turn, part=FOLDER_COLUMN)
 
 
 def upsert_batch(
@@ -113,10 +120,12 @@ def merge_backlog(dataset: Dataset, table: str, loads: DataFrame, key: Sequence[
     """Merge loads in order of ``load_seq``; list the rejected ones in ``<table>_rejected``."""
 
     def merge(draft: Draft) -> None:
-        folders = folders_holding(draft, table, loads, key)
-        backlog = Backlog(draft.read(table, folders), loads, key)
-        draft.rewrite(table, folders, backlog.merged_table())
-        draft.append(f"{table}_rejected", backlog.rejected_loads())
+        backlog = backlog_for(draft, table, loads, key)
+        in_parallel(
+            dataset.spark,
+            lambda: draft.rewrite(table, backlog.touched_parts, backlog.merged_table()),
+            lambda: draft.append(f"{table}_rejected", backlog.rejected_loads()),
+        )
 
     dataset.update(merge)
 

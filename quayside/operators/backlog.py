@@ -7,7 +7,6 @@ aggregates, and the table is rewritten once however many loads there are.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from quayside.operators.joins import attach, having
 from quayside.operators.merge import retained
 from quayside.operators.rejections import rejected_turns
 from quayside.operators.running import running, total
-from quayside.storage.checkpoints import Measured, measure
+from quayside.storage.checkpoints import measure
 
 # The turn of the rows that were stored before any load.
 STORED = -(2**63)
@@ -28,29 +27,42 @@ MAX_COPIES_PER_TASK = 50_000
 class Backlog:
     """Loads waiting for their turn at a table; a load is all rows of one value of ``turn``.
 
-    Creating the backlog settles which loads are rejected, from their keys alone.
+    Creating the backlog settles which loads are rejected, reading only keys. If ``part`` names a
+    column that tells in which part of the table a row is stored, ``target`` is narrowed to the
+    ``touched_parts``: those that hold a key of the loads. The others need not be rewritten.
     """
 
     def __init__(
-        self, target: DataFrame, loads: DataFrame, key: Sequence[str], turn: str = "load_seq"
+        self,
+        target: DataFrame,
+        loads: DataFrame,
+        key: Sequence[str],
+        turn: str = "load_seq",
+        part: str | None = None,
     ):
         self.target, self.loads, self.key, self.turn = target, loads, list(key), turn
-        sent = loads.select(*key, F.col(turn).alias("turn"))
-        stored = having(target.select(*key), loads, key).withColumn("turn", F.lit(STORED))
-        holdings = measure(
-            sent.union(stored)
-            .groupBy(*key, "turn")
-            .agg(F.count("*").alias("copies"))
-            .withColumn("repeated", (F.col("copies") > 1) & (F.col("turn") != STORED)),
-            any_repeated=F.bool_or("repeated"),
-            most_copies=F.max("copies"),
+        copies = F.count("*").alias("copies")
+        most_copies = F.zeroifnull(F.max("copies"))
+        sent = measure(loads.groupBy(*key, F.col(turn).alias("turn")).agg(copies), most=most_copies)
+        place = (F.col(part) if part else F.lit("")).alias("_part")
+        stored = measure(
+            having(target, sent, key).groupBy(*key, place).agg(copies),
+            most=most_copies,
+            parts=F.collect_set("_part"),
         )
-        self._holdings = holdings.rows
-        self._most_copies = holdings.figures["most_copies"] or 0
-        if holdings.figures["any_repeated"]:
-            self._rejected = measure(rejected_turns(holdings.rows, key)).for_join
+        self.touched_parts: list[str] = sorted(stored.figures["parts"])
+        if part:
+            self.target = target.where(F.col(part).isin(self.touched_parts)).drop(part)
+
+        self._most_copies = max(sent.figures["most"], stored.figures["most"])
+        self._holdings = sent.rows.withColumn("repeated", F.col("copies") > 1).union(
+            stored.rows.select(*key, F.lit(STORED), "copies", F.lit(False))
+        )
+        if sent.figures["most"] > 1:
+            self._rejected = measure(rejected_turns(self._holdings, key)).for_join
         else:
-            self._rejected = holdings.rows.select("turn").where("false")
+            self._rejected = sent.rows.select("turn").where("false")
+        self._lives = measure(self._key_lives())
 
     def rejected_loads(self) -> DataFrame:
         """The turn of each rejected load."""
@@ -62,7 +74,7 @@ class Backlog:
 
     def merged_table(self) -> DataFrame:
         """The table after every load has had its turn."""
-        written = self.lives.for_join.where(F.col("last_turn") != STORED)
+        written = self._lives.for_join.where(F.col("last_turn") != STORED)
         only_inserted = F.col("first_turn") == F.col("last_turn")
         final = written.select(
             *self.key,
@@ -75,7 +87,7 @@ class Backlog:
 
     def conflicts(self) -> DataFrame:
         """The turn and key of each repeat that made a load fail."""
-        repeats = attach(self._holdings.where("repeated"), self.lives.for_join, self.key)
+        repeats = attach(self._holdings.where("repeated"), self._lives.for_join, self.key)
         clashing = repeats.where(F.col("first_turn") < F.col("turn"))
         return clashing.select(F.col("turn").alias(self.turn), *self.key)
 
@@ -83,7 +95,7 @@ class Backlog:
         """Per load: its ``status``, ``rows_staged``, ``rows_inserted`` and ``rows_updated``."""
         turn, first_turn = F.col("turn"), F.col("first_turn")
         counts = (
-            attach(self._holdings.where(turn != STORED), self.lives.for_join, self.key, "left")
+            attach(self._holdings.where(turn != STORED), self._lives.for_join, self.key, "left")
             .groupBy("turn")
             .agg(
                 F.sum("copies").alias("rows_staged"),
@@ -101,16 +113,24 @@ class Backlog:
             F.when(merged, F.col("rows_matched")).otherwise(0).alias("rows_updated"),
         )
 
-    @cached_property
-    def lives(self) -> Measured:
+    def inserts(self) -> DataFrame:
+        """The ``rows_inserted`` of each load that inserts any; cheaper than all its outcomes."""
+        return (
+            self._lives.rows.where(F.col("first_turn") != STORED)
+            .groupBy(F.col("first_turn").alias(self.turn))
+            .agg(F.sum("table_copies").alias("rows_inserted"))
+        )
+
+    def _key_lives(self) -> DataFrame:
         """Per key of the loads that ends up stored: its first and last turn and its row count."""
-        return measure(
+        stored_copies = F.sum(F.when(F.col("turn") == STORED, F.col("copies")))
+        return (
             attach(self._holdings, self._rejected, ["turn"], "left_anti")
             .groupBy(*self.key)
             .agg(
                 F.min("turn").alias("first_turn"),
                 F.max("turn").alias("last_turn"),
-                F.min_by("copies", "turn").alias("table_copies"),
+                F.coalesce(stored_copies, F.min_by("copies", "turn")).alias("table_copies"),
             )
         )
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.storage.checkpoints import Measured
+
 
 def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``per_key``, which has at most one row for each key."""
@@ -20,11 +22,18 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def having(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+def having(rows: DataFrame, others: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. A key may be hot on either side."""
-    return attach(rows, others.select(*key).distinct(), key, "left_semi")
+    return attach(rows, _keys(others, key), key, "left_semi")
 
 
-def lacking(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+def lacking(rows: DataFrame, others: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. A key may be hot on either side."""
-    return attach(rows, others.select(*key).distinct(), key, "left_anti")
+    return attach(rows, _keys(others, key), key, "left_anti")
+
+
+def _keys(rows: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
+    if not isinstance(rows, Measured):
+        return rows.select(*key).distinct()
+    # Repeats do no harm in a broadcast, so small rows need no shuffle at all.
+    return rows.for_join.select(*key) if rows.is_small else _keys(rows.rows, key)

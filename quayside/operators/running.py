@@ -66,7 +66,7 @@ def running(
     figures += [(name, figure, F.desc) for name, figure in (after or {}).items()]
     stored = measure(rows)
     if stored.count <= SLICE_ROWS:
-        return stored.rows.withColumns(
+        return stored.rows.coalesce(1).withColumns(
             {
                 name: f.combine(_ahead(f.fold(f.value), group, order, direction), F.lit(None))
                 for name, f, direction in figures

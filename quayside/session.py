@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a long-running stream shed the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch runs the same plans; these let it reuse the code compiled for the last.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,7 +34,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine alone, with as many shuffle partitions as cores."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+    }
     return build_session({**local, **(settings or {})})
 
 

@@ -39,3 +39,12 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_input(spark, folder, name) for name in names]
+
+
+def spread(table: DataFrame, *columns: str) -> DataFrame:
+    """Deal a scanned table out by a hash of ``columns`` if it has too few splits for the cores.
+
+    This pays ahead of costly work on every row. A large table is never shuffled by it.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *columns) if 2 * table.rdd.getNumPartitions() <= cores else table

@@ -24,6 +24,7 @@ UNREADABLE_NAME = r"(?:\A|/)[_.]|:|\._COPYING_/"
 SCHEME_AND_HOST = r"\A[^:]+:(?://[^/]*)?"
 # This many levels of folders are dealt out to the tasks, which then each list a whole subtree.
 FAN_OUT_LEVELS = 2
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 LISTING_SCHEMA = "object_name string, size_bytes bigint, modified_millis bigint, is_folder boolean"
 
 
@@ -99,8 +100,11 @@ class LandingFolder:
     def _scan(self, folder: Folder, streaming: bool) -> DataFrame:
         reader = self.spark.read
         if streaming:
-            # By default the stream ignores files that are a week older than the newest one.
-            reader = self.spark.readStream.option("maxFileAge", "1000000d")
+            # By default the stream spends a whole task on looking up each new file, and ignores
+            # files that are a week older than the newest one.
+            session = self.spark.newSession()
+            session.conf.set(LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
+            reader = session.readStream.option("maxFileAge", "1000000d")
         text = reader.schema("line_text string").text(
             re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.path),
             lineSep="\n",

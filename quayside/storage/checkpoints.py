@@ -22,6 +22,11 @@ class Measured:
     size_bytes: int
     figures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+
     @property
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if their measured size allows it.
@@ -29,7 +34,7 @@ class Measured:
         Spark's estimate after a join or an aggregation is far too high, so on its own it would
         start shuffling a huge table before it finds that the other side is small.
         """
-        return F.broadcast(self.rows) if self.size_bytes <= BROADCAST_LIMIT_BYTES else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ A declaration is all rows of one ``table_name``, with ``field_no``, ``field_name
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -40,6 +40,16 @@ COLUMN_LISTING = (
 )
 
 
+def read_field_list(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A declaration from a JSON array of ``name``, ``type``, ``mode`` and ``description``."""
+    schema = "array<struct<name: string, type: string, mode: string, description: string>>"
+    fields = F.from_json("value", schema, {"mode": "FAILFAST"})
+    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(fields))
+    return numbered.select(F.lit(table), "pos", "col.*").toDF(
+        "table_name", "field_no", "field_name", "field_type", "field_mode", "field_comment"
+    )
+
+
 def review_declarations(fields: DataFrame) -> DataFrame:
     """One row per declared table, with its ``fields`` in order and the ``problems`` found."""
     plain = rf"\A{PLAIN_NAME}\z"
@@ -52,7 +62,8 @@ def review_declarations(fields: DataFrame) -> DataFrame:
     }
     field = F.struct("field_no", "field_name", "field_type", "field_mode", "field_comment")
     problems = F.array(*(F.when(found, problem) for problem, found in checks.items()))
-    return fields.groupBy("table_name").agg(
+    filled = fields.fillna("", ["field_name", "field_type"])
+    return filled.groupBy("table_name").agg(
         F.sort_array(F.collect_list(field)).alias("fields"),
         F.array_compact(problems).alias("problems"),
     )

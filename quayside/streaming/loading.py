@@ -15,20 +15,22 @@ from quayside.streaming.batches import start_stream
 def start_loading(
     loader: Loader,
     arrivals: DataFrame,
-    lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     every: str | None = None,
     after_batch: Callable[[StreamBatch], None] | None = None,
 ) -> StreamingQuery:
     """Upsert the file of each arrival on the stream, which must come in order of ``arrival_seq``.
 
     Nothing is remembered about names, so a file that arrives again is loaded again. A bad file is
-    logged and never retried; only a failure of the system stops the stream. ``after_batch`` is
-    called when a batch is in the table, before its progress is recorded.
+    logged and never retried; only a failure of the system stops the stream.
+
+    ``read_lines`` is called for every batch, so that it sees the text of new uploads.
+    ``after_batch`` is called when a batch is in the table, before its progress is recorded.
     """
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
         if not loader.dataset.refresh().includes(batch):
-            loader.upsert(rows, lines_near(rows, lines), batch)
+            loader.upsert(rows, lines_near(rows, read_lines()), batch)
         if after_batch:
             after_batch(batch)
 
@@ -50,5 +52,8 @@ def load_new_files(source: FolderLoader) -> None:
         if not dataset.refresh().includes(batch):
             source.load_text(text, listed, batch)
 
-    text = source.landing.read_text(mirror, streaming=True)
-    start_stream(text, dataset, name, handle).awaitTermination()
+    query = start_stream(source.landing.read_text(mirror, streaming=True), dataset, name, handle)
+    query.awaitTermination()
+    # Files that are not named .csv start no batch, but they belong in the log all the same.
+    if not source.unlogged(listed).isEmpty():
+        source.load_text(source.landing.read_text(mirror).where("false"), listed)

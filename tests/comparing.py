@@ -1,8 +1,10 @@
 """Holding a Spark result against DuckDB's, or against plain Python rows."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -29,6 +31,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame, expected: Iterable[tuple], exact: bool = True) -> None:
     """The result has just these rows, as often each, in any order."""
     found, wanted = _bag(rows_of(actual), exact), _bag(expected, exact)
