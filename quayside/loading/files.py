@@ -1,6 +1,5 @@
 """The part of a load that needs no table: reading, checking and stamping the arriving files."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from quayside.operators.arrivals import csv_arrivals, with_source_file
 from quayside.operators.joins import attach
 from quayside.operators.validation import tally_faults, with_verdicts
 from quayside.sources.csv_lines import check_lines, is_valid
-from quayside.storage.checkpoints import Measured, measure
+from quayside.storage.checkpoints import Keep, Measured, measure
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ def stamp_lines(arrivals: DataFrame, lines: DataFrame, feed: Feed = ORDERS) -> D
 def stage_files(
     arrivals: DataFrame,
     lines: DataFrame,
-    keep: Callable[[DataFrame], DataFrame],
+    keep: Keep,
     feed: Feed = ORDERS,
 ) -> StagedFiles:
     """Read the arriving files once, store the result through ``keep`` and judge each file."""

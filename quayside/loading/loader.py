@@ -98,7 +98,8 @@ class Loader:
 
     def _upsert(self, files: StagedFiles, lines: DataFrame, draft: Draft) -> None:
         draft.create(self.table, self.feed.table_schema)
-        backlog = backlog_for(draft, self.table, files.accepted_rows(), self.feed.key, "arrival_seq")
+        rows = files.accepted_rows()
+        backlog = backlog_for(draft, self.table, rows, self.feed.key, "arrival_seq")
         outcomes = with_status(files.verdicts.rows, backlog.rejected_loads())
         writes = [
             lambda: draft.rewrite(self.table, backlog.touched_parts, backlog.merged_table()),
@@ -124,7 +125,8 @@ class Loader:
         draft.create(self.table, self.feed.table_schema)
         key, order = self.feed.key, ["arrival_seq", "line_no"]
         valid = files.lines.where(is_valid()).select(*self.feed.table_columns, *order)
-        invalid = files.lines.where(~is_valid()).select(*order, "source_file", "line_text", "faults")
+        invalid = files.lines.select(*order, "source_file", "line_text", "faults")
+        invalid = invalid.where(~is_valid())
         batch = measure(latest_per_key(valid, key, order, first_seq=F.min("arrival_seq"))).for_join
         folders = folders_holding(draft, self.table, batch, key)
         target = draft.read(self.table, folders)

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from quayside.feed import Feed
 from quayside.functions.text import or_unknown
 from quayside.operators.backlog import Backlog
-from quayside.operators.joins import attach
 from quayside.operators.merge import (
     Condition,
     always,
@@ -34,7 +33,8 @@ def folders_holding(draft: Draft, table: str, batch: DataFrame, key: Sequence[st
     """The table's folders that hold a key of a batch, which has one row per key."""
     if not draft.folders(table):
         return []
-    hits = attach(draft.read_with_folder(table), batch.select(*key), key, "left_semi")
+    places = draft.read_with_folder(table).select(*key, FOLDER_COLUMN).distinct()
+    hits = places.join(batch, list(key), "left_semi")
     return sorted(row[FOLDER_COLUMN] for row in hits.select(FOLDER_COLUMN).distinct().collect())
 
 
@@ -80,7 +80,7 @@ def upsert_checked(
     key: Sequence[str],
     order: Sequence[str],
 ) -> None:
-    """``upsert_latest`` for any schema. Rows lacking a required value go to ``<table>_quarantine``."""
+    """``upsert_latest`` for any schema. Incomplete rows go to ``<table>_quarantine``."""
     required = [f"`{field.name}` IS NOT NULL" for field in schema if not field.nullable]
     complete = F.expr(" AND ".join(required or ["true"]))
     rows = rows.select(*schema.fieldNames())
@@ -131,7 +131,10 @@ def merge_backlog(dataset: Dataset, table: str, loads: DataFrame, key: Sequence[
 
 
 class MonthlyTable:
-    """A table with one folder for each month of a date column, and ``unknown`` for no date."""
+    """A table with one folder for each month of a date column, and ``unknown`` for no date.
+
+    The layout holds as long as the table is written only through this class.
+    """
 
     def __init__(self, dataset: Dataset, table: str, date_column: str, month_column: str):
         self._dataset = dataset

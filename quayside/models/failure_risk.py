@@ -44,7 +44,8 @@ def with_risk(arrivals: DataFrame, scorecard: DataFrame) -> DataFrame:
     for trait, value in _traits().items():
         weights = scorecard.where(F.col("trait") == trait).selectExpr("value AS _value", "weight")
         scored = attach(scored.withColumn("_value", value), weights, ["_value"], "left")
-        scored = scored.withColumn("_score", F.col("_score") + F.zeroifnull("weight")).drop("weight")
+        score = F.col("_score") + F.zeroifnull("weight")
+        scored = scored.withColumn("_score", score).drop("weight")
     return scored.select(*arrivals.columns, (1 / (1 + F.exp(-F.col("_score")))).alias("risk"))
 
 

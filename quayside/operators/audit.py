@@ -83,7 +83,7 @@ def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def describe_duplicates(table: DataFrame, feed: Feed = ORDERS) -> DataFrame:
-    """Per key that is stored more than once: its copies, their variants and where they came from."""
+    """Per key that is stored more than once: its copies, their variants and their sources."""
     duplicates = attach(table, repeated_keys(table, feed.key), feed.key, "left_semi")
     return duplicates.groupBy(*feed.key).agg(
         F.count("*").alias("copies"),
@@ -99,8 +99,9 @@ def newest_copies(table: DataFrame, feed: Feed = ORDERS) -> DataFrame:
 
 
 def surplus_copies(table: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``table`` beyond those ``kept``. Equal ones share a row that counts ``copies``."""
-    weighted = table.withColumn("copies", F.lit(1)).unionByName(kept.withColumn("copies", F.lit(-1)))
+    """The rows of ``table`` beyond those ``kept``, equal ones counted as ``copies``."""
+    taken = kept.withColumn("copies", F.lit(-1))
+    weighted = table.withColumn("copies", F.lit(1)).unionByName(taken)
     return weighted.groupBy(*table.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
 
 

@@ -45,8 +45,9 @@ class Backlog:
         most_copies = F.zeroifnull(F.max("copies"))
         sent = measure(loads.groupBy(*key, F.col(turn).alias("turn")).agg(copies), most=most_copies)
         place = (F.col(part) if part else F.lit("")).alias("_part")
+        # Counting first shrinks a hot key. If the loads are small, Spark filters first instead.
         stored = measure(
-            having(target, sent, key).groupBy(*key, place).agg(copies),
+            having(target.groupBy(*key, place).agg(copies), sent, key),
             most=most_copies,
             parts=F.collect_set("_part"),
         )
@@ -138,11 +139,12 @@ class Backlog:
         """Each row ``_copies`` times."""
         copies = F.col("_copies")
         if self._most_copies > MAX_COPIES_PER_TASK:
-            starts = F.sequence(F.lit(0), copies - 1, F.lit(MAX_COPIES_PER_TASK))
+            share = F.lit(MAX_COPIES_PER_TASK)
+            starts = F.sequence(F.lit(0), copies - 1, share)
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             rows = (
                 rows.withColumn("_start", F.explode(starts))
-                .withColumn("_copies", F.least(copies - F.col("_start"), F.lit(MAX_COPIES_PER_TASK)))
+                .withColumn("_copies", F.least(copies - F.col("_start"), share))
                 .repartition(tasks, *self.key, "_start")
             )
         return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))

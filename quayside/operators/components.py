@@ -1,18 +1,21 @@
 """Connected components, for things that are linked by sharing a label.
 
-The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Every node joins the neighbour with the lowest hash, which shrinks the graph by a
-constant factor whatever its shape. So even a long chain takes a logarithmic number of passes, each
-over fewer edges than the one before.
+In each pass every node joins its lowest neighbour, and the graph of the groups that result is the
+input of the next. That collapses stars at once, but shortens a chain by just one link. So after a
+pass that fails to halve the graph, nodes are ranked by a hash instead, which shrinks any shape by a
+constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
+number of passes is logarithmic, and each has fewer edges than the one before.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import attach
-from quayside.storage.checkpoints import checkpoint, measure
+from quayside.storage.checkpoints import checkpoint, measure, write_inside
+from quayside.storage.folders import OwnFolder, shared_folder
 
 
 def shared_label_edges(rows: DataFrame, node: str, label: Sequence[str]) -> DataFrame:
@@ -25,14 +28,16 @@ def shared_label_edges(rows: DataFrame, node: str, label: Sequence[str]) -> Data
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, which is equal for exactly those nodes that ``edges`` connect."""
     contractions = []
-    graph = measure(_both_ways(edges))
-    while graph.count:
-        seed = len(contractions)
-        leader = F.min(F.least(_draw("a", seed), _draw("b", seed)))["node"]
-        leaders = graph.rows.groupBy(F.col("a").alias("node")).agg(leader.alias("leader"))
-        contractions.append(measure(leaders).for_join)
-        contracted = _follow(_follow(graph.rows, "a", contractions[-1]), "b", contractions[-1])
-        graph = measure(contracted.where(F.col("a") != F.col("b")).distinct())
+    with OwnFolder(shared_folder(nodes.sparkSession), "graph") as folder:
+        graph, seed = measure(_both_ways(edges)), None
+        while edge_count := graph.count:
+            leader = F.min(F.least(_rank("a", seed), _rank("b", seed)))["node"]
+            leaders = graph.rows.groupBy(F.col("a").alias("node")).agg(leader.alias("leader"))
+            contractions.append(measure(leaders).for_join)
+            moved = _follow(_follow(graph.rows, "a", contractions[-1]), "b", contractions[-1])
+            remaining = moved.where(F.col("a") != F.col("b")).distinct()
+            graph = measure(remaining, partial(write_inside, folder))
+            seed = None if 2 * graph.count <= edge_count else len(contractions)
 
     # Composing from the last contraction back keeps each join as small as its own pass.
     final = None
@@ -54,7 +59,10 @@ def load_groups(loads: DataFrame, key: Sequence[str]) -> DataFrame:
     sizes = loads.groupBy("load_seq").agg(F.count("*").alias("load_rows"))
     labelled = with_components(sizes, "load_seq", shared_label_edges(loads, "load_seq", key))
     return with_component_figures(
-        labelled, group_id=F.min("load_seq"), group_loads=F.count("*"), group_rows=F.sum("load_rows")
+        labelled,
+        group_id=F.min("load_seq"),
+        group_loads=F.count("*"),
+        group_rows=F.sum("load_rows"),
     ).drop("load_rows")
 
 
@@ -63,8 +71,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return proper.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
 
 
-def _draw(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
+def _rank(node: str, seed: int | None) -> Column:
+    rank = F.col(node) if seed is None else F.xxhash64(node, F.lit(seed))
+    return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -18,14 +18,10 @@ def change_feed(target: DataFrame, loads: DataFrame, feed: Feed = ORDERS) -> Dat
     key, place = feed.key, [*feed.key, "load_seq"]
     values = F.struct(*feed.values)
     rows = Backlog(target, loads, key).accepted_rows()
-    stored = having(target, loads, key).withColumn("load_seq", F.lit(STORED))
     # A key's state after a load is its values, or null if its copies disagree.
-    states = (
-        rows.select(*place, *feed.values)
-        .unionByName(stored.select(*place, *feed.values))
-        .groupBy(*place)
-        .agg(F.when(F.min(values) == F.max(values), F.min(values)).alias("state"))
-    )
+    state = F.when(F.min(values) == F.max(values), F.min(values)).alias("state")
+    stored = having(target.groupBy(*key).agg(state), loads, key)
+    states = rows.groupBy(*place).agg(state).union(stored.select(*key, F.lit(STORED), "state"))
     previous = {"previous": highest(F.struct("load_seq", "state"))}
     overwritten = running(states, key, ["load_seq"], before=previous).drop("state")
     change_type = (
@@ -92,7 +88,7 @@ def supersession(loads: DataFrame, feed: Feed = ORDERS) -> DataFrame:
 
 
 def compare_reuploads(loads: DataFrame, feed: Feed = ORDERS) -> DataFrame:
-    """Per later version of a file: the keys added, dropped, changed and kept since the one before."""
+    """Per later version of a file: the keys added, dropped, changed and kept since the last."""
     version = ["source_file", "load_seq"]
     pair = [*version, "previous_load_seq"]
     previous = {"previous_load_seq": highest(F.col("load_seq"))}

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from quayside.storage.checkpoints import Measured
 
 
-def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to ``per_key``, which has at most one row for each key."""
     renamed = {name: f"_joined_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]

@@ -142,7 +142,7 @@ def undropped_staging(logs: DataFrame) -> DataFrame:
 
 
 def milestones(logs: DataFrame) -> DataFrame:
-    """When each file was ``received`` or ``merged``: ``source_file``, ``milestone``, ``logged_at``."""
+    """When each ``source_file`` reached the ``milestone`` of being ``received`` or ``merged``."""
     source_file = F.coalesce(after_prefix("message", RECEIVED), after_prefix("message", MERGED))
     return logs.where(source_file.isNotNull()).select(
         source_file.alias("source_file"),

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import attach, lacking
+from quayside.operators.joins import attach
 
 # Given a stored row and the batch row of its key, both as structs: is the stored one replaced?
 Condition = Callable[[Column, Column], Column]
@@ -56,9 +56,9 @@ def matched(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
 
 def unmatched(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batch rows whose key is new."""
-    # Narrowing the table to the batch's keys first spares it a shuffle when the batch is small.
-    known = attach(target.select(*key), batch.select(*key), key, "left_semi")
-    return lacking(batch, known, key)
+    # If the batch is small, Spark narrows the table to its keys before anything is shuffled.
+    known = target.select(*key).distinct().join(batch, list(key), "left_semi")
+    return batch.join(known, list(key), "left_anti")
 
 
 def retained(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.feed import ORDERS, Feed
+from quayside.functions.numbers import sum_where
 from quayside.functions.text import ascii_upper
 from quayside.operators.audit import repeated_keys
 from quayside.operators.joins import attach, having, lacking
@@ -41,9 +42,9 @@ def preview_inserts(target: DataFrame, loads: DataFrame, feed: Feed = ORDERS) ->
 def repeats_within_loads(target: DataFrame, loads: DataFrame, feed: Feed = ORDERS) -> DataFrame:
     """The keys that one load holds more than once, and whether the table may have them by then."""
     key, place = feed.key, ["load_seq", *feed.key]
-    repeats = measure(repeated_keys(loads, place)).for_join
+    repeats = measure(repeated_keys(loads, place))
     details = (
-        attach(loads, repeats, place, "left_semi")
+        having(loads, repeats, place)
         .groupBy(*place)
         .agg(
             F.count("*").alias("copies"),
@@ -52,15 +53,11 @@ def repeats_within_loads(target: DataFrame, loads: DataFrame, feed: Feed = ORDER
         )
     )
     everywhere = loads.select(*place).unionByName(target.select(*key), allowMissingColumns=True)
-    sightings = (
-        having(everywhere, repeats, key)
-        .groupBy(*key)
-        .agg(
-            F.bool_or(F.col("load_seq").isNull()).alias("in_target"),
-            F.min("load_seq").alias("first_load_seq"),
-        )
+    sightings = everywhere.groupBy(*key).agg(
+        F.bool_or(F.col("load_seq").isNull()).alias("in_target"),
+        F.min("load_seq").alias("first_load_seq"),
     )
-    return attach(details, sightings, key).select(
+    return attach(details, having(sightings, repeats, key), key).select(
         *details.columns,
         "in_target",
         (F.col("first_load_seq") < F.col("load_seq")).alias("in_earlier_load"),
@@ -77,7 +74,8 @@ def lookalike_ids(target: DataFrame, loads: DataFrame) -> DataFrame:
     new = lacking(staged, stored, ["order_id"]).select(
         folded, F.col("order_id").alias("staged_order_id"), "staged_rows", "first_load_seq"
     )
-    return new.join(stored.select(folded, F.col("order_id").alias("target_order_id")), "folded").select(
+    known = stored.select(folded, F.col("order_id").alias("target_order_id"))
+    return new.join(known, "folded").select(
         "staged_order_id", "target_order_id", "staged_rows", "first_load_seq"
     )
 
@@ -90,7 +88,8 @@ def overwrite_risks(target: DataFrame, loads: DataFrame) -> DataFrame:
     """
     traits = ["order_id", "order_date", "region", _null_bits(ORDERS.values).alias("nulls")]
     sent = loads.select("load_seq", *traits)
-    stored = checkpoint(having(target.select(*traits), loads, ["order_id"]))
+    variants = target.groupBy(*traits).agg(F.count("*").alias("copies"))
+    stored = checkpoint(having(variants, loads, ["order_id"]))
     headings = ["matched", "erasing", "backdating", "region_moves"]
     parts = [count(stored, sent) for count in (_matches, _same_regions, _backdated)]
     combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -106,7 +105,10 @@ def _matches(stored: DataFrame, sent: DataFrame) -> DataFrame:
     # An order has at most one entry for each of the 64 patterns of nulls.
     patterns = (
         stored.groupBy("order_id", "nulls")
-        .agg(F.count("*").alias("copies"), F.count("region").alias("placed"))
+        .agg(
+            F.sum("copies").alias("copies"),
+            sum_where(F.col("region").isNotNull(), "copies").alias("placed"),
+        )
         .groupBy("order_id")
         .agg(
             F.collect_list(F.struct("nulls", "copies")).alias("patterns"),
@@ -130,8 +132,9 @@ def _matches(stored: DataFrame, sent: DataFrame) -> DataFrame:
 def _same_regions(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """Takes the pairs whose regions are equal off the possible moves."""
     place = ["order_id", "region"]
-    copies = stored.where(F.col("region").isNotNull()).groupBy(*place).count()
-    return attach(sent, copies, place).select("load_seq", (-F.col("count")).alias("region_moves"))
+    placed = stored.where(F.col("region").isNotNull())
+    staying = placed.groupBy(*place).agg((-F.sum("copies")).alias("region_moves"))
+    return attach(sent, staying, place).select("load_seq", "region_moves")
 
 
 def _backdated(stored: DataFrame, sent: DataFrame) -> DataFrame:
@@ -139,10 +142,11 @@ def _backdated(stored: DataFrame, sent: DataFrame) -> DataFrame:
     day = ["order_id", "order_date"]
     asked = having(sent.select(*day, F.lit(0).alias("copies")), stored, ["order_id"])
     days = (
-        asked.union(stored.select(*day, F.lit(1)))
+        asked.union(stored.select(*day, "copies"))
         .where(F.col("order_date").isNotNull())
         .groupBy(*day)
         .agg(F.sum("copies").alias("copies"))
     )
-    later = running(days, ["order_id"], ["order_date"], after={"backdating": total(F.col("copies"))})
+    stored_later = {"backdating": total(F.col("copies"))}
+    later = running(days, ["order_id"], ["order_date"], after=stored_later)
     return attach(sent, later.where("backdating > 0"), day).select("load_seq", "backdating")

@@ -24,7 +24,8 @@ COPIES_PER_BLOCK = 1000
 
 def similar_uploads(lines: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """All pairs ``upload_a`` < ``upload_b`` whose Jaccard ``similarity`` reaches the threshold."""
-    items = checkpoint(data_lines(lines).select("upload_id", line_digest().alias("line")).distinct())
+    digests = data_lines(lines).select("upload_id", line_digest().alias("line"))
+    items = checkpoint(digests.distinct())
     members = measure(_with_representatives(items))
     sets = members.for_join.where(F.col("upload_id") == F.col("set_id"))
     shared = checkpoint(_shared_lines(attach(items, sets, ["upload_id"]), threshold))

@@ -17,7 +17,7 @@ PRICE_LIMIT = 1e12
 def weighted_totals(rows: DataFrame, group: Sequence[str], **amounts: Column) -> DataFrame:
     """Per group: ``row_count`` and the sum of each amount. Rows without a weight count once."""
     weight = F.col("weight") if "weight" in rows.columns else F.lit(1)
-    sums = {n: F.sum(F.when(weight > 0, amount).otherwise(-amount)) for n, amount in amounts.items()}
+    sums = {name: F.sum(F.when(weight > 0, x).otherwise(-x)) for name, x in amounts.items()}
     return rows.groupBy(*group).agg(
         F.sum(weight).alias("row_count"), *(F.zeroifnull(s).alias(n) for n, s in sums.items())
     )

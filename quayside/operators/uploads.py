@@ -8,7 +8,7 @@ from quayside.operators.components import (
     with_component_figures,
     with_components,
 )
-from quayside.operators.joins import attach
+from quayside.operators.joins import attach, having
 from quayside.operators.running import row_count, running
 from quayside.sources.csv_lines import data_lines, line_content
 from quayside.storage.checkpoints import checkpoint, measure
@@ -33,7 +33,7 @@ def fingerprint(hex_digest: Column) -> Column:
 def copied_uploads(lines: DataFrame) -> DataFrame:
     """Each upload whose sequence of data lines equals that of one with a lower id, and that id."""
     data = data_lines(lines)
-    suspects = attach(data, measure(_alike_but_for_order(data)).for_join, ["upload_id"], "left_semi")
+    suspects = having(data, measure(_alike_but_for_order(data)), ["upload_id"])
     digests = suspects.select("upload_id", "line_no", line_digest().alias("digest"))
     placed = running(digests, ["upload_id"], ["line_no"], before={"place": row_count()})
     placed_digest = F.sha2(F.concat("digest", F.col("place").cast("string").cast("binary")), 256)
@@ -51,7 +51,7 @@ def copied_uploads(lines: DataFrame) -> DataFrame:
 
 
 def families(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per upload that arrived: its family, linked by equal names or content, and the newest member."""
+    """Per upload that arrived: its family, linked by name or content, and the newest member."""
     uploads = arrivals.groupBy("upload_id").agg(F.max("uploaded_at").alias("uploaded_at"))
     copies = copied_uploads(attach(lines, uploads, ["upload_id"], "left_semi"))
     edges = shared_label_edges(arrivals, "upload_id", ["bucket_name", "object_name"]).union(

@@ -59,7 +59,7 @@ def judge_files(arrivals: DataFrame, lines: DataFrame, feed: Feed = ORDERS) -> D
 
 
 def judge_headers(arrivals: DataFrame, lines: DataFrame, feed: Feed = ORDERS) -> DataFrame:
-    """Per CSV upload: the first line, which the loader drops unread, and what it turns out to be."""
+    """Per CSV upload: the first line, which the loader drops unread, and what it really is."""
     header = F.col("header")
     expected = ",".join(feed.columns)
     cleaned = ascii_lower(F.translate(header, HEADER_DECORATION, ""))

@@ -163,7 +163,7 @@ GROUP BY d.column_name, column_type"""
 
 
 def daily_totals_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Control totals per order date and region, kept right through an upsert by its changes alone."""
+    """Control totals per order date and region, kept right through an upsert by its changes."""
     totals = DailyTotals(stored_orders(spark, sf_dir, "totals"), ORDER_TABLE)
     totals.rebuild()
     totals.upsert_orders(folded_batch(spark, sf_dir))

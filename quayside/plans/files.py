@@ -34,7 +34,8 @@ texts AS (
     FROM contents),
 typed AS (
     SELECT *, f[1] AS order_id, f[2] AS product_name,
-           CASE WHEN regexp_full_match(f[3], '[+-]?\d+') THEN try_cast(f[3] AS BIGINT) END AS quantity,
+           CASE WHEN regexp_full_match(f[3], '[+-]?\d+')
+                THEN try_cast(f[3] AS BIGINT) END AS quantity,
            CASE WHEN regexp_full_match(f[4], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                  AND isfinite(try_cast(f[4] AS DOUBLE))
                 THEN try_cast(f[4] AS DOUBLE) END AS unit_price,

@@ -64,7 +64,8 @@ def merge_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 MERGE_CHANGE_FEED_SQL = f"""
 WITH RECURSIVE {STAGED_CTES}, {BACKLOG_CTES},
 states AS (
-    SELECT *, struct_pack({VALUE_COLUMNS}) AS state FROM (FROM applied UNION ALL BY NAME FROM base)),
+    SELECT *, struct_pack({VALUE_COLUMNS}) AS state
+    FROM (FROM applied UNION ALL BY NAME FROM base)),
 linked AS (
     SELECT *, (SELECT max(e.load_seq) FROM applied e
                WHERE e.order_id = s.order_id AND e.load_seq < s.load_seq) AS previous_load_seq
@@ -150,7 +151,7 @@ FROM sent GROUP BY load_seq"""
 
 
 def reupload_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each re-uploaded file against its previous version, with the dropped orders that stay stored."""
+    """Each re-uploaded file against its previous version, including the orders that it dropped."""
     return history.compare_reuploads(read_input(spark, sf_dir, "staged_orders"))
 
 

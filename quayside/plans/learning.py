@@ -82,7 +82,8 @@ WHERE isfinite(unit_price) AND (unit_price > 10 * usual_price OR 10 * unit_price
 
 
 def feed_volume_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store each sender's rhythm and judge its days: missing, too few or many, too small or large."""
-    activity = rhythms.hourly_activity(finished_uploads(read_input(spark, sf_dir, "bucket_notices")))
+    """Store each sender's rhythm and flag its days with missing, small or large deliveries."""
+    uploads = finished_uploads(read_input(spark, sf_dir, "bucket_notices"))
+    activity = rhythms.hourly_activity(uploads)
     learned = Dataset.new(spark, "models").store("sender_rhythms", rhythms.learn_rhythms(activity))
     return rhythms.judge_days(activity, learned)

@@ -194,7 +194,8 @@ def merge_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     dataset, waves = Dataset.new(spark, "events"), in_order(events, "ts")
     for wave in range(WAVES):
-        upsert_checked(dataset, "latest_events", waves.where(F.col(WAVE) == wave), schema, key, order)
+        batch = waves.where(F.col(WAVE) == wave)
+        upsert_checked(dataset, "latest_events", batch, schema, key, order)
     return dataset.read("latest_events")
 
 

@@ -22,7 +22,8 @@ runs AS (
                 WHEN bool_or(message LIKE 'load failed%') THEN 'load_failed'
                 WHEN bool_or(message LIKE 'timed out%') THEN 'timed_out'
                 WHEN bool_or(message LIKE 'skipped%') THEN 'skipped' ELSE 'unknown' END AS status,
-           arg_min(message[8:-6], entry_id) FILTER (regexp_full_match(message, 'staged \d{1,12} rows'))::BIGINT
+           arg_min(message[8:-6], entry_id)
+               FILTER (regexp_full_match(message, 'staged \d{1,12} rows'))::BIGINT
                AS rows_staged,
            min(logged_at) AS started_at, max(logged_at) AS ended_at
     FROM loader_logs WHERE execution_id IS NOT NULL GROUP BY execution_id)"""

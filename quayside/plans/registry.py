@@ -20,7 +20,18 @@ from quayside.plans import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (datasets, files, loading, merging, audit, history, operations, streams, estimates, learning)
+MODULES = (
+    datasets,
+    files,
+    loading,
+    merging,
+    audit,
+    history,
+    operations,
+    streams,
+    estimates,
+    learning,
+)
 
 
 def jobs() -> dict[str, Job]:

@@ -47,4 +47,6 @@ def spread(table: DataFrame, *columns: str) -> DataFrame:
     This pays ahead of costly work on every row. A large table is never shuffled by it.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *columns) if 2 * table.rdd.getNumPartitions() <= cores else table
+    if 2 * table.rdd.getNumPartitions() > cores:
+        return table
+    return table.repartition(cores, *columns)

@@ -49,7 +49,9 @@ class LandingFolder:
         files = entries.mapInArrow(self._opener(recursive=True), LISTING_SCHEMA)
         return measure(
             files.where(~F.col("is_folder")).select(
-                "object_name", "size_bytes", F.timestamp_millis("modified_millis").alias("modified_at")
+                "object_name",
+                "size_bytes",
+                F.timestamp_millis("modified_millis").alias("modified_at"),
             ),
             total_bytes=F.zeroifnull(F.sum("size_bytes")),
             unreadable=F.count_if(_needs_mirror()),
@@ -113,9 +115,10 @@ class LandingFolder:
         )
         # The path is percent-encoded, but a plus sign in it is not a space.
         uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        path = F.regexp_replace(uri, SCHEME_AND_HOST, "")
         root = re.sub(SCHEME_AND_HOST, "", folder.path).rstrip("/")
         return text.select(
-            F.substr(F.regexp_replace(uri, SCHEME_AND_HOST, ""), F.lit(len(root) + 2)).alias("path"),
+            F.substr(path, F.lit(len(root) + 2)).alias("path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("block"),
             "line_text",

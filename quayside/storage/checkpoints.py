@@ -1,5 +1,6 @@
 """Keeping intermediate results in the shared folder, where they outlive any executor."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -7,15 +8,18 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from quayside.storage.folders import shared_folder
+from quayside.storage.folders import OwnFolder, shared_folder, unique_name
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
+# Computes rows once, stores them, and returns them as read back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows, and what was learned about them while they were written."""
+    """Stored rows, and what was learned about them while they were written."""
 
     rows: DataFrame
     count: int
@@ -45,12 +49,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **figures: Column) -> Measured:
-    """Checkpoint the rows, taking their count, size and further aggregates in the same pass."""
+def write_inside(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, which also resets Spark's estimate of their size.
+
+    A checkpoint inherits the estimate. In a loop of joins it is then multiplied by itself in every
+    pass, until planning stalls on numbers of millions of digits.
+    """
+    path = f"{folder.path}/{unique_name('rows')}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measure(rows: DataFrame, keep: Keep = checkpoint, **figures: Column) -> Measured:
+    """Keep the rows, taking their count, size and further aggregates in the same pass."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     aggregates = {"_count": F.count("*"), "_size": F.sum(F.expr(row_bytes)), **figures}
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(c.alias(n) for n, c in aggregates.items())))
+    stored = keep(rows.observe(observation, *(c.alias(n) for n, c in aggregates.items())))
     found = observation.get
     return Measured(stored, found.pop("_count"), found.pop("_size") or 0, found)
 

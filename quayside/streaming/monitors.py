@@ -54,7 +54,7 @@ def start_labelling(
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
         def append(draft: Draft) -> None:
-            earlier = draft.read(table) if draft.has(table) else with_source_file(rows).where("false")
+            earlier = draft.read(table) if draft.has(table) else with_source_file(rows).limit(0)
             draft.append(table, label_deliveries(rows, earlier))
 
         dataset.update(append, batch)

@@ -45,7 +45,7 @@ class FileSummaryService:
         self.summary_table = f"{table}_file_summary"
 
     def create_tables(self, orders: DataFrame) -> None:
-        """Start from ``orders``, which any staged row overwrites. Existing tables are left alone."""
+        """Start from ``orders``, which any staged row overwrites. Existing tables stay."""
         unranked = orders.withColumns({name: F.lit(None).cast("bigint") for name in LOAD_ORDER})
 
         def create(draft: Draft) -> None:
@@ -71,7 +71,9 @@ class FileSummaryService:
 
         self.dataset.update(merge, batch)
 
-    def _write(self, draft: Draft, folders: list[str], orders: DataFrame, counts: DataFrame) -> None:
+    def _write(
+        self, draft: Draft, folders: list[str], orders: DataFrame, counts: DataFrame
+    ) -> None:
         def write_summary() -> None:
             stored = checkpoint(counts)
             draft.replace(self.count_table, stored)

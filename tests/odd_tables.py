@@ -146,7 +146,8 @@ def _upload_lines(rng: random.Random) -> list[tuple]:
         if rng.random() < 0.9:
             rows.append((upload, 1, rng.choice(HEADERS)))
         numbers = sorted(rng.sample(range(2, 99), len(data) + 1))
-        rows += [(upload, n, text + rng.choice(["", "\r"])) for n, text in zip(numbers, ["", *data])]
+        for number, text in zip(numbers, ["", *data]):
+            rows.append((upload, number, text + rng.choice(["", "\r"])))
     return rows
 
 
@@ -182,7 +183,7 @@ def _logs(rng: random.Random) -> list[tuple]:
             *(f"{verb} {uri}" for verb in ("received", "merged", "Merged")),
             *(f"{verb} {stage}" for verb in ("staging into", "dropped", "could not drop")),
             f"staged {rng.randrange(900):04} rows",
-            rng.choice(["staged 1234567890123 rows", "staged 5 rows\n", "received ", "merged", None]),
+            rng.choice([f"staged {10**12} rows", "staged 5 rows\n", "received ", "merged", None]),
             rng.choice(["merge failed: x", "load failed:\n y", "timed out", "skipped: z"]),
         ]
         run = rng.choice([None, *range(90)])
@@ -192,7 +193,8 @@ def _logs(rng: random.Random) -> list[tuple]:
 
 def _events(rng: random.Random) -> list[tuple]:
     times = [None, *(at(hours * 3600).replace(tzinfo=None) for hours in range(4))]
-    pools = [[1, 2], times, [None, 1, 2, 3], [None, "a", "A"], [None, 1.0, float("nan")], [None, "{}"]]
+    keys = [[None, 1, 2, 3], [None, "a", "A"]]
+    pools = [[1, 2], times, *keys, [None, 1.0, float("nan")], [None, "{}"]]
     return [tuple(rng.choice(pool) for pool in pools) for _ in range(300)]
 
 

@@ -34,7 +34,8 @@ def audit(table):
 
 def backlog_of(spark, table, loads):
     staged = [(number, *row) for number, rows in loads.items() for row in rows]
-    return Backlog(frame(spark, table, ROW), frame(spark, staged, f"load_seq bigint, {ROW}"), ["id"])
+    rows = frame(spark, staged, f"load_seq bigint, {ROW}")
+    return Backlog(frame(spark, table, ROW), rows, ["id"])
 
 
 def check_against_turns(spark, table, loads):

@@ -79,7 +79,8 @@ def test_header_empty_lines_and_one_carriage_return_are_dropped(spark):
 def test_another_feed_can_hold_timestamps(spark):
     feed = Feed(StructType.fromDDL("id bigint not null, seen timestamp"), ["id"])
     rows = parsed(spark, ["1,2026-05-01T02:00+02", "2,2026-05-01 00:00:00", '"",'], feed)
-    assert [(r["seen"], r["faults"]) for r in rows] == [(at(0), []), (None, ["seen"]), (None, ["id"])]
+    assert [row["seen"] for row in rows] == [at(0), None, None]
+    assert [row["faults"] for row in rows] == [[], ["seen"], ["id"]]
 
 
 def test_a_key_must_be_required(spark):
@@ -105,7 +106,8 @@ def scan_fields(text):
     return None if state == "quoted" else fields
 
 
-FIELD_TEXTS = st.lists(st.sampled_from(['"', '""', ",", "a", " ", "\\", "é"]), max_size=4).map("".join)
+PIECES = st.sampled_from(['"', '""', ",", "a", " ", "\\", "é"])
+FIELD_TEXTS = st.lists(PIECES, max_size=4).map("".join)
 LINES = st.lists(FIELD_TEXTS | FIELD_TEXTS.map('"{}"'.format), min_size=2, max_size=3).map(",".join)
 
 

@@ -44,8 +44,10 @@ def test_distinct_counts_per_day_and_overall(spark, folder):
 
 
 def test_price_quantiles(spark, folder):
-    exact = sorted_groups(folder, "FROM target_orders SELECT region, unit_price WHERE isfinite(unit_price)")
-    for region, count, low, *middle, high in rows_of(estimates.approx_price_quantiles(spark, folder)):
+    sql = "SELECT region, unit_price FROM target_orders WHERE isfinite(unit_price)"
+    exact = sorted_groups(folder, sql)
+    estimated = estimates.approx_price_quantiles(spark, folder)
+    for region, count, low, *middle, high in rows_of(estimated):
         prices = exact.pop(region)
         assert (count, low, high) == (len(prices), prices[0], prices[-1])
         assert_quantiles(prices, middle)
@@ -62,7 +64,7 @@ def test_latency_quantiles(spark, folder):
 
 
 def test_no_stored_order_is_screened_out_and_few_new_ones_pass(spark, folder):
-    sql = "SELECT DISTINCT order_id, order_id IN (SELECT order_id FROM target_orders) FROM staged_orders"
+    sql = "SELECT order_id, order_id IN (SELECT order_id FROM target_orders) FROM staged_orders"
     known = dict(rows_of(run_sql(folder, sql)))
     screened = rows_of(estimates.approx_known_keys(spark, folder))
     assert sorted(order_id for order_id, _ in screened) == sorted(known)

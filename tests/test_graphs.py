@@ -15,14 +15,19 @@ from tests.comparing import assert_same_rows
 
 
 def lines_of(spark, files):
-    rows = [(n, 2 + (n + 1) * i, text) for n, texts in enumerate(files) for i, text in enumerate(texts)]
+    rows = [
+        (upload, 2 + (upload + 1) * place, text)
+        for upload, texts in enumerate(files)
+        for place, text in enumerate(texts)
+    ]
     return frame(spark, rows, "upload_lines")
 
 
 def test_long_chains_stars_and_lone_nodes(spark):
     shuffled = random.Random(0).sample(range(1000, 1400), 400)
-    edges = [*pairwise(range(600)), *pairwise(shuffled), *((2100, n) for n in range(2000, 2101))]
-    groups = [range(600), range(1000, 1400), range(2000, 2101), [-7], [5000]]
+    ascending = range(10_000, 60_000)
+    edges = [*pairwise(ascending), *pairwise(shuffled), *((2100, n) for n in range(2000, 2101))]
+    groups = [ascending, range(1000, 1400), range(2000, 2101), [-7], [5000]]
     nodes = frame(spark, [(n,) for group in groups for n in group], "n bigint")
     labelled = with_components(nodes, "n", frame(spark, edges, "a bigint, b bigint"))
     expected = [(n, min(group)) for group in groups for n in group]

@@ -31,9 +31,10 @@ def checks(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[str, F
         else:
             result.toArrow()
 
-    calls = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    calls = [test.callspec.params for test in request.session.items if test.parent is request.node]
     names = [call["name"] for call in calls if call["checks"] == tables]
-    with large_data_paths(spark) if tables == "odd" else nullcontext(), ThreadPoolExecutor(5) as pool:
+    conditions = large_data_paths(spark) if tables == "odd" else nullcontext()
+    with conditions, ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(check, name) for name in names}
         pool.shutdown(cancel_futures=True)
 

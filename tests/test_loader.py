@@ -42,7 +42,8 @@ def test_an_initial_an_incremental_and_an_updating_file(spark, dataset):
         ],
     )
     looked_up = audit.orders_with_ids(table, ["ORD-3", "ORD-2", "ORD-17"])
-    assert [row[:2] for row in rows_of(looked_up)] == [("ORD-17", "v3"), ("ORD-2", "v3"), ("ORD-3", "v1")]
+    expected = [("ORD-17", "v3"), ("ORD-2", "v3"), ("ORD-3", "v1")]
+    assert [row[:2] for row in rows_of(looked_up)] == expected
 
 
 def test_every_arrival_gets_an_outcome_and_a_bad_file_hides_nothing(spark, dataset):

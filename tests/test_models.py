@@ -83,7 +83,7 @@ def test_planted_anomalies_are_found_and_quiet_weekends_are_not(spark):
             _, count, scale = (planted if sender == "web/s0" else {}).get(day, ("", usual, 1))
             moments = [day * DAY + rng.uniform(8, 18) * HOUR for _ in range(count)]
             uploads += [
-                (f"gs://b/{sender}/retry/a.csv", at(moment), int(scale * rng.lognormvariate(8, 0.5)))
+                (f"gs://b/{sender}/x/a.csv", at(moment), int(scale * rng.lognormvariate(8, 0.5)))
                 for moment in moments
                 if moment < 56 * DAY + 9 * HOUR
             ]

@@ -1,6 +1,7 @@
 """The building blocks that keep a dominant key from ending up in one task."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import running as running_module
 from quayside.operators.joins import attach, having, lacking
+from quayside.operators.merge import unmatched
 from quayside.operators.running import highest, lowest, row_count, running, total
 from quayside.storage import checkpoints
 from quayside.storage.checkpoints import measure
@@ -29,7 +31,8 @@ def skewed(spark):
     """Rows of which a third have the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     with settings(spark, SMALL_PARTITIONS):
-        yield spark.range(0, 90_000, 1, 16).select("id", key.alias("key"), F.xxhash64("id").alias("x"))
+        rows = spark.range(0, 90_000, 1, 16)
+        yield rows.select("id", key.alias("key"), F.xxhash64("id").alias("payload"))
 
 
 def largest_task_share(rows):
@@ -78,6 +81,14 @@ def test_running_figures_equal_plain_windows(spark, monkeypatch, group, slice_ro
     assert_same_rows(actual.withColumn("previous", F.col("previous.v")), rows_of(expected))
 
 
+def test_a_small_batch_filters_the_table_before_any_shuffle(spark, skewed):
+    batch = measure(frame(spark, [(0,), (-1,)], "key bigint")).for_join
+    new = unmatched(skewed, batch, ["key"])
+    steps = re.findall(r"^\(\d+\) (Range|BroadcastHashJoin|Exchange)", plan_of(new), re.MULTILINE)
+    assert steps[steps.index("Range") + 1] == "BroadcastHashJoin"
+    assert_same_rows(new, [(-1,)])
+
+
 def test_only_rows_measured_as_small_are_broadcast(spark, monkeypatch):
     rows = frame(spark, [("x" * 1000,), ("y",), ("y",), (None,)], "key string")
     keys = measure(rows.where("key IS DISTINCT FROM 'y'"))

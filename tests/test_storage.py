@@ -114,7 +114,8 @@ def test_a_second_setup_changes_neither_definitions_nor_rows(spark, dataset):
 
     dataset.store("t", numbers(spark, 1))
     create_declared_tables(dataset, frame(spark, [("t", 1, "other", "STRING")], "schema_fields"))
-    assert_same_rows(list_columns(dataset, dataset.tables()), [("t", 1, "n", "bigint", True, "it's n")])
+    columns = list_columns(dataset, dataset.tables())
+    assert_same_rows(columns, [("t", 1, "n", "bigint", True, "it's n")])
     assert values_in(dataset.read("t")) == [1]
 
 

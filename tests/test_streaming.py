@@ -130,6 +130,7 @@ def test_an_alert_is_withdrawn_when_a_timely_merge_is_reported_late(spark, datas
         return query
 
     notices = [notice(1, "a.csv"), notice(2, "b.csv")]
-    late = [entry(120, "merged", "a.csv"), entry(0, "received", "b.csv"), entry(121, "merged", "b.csv")]
-    replay(start, waves(spark, "bucket_notices", notices, [], notices), waves(spark, "loader_logs", [], late))
+    late = [entry(0, "received", "b.csv"), entry(120, "merged", "a.csv")]
+    logs = waves(spark, "loader_logs", [entry(121, "merged", "b.csv")], late)
+    replay(start, waves(spark, "bucket_notices", notices, [], notices), logs)
     assert alerts == [[(1, False), (2, False)], [(2, True)], [(2, True)]]

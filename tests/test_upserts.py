@@ -70,7 +70,8 @@ def test_rejected_loads_are_recorded_and_an_undo_judges_them_anew(spark, dataset
 
 def test_rows_without_a_key_are_quarantined(spark, dataset):
     schema = StructType.fromDDL("a bigint not null, b bigint not null, v bigint")
-    rows = frame(spark, [(1, 1, 5), (1, 1, 4), (1, 2, None), (1, None, 9)], "a long, b long, v long")
+    values = [(1, 1, 5), (1, 1, 4), (1, 2, None), (1, None, 9)]
+    rows = frame(spark, values, "a bigint, b bigint, v bigint")
     upsert_checked(dataset, "t", rows, schema, ["a", "b"], ["v"])
     assert_same_rows(dataset.read("t"), [(1, 1, 5), (1, 2, None)])
     assert_same_rows(dataset.read("t_quarantine"), [(1, None, 9)])
