@@ -26,7 +26,7 @@ class StagedFiles:
 
     def accepted_rows(self) -> DataFrame:
         """The rows of the files that have no invalid line."""
-        rejected = self.verdicts.for_join.where(~F.col("accepted")).select("arrival_seq")
+        rejected = self.verdicts.part_for_join(~F.col("accepted"), "arrival_seq")
         return attach(self.lines, rejected, ["arrival_seq"], "left_anti")
 
 

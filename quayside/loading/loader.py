@@ -101,8 +101,9 @@ class Loader:
         rows = files.accepted_rows()
         backlog = backlog_for(draft, self.table, rows, self.feed.key, "arrival_seq")
         outcomes = with_status(files.verdicts.rows, backlog.rejected_loads())
+        merged = backlog.merged_table(source=files.lines)
         writes = [
-            lambda: draft.rewrite(self.table, backlog.touched_parts, backlog.merged_table()),
+            lambda: draft.rewrite(self.table, backlog.touched_parts, merged),
             lambda: self._log(draft, outcomes.join(backlog.inserts(), "arrival_seq", "left")),
         ]
         if self.keep_dead_letters:

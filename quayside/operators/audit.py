@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quayside.feed import ORDERS, STAMPS, Feed
-from quayside.operators.joins import attach
+from quayside.operators.joins import among, attach
 from quayside.operators.merge import latest_per_key
 from quayside.operators.running import running, total
 from quayside.storage.checkpoints import checkpoint
@@ -58,7 +58,8 @@ def answer_lookups(table: DataFrame, lookups: DataFrame) -> DataFrame:
     asked = lookups.where(F.col("order_id").isNotNull()).select("request_id", "order_id").distinct()
     # An inner join can be split on both sides; an outer one not on that of the stored copies.
     found = asked.join(listing(table), "order_id").withColumn("found", F.lit(True))
-    missing = attach(asked, table.select("order_id").distinct(), ["order_id"], "left_anti")
+    known = among(table.select("order_id").distinct(), lookups, ["order_id"])
+    missing = attach(asked, known, ["order_id"], "left_anti")
     return found.unionByName(
         missing.withColumn("found", F.lit(False)), allowMissingColumns=True
     ).select("request_id", "order_id", "found", *LISTED_COLUMNS[1:])

@@ -73,18 +73,23 @@ class Backlog:
         """The rows of the loads that merge."""
         return attach(self.loads, self.rejected_loads(), [self.turn], "left_anti")
 
-    def merged_table(self) -> DataFrame:
-        """The table after every load has had its turn."""
-        written = self._lives.for_join.where(F.col("last_turn") != STORED)
-        only_inserted = F.col("first_turn") == F.col("last_turn")
-        final = written.select(
+    def merged_table(self, source: DataFrame | None = None) -> DataFrame:
+        """The table after every load has had its turn.
+
+        The winning rows are picked by key and turn. So they can be taken from a ``source`` that
+        also has rows of other turns, if that is cheaper to read than the loads.
+        """
+        first, last = F.col("first_turn"), F.col("last_turn")
+        winners = self._lives.for_join.select(
             *self.key,
-            F.col("last_turn").alias(self.turn),
-            F.when(only_inserted, 1).otherwise(F.col("table_copies")).alias("_copies"),
+            last.alias(self.turn),
+            F.when(first == last, 1).otherwise(F.col("table_copies")).alias("_copies"),
+        )
+        rows = attach(self.loads if source is None else source, winners, [*self.key, self.turn])
+        overwritten = self._lives.part_for_join((first == STORED) & (last != STORED), *self.key)
+        return retained(self.target, overwritten, self.key).unionByName(
+            self._copied(rows).select(*self.target.columns)
         )
-        last_rows = attach(self.loads, final, [*self.key, self.turn])
-        copied = self._copied(last_rows).select(*self.target.columns)
-        return retained(self.target, written, self.key).unionByName(copied)
 
     def conflicts(self) -> DataFrame:
         """The turn and key of each repeat that made a load fail."""

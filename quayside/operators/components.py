@@ -1,22 +1,26 @@
 """Connected components, for things that are linked by sharing a label.
 
 In each pass every node joins its lowest neighbour, and the graph of the groups that result is the
-input of the next. That collapses stars at once, but shortens a chain by just one link. So after a
-pass that fails to halve the graph, nodes are ranked by a hash instead, which shrinks any shape by a
+input of the next. That collapses stars at once, but shortens a chain by just one link. So once a
+pass has failed to halve the graph, nodes are ranked by a hash instead, which shrinks any shape by a
 constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
-number of passes is logarithmic, and each has fewer edges than the one before.
+number of passes is logarithmic. The last of them would shuffle next to nothing, so a remnant that
+has been counted and found small is finished in one task.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import attach
-from quayside.storage.checkpoints import checkpoint, measure, write_inside
+from quayside.storage.checkpoints import Measured, checkpoint, measure, write_inside
 from quayside.storage.folders import OwnFolder, shared_folder
 
+MAX_EDGES_PER_TASK = 500_000
+
 
 def shared_label_edges(rows: DataFrame, node: str, label: Sequence[str]) -> DataFrame:
     """Edges ``a`` to ``b`` that tie each node to the lowest with its label, not to all of them."""
@@ -30,21 +34,21 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     contractions = []
     with OwnFolder(shared_folder(nodes.sparkSession), "graph") as folder:
         graph, seed = measure(_both_ways(edges)), None
-        while edge_count := graph.count:
-            leader = F.min(F.least(_rank("a", seed), _rank("b", seed)))["node"]
-            leaders = graph.rows.groupBy(F.col("a").alias("node")).agg(leader.alias("leader"))
-            contractions.append(measure(leaders).for_join)
-            moved = _follow(_follow(graph.rows, "a", contractions[-1]), "b", contractions[-1])
-            remaining = moved.where(F.col("a") != F.col("b")).distinct()
-            graph = measure(remaining, partial(write_inside, folder))
-            seed = None if 2 * graph.count <= edge_count else len(contractions)
+        while not contractions or graph.count > MAX_EDGES_PER_TASK:
+            leader = F.min(F.least(_rank("a", seed), _rank("b", seed)))["node"].alias("leader")
+            leaders = measure(graph.rows.groupBy(F.col("a").alias("node")).agg(leader))
+            contractions.append(leaders)
+            moved = _follow(_follow(graph.rows, "a", leaders), "b", leaders)
+            smaller = measure(moved.where("a <> b").distinct(), partial(write_inside, folder))
+            if seed is not None or 2 * smaller.count > graph.count:
+                seed = len(contractions)
+            graph = smaller
+        final = measure(_unite(graph.rows))
 
     # Composing from the last contraction back keeps each join as small as its own pass.
-    final = None
     for leaders in reversed(contractions):
-        final = leaders if final is None else _follow(leaders, "leader", final)
-    labelled = nodes.withColumn("component", F.col(node))
-    return labelled if final is None else _follow(labelled, "component", final)
+        final = measure(_follow(leaders.rows, "leader", final))
+    return _follow(nodes.withColumn("component", F.col(node)), "component", final)
 
 
 def with_component_figures(labelled: DataFrame, **figures: Column) -> DataFrame:
@@ -76,8 +80,29 @@ def _rank(node: str, seed: int | None) -> Column:
     return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
     """Replace each node in ``column`` by its leader, if it has one."""
-    steps = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
+    steps = leaders.for_join.select(F.col("node").alias(column), F.col("leader").alias("_next"))
     followed = attach(rows, steps, [column], "left")
     return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")
+
+
+def _unite(remnant: DataFrame) -> DataFrame:
+    """The ``leader`` of each ``node`` of at most ``MAX_EDGES_PER_TASK`` edges, by union-find."""
+
+    def unite(batches):
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        columns = {"node": list(parents), "leader": [root(node) for node in parents]}
+        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
+
+    return remnant.coalesce(1).mapInArrow(unite, "node bigint, leader bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.feed import ORDERS, Feed
 from quayside.operators.backlog import STORED, Backlog
-from quayside.operators.joins import attach, having
+from quayside.operators.joins import among, attach
 from quayside.operators.merge import latest_per_key
 from quayside.operators.running import highest, lowest, row_count, running
 from quayside.storage.checkpoints import measure
@@ -20,7 +20,7 @@ def change_feed(target: DataFrame, loads: DataFrame, feed: Feed = ORDERS) -> Dat
     rows = Backlog(target, loads, key).accepted_rows()
     # A key's state after a load is its values, or null if its copies disagree.
     state = F.when(F.min(values) == F.max(values), F.min(values)).alias("state")
-    stored = having(target.groupBy(*key).agg(state), loads, key)
+    stored = among(target.groupBy(*key).agg(state), loads, key)
     states = rows.groupBy(*place).agg(state).union(stored.select(*key, F.lit(STORED), "state"))
     previous = {"previous": highest(F.struct("load_seq", "state"))}
     overwritten = running(states, key, ["load_seq"], before=previous).drop("state")

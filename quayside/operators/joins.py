@@ -34,6 +34,15 @@ def lacking(rows: DataFrame, others: DataFrame | Measured, key: Sequence[str]) -
     return attach(rows, _keys(others, key), key, "left_anti")
 
 
+def among(aggregated: DataFrame, others: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
+    """``having`` for rows that were just aggregated by a key that is never null.
+
+    No key can be hot there, so the join reuses the aggregation's shuffle. If ``others`` is small,
+    Spark even applies it before the aggregation, and the rest of the table is never shuffled.
+    """
+    return aggregated.join(_keys(others, key), list(key), "left_semi")
+
+
 def _keys(rows: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
     if not isinstance(rows, Measured):
         return rows.select(*key).distinct()

@@ -171,9 +171,13 @@ def waiting_times(uploads: DataFrame, reached: DataFrame) -> DataFrame:
     This is an as-of join. Uploads and milestones share one time line per file, so a name that is
     used again and again does not pair each of its uploads with each of its log entries.
     """
-    notices = measure(uploads.selectExpr("source_file", "published_at AS time", "notice_id"))
-    entries = having(reached, notices.for_join, ["source_file"]).distinct()
-    entries = entries.withColumnRenamed("logged_at", "time")
+    notices = measure(
+        uploads.selectExpr("source_file", "published_at AS time", "notice_id"),
+        first=F.unix_micros(F.min("time")),
+    )
+    since = F.timestamp_micros(F.lit(notices.figures["first"]).cast("bigint"))
+    entries = having(reached.where(F.col("logged_at") >= since), notices, ["source_file"])
+    entries = entries.distinct().withColumnRenamed("logged_at", "time")
     next_times = {
         name: lowest(F.when(F.col("milestone") == name, F.col("time")))
         for name in ("received", "merged")

@@ -9,7 +9,7 @@ from quayside.feed import ORDERS, Feed
 from quayside.functions.numbers import sum_where
 from quayside.functions.text import ascii_upper
 from quayside.operators.audit import repeated_keys
-from quayside.operators.joins import attach, having, lacking
+from quayside.operators.joins import among, attach, having, lacking
 from quayside.operators.merge import latest_per_key, matched, unmatched
 from quayside.operators.running import running, total
 from quayside.storage.checkpoints import checkpoint, measure
@@ -57,7 +57,7 @@ def repeats_within_loads(target: DataFrame, loads: DataFrame, feed: Feed = ORDER
         F.bool_or(F.col("load_seq").isNull()).alias("in_target"),
         F.min("load_seq").alias("first_load_seq"),
     )
-    return attach(details, having(sightings, repeats, key), key).select(
+    return attach(details, among(sightings, repeats, key), key).select(
         *details.columns,
         "in_target",
         (F.col("first_load_seq") < F.col("load_seq")).alias("in_earlier_load"),

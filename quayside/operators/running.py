@@ -64,33 +64,22 @@ def running(
     """
     figures = [(name, figure, F.asc) for name, figure in (before or {}).items()]
     figures += [(name, figure, F.desc) for name, figure in (after or {}).items()]
+    piece = [*group, "_slice"]
+    within = {name: _ahead(f.fold(f.value), piece, order, way) for name, f, way in figures}
     stored = measure(rows)
     if stored.count <= SLICE_ROWS:
-        return stored.rows.coalesce(1).withColumns(
-            {
-                name: f.combine(_ahead(f.fold(f.value), group, order, direction), F.lit(None))
-                for name, f, direction in figures
-            }
-        )
+        only_slice = stored.rows.coalesce(1).withColumn("_slice", F.spark_partition_id())
+        results = (f.combine(within[name], F.lit(None)).alias(name) for name, f, _ in figures)
+        return only_slice.select(*rows.columns, *results)
 
     sliced = _with_slices(stored.rows, stored.count, group, order)
-    piece = [*group, "_slice"]
-    carried = (
-        sliced.where("_is_cut")
-        .groupBy(*piece)
-        .agg(*(f.fold(f.value).alias(name) for name, f, _ in figures))
-        .select(
-            *piece,
-            *(
-                _ahead(f.fold(F.col(name)), group, ["_slice"], direction).alias(f"_carried_{name}")
-                for name, f, direction in figures
-            ),
-        )
-    )
-    within = sliced.withColumns(
-        {name: _ahead(f.fold(f.value), piece, order, direction) for name, f, direction in figures}
+    summaries = (f.fold(f.value).alias(name) for name, f, _ in figures)
+    across = (
+        _ahead(f.fold(F.col(name)), group, ["_slice"], way).alias(f"_carried_{name}")
+        for name, f, way in figures
     )
-    return attach(within, F.broadcast(carried), piece, "left").select(
+    carried = sliced.where("_is_cut").groupBy(*piece).agg(*summaries).select(*piece, *across)
+    return attach(sliced.withColumns(within), F.broadcast(carried), piece, "left").select(
         *rows.columns,
         *(f.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, f, _ in figures),
     )

@@ -53,9 +53,9 @@ def copied_uploads(lines: DataFrame) -> DataFrame:
 def families(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload that arrived: its family, linked by name or content, and the newest member."""
     uploads = arrivals.groupBy("upload_id").agg(F.max("uploaded_at").alias("uploaded_at"))
-    copies = copied_uploads(attach(lines, uploads, ["upload_id"], "left_semi"))
+    # An original that never arrived only links its copies, which belong together anyway.
     edges = shared_label_edges(arrivals, "upload_id", ["bucket_name", "object_name"]).union(
-        copies.select("original_upload_id", "upload_id")
+        copied_uploads(lines).select("original_upload_id", "upload_id")
     )
     return with_component_figures(
         with_components(uploads, "upload_id", edges),

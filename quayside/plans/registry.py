@@ -46,6 +46,6 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def reference_sql(job: Job) -> str | None:
+def plain_sql(job: Job) -> str | None:
     """The DuckDB query that states the job's result, if the result is exact."""
     return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)

@@ -38,7 +38,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
     return build_session({**local, **(settings or {})})
 

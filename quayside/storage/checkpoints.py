@@ -40,6 +40,11 @@ class Measured:
         """
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def part_for_join(self, condition: Column, *columns: str) -> DataFrame:
+        """Like ``for_join`` for some rows and columns, which may be small when the whole is not."""
+        part = self.for_join.where(condition).select(*columns)
+        return part if self.is_small else measure(part).for_join
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""

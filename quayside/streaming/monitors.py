@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.loading.upserts import insert_new, upsert_batch
 from quayside.operators.arrivals import hourly_traffic, label_deliveries, with_source_file
+from quayside.operators.joins import having, lacking
 from quayside.operators.logs import milestones, overdue
 from quayside.session import in_parallel
 from quayside.sources.notices import WATCHED_BUCKET, decode_notices, finished_uploads
@@ -88,21 +89,28 @@ def start_overdue_alerts(
     Either stream may run ahead of the other. An upload is listed as soon as its notice is in, and
     withdrawn if the entry of a timely merge turns up, however late that is delivered.
     """
-    milestone_table = f"{table}_milestones"
+    milestone_table, file = f"{table}_milestones", ["source_file"]
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
         new_uploads = finished_uploads(rows.where(F.col("notice_id").isNotNull()), bucket)
+        new_uploads = new_uploads.select("notice_id", "source_file", "published_at")
         new_milestones = milestones(rows)
 
+        def alerts(draft: Draft) -> DataFrame:
+            if not draft.has(table):
+                return overdue(new_uploads, new_milestones)
+            # Only alerts with news are judged again, so old milestones are mostly skipped.
+            news = new_uploads.select(*file).union(new_milestones.select(*file))
+            standing = draft.read(table)
+            reopened = having(standing, news, file).select(*new_uploads.columns)
+            reached = new_milestones.unionByName(draft.read(milestone_table))
+            judged = overdue(new_uploads.union(reopened).distinct(), reached)
+            return lacking(standing, news, file).unionByName(judged)
+
         def judge(draft: Draft) -> None:
-            uploads = new_uploads.select("notice_id", "source_file", "published_at")
-            reached = new_milestones
-            if draft.has(table):
-                uploads = uploads.union(draft.read(table).select(*uploads.columns)).distinct()
-                reached = reached.unionByName(draft.read(milestone_table))
             in_parallel(
                 dataset.spark,
-                lambda: draft.replace(table, overdue(uploads, reached)),
+                lambda: draft.replace(table, alerts(draft)),
                 lambda: draft.append(milestone_table, new_milestones),
             )
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.feed import ORDERS
-from quayside.operators import backlog, rejections, running, similarity
+from quayside.operators import backlog, components, rejections, running, similarity
 from quayside.sources.inputs import SCHEMAS
 from quayside.storage import checkpoints, dataset
 
@@ -75,6 +75,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(running, "SLICE_ROWS", 5)
         patch.setattr(rejections, "MAX_CLAIMS_PER_TASK", 20)
         patch.setattr(backlog, "MAX_COPIES_PER_TASK", 2)
+        patch.setattr(components, "MAX_EDGES_PER_TASK", 4)
         patch.setattr(similarity, "COPIES_PER_BLOCK", 2)
         patch.setattr(dataset, "TASKS_PER_FOLDER", 1)
         yield

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import components
 from quayside.operators.components import with_component_figures, with_components
 from quayside.operators.similarity import similar_uploads
 from quayside.operators.uploads import copied_uploads
@@ -23,14 +24,16 @@ def lines_of(spark, files):
     return frame(spark, rows, "upload_lines")
 
 
-def test_long_chains_stars_and_lone_nodes(spark):
+@pytest.mark.parametrize("edges_per_task", [0, components.MAX_EDGES_PER_TASK])
+def test_long_chains_stars_and_lone_nodes(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", edges_per_task)
     shuffled = random.Random(0).sample(range(1000, 1400), 400)
     ascending = range(10_000, 60_000)
     edges = [*pairwise(ascending), *pairwise(shuffled), *((2100, n) for n in range(2000, 2101))]
     groups = [ascending, range(1000, 1400), range(2000, 2101), [-7], [5000]]
     nodes = frame(spark, [(n,) for group in groups for n in group], "n bigint")
     labelled = with_components(nodes, "n", frame(spark, edges, "a bigint, b bigint"))
-    expected = [(n, min(group)) for group in groups for n in group]
+    expected = [(n, group[0]) for group in groups for n in group]
     assert_same_rows(with_component_figures(labelled, first=F.min("n")), expected)
 
 

@@ -1,4 +1,4 @@
-"""Every ready-made job on sample, odd and empty tables, against its reference SQL if it has one."""
+"""Every ready-made job on sample, odd and empty tables, against its plain SQL if it has one."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextlib import nullcontext
 
 import pytest
 
-from quayside.plans.registry import jobs, reference_sql
+from quayside.plans.registry import jobs, plain_sql
 from tests.building import large_data_paths
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import write_tables
@@ -25,7 +25,7 @@ def checks(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[str, F
 
     def check(name: str) -> None:
         job = jobs()[name]
-        result, sql = job(spark, folder), reference_sql(job)
+        result, sql = job(spark, folder), plain_sql(job)
         if sql:
             assert_matches_sql(result, folder, sql, exact=name not in INEXACT)
         else:
