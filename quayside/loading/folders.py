@@ -61,7 +61,7 @@ class FolderLoader:
             blocks = measure(describe_blocks(positioned))
             files = blocks.rows.select("object_name", "modified_at").union(self.unlogged(listed))
             arrivals = self._as_arrivals(files.dropDuplicates(["object_name"]))
-            self.loader.upsert(arrivals, number_lines(positioned, blocks.for_join), batch)
+            self.loader.upsert(arrivals, number_lines(positioned, blocks.for_join()), batch)
 
     def unlogged(self, listed: Measured) -> DataFrame:
         """The listed files that give no lines and that the log does not have yet."""

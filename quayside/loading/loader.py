@@ -128,7 +128,7 @@ class Loader:
         valid = files.lines.where(is_valid()).select(*self.feed.table_columns, *order)
         invalid = files.lines.select(*order, "source_file", "line_text", "faults")
         invalid = invalid.where(~is_valid())
-        batch = measure(latest_per_key(valid, key, order, first_seq=F.min("arrival_seq"))).for_join
+        batch = measure(latest_per_key(valid, key, order, first_seq=F.min("arrival_seq")))
         folders = folders_holding(draft, self.table, batch, key)
         target = draft.read(self.table, folders)
         inserts = (

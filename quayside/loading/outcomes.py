@@ -60,7 +60,7 @@ def dead_letters(files: StagedFiles, backlog: Backlog, raw_lines: DataFrame) ->
             "upload_id",
         )
     )
-    return raw_lines.join(failed.for_join, ["upload_id", "line_no"]).select(
+    return raw_lines.join(failed.for_join(), ["upload_id", "line_no"]).select(
         "arrival_seq",
         "source_file",
         "status",

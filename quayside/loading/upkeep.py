@@ -6,11 +6,11 @@ from quayside.feed import ORDERS, Feed
 from quayside.loading.upserts import folders_holding
 from quayside.operators.audit import newest_copies, repeated_keys, surplus_copies
 from quayside.operators.backlog import Backlog
-from quayside.operators.joins import attach, lacking
+from quayside.operators.joins import having, lacking
 from quayside.operators.merge import retained, row_changes, upsert
 from quayside.operators.totals import DAILY_GROUP, add_totals, daily_totals
 from quayside.session import in_parallel
-from quayside.storage.checkpoints import checkpoint, measure
+from quayside.storage.checkpoints import Rows, checkpoint, measure
 from quayside.storage.dataset import Dataset, Draft
 
 
@@ -18,10 +18,10 @@ def remove_duplicates(dataset: Dataset, table: str, feed: Feed = ORDERS) -> None
     """Keep each key's most recently loaded row, and move the others to ``<table>_surplus``."""
 
     def repair(draft: Draft) -> None:
-        repeated = measure(repeated_keys(draft.read(table), feed.key)).for_join
+        repeated = measure(repeated_keys(draft.read(table), feed.key))
         folders = folders_holding(draft, table, repeated, feed.key)
         rows = draft.read(table, folders)
-        copies = checkpoint(attach(rows, repeated, feed.key, "left_semi"))
+        copies = checkpoint(having(rows, repeated, feed.key))
         kept = newest_copies(copies, feed)
         repaired = retained(rows, repeated, feed.key).unionByName(kept)
         in_parallel(
@@ -46,13 +46,13 @@ def rebuild_without(
     The remaining loads are judged anew, since a withdrawn one may have been why they failed. The
     ``load_seq`` of the withdrawn ones are recorded in ``<table>_withdrawn``.
     """
-    withdrawn = measure(withdrawn.select("load_seq")).for_join
-    rebuilt = Backlog(start, lacking(loads, withdrawn, ["load_seq"]), feed.key).merged_table()
+    undone = measure(withdrawn.select("load_seq"))
+    rebuilt = Backlog(start, lacking(loads, undone, ["load_seq"]), feed.key).merged_table()
 
     def publish(draft: Draft) -> None:
         draft.create(table, feed.table_schema)
         draft.replace(table, rebuilt)
-        draft.replace(f"{table}_withdrawn", withdrawn)
+        draft.replace(f"{table}_withdrawn", undone.rows)
 
     dataset.update(publish)
 
@@ -80,7 +80,7 @@ class DailyTotals:
             lambda draft: draft.replace(self._totals, daily_totals(draft.read(self._orders)))
         )
 
-    def upsert_orders(self, batch: DataFrame) -> None:
+    def upsert_orders(self, batch: Rows) -> None:
         """Upsert one row per order, and adjust the totals by the rows that leave and enter."""
 
         def merge(draft: Draft) -> None:

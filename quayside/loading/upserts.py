@@ -25,16 +25,16 @@ from quayside.operators.merge import (
 )
 from quayside.session import in_parallel
 from quayside.storage.catalog import FOLDER_COLUMN
-from quayside.storage.checkpoints import measure
+from quayside.storage.checkpoints import Rows, join_side, measure, plain
 from quayside.storage.dataset import Dataset, Draft
 
 
-def folders_holding(draft: Draft, table: str, batch: DataFrame, key: Sequence[str]) -> list[str]:
+def folders_holding(draft: Draft, table: str, batch: Rows, key: Sequence[str]) -> list[str]:
     """The table's folders that hold a key of a batch, which has one row per key."""
     if not draft.folders(table):
         return []
     places = draft.read_with_folder(table).select(*key, FOLDER_COLUMN).distinct()
-    hits = places.join(batch, list(key), "left_semi")
+    hits = places.join(join_side(batch, *key), list(key), "left_semi")
     return sorted(row[FOLDER_COLUMN] for row in hits.select(FOLDER_COLUMN).distinct().collect())
 
 
@@ -46,18 +46,18 @@ def backlog_for(
 
 
 def upsert_batch(
-    draft: Draft, table: str, batch: DataFrame, key: Sequence[str], when: Condition = always
+    draft: Draft, table: str, batch: Rows, key: Sequence[str], when: Condition = always
 ) -> None:
     """Upsert a batch that has one row per key. A table that is absent is created."""
     folders = folders_holding(draft, table, batch, key)
-    merged = upsert(draft.read(table, folders), batch, key, when) if folders else batch
+    merged = upsert(draft.read(table, folders), batch, key, when) if folders else plain(batch)
     draft.rewrite(table, folders, merged)
 
 
 def insert_new(draft: Draft, table: str, batch: DataFrame, key: Sequence[str]) -> None:
     """Append those rows of a batch, which has one per key, whose key the table lacks."""
     if draft.folders(table):
-        batch = unmatched(draft.read(table), measure(batch).for_join, key)
+        batch = unmatched(draft.read(table), measure(batch), key)
     draft.append(table, batch)
 
 
@@ -68,7 +68,7 @@ def upsert_latest(
 
     The table keeps the order columns, so batches may come in any order and more than once.
     """
-    batch = measure(latest_per_key(rows, key, order)).for_join
+    batch = measure(latest_per_key(rows, key, order))
     upsert_batch(draft, table, batch, key, ranks_higher(order))
 
 
@@ -96,7 +96,7 @@ def upsert_checked(
     dataset.update(merge)
 
 
-def upsert_changed(dataset: Dataset, table: str, batch: DataFrame, feed: Feed) -> None:
+def upsert_changed(dataset: Dataset, table: str, batch: Rows, feed: Feed) -> None:
     """Upsert one row per key, but leave a stored row alone, stamps and all, if its values stay.
 
     The numbers of inserted, updated and unchanged rows are appended to ``<table>_merge_counts``.
@@ -147,12 +147,12 @@ class MonthlyTable:
         by_month = self._by_month(rows)
         self._dataset.update(lambda draft: draft.replace(self._table, by_month, self._month_column))
 
-    def upsert(self, batch: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, batch: Rows, key: Sequence[str]) -> None:
         """Upsert one row per key, rewriting only the months that gain, lose or change a row.
 
         Keys are matched across all months, since an update may move a row to another one.
         """
-        months = batch.select(self._month().alias("month")).distinct()
+        months = plain(batch).select(self._month().alias("month")).distinct()
         gaining = {row["month"] for row in months.collect()}
 
         def merge(draft: Draft) -> None:

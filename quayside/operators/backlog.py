@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import sum_where
-from quayside.operators.joins import attach, having
+from quayside.operators.joins import attach, having, lacking
 from quayside.operators.merge import retained
 from quayside.operators.rejections import rejected_turns
 from quayside.operators.running import running, total
-from quayside.storage.checkpoints import measure
+from quayside.storage.checkpoints import Rows, join_side, measure
 
 # The turn of the rows that were stored before any load.
 STORED = -(2**63)
@@ -59,15 +59,14 @@ class Backlog:
         self._holdings = sent.rows.withColumn("repeated", F.col("copies") > 1).union(
             stored.rows.select(*key, F.lit(STORED), "copies", F.lit(False))
         )
+        self._rejected: Rows = sent.rows.select("turn").where("false")
         if sent.figures["most"] > 1:
-            self._rejected = measure(rejected_turns(self._holdings, key)).for_join
-        else:
-            self._rejected = sent.rows.select("turn").where("false")
+            self._rejected = measure(rejected_turns(self._holdings, key))
         self._lives = measure(self._key_lives())
 
     def rejected_loads(self) -> DataFrame:
         """The turn of each rejected load."""
-        return self._rejected.withColumnRenamed("turn", self.turn)
+        return join_side(self._rejected, "turn").withColumnRenamed("turn", self.turn)
 
     def accepted_rows(self) -> DataFrame:
         """The rows of the loads that merge."""
@@ -80,7 +79,7 @@ class Backlog:
         also has rows of other turns, if that is cheaper to read than the loads.
         """
         first, last = F.col("first_turn"), F.col("last_turn")
-        winners = self._lives.for_join.select(
+        winners = self._lives.for_join().select(
             *self.key,
             last.alias(self.turn),
             F.when(first == last, 1).otherwise(F.col("table_copies")).alias("_copies"),
@@ -93,7 +92,7 @@ class Backlog:
 
     def conflicts(self) -> DataFrame:
         """The turn and key of each repeat that made a load fail."""
-        repeats = attach(self._holdings.where("repeated"), self._lives.for_join, self.key)
+        repeats = attach(self._holdings.where("repeated"), self._lives.for_join(), self.key)
         clashing = repeats.where(F.col("first_turn") < F.col("turn"))
         return clashing.select(F.col("turn").alias(self.turn), *self.key)
 
@@ -101,7 +100,7 @@ class Backlog:
         """Per load: its ``status``, ``rows_staged``, ``rows_inserted`` and ``rows_updated``."""
         turn, first_turn = F.col("turn"), F.col("first_turn")
         counts = (
-            attach(self._holdings.where(turn != STORED), self._lives.for_join, self.key, "left")
+            attach(self._holdings.where(turn != STORED), self._lives.for_join(), self.key, "left")
             .groupBy("turn")
             .agg(
                 F.sum("copies").alias("rows_staged"),
@@ -110,7 +109,7 @@ class Backlog:
             )
         )
         merged = F.col("status").isNull()
-        rejected = self._rejected.withColumn("status", F.lit("rejected"))
+        rejected = join_side(self._rejected, "turn").withColumn("status", F.lit("rejected"))
         return counts.join(rejected, "turn", "left").select(
             turn.alias(self.turn),
             F.coalesce("status", F.lit("merged")).alias("status"),
@@ -131,7 +130,7 @@ class Backlog:
         """Per key of the loads that ends up stored: its first and last turn and its row count."""
         stored_copies = F.sum(F.when(F.col("turn") == STORED, F.col("copies")))
         return (
-            attach(self._holdings, self._rejected, ["turn"], "left_anti")
+            lacking(self._holdings, self._rejected, ["turn"])
             .groupBy(*self.key)
             .agg(
                 F.min("turn").alias("first_turn"),

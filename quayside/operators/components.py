@@ -82,7 +82,7 @@ def _rank(node: str, seed: int | None) -> Column:
 
 def _follow(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
     """Replace each node in ``column`` by its leader, if it has one."""
-    steps = leaders.for_join.select(F.col("node").alias(column), F.col("leader").alias("_next"))
+    steps = leaders.for_join().select(F.col("node").alias(column), F.col("leader").alias("_next"))
     followed = attach(rows, steps, [column], "left")
     return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")
 

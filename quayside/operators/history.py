@@ -102,7 +102,7 @@ def compare_reuploads(loads: DataFrame, feed: Feed = ORDERS) -> DataFrame:
     row = F.struct("row_no", F.struct(*feed.values).alias("state"))
     old, new = F.col("old"), F.col("new")
     return (
-        loads.join(measure(sides).for_join, version)
+        loads.join(measure(sides).for_join(), version)
         .select("source_file", "pair.*", *feed.key, "is_new", row.alias("row"))
         .groupBy(*pair, *feed.key)
         .agg(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.storage.checkpoints import Measured
+from quayside.storage.checkpoints import Rows, join_side, known_small
 
 
 def attach(
@@ -24,17 +24,17 @@ def attach(
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def having(rows: DataFrame, others: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
+def having(rows: DataFrame, others: Rows, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. A key may be hot on either side."""
     return attach(rows, _keys(others, key), key, "left_semi")
 
 
-def lacking(rows: DataFrame, others: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
+def lacking(rows: DataFrame, others: Rows, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. A key may be hot on either side."""
     return attach(rows, _keys(others, key), key, "left_anti")
 
 
-def among(aggregated: DataFrame, others: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
+def among(aggregated: DataFrame, others: Rows, key: Sequence[str]) -> DataFrame:
     """``having`` for rows that were just aggregated by a key that is never null.
 
     No key can be hot there, so the join reuses the aggregation's shuffle. If ``others`` is small,
@@ -43,8 +43,7 @@ def among(aggregated: DataFrame, others: DataFrame | Measured, key: Sequence[str
     return aggregated.join(_keys(others, key), list(key), "left_semi")
 
 
-def _keys(rows: DataFrame | Measured, key: Sequence[str]) -> DataFrame:
-    if not isinstance(rows, Measured):
-        return rows.select(*key).distinct()
-    # Repeats do no harm in a broadcast, so small rows need no shuffle at all.
-    return rows.for_join.select(*key) if rows.is_small else _keys(rows.rows, key)
+def _keys(rows: Rows, key: Sequence[str]) -> DataFrame:
+    keys = join_side(rows, *key)
+    # Repeats do no harm in a broadcast, so small keys need no shuffle at all.
+    return keys if known_small(rows, *key) else keys.distinct()

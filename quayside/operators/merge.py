@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import attach
+from quayside.operators.joins import attach, having
+from quayside.storage.checkpoints import Rows, join_side, known_small, plain
 
 # Given a stored row and the batch row of its key, both as structs: is the stored one replaced?
 Condition = Callable[[Column, Column], Column]
@@ -47,27 +48,32 @@ def latest_per_key(
     )
 
 
-def matched(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def matched(target: DataFrame, batch: Rows, key: Sequence[str]) -> DataFrame:
     """Each stored row that the batch has a key for, as ``old``, with that batch row as ``new``."""
+    if known_small(batch, *key) and not known_small(batch, *target.columns):
+        # The batch's rows have to be shuffled, but its keys can still spare most of the table.
+        target = having(target, batch, key)
     row = F.struct(*target.columns)
-    pairs = attach(target.select(*key, row.alias("old")), batch.select(*key, row.alias("new")), key)
-    return pairs.select("old", "new")
+    new = join_side(batch, *target.columns).select(*key, row.alias("new"))
+    return attach(target.select(*key, row.alias("old")), new, key).select("old", "new")
 
 
-def unmatched(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def unmatched(target: DataFrame, batch: Rows, key: Sequence[str]) -> DataFrame:
     """The batch rows whose key is new."""
     # If the batch is small, Spark narrows the table to its keys before anything is shuffled.
-    known = target.select(*key).distinct().join(batch, list(key), "left_semi")
-    return batch.join(known, list(key), "left_anti")
+    known = target.select(*key).distinct().join(join_side(batch, *key), list(key), "left_semi")
+    if known_small(batch, *key):
+        known = F.broadcast(known)
+    return plain(batch).join(known, list(key), "left_anti")
 
 
-def retained(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def retained(target: DataFrame, batch: Rows, key: Sequence[str]) -> DataFrame:
     """The stored rows that the batch does not mention."""
-    return attach(target, batch.select(*key), key, "left_anti")
+    return attach(target, join_side(batch, *key), key, "left_anti")
 
 
 def upsert(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], when: Condition = always
+    target: DataFrame, batch: Rows, key: Sequence[str], when: Condition = always
 ) -> DataFrame:
     """The table after the merge. A key that is stored several times keeps its number of rows."""
     old, new = F.col("old"), F.col("new")
@@ -80,7 +86,7 @@ def upsert(
 
 
 def row_changes(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], when: Condition = always
+    target: DataFrame, batch: Rows, key: Sequence[str], when: Condition = always
 ) -> DataFrame:
     """The rows that the merge takes out, with ``weight`` -1, and puts in, with ``weight`` 1."""
     replaced = matched(target, batch, key).where(when(F.col("old"), F.col("new")))
@@ -90,7 +96,7 @@ def row_changes(
 
 
 def merge_counts(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], when: Condition = always
+    target: DataFrame, batch: Rows, key: Sequence[str], when: Condition = always
 ) -> DataFrame:
     """One row: how many rows the merge inserts, updates, and matches but leaves unchanged."""
     replaced = when(F.col("old"), F.col("new")).alias("replaced")

@@ -27,7 +27,7 @@ def similar_uploads(lines: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
     digests = data_lines(lines).select("upload_id", line_digest().alias("line"))
     items = checkpoint(digests.distinct())
     members = measure(_with_representatives(items))
-    sets = members.for_join.where(F.col("upload_id") == F.col("set_id"))
+    sets = members.for_join().where(F.col("upload_id") == F.col("set_id"))
     shared = checkpoint(_shared_lines(attach(items, sets, ["upload_id"]), threshold))
     equal = members.rows.where(F.col("upload_id") > F.col("set_id")).select(
         F.col("set_id").alias("a"), F.col("set_id").alias("b"), F.lit(1.0).alias("similarity")

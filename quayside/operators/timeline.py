@@ -40,11 +40,11 @@ def audit_timeline(backlog: Backlog) -> DataFrame:
 def _stamp_spans(backlog: Backlog, steps: Measured) -> DataFrame:
     """For the stamps written at each step, the span ``start`` to ``stop`` of their last row."""
     key, step = backlog.key, F.col("step")
-    numbered = attach(backlog.accepted_rows(), steps.for_join, [backlog.turn])
+    numbered = attach(backlog.accepted_rows(), steps.for_join(backlog.turn, "step"), [backlog.turn])
     written = measure(numbered.select(*key, "step", *STAMPS))
     writes = written.rows.select(*key, "step").distinct()
     successors = running(writes, key, ["step"], after={"stop": lowest(step)})
-    first_writes = written.for_join.groupBy(*key).agg(F.min(step).alias("stop"))
+    first_writes = written.for_join(*key, "step").groupBy(*key).agg(F.min(step).alias("stop"))
     stored = backlog.target.select(*key, F.lit(0).alias("step"), *STAMPS)
     return (
         attach(written.rows, successors.where(F.col("stop").isNotNull()), [*key, "step"], "left")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.feed import ORDERS
 from quayside.operators.previews import fold_loads
 from quayside.sources.inputs import read_input, read_inputs, spread
-from quayside.storage.checkpoints import measure
+from quayside.storage.checkpoints import Measured, measure
 from quayside.storage.dataset import Dataset
 
 ORDER_TABLE = "orders"
@@ -22,9 +22,9 @@ def target_and_loads(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     return read_inputs(spark, sf_dir, "target_orders", "staged_orders")
 
 
-def folded_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+def folded_batch(spark: SparkSession, sf_dir: str) -> Measured:
     """Each order's last staged row, computed once and ready to be joined."""
-    return measure(fold_loads(read_input(spark, sf_dir, "staged_orders"))).for_join
+    return measure(fold_loads(read_input(spark, sf_dir, "staged_orders")))
 
 
 def stored_orders(spark: SparkSession, sf_dir: str, label: str) -> Dataset:

@@ -23,27 +23,46 @@ class Measured:
 
     rows: DataFrame
     count: int
-    size_bytes: int
+    column_bytes: dict[str, int]
     figures: dict[str, Any]
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the rows may be broadcast."""
-        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+    def fits(self, *columns: str) -> bool:
+        """Whether some columns, by default all, are small enough to be broadcast."""
+        size = sum(self.column_bytes[name] for name in columns or self.column_bytes)
+        return size <= BROADCAST_LIMIT_BYTES
 
-    @property
-    def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if their measured size allows it.
+    def for_join(self, *columns: str) -> DataFrame:
+        """Some columns, by default all, marked for broadcast if their measured size allows it.
 
         Spark's estimate after a join or an aggregation is far too high, so on its own it would
         start shuffling a huge table before it finds that the other side is small.
         """
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        rows = self.rows.select(*columns) if columns else self.rows
+        return F.broadcast(rows) if self.fits(*columns) else rows
 
     def part_for_join(self, condition: Column, *columns: str) -> DataFrame:
-        """Like ``for_join`` for some rows and columns, which may be small when the whole is not."""
-        part = self.for_join.where(condition).select(*columns)
-        return part if self.is_small else measure(part).for_join
+        """Like ``for_join`` for some of the rows, which may be small when the whole is not."""
+        part = self.rows.where(condition).select(*columns)
+        return F.broadcast(part) if self.fits(*columns) else measure(part).for_join()
+
+
+# Rows of unknown size, or measured ones, for which joins can be planned better.
+Rows = DataFrame | Measured
+
+
+def plain(rows: Rows) -> DataFrame:
+    """The rows as a DataFrame."""
+    return rows.rows if isinstance(rows, Measured) else rows
+
+
+def known_small(rows: Rows, *columns: str) -> bool:
+    """Whether some columns, by default all, were measured and may be broadcast."""
+    return isinstance(rows, Measured) and rows.fits(*columns)
+
+
+def join_side(rows: Rows, *columns: str) -> DataFrame:
+    """The columns, marked for broadcast if they are known to be small."""
+    return rows.for_join(*columns) if isinstance(rows, Measured) else rows.select(*columns)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -67,12 +86,13 @@ def write_inside(folder: OwnFolder, rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, keep: Keep = checkpoint, **figures: Column) -> Measured:
     """Keep the rows, taking their count, size and further aggregates in the same pass."""
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
-    aggregates = {"_count": F.count("*"), "_size": F.sum(F.expr(row_bytes)), **figures}
+    sums = (f"sum({_bytes_sql(f'`{field.name}`', field.dataType)})" for field in rows.schema)
+    aggregates = {"_count": F.count("*"), "_sizes": F.expr(f"array({', '.join(sums)})"), **figures}
     observation = Observation()
     stored = keep(rows.observe(observation, *(c.alias(n) for n, c in aggregates.items())))
     found = observation.get
-    return Measured(stored, found.pop("_count"), found.pop("_size") or 0, found)
+    sizes = {name: size or 0 for name, size in zip(rows.columns, found.pop("_sizes"))}
+    return Measured(stored, found.pop("_count"), sizes, found)
 
 
 def _bytes_sql(column: str, data_type: DataType) -> str:

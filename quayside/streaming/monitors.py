@@ -70,7 +70,7 @@ def start_hourly_traffic(
 
     def handle(changed: DataFrame, batch: StreamBatch) -> None:
         # The state store only advances if the batch is computed, so a repeated one is too.
-        hours, key = measure(changed).for_join, ["bucket_name", "window_start"]
+        hours, key = measure(changed), ["bucket_name", "window_start"]
         dataset.update(lambda draft: upsert_batch(draft, table, hours, key), batch)
 
     return start_stream(hourly_traffic(arrivals), dataset, table, handle, every)

@@ -60,7 +60,7 @@ class FileSummaryService:
 
     def _handle(self, rows: DataFrame, batch: StreamBatch) -> None:
         key, is_newer = ORDERS.key, ranks_higher(LOAD_ORDER)
-        latest = measure(fold_loads(rows)).for_join
+        latest = measure(fold_loads(rows))
 
         def merge(draft: Draft) -> None:
             folders = folders_holding(draft, self.table, latest, key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import running as running_module
 from quayside.operators.joins import attach, having, lacking
-from quayside.operators.merge import unmatched
+from quayside.operators.merge import unmatched, upsert
 from quayside.operators.running import highest, lowest, row_count, running, total
 from quayside.storage import checkpoints
 from quayside.storage.checkpoints import measure
@@ -82,13 +82,24 @@ def test_running_figures_equal_plain_windows(spark, monkeypatch, group, slice_ro
 
 
 def test_a_small_batch_filters_the_table_before_any_shuffle(spark, skewed):
-    batch = measure(frame(spark, [(0,), (-1,)], "key bigint")).for_join
+    batch = measure(frame(spark, [(0,), (-1,)], "key bigint"))
     new = unmatched(skewed, batch, ["key"])
     steps = re.findall(r"^\(\d+\) (Range|BroadcastHashJoin|Exchange)", plan_of(new), re.MULTILINE)
     assert steps[steps.index("Range") + 1] == "BroadcastHashJoin"
     assert_same_rows(new, [(-1,)])
 
 
+def test_the_keys_of_a_batch_are_broadcast_when_its_rows_are_too_large(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "BROADCAST_LIMIT_BYTES", 100)
+    schema, wide = "key string, text string", "x" * 1000
+    target = frame(spark, [("a", "old"), ("a", "older"), ("b", "old")], schema)
+    batch = measure(frame(spark, [("a", wide), ("c", wide)], schema))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = upsert(target, batch, ["key"])
+        assert re.findall(r"SortMergeJoin (\w+)", plan_of(merged)) == ["Inner"]
+        assert_same_rows(merged, [("a", wide), ("a", wide), ("b", "old"), ("c", wide)])
+
+
 def test_only_rows_measured_as_small_are_broadcast(spark, monkeypatch):
     rows = frame(spark, [("x" * 1000,), ("y",), ("y",), (None,)], "key string")
     keys = measure(rows.where("key IS DISTINCT FROM 'y'"))
