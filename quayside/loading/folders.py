@@ -10,6 +10,7 @@ from quayside.loading.loader import Loader
 from quayside.operators.joins import lacking
 from quayside.operators.running import row_count, running
 from quayside.sources.landing import LandingFolder, describe_blocks, number_lines, with_positions
+from quayside.sources.splits import spread
 from quayside.storage.checkpoints import Measured, checkpoint, measure
 from quayside.storage.dataset import StreamBatch
 from quayside.storage.folders import OwnFolder
@@ -61,7 +62,8 @@ class FolderLoader:
             blocks = measure(describe_blocks(positioned))
             files = blocks.rows.select("object_name", "modified_at").union(self.unlogged(listed))
             arrivals = self._as_arrivals(files.dropDuplicates(["object_name"]))
-            self.loader.upsert(arrivals, number_lines(positioned, blocks.for_join()), batch)
+            lines = number_lines(spread(positioned, staging.folder), blocks.for_join())
+            self.loader.upsert(arrivals, lines, batch)
 
     def unlogged(self, listed: Measured) -> DataFrame:
         """The listed files that give no lines and that the log does not have yet."""

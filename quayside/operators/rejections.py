@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import attach, having
+from quayside.operators.running import running, total
 from quayside.storage.checkpoints import checkpoint, measure
 
 MAX_CLAIMS_PER_TASK = 500_000
@@ -50,10 +51,11 @@ def _repeating_after(claims: DataFrame, holders: DataFrame, key: Sequence[str])
 
 def _doubtful(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     """The loads that are not yet sure to merge."""
-    earliest = checkpoint(claims.orderBy("turn").limit(MAX_CLAIMS_PER_TASK))
-    # The last of the earliest loads may have further claims, so it is left to the joins.
-    cut = earliest.agg(F.max("turn")).first()[0]
-    early = _follow_chains(earliest.where(F.col("turn") < cut), key)
+    sizes = claims.groupBy("turn").count()
+    queue = running(sizes, [], ["turn"], before={"ahead": total(F.col("count"))})
+    beyond_one_task = F.col("ahead") + F.col("count") > MAX_CLAIMS_PER_TASK
+    cut = queue.where(beyond_one_task).agg(F.min("turn")).first()[0]
+    early = _follow_chains(checkpoint(claims.where(F.col("turn") < cut)), key)
     return early.union(_repeating_after(claims.where(F.col("turn") >= cut), claims, key))
 
 

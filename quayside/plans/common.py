@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feed import ORDERS
 from quayside.operators.previews import fold_loads
-from quayside.sources.inputs import read_input, read_inputs, spread
+from quayside.sources.inputs import read_input, read_inputs, read_spread
 from quayside.storage.checkpoints import Measured, measure
 from quayside.storage.dataset import Dataset
 
@@ -13,8 +13,7 @@ ORDER_TABLE = "orders"
 
 def arrivals_and_lines(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     """The delivery events and the text of the uploads that they name."""
-    arrivals, lines = read_inputs(spark, sf_dir, "arrivals", "upload_lines")
-    return [arrivals, spread(lines, "upload_id", "line_no")]
+    return [read_input(spark, sf_dir, "arrivals"), read_spread(spark, sf_dir, "upload_lines")]
 
 
 def target_and_loads(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
@@ -29,6 +28,6 @@ def folded_batch(spark: SparkSession, sf_dir: str) -> Measured:
 
 def stored_orders(spark: SparkSession, sf_dir: str, label: str) -> Dataset:
     """A new dataset whose table ``orders`` starts as a copy of ``target_orders``."""
-    dataset, orders = Dataset.new(spark, label), read_input(spark, sf_dir, "target_orders")
-    dataset.create_table(ORDER_TABLE, ORDERS.table_schema, spread(orders, *orders.columns))
+    dataset, orders = Dataset.new(spark, label), read_spread(spark, sf_dir, "target_orders")
+    dataset.create_table(ORDER_TABLE, ORDERS.table_schema, orders)
     return dataset

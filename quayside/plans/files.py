@@ -8,6 +8,7 @@ from quayside.functions.objects import is_folder_marker
 from quayside.loading.files import stage_files, stamp_lines
 from quayside.operators.arrivals import csv_arrivals, manifest, stale_versions, with_source_file
 from quayside.operators.validation import judge_files, judge_headers
+from quayside.plans.common import arrivals_and_lines
 from quayside.sources.csv_lines import check_lines, data_lines, is_valid
 from quayside.sources.inputs import read_input, read_inputs
 from quayside.storage.checkpoints import checkpoint
@@ -206,7 +207,7 @@ FROM per_fault GROUP BY ALL"""
 
 def lineage_stamp(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valid line of every CSV arrival, stamped with its load time and source file."""
-    stamped = stamp_lines(*read_inputs(spark, sf_dir, "arrivals", "upload_lines"))
+    stamped = stamp_lines(*arrivals_and_lines(spark, sf_dir))
     return stamped.where(is_valid()).select("arrival_seq", "line_no", *ORDERS.table_columns)
 
 
@@ -217,7 +218,7 @@ SELECT arrival_seq, line_no, {FILE_COLUMNS}, loaded_at, source_file FROM stamped
 
 def stage_stamped_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage the stamped rows of all valid files, read them back, and drop the staging table."""
-    arrivals, lines = read_inputs(spark, sf_dir, "arrivals", "upload_lines")
+    arrivals, lines = arrivals_and_lines(spark, sf_dir)
     dataset = Dataset.new(spark, "staging")
     with StagingTable(dataset) as checked, StagingTable(dataset) as accepted:
         rows = stage_files(arrivals, lines, checked.write).accepted_rows()
@@ -231,4 +232,4 @@ SELECT arrival_seq, line_no, {FILE_COLUMNS}, loaded_at, source_file FROM staged"
 
 
 def _verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return judge_files(*read_inputs(spark, sf_dir, "arrivals", "upload_lines"))
+    return judge_files(*arrivals_and_lines(spark, sf_dir))

@@ -48,6 +48,6 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:
 
     All tasks have ended by the time this returns or raises, so a caller can clean up safely.
     """
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(len(tasks) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feed import ORDERS
+from quayside.sources.splits import spread
+from quayside.storage.folders import Folder
 
 _ORDER_ROW = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDERS.table_schema)
 
@@ -36,17 +38,12 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table for costly work on every row: a small one is dealt out to all cores."""
+    table = read_input(spark, folder, name)
+    return spread(table, Folder(spark, f"{folder}/{name}.parquet"))
+
+
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_input(spark, folder, name) for name in names]
-
-
-def spread(table: DataFrame, *columns: str) -> DataFrame:
-    """Deal a scanned table out by a hash of ``columns`` if it has too few splits for the cores.
-
-    This pays ahead of costly work on every row. A large table is never shuffled by it.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if 2 * table.rdd.getNumPartitions() > cores:
-        return table
-    return table.repartition(cores, *columns)

@@ -55,6 +55,10 @@ class Folder:
         entries = self._fs.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size_bytes(self) -> int:
+        """The size of all that is stored at this path."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def count_entries(self) -> int:
         """The number of files and folders directly inside."""
         return len(self._fs.listStatus(self._location))

@@ -17,8 +17,8 @@ class StagingTable:
 
     def __init__(self, dataset: Dataset):
         self._spark = dataset.spark
-        self._folder = OwnFolder(dataset.folder / "staging", "stage")
-        self.name = f"`{dataset.name}`.{self._folder.name}"
+        self.folder = OwnFolder(dataset.folder / "staging", "stage")
+        self.name = f"`{dataset.name}`.{self.folder.name}"
 
     def __enter__(self) -> StagingTable:
         return self
@@ -28,18 +28,18 @@ class StagingTable:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table's contents and return them as read back by name."""
-        rows.write.saveAsTable(self.name, "parquet", "overwrite", path=self._folder.path)
+        rows.write.saveAsTable(self.name, "parquet", "overwrite", path=self.folder.path)
         return self._spark.table(self.name)
 
     def exists(self) -> bool:
         """Whether the table or any of its data can be found."""
-        return self._spark.catalog.tableExists(self.name) or self._folder.exists()
+        return self._spark.catalog.tableExists(self.name) or self.folder.exists()
 
     def drop(self) -> None:
         """Drop the table if it exists. A failure is only logged, so that it hides no outcome."""
         try:
             self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-            self._folder.remove()
+            self.folder.remove()
         except Exception:
             log.warning("could not drop %s", self.name, exc_info=True)
 

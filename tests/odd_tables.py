@@ -140,8 +140,8 @@ def _upload_lines(rng: random.Random) -> list[tuple]:
             data.append(order_line(_order_id(rng, 300), product, rng.choice(["0001-01-01", '""'])))
         if rng.random() < 0.2:
             data += [order_line(f"ORD-{rng.randrange(8)}")] * 2
-        if rng.random() < 0.15:
-            data += rng.sample(BROKEN_LINES, 2)
+        if upload % 6 == 0:
+            data += [BROKEN_LINES[upload % len(BROKEN_LINES)], rng.choice(BROKEN_LINES)]
         texts.append(data)
         if rng.random() < 0.9:
             rows.append((upload, 1, rng.choice(HEADERS)))

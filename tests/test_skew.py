@@ -11,6 +11,8 @@ from quayside.operators import running as running_module
 from quayside.operators.joins import attach, having, lacking
 from quayside.operators.merge import unmatched, upsert
 from quayside.operators.running import highest, lowest, row_count, running, total
+from quayside.sources import splits
+from quayside.sources.inputs import read_spread
 from quayside.storage import checkpoints
 from quayside.storage.checkpoints import measure
 from tests.building import frame, settings
@@ -100,6 +102,17 @@ def test_the_keys_of_a_batch_are_broadcast_when_its_rows_are_too_large(spark, mo
         assert_same_rows(merged, [("a", wide), ("a", wide), ("b", "old"), ("c", wide)])
 
 
+def test_only_a_table_with_too_few_splits_is_spread(spark, sample_dir, monkeypatch):
+    def is_shuffled(task_bytes, split_bytes):
+        monkeypatch.setattr(splits, "MIN_TASK_BYTES", task_bytes)
+        monkeypatch.setattr(splits, "MIN_SPLIT_BYTES", split_bytes)
+        return "Exchange" in plan_of(read_spread(spark, sample_dir, "upload_lines"))
+
+    assert is_shuffled(task_bytes=1, split_bytes=10**9)
+    assert not is_shuffled(task_bytes=10**9, split_bytes=10**9)
+    assert not is_shuffled(task_bytes=1, split_bytes=10)
+
+
 def test_only_rows_measured_as_small_are_broadcast(spark, monkeypatch):
     rows = frame(spark, [("x" * 1000,), ("y",), ("y",), (None,)], "key string")
     keys = measure(rows.where("key IS DISTINCT FROM 'y'"))
