@@ -1,8 +1,9 @@
 """Reading real CSV files from a landing folder, whatever they are called.
 
 Spark's file source does the reading, in batch and as a stream. But it silently passes over names
-that start with ``_`` or ``.``, and fails on names with a colon. So the executors list the folder
-themselves and copy just those files to a mirror folder, under names that Spark accepts.
+that start with ``_`` or ``.``, fails on names with a colon, and as a stream takes quadratic time
+over names that look like glob patterns. So the executors list the folder themselves and copy just
+those files to a mirror folder, under names that give Spark no trouble.
 """
 
 import re
@@ -20,7 +21,17 @@ from quayside.operators.joins import attach
 from quayside.storage.checkpoints import Measured, measure
 from quayside.storage.folders import Folder
 
-UNREADABLE_NAME = r"(?:\A|/)[_.]|:|\._COPYING_/"
+GLOB_CHARACTERS = r"\\\*\?\[\]\{\}"
+MAX_STEM_LENGTH = 251
+# CSV names without glob characters. A glob cannot repeat a class, so it nests as {c{c{c,},},}.
+DIRECT_NAMES = (
+    f"{{[^{GLOB_CHARACTERS}]" * MAX_STEM_LENGTH + ",}" * MAX_STEM_LENGTH + ".[cC][sS][vV]"
+)
+# The paths that are read from the mirror: hidden, with a colon, or not among DIRECT_NAMES.
+UNREADABLE_NAME = (
+    r"(?:\A|/)[_.]|\._COPYING_/|:"
+    rf"|(?:[{GLOB_CHARACTERS}][^/]*|[^/]{{{MAX_STEM_LENGTH + 1}}})\.\w{{3}}\z"
+)
 SCHEME_AND_HOST = r"\A[^:]+:(?://[^/]*)?"
 # This many levels of folders are dealt out to the tasks, which then each list a whole subtree.
 FAN_OUT_LEVELS = 2
@@ -108,9 +119,9 @@ class LandingFolder:
             session.conf.set(LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
             reader = session.readStream.option("maxFileAge", "1000000d")
         text = reader.schema("line_text string").text(
-            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.path),
+            re.sub(f"[{GLOB_CHARACTERS}]", r"\\\g<0>", folder.path),
             lineSep="\n",
-            pathGlobFilter="*.[cC][sS][vV]",
+            pathGlobFilter=DIRECT_NAMES,
             recursiveFileLookup=True,
         )
         # The path is percent-encoded, but a plus sign in it is not a space.
