@@ -86,8 +86,10 @@ def test_running_figures_equal_plain_windows(spark, monkeypatch, group, slice_ro
 def test_a_small_batch_filters_the_table_before_any_shuffle(spark, skewed):
     batch = measure(frame(spark, [(0,), (-1,)], "key bigint"))
     new = unmatched(skewed, batch, ["key"])
-    steps = re.findall(r"^\(\d+\) (Range|BroadcastHashJoin|Exchange)", plan_of(new), re.MULTILINE)
-    assert steps[steps.index("Range") + 1] == "BroadcastHashJoin"
+    counts = having(skewed.groupBy("key", (F.col("id") % 2).alias("part")).count(), batch, ["key"])
+    for plan in map(plan_of, (new, counts)):
+        steps = re.findall(r"^\(\d+\) (Range|BroadcastHashJoin|Exchange)", plan, re.MULTILINE)
+        assert steps[steps.index("Range") + 1] == "BroadcastHashJoin"
     assert_same_rows(new, [(-1,)])
 
 
