@@ -73,12 +73,16 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Create a small text file in one step. Returns false if the name is already taken."""
+        return self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> bool:
+        """Create a small file in one step. Returns false if the name is already taken."""
         final = self._hadoop_path(self._location, name)
         pending = self._hadoop_path(self._location.getParent(), unique_name("_pending"))
         stream = self._fs.create(pending, False)
         try:
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
             return self._claim(pending, final)
