@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 MAX_WEIGHTS = 1 << 23
 CALIBRATION_EVERY = 10
+CALIBRATION_EXCERPTS = 8
 EXCERPT_CHARACTERS = (12, 160)
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -210,14 +211,14 @@ def _sample(rows: DataFrame, distinct_texts: dict[str, int], settings: LanguageS
     )
 
 
-def _views(encoded: bytes, seed: int) -> Iterator[str]:
-    """A text whole, and a short excerpt of it, since short texts are the hard ones."""
+def _views(encoded: bytes, seed: int, excerpts: int = 1) -> Iterator[str]:
+    """Short excerpts of a text, since short texts are the hard ones, and then the whole of it."""
     text = encoded.decode(errors="replace")
     random = np.random.default_rng(seed)
-    length = int(np.exp(random.uniform(*np.log(EXCERPT_CHARACTERS))))
-    if length < len(text):
-        start = random.integers(len(text) - length)
-        yield text[start : start + length]
+    for length in np.exp(random.uniform(*np.log(EXCERPT_CHARACTERS), excerpts)).astype(int):
+        if length < len(text):
+            start = random.integers(len(text) - length)
+            yield text[start : start + length]
     yield text
 
 
@@ -253,11 +254,12 @@ def _fit_weights(
 
 def _calibrate(sample: DataFrame, model: LanguageModel) -> float:
     shared = sample.sparkSession.sparkContext.broadcast(model)
-    score = each_row(
-        sample.sparkSession,
-        lambda text, place: [shared.value.logits(view).tolist() for view in _views(text, place)],
-        "array<array<double>>",
-    )
+
+    def logits_of(text: bytes, place: int) -> list[list[float]]:
+        views = _views(text, place, CALIBRATION_EXCERPTS)
+        return [shared.value.logits(view).tolist() for view in views]
+
+    score = each_row(sample.sparkSession, logits_of, "array<array<double>>")
     scored = sample.select("label", F.explode(score("text", "place")).alias("logits")).collect()
     shared.unpersist()
     logits = np.array([row.logits for row in scored]).reshape(len(scored), len(model.languages))
