@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+_NOTHING = "¬"
 # In a shape, each of these signs stands for a random one of its characters.
 WILDCARDS = {
     "#": "0123456789",
@@ -15,13 +16,14 @@ WILDCARDS = {
     "%": "0123456789abcdef",
     "&": "0123456789ABCDEF",
     "~": "aaeeiioubcdfghklmnprstvw",
+    "?": "aeiolnrst" + 9 * _NOTHING,
     "^": "ABCDEFGHJKLMNPRSTUVWXYZ",
     "*": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
 }
 
 
 class Family(NamedTuple):
-    """Values of one ``kind``, or harmless ones, and what leads up to them. ``|`` parts the choices."""
+    """Values of one ``kind``, or harmless ones, and what surrounds them. ``|`` parts choices."""
 
     kind: str | None
     leads: str
@@ -29,31 +31,29 @@ class Family(NamedTuple):
     tails: str = "|.|,"
 
 
+_WORD = "~~????????"
 _CARDS = "################|#### #### #### ####|####-####-####-####|####.####.####.####"
+_IBANS = "DE## #### #### #### #### ##|GB##^^^^##############|FR#########################"
 _PHONES = "(!##) !##-####|!##-!##-####|!##.!##.####|0! ## ## ## ##|0!# #### ####|0!##/#######"
 _PAPERS = "#########|^########|^^######^|### ## ####"
 _DIGESTS = f"{'%' * 32}|{'%' * 40}|{'&' * 40}|{'%' * 64}"
 _ADDRESSES = "2001:db8:%%%%:%%%%:%%%%:%%%:%%%%:%%%%|fe80::%%%%:%%%%:%%%%|&&:&&:&&:&&:&&:&&"
+_DISGUISED_MAIL = "|".join(
+    f"{name}{at}{_WORD}{dot}~~?"
+    for name in (_WORD, f"{_WORD}.{_WORD}", f"^{_WORD}##")
+    for at, dot in [(" [at] ", " [dot] "), ("(at)", "."), (" at ", " dot "), (" @ ", ".")]
+)
 
 FAMILIES = [
-    Family(
-        "mailbox",
-        "|write to |email: |reach me, |contact ",
-        "~~~~~ [at] ~~~~~~ [dot] com|~~~.~~~~(at)~~~~~.org|~~~~~~ at ~~~~~ dot net"
-        "|~~~~## @ ~~~~~~~.com|~~~~ AT ~~~~~ DOT co DOT uk",
-    ),
-    Family("mailbox", "write to |email: |mail ", "~~~~~ at ~~~~~~.com|~~~.~~~~~ at ~~~~.org"),
-    Family(None, "|it is |now ", "available at ~~~~~~.com|~~~~~ at ~~~~.org|look at ~~~~~.~~~"),
+    Family("mailbox", "|||write to |email: |reach me, |contact ", _DISGUISED_MAIL),
+    Family("mailbox", "write to |email: |mail ", f"{_WORD} at {_WORD}.~~?|~.{_WORD} at ~~~~.org"),
+    Family(None, "|it is |now ", f"{_WORD} at {_WORD}.~~?|{_WORD} at www.{_WORD}.com"),
     Family("host", "|client |IP address |device: |MAC ", _ADDRESSES),
     Family(None, "|at |time: |ratio ", "1#:3#:4#|#:1#:2#|#:#:#|0#:2#:5#:###|::"),
     Family("account", "|||card |Visa: |Karte |carte |tarjeta |account no. ", _CARDS),
     Family("account", "|Amex |card: ", "3### ###### #####"),
     Family("account", "card |account |bank account: ", "############|###############"),
-    Family(
-        "account",
-        "|IBAN |IBAN: |Konto ",
-        "DE## #### #### #### #### ##|GB##^^^^##############|FR#########################",
-    ),
+    Family("account", "|IBAN |IBAN: |Konto ", _IBANS),
     Family(None, "order |tracking no. |invoice: |serial |item ", f"{_CARDS}|############"),
     Family(None, "|ISBN |EAN |timestamp ", "978-#-###-#####-#|978##########|17###########"),
     Family(
@@ -61,57 +61,44 @@ FAMILIES = [
         "||call |phone: |Tel. |mobile |fax |Telefon |téléphone |teléfono ",
         f"{_PHONES}|+1 (###) !##-####|+!# !## ####|00!# !# #######",
     ),
-    Family("telephone", "call |phone: |Tel. |mobile ", "!#########|!##-####|!## ### ###|0!########"),
-    Family(None, "|order |ticket |part |patent |SKU: ", "!######|!#######|!#########|!###-###|##-#####"),
+    Family("telephone", "call |phone: |Tel. |cell ", "!#########|!##-####|!## ### ###|0!########"),
+    Family(None, "|order |ticket |part |SKU: ", "!######|!#######|!#########|!###-###|##-#####"),
     Family(None, "|on |date: |from ", "20##-0#-1#|1#.0#.20##|0#/2#/19##|19##-20##|20##-1#-0# 1#"),
-    Family(None, "|total |revenue: |population ", "! ### ###|!#.###.###|!## ### ### ###", "| EUR| people"),
-    Family(None, "|scores |pi is |version ", "## ## ## ##|#.########|##.######|#.#.#####.###|# # # # # # #"),
+    Family(None, "|total |revenue: ", "! ### ###|!#.###.###|!## ### ### ###", "| EUR| people"),
+    Family(None, "|scores |version ", "## ## ## ##|#.########|##.######|#.#.#####.###"),
     Family("identity", "|SSN |social security number: ", "###-##-####"),
     Family("identity", "SSN |passport no. |licence: |Ausweis |taxpayer id ", _PAPERS),
     Family(None, "|model |part |invoice |ticket: ", _PAPERS),
     Family(
         "secret",
         'token = "|TOKEN = "|api_key=|secret: |Bearer |access key ',
-        f"{_DIGESTS}|{'*' * 24}|{'*' * 40}",
+        f"{_DIGESTS}|{'*' * 24}??|{'*' * 36}????",
         '|"',
     ),
-    Family("secret", "|key |use ", f"~~_{'*' * 32}|~~~-{'*' * 40}|^^^^^^##^^#^^^^#^^^^"),
-    Family("secret", 'password: |password = "|pwd=|Passwort: ', "********|^~~~~~~##|~~~~~~~~~|****$****"),
+    Family("secret", "|key |use ", f"~~_{'*' * 32}|~~?-{'*' * 40}|^^^^^^##^^#^^^^#^^^^"),
+    Family("secret", 'password: |password = "|pwd=', f"********|^~~~{_WORD}##|****$****", '|"'),
     Family(None, "commit |sha256: |checksum = |md5 |hash |build ", _DIGESTS),
-    Family(None, "|uuid: |see ", "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%|~~~~/20##/~~~~~-~~~~~~~-~~~~"),
-    Family(None, 'note: |name = "|mode=|~~~~~: |~~~~~~~ = ', "~~~~~~|^~~~~~~~~|~~~~_~~~~~|~~~~~~~~~~~~|~~~~(#)"),
+    Family(None, "|uuid: ", "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%"),
+    Family(None, "|see ", f"{_WORD}/20##/{_WORD}-{_WORD}-{_WORD}"),
+    Family(None, f'{_WORD}: |{_WORD} = "|mode=', f"~~~~{_WORD}|^~~~{_WORD}|{_WORD}_{_WORD}(#)"),
 ]
-OPENINGS = "|The |and then ~~~~~ |~~~~ ~~~~~~ ~~ |~~~~~~~ of the ~~~~, |^~~~~ ~~~. "
+OPENINGS = f"|The |and then {_WORD} |{_WORD} {_WORD} |{_WORD} of the {_WORD}, |^{_WORD} ~~~. "
 
 
 def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     """``count`` rows of a ``text`` and its personal ``spans``, the same on every call."""
-
-    def drawn(choices: str, purpose: str) -> str:
-        options = f"split({choices}, '[|]', -1)"
-        shape = f"{options}[pmod(hash(id, '{purpose}'), size({options}))]"
-        draw = f"pmod(hash(id, '{purpose}', place), length(wildcards[sign]))"
-        sign = f"coalesce(substring(wildcards[sign], {draw} + 1, 1), sign)"
-        return f"array_join(transform(split({shape}, ''), (sign, place) -> {sign}), '') AS {purpose}"
-
-    def as_map(entries: dict) -> str:
-        return f"map({', '.join(f'{k!r}, {v!r}' for k, v in entries.items() if v is not None)})"
-
-    families = ", ".join(as_map(family._asdict()) for family in FAMILIES)
-    parts = (
-        spark.range(count, numPartitions=4)
-        .selectExpr(
-            "id",
-            f"array({families})[CAST(id % {len(FAMILIES)} AS int)] AS family",
-            f"{as_map(WILDCARDS)} AS wildcards",
-        )
-        .selectExpr(
-            "family.kind",
-            drawn(repr(OPENINGS), "opening"),
-            drawn("family.leads", "lead"),
-            drawn("family.shapes", "value"),
-            drawn("family.tails", "tail"),
-        )
+    families = ", ".join(_map_sql(family._asdict()) for family in FAMILIES)
+    numbered = spark.range(count, numPartitions=4).selectExpr(
+        "id",
+        f"array({families})[CAST(id % {len(FAMILIES)} AS int)] AS family",
+        f"{_map_sql(WILDCARDS)} AS wildcards",
+    )
+    parts = numbered.selectExpr(
+        "family.kind",
+        _drawn(repr(OPENINGS), "opening"),
+        _drawn("family.leads", "lead"),
+        _drawn("family.shapes", "value"),
+        _drawn("family.tails", "tail"),
     )
     start = "length(opening) + length(lead)"
     span = f"named_struct('kind', kind, 'start', {start}, 'end', {start} + length(value))"
@@ -119,3 +106,18 @@ def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
         "concat(opening, lead, value, tail, ' and so on') AS text",
         f"IF(kind IS NULL, array(), array({span})) AS spans",
     )
+
+
+def _drawn(choices: str, name: str) -> str:
+    """The column ``name``: one of the choices, with its wildcards filled in by hashes of ``id``."""
+    options = f"split({choices}, '[|]', -1)"
+    shape = f"{options}[pmod(hash(id, '{name}'), size({options}))]"
+    draw = f"pmod(hash(id, '{name}', place), length(wildcards[sign]))"
+    sign = f"coalesce(substring(wildcards[sign], {draw} + 1, 1), sign)"
+    filled = f"array_join(transform(split({shape}, ''), (sign, place) -> {sign}), '')"
+    return f"replace({filled}, '{_NOTHING}') AS {name}"
+
+
+def _map_sql(entries: dict[str, str | None]) -> str:
+    pairs = (f"{key!r}, {value!r}" for key, value in entries.items() if value is not None)
+    return f"map({', '.join(pairs)})"
