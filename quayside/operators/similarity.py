@@ -1,11 +1,11 @@
-"""Pairs of uploads whose sets of lines mostly overlap, found exactly and without trying all pairs.
+"""Pairs of uploads whose sets of lines mostly overlap, found without trying all pairs.
 
-The method is prefix filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
-duplicate detection", 2008). With every set ordered from its rarest line to its commonest, two
-similar sets must meet within their first few lines. Boilerplate that many uploads share comes
-last, so it brings no candidates together. Equal sets are compared once, through one of them.
+Sets meet if they agree on a whole band of MinHash values, and are then compared exactly. Sharing a
+few lines, however common, is not enough for that, so the candidates follow the true pairs and not
+the square of the uploads. Equal sets are compared once, through one of them, and never missed.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import divide_up
 from quayside.operators.joins import attach
-from quayside.operators.running import row_count, running
 from quayside.operators.uploads import fingerprint, line_digest
 from quayside.sources.csv_lines import data_lines
 from quayside.storage.checkpoints import checkpoint, measure
 
 # The copies of one set are paired up in blocks of about this many on each side.
 COPIES_PER_BLOCK = 1000
+# For a pair right at the threshold: its least chance to agree on one band, and to agree on none.
+BAND_AGREEMENT = 0.2
+MISS_RATE = 1e-5
 
 
 def similar_uploads(lines: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """All pairs ``upload_a`` < ``upload_b`` whose Jaccard ``similarity`` reaches the threshold."""
+    """The pairs ``upload_a`` < ``upload_b`` whose Jaccard ``similarity`` reaches the threshold."""
     digests = data_lines(lines).select("upload_id", line_digest().alias("line"))
     items = checkpoint(digests.distinct())
     members = measure(_with_representatives(items))
@@ -32,10 +34,33 @@ def similar_uploads(lines: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
     equal = members.rows.where(F.col("upload_id") > F.col("set_id")).select(
         F.col("set_id").alias("a"), F.col("set_id").alias("b"), F.lit(1.0).alias("similarity")
     )
-    similar = _verified(_candidates(shared, threshold), shared, threshold)
+    similar = _verified(candidate_pairs(shared, threshold), shared, threshold)
     return _between_members(similar.unionByName(equal.distinct()), members.rows)
 
 
+def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs ``a`` < ``b`` that agree on a band, from rows of ``set_id``, ``size`` and ``line``."""
+    share = min(float(threshold), 0.9)
+    width = max(1, int(math.log(BAND_AGREEMENT, share)))
+    bands = math.ceil(math.log(MISS_RATE, 1 - share**width))
+    minima = (F.min(F.xxhash64("line", "band", F.lit(place))) for place in range(width))
+    signatures = checkpoint(
+        sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("set_id", "size", "band")
+        .agg(F.xxhash64(*minima).alias("signature"))
+        .drop("band")
+    )
+    sizes = [F.col("size_a"), F.col("size_b")]
+    return (
+        signatures.toDF("a", "size_a", "signature")
+        .join(signatures.toDF("b", "size_b", "signature"), "signature")
+        .where(F.col("a") < F.col("b"))
+        .where(_at_least(F.least(*sizes), threshold, F.greatest(*sizes)))
+        .select("a", "b", sum(sizes).alias("sizes"))
+        .distinct()
+    )
+
+
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
@@ -55,40 +80,13 @@ def _with_representatives(items: DataFrame) -> DataFrame:
 
 def _shared_lines(items: DataFrame, threshold: Fraction) -> DataFrame:
     """The lines that several sets hold, for the sets that have enough of them to find a partner."""
-    frequencies = items.groupBy("line").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = attach(items, frequencies, ["line"]).select("set_id", "size", "line", "frequency")
+    recurring = items.groupBy("line").count().where("count > 1")
+    shared = attach(items, recurring, ["line"], "left_semi").select("set_id", "size", "line")
     counts = shared.groupBy("set_id", "size").count()
     hopeful = counts.where(_at_least(F.col("count"), threshold, F.col("size"))).select("set_id")
     return attach(shared, hopeful, ["set_id"], "left_semi")
 
 
-def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets, the smaller as ``a``, that meet while enough lines are left in both."""
-    ranked = running(shared, ["set_id"], ["frequency", "line"], after={"commoner": row_count()})
-    left = F.col("commoner") + 1
-    prefixes = checkpoint(ranked.where(_at_least(left, threshold, F.col("size"))))
-
-    def side(name: str) -> DataFrame:
-        return prefixes.select(
-            "line",
-            F.col("set_id").alias(name),
-            F.col("size").alias(f"size_{name}"),
-            left.alias(f"left_{name}"),
-        )
-
-    # Similar sets share at least this part of their two sizes together.
-    overlap = threshold / (1 + threshold)
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    smaller = side("a").where(_at_least(F.col("left_a"), overlap, 2 * size_a))
-    return (
-        smaller.join(side("b"), "line")
-        .where(F.array(size_a, "a") < F.array(size_b, "b"))
-        .where(_at_least(F.least("left_a", "left_b"), overlap, size_a + size_b))
-        .select("a", "b", (size_a + size_b).alias("sizes"))
-        .distinct()
-    )
-
-
 def _verified(candidates: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates that are similar enough, by a count of their common lines."""
     both, either = F.col("count"), F.col("sizes") - F.col("count")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from quayside.operators import components
 from quayside.operators.components import with_component_figures, with_components
-from quayside.operators.similarity import similar_uploads
+from quayside.operators.similarity import candidate_pairs, similar_uploads
 from quayside.operators.uploads import copied_uploads
 from tests.building import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
 
 def lines_of(spark, files):
@@ -55,3 +55,16 @@ def test_similar_uploads_are_exactly_the_qualifying_pairs(spark, threshold):
     ]
     assert any(similarity == float(threshold) for *_, similarity in expected)
     assert_same_rows(similar_uploads(lines_of(spark, files), threshold), expected)
+
+
+def test_sets_from_a_small_pool_of_lines_give_few_candidates(spark):
+    rng = random.Random(6)
+    sets = [rng.sample(range(200), 30) for _ in range(2000)]
+    sets += [lines[:24] for lines in sets[:100]]
+    rows = [(n, len(lines), str(line)) for n, lines in enumerate(sets) for line in lines]
+    found = candidate_pairs(
+        frame(spark, rows, "set_id long, size long, line string"), Fraction(4, 5)
+    )
+    pairs = set(rows_of(found.select("a", "b")))
+    assert {(n, 2000 + n) for n in range(100)} <= pairs
+    assert len(pairs) < 200
