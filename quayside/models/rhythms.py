@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import sum_where
 from quayside.functions.objects import is_csv, leading_folders
 from quayside.functions.times import utc_clock, utc_date
-from quayside.storage.checkpoints import checkpoint
+from quayside.operators.joins import having, lacking
+from quayside.storage.checkpoints import Rows, checkpoint, measure
 
 # A sender is a channel and a site: this many folders of the object's name.
 SENDER_DEPTH = 2
@@ -25,6 +26,8 @@ MIN_HISTORY_UPLOADS = 10
 ALERT_SCORE = 3.3
 # Keeps a sender whose files barely vary from being flagged over a few bytes.
 MIN_LOG_SIZE_SPREAD = 0.1
+QUIET = ["normal", "learning"]
+SENDER_DAY = ["sender", "upload_date"]
 
 
 def hourly_activity(uploads: DataFrame) -> DataFrame:
@@ -50,18 +53,41 @@ def hourly_activity(uploads: DataFrame) -> DataFrame:
 def learn_rhythms(activity: DataFrame) -> DataFrame:
     """Per sender and weekday: the usual number of uploads, their hours and their sizes.
 
-    ``share_by_hour[h]`` is the part of a day's uploads that is in by the end of hour ``h``.
+    ``share_by_hour[h]`` is the part of a day's uploads that is in by the end of hour ``h``. Days
+    that a first fit flags are left out of a second, so that an outage does not lower its own bar.
     """
-    uploads = F.col("uploads")
-    weekdays = checkpoint(
-        _calendar(activity)
-        .groupBy("sender", "weekday")
-        .agg(F.sum(uploads).alias("uploads"), F.count("*").alias("days"))
-    )
-    rate = F.sum(uploads) / F.sum("days")
+    calendar = checkpoint(_calendar(activity))
+    flagged = _judged(calendar, _fitted(calendar, activity)).where(~F.col("verdict").isin(QUIET))
+    unusual = measure(flagged.select(*SENDER_DAY))
+    return _fitted(calendar, activity, unusual)
+
+
+def judge_days(activity: DataFrame, rhythms: DataFrame) -> DataFrame:
+    """Per sender and day since its first upload: what came, what was expected, and a verdict.
+
+    The verdict is ``missing`` once a silence has lasted too long, else ``few_files``,
+    ``many_files``, ``small_files``, ``large_files`` or ``normal``. It is ``learning`` while the
+    sender has too little history. Both scores are in standard errors.
+    """
+    return _judged(_calendar(activity), rhythms)
+
+
+def _fitted(calendar: DataFrame, activity: DataFrame, unusual: Rows | None = None) -> DataFrame:
+    uploads, days = F.col("uploads"), calendar.withColumn("days", F.lit(1))
+    if unusual is not None:
+        # Such a day stays with no weight, so that its weekday still gets a rate.
+        weightless = having(days, unusual, SENDER_DAY).withColumns(
+            {"days": F.lit(0), "uploads": F.lit(0)}
+        )
+        days = lacking(days, unusual, SENDER_DAY).unionByName(weightless)
+        activity = lacking(activity, unusual, SENDER_DAY)
+    sums = (F.sum(name).alias(name) for name in ("uploads", "days"))
+    weekdays = checkpoint(days.groupBy("sender", "weekday").agg(*sums))
+    rate = F.zeroifnull(F.try_divide(F.sum(uploads), F.sum("days")))
     common_week = weekdays.groupBy("weekday").agg(rate.alias("common_rate"))
     sender = Window.partitionBy("sender")
-    level = F.sum(uploads).over(sender) / F.sum(F.col("days") * F.col("common_rate")).over(sender)
+    at_common_rate = F.sum(F.col("days") * F.col("common_rate")).over(sender)
+    level = F.zeroifnull(F.try_divide(F.sum(uploads).over(sender), at_common_rate))
     usual = (uploads + PRIOR_WEEKS * level * F.col("common_rate")) / (F.col("days") + PRIOR_WEEKS)
     return (
         weekdays.join(F.broadcast(common_week), "weekday")
@@ -70,15 +96,9 @@ def learn_rhythms(activity: DataFrame) -> DataFrame:
     )
 
 
-def judge_days(activity: DataFrame, rhythms: DataFrame) -> DataFrame:
-    """Per sender and day since its first upload: what came, what was expected, and a verdict.
-
-    The verdict is ``missing`` once a silence has lasted too long, else ``few_files``,
-    ``many_files``, ``small_files``, ``large_files`` or ``normal``. It is ``learning`` while the
-    sender has too little history. Both scores are in standard errors.
-    """
+def _judged(calendar: DataFrame, rhythms: DataFrame) -> DataFrame:
     uploads, expected = F.col("uploads"), F.col("expected_uploads")
-    days = _calendar(activity).join(rhythms, ["sender", "weekday"], "left")
+    days = calendar.join(rhythms, ["sender", "weekday"], "left")
     days = days.withColumn("expected_uploads", _expected_by(F.col("hours_seen")))
 
     so_far = Window.partitionBy("sender").orderBy("upload_date")

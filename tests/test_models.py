@@ -95,3 +95,13 @@ def test_planted_anomalies_are_found_and_quiet_weekends_are_not(spark):
     flagged = rows_of(days.where("verdict <> 'normal'").select("sender", "upload_date", "verdict"))
     expected = [("web/s0", at(day * DAY).date(), plan[0]) for day, plan in planted.items()]
     assert sorted(flagged) == [("", at(56 * DAY).date(), "learning"), *expected]
+
+
+def test_a_long_outage_does_not_lower_what_is_expected(spark):
+    days = [day for day in range(70) if not 30 <= day < 50]
+    uploads = [
+        ("gs://b/web/s0/a.csv", at(day * DAY + n * HOUR), 900) for day in days for n in range(10)
+    ]
+    schema = "source_file string, published_at timestamp, size_bytes bigint"
+    learned = rhythms.learn_rhythms(rhythms.hourly_activity(frame(spark, uploads, schema)))
+    assert {round(usual, 6) for (usual,) in rows_of(learned.select("usual_uploads"))} == {10}
