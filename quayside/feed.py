@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    DataType,
     DateType,
     DoubleType,
     LongType,
@@ -41,6 +42,18 @@ class Feed:
         """The feed whose files hold all of a table's columns but the stamps."""
         return cls(StructType([field for field in table_schema if field.name not in STAMPS]), key)
 
+    def under_working_names(self) -> Feed:
+        """The same feed with names that cannot clash with the loader's own, such as ``line_no``."""
+        fields = [
+            StructField(f"field_{place}", field.dataType, field.nullable, {"label": field.name})
+            for place, field in enumerate(self.schema)
+        ]
+        return Feed(StructType(fields), [fields[self.columns.index(n)].name for n in self.key])
+
+    def label(self, column: str) -> str:
+        """What a column is called in reports."""
+        return self.schema[column].metadata.get("label", column)
+
     @property
     def columns(self) -> list[str]:
         """The names of the file's columns."""
@@ -62,16 +75,20 @@ class Feed:
         return self.table_schema.fieldNames()
 
 
+def _described(name: str, data_type: DataType, comment: str, nullable: bool = True) -> StructField:
+    return StructField(name, data_type, nullable, {"comment": comment})
+
+
 ORDERS = Feed(
     StructType(
         [
-            StructField("order_id", StringType(), nullable=False),
-            StructField("product_name", StringType()),
-            StructField("quantity", LongType()),
-            StructField("unit_price", DoubleType()),
-            StructField("order_date", DateType()),
-            StructField("customer_email", StringType()),
-            StructField("region", StringType()),
+            _described("order_id", StringType(), "Key that rows are matched on", nullable=False),
+            _described("product_name", StringType(), "What was ordered"),
+            _described("quantity", LongType(), "How many were ordered"),
+            _described("unit_price", DoubleType(), "What one of them costs"),
+            _described("order_date", DateType(), "Day of the order, as its sender gives it"),
+            _described("customer_email", StringType(), "Where the buyer can be reached"),
+            _described("region", StringType(), "Area that the sale counts for"),
         ]
     ),
     key=["order_id"],

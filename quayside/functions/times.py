@@ -1,5 +1,7 @@
 """UTC time arithmetic that gives the same answer in every session time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 ISO_INSTANT = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
+def utc_now() -> datetime:
+    """The current instant: the clock of every service that is not given another."""
+    return datetime.now(UTC)
+
+
 def utc_clock(instant: Column | str) -> Column:
     """The UTC wall-clock reading of an instant, as a timestamp without time zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -10,15 +10,20 @@ from quayside.operators.arrivals import csv_arrivals, with_source_file
 from quayside.operators.joins import attach
 from quayside.operators.validation import tally_faults, with_verdicts
 from quayside.sources.csv_lines import check_lines, is_valid
+from quayside.sources.text_files import TextFiles
 from quayside.storage.checkpoints import Keep, Measured, measure
 
+# Where the text of the uploads is: in a table of lines, or in real files.
+Text = DataFrame | TextFiles
+
 
 @dataclass(frozen=True)
 class StagedFiles:
     """Arriving files after their one reading.
 
     ``lines`` holds their typed and stamped data lines, valid or not. ``verdicts`` has one row
-    per arrival, skipped ones included.
+    per arrival, skipped ones included; its figures are the number of all ``data_lines`` and the
+    ``last_seq`` of any arrival.
     """
 
     lines: DataFrame
@@ -30,15 +35,23 @@ class StagedFiles:
         return attach(self.lines, rejected, ["arrival_seq"], "left_anti")
 
 
-def stamp_lines(arrivals: DataFrame, lines: DataFrame, feed: Feed = ORDERS) -> DataFrame:
+def lines_of(arrivals: DataFrame, text: Text) -> DataFrame:
+    """Each arrival once for every line of its upload.
+
+    Both sides of the join come straight from a scan, so Spark can split a very large upload.
+    """
+    if isinstance(text, TextFiles):
+        return text.lines_of(arrivals)
+    return text.join(arrivals, "upload_id")
+
+
+def stamp_lines(arrivals: DataFrame, text: Text, feed: Feed = ORDERS) -> DataFrame:
     """The checked data lines of every CSV arrival, with ``loaded_at`` and ``source_file``.
 
     Only invalid lines keep their ``line_text``.
     """
-    stamps = csv_arrivals(arrivals).select(
-        "upload_id", "arrival_seq", F.col("arrived_at").alias("loaded_at"), "source_file"
-    )
-    return check_lines(lines.join(stamps, "upload_id"), feed).select(
+    stamps = csv_arrivals(arrivals).withColumn("loaded_at", F.col("arrived_at"))
+    return check_lines(lines_of(stamps, text), feed).select(
         "arrival_seq",
         "line_no",
         *feed.table_columns,
@@ -47,19 +60,19 @@ def stamp_lines(arrivals: DataFrame, lines: DataFrame, feed: Feed = ORDERS) -> D
     )
 
 
-def stage_files(
-    arrivals: DataFrame,
-    lines: DataFrame,
-    keep: Keep,
-    feed: Feed = ORDERS,
-) -> StagedFiles:
+def stage_files(arrivals: DataFrame, text: Text, keep: Keep, feed: Feed = ORDERS) -> StagedFiles:
     """Read the arriving files once, store the result through ``keep`` and judge each file."""
-    staged = keep(stamp_lines(arrivals, lines, feed))
+    staged = keep(stamp_lines(arrivals, text, feed))
+    size = ["size_bytes"] if isinstance(text, TextFiles) else []
     events = with_source_file(arrivals).select(
-        "arrival_seq", "upload_id", "object_name", "source_file", "arrived_at"
+        "arrival_seq", "upload_id", "object_name", "source_file", "arrived_at", *size
+    )
+    verdicts = measure(
+        with_verdicts(events, tally_faults(staged, "arrival_seq", feed), "arrival_seq"),
+        data_lines=F.zeroifnull(F.sum("data_lines")),
+        last_seq=F.zeroifnull(F.max("arrival_seq")),
     )
-    tallies = tally_faults(staged, "arrival_seq", feed)
-    return StagedFiles(staged, measure(with_verdicts(events, tallies, "arrival_seq")))
+    return StagedFiles(staged, verdicts)
 
 
 def lines_near(arrivals: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,31 +1,33 @@
-"""Loading the files of a landing folder, where the files themselves are the arrivals."""
+"""Loading real files: all of a folder, those that are new or rewritten, or those that are named."""
 
-from codecs import BOM_UTF8
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.objects import is_csv
+from quayside.functions.times import utc_now
 from quayside.loading.loader import Loader
-from quayside.operators.joins import lacking
+from quayside.operators.merge import unmatched
 from quayside.operators.running import row_count, running
-from quayside.sources.landing import LandingFolder, describe_blocks, number_lines, with_positions
-from quayside.sources.splits import spread
-from quayside.storage.checkpoints import Measured, checkpoint, measure
-from quayside.storage.dataset import StreamBatch
-from quayside.storage.folders import OwnFolder
-from quayside.storage.staging import StagingTable
+from quayside.session import in_parallel
+from quayside.sources.landing import LandingFolder
+from quayside.sources.text_files import TextFiles
+from quayside.storage.checkpoints import measure
+from quayside.storage.drafts import Draft
 
-BYTES_PER_TASK = 128 * 1024 * 1024
+# What tells one version of a file from another.
+FILE_VERSION = ["source_file", "modified_at", "size_bytes"]
 
 
 class FolderLoader:
-    """Feeds a loader from a landing folder.
+    """Feeds a loader from the files under ``path``.
 
     A file's ``source_file`` is ``address`` followed by its path in the folder; by default that is
-    where it really lies. Files apply in order of modification time, which is also their
-    ``loaded_at``. Where ``deliveries`` has the ``arrival_seq`` and ``arrived_at`` of a
-    ``source_file``, those count instead, and the files without such a record come last.
+    where it really lies. Its ``loaded_at`` is what ``clock`` shows when its load begins. Listed
+    files apply in order of modification time. Where ``deliveries`` has the ``arrival_seq`` and
+    ``arrived_at`` of a ``source_file``, those count instead, and files without such a record come
+    last. Files that are not named ``.csv`` are logged as skipped.
     """
 
     def __init__(
@@ -34,68 +36,100 @@ class FolderLoader:
         path: str,
         address: str | None = None,
         deliveries: DataFrame | None = None,
+        clock: Callable[[], datetime] = utc_now,
     ):
         self.loader = loader
         self.landing = LandingFolder(loader.dataset.spark, path)
+        self.version_table = f"{loader.table}_file_versions"
+        self.notice_table = f"{loader.table}_notices"
         self._address = f"{self.landing.folder.path}/" if address is None else address
         self._deliveries = deliveries
+        self._clock = clock
 
     def load(self) -> None:
-        """Upsert every CSV file that is in the folder now, and log all others as skipped."""
-        listed = self.landing.list_files()
-        with OwnFolder(self.loader.dataset.folder / "staging", "mirror") as mirror:
-            self.landing.fill_mirror(listed, mirror)
-            self.load_text(self.landing.read_text(mirror), listed)
-
-    def load_text(
-        self, text: DataFrame, listed: Measured, batch: StreamBatch | None = None
+        """Upsert every file that is in the folder now, whether it was loaded before or not."""
+        text = self._as_arrivals(self.landing.list_files(), ["modified_at"])
+        self.loader.upsert(text.files.rows, text, renumber=True)
+
+    def load_file(self, name: str) -> None:
+        """Upsert the one file with this path in the folder. An absent one is logged as failed."""
+        file = self.landing.spark.range(0, 1, 1, 1).select(F.lit(name).alias("object_name"))
+        text = self._as_arrivals(file, [])
+        self.loader.upsert(text.files.rows, text, renumber=True)
+
+    def load_changes(
+        self, listed: DataFrame | None = None, write_once: bool = False, stream: str | None = None
+    ) -> None:
+        """Upsert each version of a file that this method has not seen, be it new or rewritten.
+
+        A version is known by its address, modification time and size, or with ``write_once`` by
+        its address alone. A rejected one is not tried again. ``listed`` is a ready listing.
+        """
+        files = self._addressed(self.landing.list_files() if listed is None else listed)
+        identity = FILE_VERSION[:1] if write_once else FILE_VERSION
+        memory = (self.version_table, FILE_VERSION, identity)
+        self._load_unseen(files, ["modified_at"], *memory, stream)
+
+    def load_notified(self, notices: DataFrame, stream: str | None = None) -> None:
+        """Upsert what the file ``object_name`` now holds, for each ``notice_id`` not seen before.
+
+        Notices take their turns by ``published_at`` and id. An absent file is logged as failed.
+        """
+        memory = (self.notice_table, ["notice_id"], ["notice_id"])
+        self._load_unseen(notices, ["published_at", "notice_id"], *memory, stream)
+
+    def _load_unseen(
+        self,
+        files: DataFrame,
+        order: Sequence[str],
+        memory: str,
+        remembered: list[str],
+        identity: list[str],
+        stream: str | None,
     ) -> None:
-        """Upsert the files whose lines are in ``text``.
+        """Load the files whose ``identity`` the table ``memory`` lacks, and remember them there.
 
-        Empty files and those not named ``.csv`` give no lines. So that they are not passed over
-        in silence, they are taken from ``listed`` and logged once.
+        Both happen in one step, so no crash, repeat or rival can load a file twice or lose one.
         """
-        cores = self.landing.spark.sparkContext.defaultParallelism
-        tasks = max(cores, listed.figures["total_bytes"] // BYTES_PER_TASK)
-        with StagingTable(self.loader.dataset) as staging:
-            positioned = staging.write(with_positions(text.coalesce(tasks)))
-            blocks = measure(describe_blocks(positioned))
-            files = blocks.rows.select("object_name", "modified_at").union(self.unlogged(listed))
-            arrivals = self._as_arrivals(files.dropDuplicates(["object_name"]))
-            lines = number_lines(spread(positioned, staging.folder), blocks.for_join())
-            self.loader.upsert(arrivals, lines, batch)
-
-    def unlogged(self, listed: Measured) -> DataFrame:
-        """The listed files that give no lines and that the log does not have yet."""
-        is_empty = F.col("size_bytes") <= len(BOM_UTF8)
-        files = listed.rows.where(~is_csv("object_name") | is_empty)
-        if self.loader.has_log():
-            files = lacking(self._addressed(files), self.loader.read_log(), ["source_file"])
-        return files.select("object_name", "modified_at")
-
-    def _as_arrivals(self, files: DataFrame) -> DataFrame:
-        files, order = self._addressed(files), ["modified_at", "object_name"]
-        arrived_at = F.col("modified_at")
+        offered = measure(files)
+
+        def load(draft: Draft) -> None:
+            self.loader.create_table(draft)
+            draft.create_for(memory, files.select(*remembered), key=remembered[:1])
+            unseen = offered
+            if draft.folders(memory):
+                seen = draft.read_near(memory, offered.rows)
+                unseen = measure(unmatched(seen, offered, identity))
+            if unseen.count:
+                text = self._as_arrivals(unseen.rows, order)
+                with self.loader.staged(text.files.rows, text, stream) as staged:
+                    in_parallel(
+                        self.landing.spark,
+                        lambda: self.loader.merge(staged, text, True, draft),
+                        lambda: draft.append(memory, unseen.rows, unseen.count),
+                    )
+
+        self.loader.dataset.update(load)
+
+    def _as_arrivals(self, files: DataFrame, order: Sequence[str]) -> TextFiles:
+        """Number the files from 1 and stamp them."""
+        files, order = self._addressed(files), [*order, "object_name"]
+        arrived_at = F.lit(self._clock())
         if self._deliveries is not None:
             records = self._deliveries.select("source_file", "arrival_seq", "arrived_at")
             files = files.join(records, "source_file", "left")
             files = files.withColumn("unrecorded", F.col("arrival_seq").isNull())
             order = ["unrecorded", "arrival_seq", *order]
             arrived_at = F.coalesce("arrived_at", arrived_at)
-        return checkpoint(
-            running(files, [], order, before={"ahead": row_count()}).select(
-                (F.col("ahead") + self._last_arrival_seq() + 1).alias("arrival_seq"),
-                F.col("object_name").alias("upload_id"),
-                "object_name",
-                "source_file",
-                arrived_at.alias("arrived_at"),
-            )
+        arrivals = running(files, [], order, before={"ahead": row_count()}).select(
+            (F.col("ahead") + 1).alias("arrival_seq"),
+            F.col("object_name").alias("upload_id"),
+            "object_name",
+            "source_file",
+            *(["size_bytes"] if "size_bytes" in files.columns else []),
+            arrived_at.alias("arrived_at"),
         )
+        return TextFiles(self.landing.folder, arrivals)
 
     def _addressed(self, files: DataFrame) -> DataFrame:
         return files.withColumn("source_file", F.concat(F.lit(self._address), "object_name"))
-
-    def _last_arrival_seq(self) -> int:
-        if not self.loader.has_log():
-            return 0
-        return self.loader.read_log().agg(F.max("arrival_seq")).first()[0] or 0

@@ -1,28 +1,31 @@
 """Taking arriving CSV files into a stored table.
 
 ``arrivals`` has one row per delivery: ``arrival_seq``, ``upload_id``, ``object_name``,
-``arrived_at``, and either ``bucket_name`` or a ready ``source_file``. ``lines`` holds the text of
-the uploads: ``upload_id``, ``line_no`` and ``line_text``.
+``arrived_at``, and either ``bucket_name`` or a ready ``source_file``. ``text`` holds the uploads:
+as a table of ``upload_id``, ``line_no`` and ``line_text``, or as real files.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.feed import ORDERS, Feed
-from quayside.loading.files import StagedFiles, stage_files
+from quayside.loading.files import StagedFiles, Text, stage_files
 from quayside.loading.outcomes import dead_letters, log_entries, with_status
-from quayside.loading.upserts import backlog_for, folders_holding
+from quayside.loading.upserts import folders_holding
+from quayside.operators.backlog import Backlog
 from quayside.operators.merge import latest_per_key, unmatched, upsert
 from quayside.session import in_parallel
 from quayside.sources.csv_lines import is_valid
+from quayside.storage.catalog import FOLDER_COLUMN
 from quayside.storage.checkpoints import measure
-from quayside.storage.dataset import Dataset, Draft, StreamBatch
+from quayside.storage.dataset import Dataset
+from quayside.storage.drafts import Draft
 from quayside.storage.staging import StagingTable
+from quayside.storage.versions import StreamBatch
 
 
 class Loader:
@@ -30,6 +33,9 @@ class Loader:
 
     Every arrival gets a row in ``<table>_log``, published in the same step as the table. With
     ``keep_dead_letters``, failed upserts are also explained in ``<table>_dead_letters``.
+
+    Any number of loaders may work on a table at once, in any process. Each stages its own files,
+    and one that finds the table changed under it merges them again.
     """
 
     def __init__(
@@ -42,6 +48,7 @@ class Loader:
         self.log_table = f"{table}_log"
         self.dead_letter_table = f"{table}_dead_letters"
         self.quarantine_table = f"{table}_quarantine"
+        self._working = feed.under_working_names()
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -56,81 +63,73 @@ class Loader:
         return self.dataset.read(self.log_table)
 
     def upsert(
-        self, arrivals: DataFrame, lines: DataFrame, batch: StreamBatch | None = None
+        self,
+        arrivals: DataFrame,
+        text: Text,
+        batch: StreamBatch | None = None,
+        renumber: bool = False,
     ) -> None:
-        """Upsert the files as if one by one in order of arrival. A bad file changes nothing."""
-        with self._staged(arrivals, lines) as files:
-            self.dataset.update(partial(self._upsert, files, lines), batch)
-
-    def upsert_concurrently(self, runs: Sequence[DataFrame], lines: DataFrame) -> None:
-        """Run one upsert per set of arrivals, all at once, each with staging of its own.
+        """Upsert the files as if one by one in order of arrival. A bad file changes nothing.
 
-        The runs read and check their files side by side and merge in the order given, so the
-        result does not depend on timing. A run that fails holds up no other.
+        With ``renumber``, the arrivals count from 1, and the log has them go on from its last
+        number at the moment of the merge. Simultaneous runs then never share a number.
         """
-        ended = [Event() for _ in runs]
-
-        def run(position: int) -> None:
-            try:
-                with self._staged(runs[position], lines) as files:
-                    for earlier in ended[:position]:
-                        earlier.wait()
-                    self.dataset.update(partial(self._upsert, files, lines))
-            finally:
-                ended[position].set()
-
-        in_parallel(self.dataset.spark, *(partial(run, n) for n in range(len(runs))))
+        with self.staged(arrivals, text, batch and batch.stream) as files:
+            self.dataset.update(partial(self.merge, files, text, renumber), batch)
 
-    def append(self, arrivals: DataFrame, lines: DataFrame) -> None:
+    def append(self, arrivals: DataFrame, text: Text) -> None:
         """Add every row of each valid file, without matching keys."""
-        with self._staged(arrivals, lines) as files:
+        with self.staged(arrivals, text) as files:
             self.dataset.update(partial(self._append, files))
 
-    def upsert_valid_lines(self, arrivals: DataFrame, lines: DataFrame) -> None:
+    def upsert_valid_lines(self, arrivals: DataFrame, text: Text) -> None:
         """Reject no file: upsert each key's last valid line and quarantine the invalid ones."""
-        with self._staged(arrivals, lines) as files:
+        with self.staged(arrivals, text) as files:
             self.dataset.update(partial(self._upsert_valid_lines, files))
 
+    def create_table(self, draft: Draft) -> None:
+        """Create the table, stored by the feed's key, unless it exists."""
+        draft.create(self.table, self.feed.table_schema, self.feed.key)
+
     @contextmanager
-    def _staged(self, arrivals: DataFrame, lines: DataFrame) -> Iterator[StagedFiles]:
-        with StagingTable(self.dataset) as staging:
-            yield stage_files(arrivals, lines, staging.write, self.feed)
-
-    def _upsert(self, files: StagedFiles, lines: DataFrame, draft: Draft) -> None:
-        draft.create(self.table, self.feed.table_schema)
-        rows = files.accepted_rows()
-        backlog = backlog_for(draft, self.table, rows, self.feed.key, "arrival_seq")
+    def staged(
+        self, arrivals: DataFrame, text: Text, stream: str | None = None
+    ) -> Iterator[StagedFiles]:
+        """The first half of ``upsert``: the files, read and judged, for the time of a block."""
+        with StagingTable(self.dataset, stream) as staging:
+            yield stage_files(arrivals, text, staging.write, self._working)
+
+    def merge(self, files: StagedFiles, text: Text, renumber: bool, draft: Draft) -> None:
+        """The second half of ``upsert``, for callers that publish more in the same step."""
+        self.create_table(draft)
+        key = self._working.key
+        near = draft.folders_near(self.table, self._as_stored(files.lines.select(*key)))
+        target = self._as_working(draft.read_with_folder(self.table, near))
+        backlog = Backlog(target, files.accepted_rows(), key, "arrival_seq", FOLDER_COLUMN)
         outcomes = with_status(files.verdicts.rows, backlog.rejected_loads())
-        merged = backlog.merged_table(source=files.lines)
-        writes = [
-            lambda: draft.rewrite(self.table, backlog.touched_parts, merged),
-            lambda: self._log(draft, outcomes.join(backlog.inserts(), "arrival_seq", "left")),
-        ]
+        outcomes = outcomes.join(backlog.inserts(), "arrival_seq", "left")
+        side_tables = {}
         if self.keep_dead_letters:
-            writes.append(
-                lambda: draft.append(self.dead_letter_table, dead_letters(files, backlog, lines))
-            )
-        in_parallel(self.dataset.spark, *writes)
+            side_tables[self.dead_letter_table] = dead_letters(files, backlog, text)
+        merged = backlog.merged_table(source=files.lines)
+        shift = draft.counter(self.log_table) if renumber else 0
+        self._write(draft, files, backlog.touched_parts, merged, outcomes, side_tables, shift)
 
     def _append(self, files: StagedFiles, draft: Draft) -> None:
-        draft.create(self.table, self.feed.table_schema)
+        self.create_table(draft)
         inserted = F.when(F.col("accepted"), F.col("data_lines"))
         outcomes = with_status(files.verdicts.rows).withColumn("rows_inserted", inserted)
-        in_parallel(
-            self.dataset.spark,
-            lambda: draft.append(self.table, files.accepted_rows()),
-            lambda: self._log(draft, outcomes),
-        )
+        self._write(draft, files, [], files.accepted_rows(), outcomes, {})
 
     def _upsert_valid_lines(self, files: StagedFiles, draft: Draft) -> None:
-        draft.create(self.table, self.feed.table_schema)
-        key, order = self.feed.key, ["arrival_seq", "line_no"]
-        valid = files.lines.where(is_valid()).select(*self.feed.table_columns, *order)
+        self.create_table(draft)
+        key, order = self._working.key, ["arrival_seq", "line_no"]
+        valid = files.lines.where(is_valid()).select(*self._working.table_columns, *order)
         invalid = files.lines.select(*order, "source_file", "line_text", "faults")
-        invalid = invalid.where(~is_valid())
         batch = measure(latest_per_key(valid, key, order, first_seq=F.min("arrival_seq")))
-        folders = folders_holding(draft, self.table, batch, key)
-        target = draft.read(self.table, folders)
+        keys = self._as_stored(batch.for_join(*key))
+        folders = folders_holding(draft, self.table, keys, self.feed.key)
+        target = self._as_working(draft.read(self.table, folders))
         inserts = (
             unmatched(target, batch, key)
             .groupBy(F.col("first_seq").alias("arrival_seq"))
@@ -139,12 +138,41 @@ class Loader:
         tolerated = files.verdicts.rows.withColumns(
             {"accepted": F.lit(True), "data_lines": F.col("data_lines") - F.col("bad_lines")}
         )
+        outcomes = with_status(tolerated).join(inserts, "arrival_seq", "left")
+        side_tables = {self.quarantine_table: invalid.where(~is_valid())}
+        self._write(draft, files, folders, upsert(target, batch, key), outcomes, side_tables)
+
+    def _write(
+        self,
+        draft: Draft,
+        files: StagedFiles,
+        folders: list[str],
+        rows: DataFrame,
+        outcomes: DataFrame,
+        side_tables: dict[str, DataFrame],
+        shift: int = 0,
+    ) -> None:
+        """Replace some folders by ``rows``, and add to the log and other tables about arrivals."""
+        figures, rows = files.verdicts.figures, self._as_stored(rows)
+        last_seq = max(draft.counter(self.log_table), figures["last_seq"] + shift)
+        draft.set_counter(self.log_table, last_seq)
+
+        def record(table: str, entries: DataFrame) -> None:
+            draft.append(table, entries.withColumn("arrival_seq", F.col("arrival_seq") + shift))
+
         in_parallel(
             self.dataset.spark,
-            lambda: draft.rewrite(self.table, folders, upsert(target, batch, key)),
-            lambda: draft.append(self.quarantine_table, invalid),
-            lambda: self._log(draft, with_status(tolerated).join(inserts, "arrival_seq", "left")),
+            lambda: draft.rewrite(self.table, folders, rows, new_rows=figures["data_lines"]),
+            lambda: record(self.log_table, log_entries(outcomes, draft.row_count(self.table))),
+            *(partial(record, *side_table) for side_table in side_tables.items()),
         )
 
-    def _log(self, draft: Draft, outcomes: DataFrame) -> None:
-        draft.append(self.log_table, log_entries(outcomes, draft.read(self.table).count()))
+    def _as_working(self, rows: DataFrame) -> DataFrame:
+        return _renamed(rows, dict(zip(self.feed.columns, self._working.columns)))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return _renamed(rows, dict(zip(self._working.columns, self.feed.columns)))
+
+
+def _renamed(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+    return rows.toDF(*(names.get(name, name) for name in rows.columns))

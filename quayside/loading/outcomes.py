@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.feed import ORDERS, Feed
 from quayside.functions.objects import is_csv
 from quayside.functions.times import load_label
-from quayside.loading.files import StagedFiles, stage_files
+from quayside.loading.files import StagedFiles, Text, lines_of, stage_files
 from quayside.operators.backlog import Backlog, with_table_rows
 from quayside.operators.joins import attach
 from quayside.storage.checkpoints import checkpoint, measure
@@ -41,7 +41,7 @@ def log_entries(outcomes: DataFrame, rows_before: int) -> DataFrame:
     )
 
 
-def dead_letters(files: StagedFiles, backlog: Backlog, raw_lines: DataFrame) -> DataFrame:
+def dead_letters(files: StagedFiles, backlog: Backlog, text: Text) -> DataFrame:
     """One row per failed arrival: how many lines are to blame, and the first of them as sent."""
     clashes = (
         attach(files.lines, backlog.conflicts(), ["arrival_seq", *backlog.key], "left_semi")
@@ -56,16 +56,17 @@ def dead_letters(files: StagedFiles, backlog: Backlog, raw_lines: DataFrame) ->
             "source_file",
             "status",
             F.coalesce("clashing_lines", "bad_lines").alias("offending_lines"),
-            F.coalesce("first_clash", "first_bad_line").alias("line_no"),
-            "upload_id",
+            F.coalesce("first_clash", "first_bad_line").alias("first_line_no"),
+            *(name for name in ("upload_id", "size_bytes") if name in files.verdicts.rows.columns),
         )
     )
-    return raw_lines.join(failed.for_join(), ["upload_id", "line_no"]).select(
+    blamed = lines_of(failed.for_join(), text).where(F.col("line_no") == F.col("first_line_no"))
+    return blamed.select(
         "arrival_seq",
         "source_file",
         "status",
         "offending_lines",
-        F.col("line_no").alias("first_line_no"),
+        "first_line_no",
         F.col("line_text").alias("first_line_text"),
     )
 

@@ -1,5 +1,7 @@
 """Looking after a stored table: repairs, rollbacks, control totals and compaction."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from quayside.feed import ORDERS, Feed
@@ -10,8 +12,10 @@ from quayside.operators.joins import having, lacking
 from quayside.operators.merge import retained, row_changes, upsert
 from quayside.operators.totals import DAILY_GROUP, add_totals, daily_totals
 from quayside.session import in_parallel
+from quayside.storage.buckets import ROWS_PER_BUCKET, bucket_count, bucket_label
 from quayside.storage.checkpoints import Rows, checkpoint, measure
-from quayside.storage.dataset import Dataset, Draft
+from quayside.storage.dataset import Dataset
+from quayside.storage.drafts import SPLIT_COLUMN, Draft
 
 
 def remove_duplicates(dataset: Dataset, table: str, feed: Feed = ORDERS) -> None:
@@ -57,13 +61,36 @@ def rebuild_without(
     dataset.update(publish)
 
 
-def compact(dataset: Dataset, table: str, sort_by: list[str]) -> None:
-    """Rewrite a table that many small loads have fragmented, sorted by some columns.
+class Compaction(NamedTuple):
+    """The data files and rows of a table before and after it was compacted."""
+
+    files_before: int
+    files_after: int
+    rows_before: int
+    rows_after: int
+
+
+def compact(
+    dataset: Dataset, table: str, sort_by: list[str], file_rows: int = ROWS_PER_BUCKET
+) -> Compaction:
+    """Rewrite a table that many small loads have fragmented into few sorted files.
 
-    Sorting by the key lets lookups skip most files and keeps recent orders, which are the ones
-    that get corrected, together in few folders.
+    Files average between half of ``file_rows`` and all of it, and all rows of a key share one.
+    The key is the one that the table is stored by, or else ``sort_by``. A load that is merged
+    meanwhile is not lost: the compaction then starts again.
     """
-    dataset.update(lambda draft: draft.replace(table, draft.read(table).orderBy(*sort_by)))
+    seen = []
+
+    def rewrite(draft: Draft) -> None:
+        rows, count = draft.read(table), bucket_count(draft.row_count(table), file_rows, least=1)
+        seen[:] = dataset.count_files(table, draft.folders(table)), draft.row_count(table)
+        labelled = rows.withColumn(SPLIT_COLUMN, bucket_label(draft.key(table) or sort_by, count))
+        draft.replace(table, labelled.repartition(count, SPLIT_COLUMN), SPLIT_COLUMN, sort_by)
+
+    dataset.update(rewrite)
+    after = dataset.refresh()
+    files_after = dataset.count_files(table, after.folders[table])
+    return Compaction(seen[0], files_after, seen[1], after.row_counts[table])
 
 
 class DailyTotals:

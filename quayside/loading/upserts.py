@@ -1,7 +1,7 @@
 """Upserts into stored tables that rewrite only the folders in which a key is matched.
 
-Finding those folders reads the key column alone. All other folders stay as they are, so a batch
-of new keys costs no more than an append.
+The batch's keys say which buckets to look in, and only the key column of those is read. All other
+folders stay as they are, so a batch of new keys costs no more than an append.
 """
 
 from collections.abc import Sequence
@@ -25,40 +25,39 @@ from quayside.operators.merge import (
 )
 from quayside.session import in_parallel
 from quayside.storage.catalog import FOLDER_COLUMN
-from quayside.storage.checkpoints import Rows, join_side, measure, plain
-from quayside.storage.dataset import Dataset, Draft
+from quayside.storage.checkpoints import Measured, Rows, join_side, measure, plain
+from quayside.storage.dataset import Dataset
+from quayside.storage.drafts import Draft
 
 
 def folders_holding(draft: Draft, table: str, batch: Rows, key: Sequence[str]) -> list[str]:
     """The table's folders that hold a key of a batch, which has one row per key."""
-    if not draft.folders(table):
+    near = draft.folders_near(table, plain(batch).select(*key))
+    if not near:
         return []
-    places = draft.read_with_folder(table).select(*key, FOLDER_COLUMN).distinct()
+    places = draft.read_with_folder(table, near).select(*key, FOLDER_COLUMN).distinct()
     hits = places.join(join_side(batch, *key), list(key), "left_semi")
     return sorted(row[FOLDER_COLUMN] for row in hits.select(FOLDER_COLUMN).distinct().collect())
 
 
-def backlog_for(
-    draft: Draft, table: str, loads: DataFrame, key: Sequence[str], turn: str = "load_seq"
-) -> Backlog:
-    """The loads as a backlog against just those folders of the table that they touch."""
-    return Backlog(draft.read_with_folder(table), loads, key, turn, part=FOLDER_COLUMN)
-
-
 def upsert_batch(
     draft: Draft, table: str, batch: Rows, key: Sequence[str], when: Condition = always
 ) -> None:
     """Upsert a batch that has one row per key. A table that is absent is created."""
+    draft.create_for(table, plain(batch), key)
     folders = folders_holding(draft, table, batch, key)
     merged = upsert(draft.read(table, folders), batch, key, when) if folders else plain(batch)
-    draft.rewrite(table, folders, merged)
+    new_rows = batch.count if isinstance(batch, Measured) else 0
+    draft.rewrite(table, folders, merged, new_rows=new_rows)
 
 
 def insert_new(draft: Draft, table: str, batch: DataFrame, key: Sequence[str]) -> None:
     """Append those rows of a batch, which has one per key, whose key the table lacks."""
-    if draft.folders(table):
-        batch = unmatched(draft.read(table), measure(batch), key)
-    draft.append(table, batch)
+    draft.create_for(table, batch, key)
+    offered = measure(batch)
+    if offered.count:
+        new = unmatched(draft.read_near(table, offered.rows.select(*key)), offered, key)
+        draft.append(table, new, offered.count)
 
 
 def upsert_latest(
@@ -86,7 +85,7 @@ def upsert_checked(
     rows = rows.select(*schema.fieldNames())
 
     def merge(draft: Draft) -> None:
-        draft.create(table, schema)
+        draft.create(table, schema, key)
         in_parallel(
             dataset.spark,
             lambda: upsert_latest(draft, table, rows.where(complete), key, order),
@@ -120,7 +119,8 @@ def merge_backlog(dataset: Dataset, table: str, loads: DataFrame, key: Sequence[
     """Merge loads in order of ``load_seq``; list the rejected ones in ``<table>_rejected``."""
 
     def merge(draft: Draft) -> None:
-        backlog = backlog_for(draft, table, loads, key)
+        near = draft.read_with_folder(table, draft.folders_near(table, loads.select(*key)))
+        backlog = Backlog(near, loads, key, part=FOLDER_COLUMN)
         in_parallel(
             dataset.spark,
             lambda: draft.rewrite(table, backlog.touched_parts, backlog.merged_table()),

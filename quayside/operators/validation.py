@@ -21,7 +21,7 @@ def tally_faults(checked: DataFrame, file: str, feed: Feed = ORDERS) -> DataFram
     """
     line_no = F.col("line_no")
     reports = []
-    for fault in sorted(fault_names(feed)):
+    for fault in fault_names(feed):
         found = F.array_contains("faults", fault)
         reports.append(
             F.struct(
@@ -32,10 +32,11 @@ def tally_faults(checked: DataFrame, file: str, feed: Feed = ORDERS) -> DataFram
         )
     errors = F.to_json(F.filter(F.array(*reports), lambda report: report["lines"] > 0))
     bad_lines = F.count_if(~is_valid())
+    key_faults = F.lit([feed.label(name) for name in feed.key])
     return checked.groupBy(file).agg(
         F.count("*").alias("data_lines"),
         bad_lines.alias("bad_lines"),
-        F.count_if(F.arrays_overlap("faults", F.lit(feed.key))).alias("missing_keys"),
+        F.count_if(F.arrays_overlap("faults", key_faults)).alias("missing_keys"),
         F.min(F.when(~is_valid(), line_no)).alias("first_bad_line"),
         F.sum(F.size("faults")).alias("error_count"),
         F.when(bad_lines > 0, errors).alias("errors"),

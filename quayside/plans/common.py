@@ -28,6 +28,6 @@ def folded_batch(spark: SparkSession, sf_dir: str) -> Measured:
 
 def stored_orders(spark: SparkSession, sf_dir: str, label: str) -> Dataset:
     """A new dataset whose table ``orders`` starts as a copy of ``target_orders``."""
-    dataset, orders = Dataset.new(spark, label), read_spread(spark, sf_dir, "target_orders")
-    dataset.create_table(ORDER_TABLE, ORDERS.table_schema, orders)
+    dataset, orders = Dataset.new(spark, label), read_input(spark, sf_dir, "target_orders")
+    dataset.create_table(ORDER_TABLE, ORDERS.table_schema, orders, ORDERS.key)
     return dataset

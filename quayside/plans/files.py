@@ -217,13 +217,11 @@ SELECT arrival_seq, line_no, {FILE_COLUMNS}, loaded_at, source_file FROM stamped
 
 
 def stage_stamped_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage the stamped rows of all valid files, read them back, and drop the staging table."""
+    """Stage all stamped rows, read back those of the valid files, and drop the staging table."""
     arrivals, lines = arrivals_and_lines(spark, sf_dir)
-    dataset = Dataset.new(spark, "staging")
-    with StagingTable(dataset) as checked, StagingTable(dataset) as accepted:
-        rows = stage_files(arrivals, lines, checked.write).accepted_rows()
-        staged = accepted.write(rows.select("arrival_seq", "line_no", *ORDERS.table_columns))
-        return checkpoint(staged)
+    with StagingTable(Dataset.new(spark, "staging")) as staging:
+        rows = stage_files(arrivals, lines, staging.write).accepted_rows()
+        return checkpoint(rows.select("arrival_seq", "line_no", *ORDERS.table_columns))
 
 
 STAGE_STAMPED_ROWS_SQL = f"""

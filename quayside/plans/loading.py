@@ -1,14 +1,19 @@
 """Jobs that run the loader over all arrivals in batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.loading.files import lines_near
 from quayside.loading.loader import Loader
 from quayside.loading.outcomes import files_to_resend, forecast_outcomes
 from quayside.plans.common import ORDER_TABLE, arrivals_and_lines, stored_orders
 from quayside.plans.files import CHECKED_FILES_CTES
 from quayside.plans.merging import BACKLOG_CTES, FOLDED_CTES, TABLE_COLUMNS
+from quayside.session import in_parallel
 from quayside.sources.inputs import read_inputs
+from quayside.storage.dataset import Dataset
 from quayside.streaming.replay import WAVE, WAVES, in_order
 
 INGEST_CTES = f"""{CHECKED_FILES_CTES},
@@ -54,15 +59,20 @@ FROM outcomes"""
 
 
 def concurrent_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Share the arrivals among simultaneous runs on one table, which ends up as after one run."""
+    """Share the arrivals among runs that race for one table, with no lock or queue between them.
+
+    The table ends up as if the runs had come one after another, in the order in which they won.
+    """
     arrivals, lines = arrivals_and_lines(spark, sf_dir)
-    loader = Loader(stored_orders(spark, sf_dir, "ingest"), ORDER_TABLE)
-    shares = in_order(arrivals, "arrival_seq")
-    loader.upsert_concurrently([shares.where(F.col(WAVE) == run) for run in range(WAVES)], lines)
-    return loader.read()
+    dataset, shares = stored_orders(spark, sf_dir, "ingest"), in_order(arrivals, "arrival_seq")
 
+    def run(number: int) -> None:
+        own_handle = Dataset.open(spark, f"{dataset.name}_{number}", dataset.home.path)
+        share = shares.where(F.col(WAVE) == number)
+        Loader(own_handle, ORDER_TABLE).upsert(share, lines_near(share, lines))
 
-CONCURRENT_INGEST_SQL = INGEST_UPLOADS_SQL
+    in_parallel(spark, *(partial(run, number) for number in range(WAVES)))
+    return dataset.read(ORDER_TABLE)
 
 
 def append_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from quayside.feed import ORDERS, Feed
 from quayside.functions.csv import field_text, split_fields, typed_value, without_carriage_return
 
 SHAPE_FAULT = "shape"
+BAD_ENCODING_FAULT = "not UTF-8"
+NO_FILE_FAULT = "no such file"
 
 
 def line_content() -> Column:
@@ -25,8 +27,9 @@ def is_valid() -> Column:
 
 
 def fault_names(feed: Feed) -> list[str]:
-    """Every fault that a line of the feed can have."""
-    return [SHAPE_FAULT, *(field.name for field in _fallible_fields(feed))]
+    """Every fault that a line of the feed can have, sorted."""
+    columns = (feed.label(field.name) for field in _fallible_fields(feed))
+    return sorted({SHAPE_FAULT, BAD_ENCODING_FAULT, NO_FILE_FAULT, *columns})
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -38,7 +41,8 @@ def parse_lines(lines: DataFrame, feed: Feed = ORDERS) -> DataFrame:
     """Add the feed's typed columns and ``faults`` to every line.
 
     ``faults`` is ``["shape"]`` for malformed quoting or a wrong number of fields. Otherwise it
-    names the columns that are required but empty, or whose text is not of their type.
+    names the columns that are required but empty, or whose text is not of their type. A
+    ``read_fault``, which only the lines of real files have, outranks all of these.
     """
     fields = F.col("_fields")
     texts = {
@@ -48,10 +52,13 @@ def parse_lines(lines: DataFrame, feed: Feed = ORDERS) -> DataFrame:
     values = {f.name: typed_value(F.col(_text_column(f)), f.dataType) for f in feed.schema}
     no_fault = F.array().cast("array<string>")
     column_faults = [
-        F.when(_fails(field), F.lit([field.name])).otherwise(no_fault)
+        F.when(_fails(field), F.lit([feed.label(field.name)])).otherwise(no_fault)
         for field in _fallible_fields(feed)
     ]
     faults = F.when(F.size(fields) == len(feed.schema), F.concat(*column_faults))
+    faults = faults.otherwise(F.lit([SHAPE_FAULT]))
+    if "read_fault" in lines.columns:
+        faults = F.when(F.col("read_fault").isNull(), faults).otherwise(F.array("read_fault"))
     return (
         lines.withColumn("_content", line_content())
         .withColumn("_fields", split_fields(F.col("_content")))
@@ -59,7 +66,7 @@ def parse_lines(lines: DataFrame, feed: Feed = ORDERS) -> DataFrame:
         .withColumns(values)
         # Exploding one element keeps filters on the faults above this point. Pushed further
         # down, they would split the line anew for every mention of a field.
-        .withColumn("faults", F.explode(F.array(faults.otherwise(F.lit([SHAPE_FAULT])))))
+        .withColumn("faults", F.explode(F.array(faults)))
         .select(*lines.columns, *feed.columns, "faults")
     )
 

@@ -1,42 +1,22 @@
-"""Reading real CSV files from a landing folder, whatever they are called.
+"""Listing the files of a landing folder, once or as a stream, whatever they are called.
 
-Spark's file source does the reading, in batch and as a stream. But it silently passes over names
-that start with ``_`` or ``.``, fails on names with a colon, and as a stream takes quadratic time
-over names that look like glob patterns. So the executors list the folder themselves and copy just
-those files to a mirror folder, under names that give Spark no trouble.
+Spark's file source silently passes over names that start with ``_`` or ``.``, fails on names with a
+colon, and as a stream never looks at a name again. So the executors list the folder themselves.
 """
 
-import re
-import shutil
-import uuid
+import time
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from quayside.functions.objects import is_csv
-from quayside.operators.joins import attach
-from quayside.storage.checkpoints import Measured, measure
 from quayside.storage.folders import Folder
 
-GLOB_CHARACTERS = r"\\\*\?\[\]\{\}"
-MAX_STEM_LENGTH = 251
-# CSV names without glob characters. A glob cannot repeat a class, so it nests as {c{c{c,},},}.
-DIRECT_NAMES = (
-    f"{{[^{GLOB_CHARACTERS}]" * MAX_STEM_LENGTH + ",}" * MAX_STEM_LENGTH + ".[cC][sS][vV]"
-)
-# The paths that are read from the mirror: hidden, with a colon, or not among DIRECT_NAMES.
-UNREADABLE_NAME = (
-    r"(?:\A|/)[_.]|\._COPYING_/|:"
-    rf"|(?:[{GLOB_CHARACTERS}][^/]*|[^/]{{{MAX_STEM_LENGTH + 1}}})\.\w{{3}}\z"
-)
-SCHEME_AND_HOST = r"\A[^:]+:(?://[^/]*)?"
-# This many levels of folders are dealt out to the tasks, which then each list a whole subtree.
-FAN_OUT_LEVELS = 2
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-LISTING_SCHEMA = "object_name string, size_bytes bigint, modified_millis bigint, is_folder boolean"
+LISTING_SCHEMA = "object_name string, size_bytes bigint, modified_micros bigint, is_folder boolean"
+STREAM_FORMAT = "quayside_landing"
 
 
 class LandingFolder:
@@ -46,143 +26,87 @@ class LandingFolder:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def list_files(self) -> Measured:
-        """Every file's ``object_name``, ``size_bytes`` and ``modified_at``.
-
-        The figures are the ``total_bytes`` and the number of ``unreadable`` CSV files.
-        """
-        entries = self.spark.range(0, 1, 1, 1).selectExpr(
-            "'' AS object_name", "0L AS size_bytes", "0L AS modified_millis", "true AS is_folder"
-        )
-        for _ in range(FAN_OUT_LEVELS):
-            entries = entries.mapInArrow(self._opener(recursive=False), LISTING_SCHEMA)
-            entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "object_name")
-        files = entries.mapInArrow(self._opener(recursive=True), LISTING_SCHEMA)
-        return measure(
-            files.where(~F.col("is_folder")).select(
-                "object_name",
-                "size_bytes",
-                F.timestamp_millis("modified_millis").alias("modified_at"),
-            ),
-            total_bytes=F.zeroifnull(F.sum("size_bytes")),
-            unreadable=F.count_if(_needs_mirror()),
-        )
-
-    def fill_mirror(self, files: Measured, mirror: Folder) -> None:
-        """Copy the listed CSV files that Spark cannot read, unless the mirror has them already.
-
-        A copy's path spells out the original's name in hexadecimal, then its modification time.
-        """
-        mirror.make()
-        source_uri, mirror_uri = self.folder.uri, mirror.uri
-
-        def copy(rows):
-            source, source_root = arrow_fs.FileSystem.from_uri(source_uri)
-            target, target_root = arrow_fs.FileSystem.from_uri(mirror_uri)
-            for name, millis in rows:
-                folder = "/".join([target_root, *re.findall(".{1,200}", name.encode().hex())])
-                final, pending = f"{folder}/{millis}.csv", f"{folder}/_{uuid.uuid4().hex}"
-                if not target.get_file_info(final).is_file:
-                    target.create_dir(folder)
-                    with (
-                        source.open_input_stream(f"{source_root}/{name}") as reading,
-                        target.open_output_stream(pending) as writing,
-                    ):
-                        shutil.copyfileobj(reading, writing)
-                    target.move(pending, final)
-
-        if files.figures["unreadable"]:
-            wanted = files.rows.where(_needs_mirror())
-            tasks = min(files.figures["unreadable"], self.spark.sparkContext.defaultParallelism)
-            spread = wanted.repartition(tasks, "object_name")
-            spread.select("object_name", F.unix_millis("modified_at")).foreachPartition(copy)
-
-    def read_text(self, mirror: Folder, streaming: bool = False) -> DataFrame:
-        """The lines of all CSV files: ``object_name``, ``modified_at``, ``block``, ``line_text``.
-
-        ``block`` is the offset of the split that a line came from, as large files are split.
-        """
-        direct = self._scan(self.folder, streaming).where(~F.col("path").rlike(UNREADABLE_NAME))
-        hex_name = F.replace(F.regexp_extract("path", "(.*)/", 1), F.lit("/"))
-        millis = F.regexp_extract("path", r"([^/]*)\.csv", 1).cast("bigint")
-        copies = self._scan(mirror, streaming).withColumns(
-            {"path": F.unhex(hex_name).cast("string"), "modified_at": F.timestamp_millis(millis)}
-        )
-        return direct.unionByName(copies).withColumnRenamed("path", "object_name")
-
-    def _scan(self, folder: Folder, streaming: bool) -> DataFrame:
-        reader = self.spark.read
-        if streaming:
-            # By default the stream spends a whole task on looking up each new file, and ignores
-            # files that are a week older than the newest one.
-            session = self.spark.newSession()
-            session.conf.set(LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
-            reader = session.readStream.option("maxFileAge", "1000000d")
-        text = reader.schema("line_text string").text(
-            re.sub(f"[{GLOB_CHARACTERS}]", r"\\\g<0>", folder.path),
-            lineSep="\n",
-            pathGlobFilter=DIRECT_NAMES,
-            recursiveFileLookup=True,
-        )
-        # The path is percent-encoded, but a plus sign in it is not a space.
-        uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        path = F.regexp_replace(uri, SCHEME_AND_HOST, "")
-        root = re.sub(SCHEME_AND_HOST, "", folder.path).rstrip("/")
-        return text.select(
-            F.substr(path, F.lit(len(root) + 2)).alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            "line_text",
+    def list_files(self) -> DataFrame:
+        """Every file's ``object_name``, ``size_bytes`` and ``modified_at``."""
+        root = self.spark.range(0, 1, 1, 1).selectExpr(
+            "'' AS object_name", "0L AS size_bytes", "0L AS modified_micros", "true AS is_folder"
         )
+        return self._files_below(root.mapInArrow(self._opener(recursive=False), LISTING_SCHEMA))
+
+    def stream_files(self) -> DataFrame:
+        """The folder as a stream, each of whose batches is ``list_files`` at that moment."""
+        self.spark.dataSource.register(_top_level_source())
+        top_level = self.spark.readStream.format(STREAM_FORMAT).load(uri=self.folder.uri)
+        return self._files_below(top_level)
+
+    def _files_below(self, top_level: DataFrame) -> DataFrame:
+        """The folders of two levels are dealt out to the tasks, which then each list a subtree."""
+        entries, tasks = top_level, self.spark.sparkContext.defaultParallelism
+        for recursive in (False, True):
+            dealt = entries.repartition(tasks, "object_name")
+            entries = dealt.mapInArrow(self._opener(recursive), LISTING_SCHEMA)
+        modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
+        return entries.where(~F.col("is_folder")).select("object_name", "size_bytes", modified_at)
 
     def _opener(self, recursive: bool) -> Callable:
         """A task function that replaces each folder among its rows by what is in it."""
-        uri = self.folder.uri
+        uri, entries_of = self.folder.uri, _lister()
 
         def open_folders(batches):
-            files, root = arrow_fs.FileSystem.from_uri(uri)
-            root = root.rstrip("/")
             for batch in batches:
                 yield batch.filter([not is_folder for is_folder in batch[3].to_pylist()])
                 for name in batch[0].filter(batch[3]).to_pylist():
-                    selector = arrow_fs.FileSelector(f"{root}/{name}", recursive=recursive)
-                    found = files.get_file_info(selector)
-                    columns = [
-                        [info.path[len(root) + 1 :] for info in found],
-                        [info.size or 0 for info in found],
-                        [(info.mtime_ns or 0) // 1_000_000 for info in found],
-                        [info.type == arrow_fs.FileType.Directory for info in found],
-                    ]
-                    yield pa.record_batch(columns, schema=batch.schema)
+                    yield pa.record_batch(entries_of(uri, name, recursive), schema=batch.schema)
 
         return open_folders
 
 
-def with_positions(text: DataFrame) -> DataFrame:
-    """Add ``position``, which counts up within each block. Store the result before using it."""
-    return text.withColumn("position", F.monotonically_increasing_id())
+def _lister() -> Callable[[str, str, bool], list[list]]:
+    """A function that gives a folder's entries as columns. Being local, it is sent by value."""
+
+    def entries_of(uri: str, folder: str, recursive: bool) -> list[list]:
+        files, root = arrow_fs.FileSystem.from_uri(uri)
+        root = root.rstrip("/")
+        found = files.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}", recursive=recursive))
+        return [
+            [info.path[len(root) + 1 :] for info in found],
+            [info.size or 0 for info in found],
+            [(info.mtime_ns or 0) // 1000 for info in found],
+            [info.type == arrow_fs.FileType.Directory for info in found],
+        ]
+
+    return entries_of
+
+
+def _top_level_source() -> type[DataSource]:
+    """A streaming source that lists a folder's own entries anew at each trigger."""
+    entries_of = _lister()
+
+    class Looks(DataSourceStreamReader):
+        def __init__(self, uri: str):
+            self._uri = uri
+
+        def initialOffset(self):
+            return {"looked_at": 0}
+
+        def latestOffset(self):
+            return {"looked_at": time.time_ns()}
 
+        def partitions(self, start, end):
+            return [InputPartition(None)]
 
-def describe_blocks(positioned: DataFrame) -> DataFrame:
-    """Per block of a file: ``modified_at``, and the ``shift`` from position to line number."""
-    blocks = positioned.groupBy("object_name", "block").agg(
-        F.count("*").alias("lines"),
-        F.max("position").alias("last_position"),
-        F.max("modified_at").alias("modified_at"),
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("object_name").orderBy("block"))
-    shift = (last_line_no - F.col("last_position")).alias("shift")
-    return blocks.select("object_name", "block", "modified_at", shift)
+        def read(self, partition):
+            return zip(*entries_of(self._uri, "", False))
 
+    class TopLevel(DataSource):
+        @classmethod
+        def name(cls):
+            return STREAM_FORMAT
 
-def number_lines(positioned: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The lines as the loader takes them, with the file's name as ``upload_id``."""
-    return attach(positioned, blocks.drop("modified_at"), ["object_name", "block"]).select(
-        F.col("object_name").alias("upload_id"),
-        (F.col("position") + F.col("shift")).alias("line_no"),
-        "line_text",
-    )
+        def schema(self):
+            return LISTING_SCHEMA
 
+        def streamReader(self, schema):
+            return Looks(self.options["uri"])
 
-def _needs_mirror() -> Column:
-    return is_csv("object_name") & F.col("object_name").rlike(UNREADABLE_NAME)
+    return TopLevel

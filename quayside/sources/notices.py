@@ -35,11 +35,15 @@ def decode_notices(notices: DataFrame, bucket: str = WATCHED_BUCKET) -> DataFram
 
 def finished_uploads(notices: DataFrame, bucket: str = WATCHED_BUCKET) -> DataFrame:
     """One typed row per notice of a finished upload in ``bucket``, however often it came."""
+    return typed_uploads(decode_notices(notices, bucket))
+
+
+def typed_uploads(decoded: DataFrame) -> DataFrame:
+    """``finished_uploads`` for notices that are decoded already."""
     data = F.col("event.data")
     size = F.when(data["size"].rlike(r"\A\d++\z"), data["size"].try_cast("bigint"))
     return (
-        decode_notices(notices, bucket)
-        .where(F.col("verdict").isin("csv", "not_csv"))
+        decoded.where(_reaches_the_loader())
         .select(
             "notice_id",
             object_uri(data["bucket"], data["name"]).alias("source_file"),
@@ -52,13 +56,26 @@ def finished_uploads(notices: DataFrame, bucket: str = WATCHED_BUCKET) -> DataFr
     )
 
 
+def named_objects(notices: DataFrame, bucket: str = WATCHED_BUCKET) -> DataFrame:
+    """The ``object_name`` in each notice of ``finished_uploads``."""
+    uploads = decode_notices(notices, bucket).where(_reaches_the_loader())
+    name = F.col("event.data.name").alias("object_name")
+    return uploads.select("notice_id", "published_at", name).distinct()
+
+
+def _reaches_the_loader() -> Column:
+    return F.col("verdict").isin("csv", "not_csv")
+
+
 def _is_json_object(payload: Column) -> Column:
     """Whether the payload is one complete JSON object and nothing else.
 
     Spark's parser stops after the first value and ignores what follows. So the payload is read
     as the first element of an array, which only parses up to a second one if nothing is amiss.
+    That one holds the payload's digest, which the payload itself cannot contain.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"payload_end":"here"}]'))
+    digest = F.sha2(payload, 256)
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"payload_end":"'), digest, F.lit('"}]'))
     elements = F.from_json(wrapped, "array<struct<payload_end: string>>", STRICT_JSON)
-    reached_end = F.get(elements, 1)["payload_end"].isNotNull()
+    reached_end = F.coalesce(F.get(elements, 1)["payload_end"] == digest, F.lit(False))
     return reached_end & payload.rlike(r"\A\s*\{")

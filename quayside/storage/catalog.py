@@ -1,7 +1,7 @@
-"""How a stored table appears in Spark's catalog.
+"""How a dataset and its tables appear in Spark's catalog.
 
-``dataset.name__files`` is an ordinary partitioned Parquet table that only ever gains folders.
-``dataset.name`` is a view of the folders that are current. Swapping the view is one catalog
+``<dataset>__files.name`` is an ordinary partitioned Parquet table that only ever gains folders.
+``<dataset>.name`` is a view of the folders that are current. Swapping the view is one catalog
 operation, so a reader sees all of a change or none, and partition pruning skips the rest.
 """
 
@@ -11,8 +11,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from quayside.storage.folders import Folder, OwnFolder, unique_name
+
 PLAIN_NAME = "[a-z0-9_]+"
-FOLDER_COLUMN = "__folder"
+FILES_SUFFIX = "__files"
+# Not a plain name, so that no declared column can have it.
+FOLDER_COLUMN = "stored-in"
 REQUIRED_PROPERTY = "required_columns"
 
 
@@ -23,47 +27,77 @@ def checked_name(name: str) -> str:
     return name
 
 
+def register_dataset(
+    spark: SparkSession, name: str, store: Folder, description: str | None
+) -> None:
+    """Create the dataset's databases, unless they exist.
+
+    Spark removes a database's location when it is dropped, so theirs is a folder without any data.
+    """
+    location = store / "catalog"
+    for database in _databases(name):
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {database} COMMENT :text LOCATION :path",
+            {"path": location.path, "text": description or ""},
+        )
+        registered = Folder(spark, spark.catalog.getDatabase(database).locationUri)
+        if registered.path != location.path:
+            raise ValueError(f"the catalog already has a dataset {name} at {registered.path}")
+
+
+def unregister_dataset(spark: SparkSession, name: str, store: Folder) -> None:
+    """Drop the dataset's databases, if they exist, without letting Spark remove any file."""
+    for database in filter(spark.catalog.databaseExists, _databases(name)):
+        nowhere = {"path": OwnFolder(store, "dropped").path}
+        spark.sql(f"ALTER DATABASE {database} SET LOCATION :path", nowhere)
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 class CatalogEntry:
     """The view and the underlying Parquet table of one stored table."""
 
     def __init__(self, spark: SparkSession, dataset: str, table: str, path: str):
         self._spark = spark
+        self._dataset = dataset
         self._path = path
-        self._view = f"`{dataset}`.`{table}`"
-        self._files = f"`{dataset}`.`{table}__files`"
+        self._view, self._files = (f"{database}.`{table}`" for database in _databases(dataset))
+
+    def check(self, schema: StructType) -> None:
+        """Raise now if the catalog would refuse the columns, by trying them under another name."""
+        trial = CatalogEntry(self._spark, self._dataset, unique_name("trial"), self._path)
+        trial.create(schema)
+        self._spark.sql(f"DROP TABLE {trial._files}")
 
     def create(self, schema: StructType) -> None:
         """Declare the Parquet table, with comments and required marks, unless it exists."""
-        comments = {f"c{n}": f.metadata.get("comment") for n, f in enumerate(schema)}
-        comments = {marker: text for marker, text in comments.items() if text is not None}
         columns = ", ".join(
-            f"`{field.name}` {field.dataType.simpleString()}"
-            + (f" COMMENT :c{n}" if f"c{n}" in comments else "")
-            for n, field in enumerate(schema)
+            f"`{f.name}` {f.dataType.simpleString()} {_comment(f.metadata.get('comment'))}"
+            for f in schema
         )
         required = ",".join(field.name for field in schema if not field.nullable)
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._files} ({columns}, {FOLDER_COLUMN} string)"
-            f" USING parquet PARTITIONED BY ({FOLDER_COLUMN}) LOCATION :path"
-            f" TBLPROPERTIES ('{REQUIRED_PROPERTY}' = :required)",
-            {"path": self._path, "required": required, **comments},
+            f"CREATE TABLE IF NOT EXISTS {self._files} ({columns}, `{FOLDER_COLUMN}` string)"
+            f" USING parquet PARTITIONED BY (`{FOLDER_COLUMN}`) LOCATION {_literal(self._path)}"
+            f" TBLPROPERTIES ('{REQUIRED_PROPERTY}' = {_literal(required)})"
         )
 
     def add_folders(self, folders: Sequence[str]) -> None:
         """Register written folders. Readers of the view do not see them yet."""
         if folders:
             partitions = " ".join(
-                f"PARTITION ({FOLDER_COLUMN} = '{folder}') LOCATION :p{n}"
-                for n, folder in enumerate(folders)
+                f"PARTITION (`{FOLDER_COLUMN}` = {_literal(folder)})"
+                f" LOCATION {_literal(f'{self._path}/{folder}')}"
+                for folder in folders
             )
-            paths = {f"p{n}": f"{self._path}/{folder}" for n, folder in enumerate(folders)}
-            self._spark.sql(f"ALTER TABLE {self._files} ADD IF NOT EXISTS {partitions}", paths)
+            self._spark.sql(f"ALTER TABLE {self._files} ADD IF NOT EXISTS {partitions}")
 
-    def show(self, folders: Iterable[str]) -> None:
+    def show(self, folders: Iterable[str], description: str | None) -> None:
         """Make the view show exactly these folders."""
-        verb = "ALTER" if self._spark.catalog.tableExists(self._view) else "CREATE"
+        head = f"CREATE VIEW {self._view} {_comment(description)}"
+        if self._spark.catalog.tableExists(self._view):
+            head = f"ALTER VIEW {self._view}"
         self._spark.sql(
-            f"{verb} VIEW {self._view} AS SELECT * EXCEPT ({FOLDER_COLUMN})"
+            f"{head} AS SELECT * EXCEPT (`{FOLDER_COLUMN}`)"
             f" FROM {self._files} WHERE {_lies_in(folders)}"
         )
 
@@ -75,6 +109,10 @@ class CatalogEntry:
         """The rows of some folders, each with its folder in ``FOLDER_COLUMN``."""
         return self._spark.table(self._files).where(_lies_in(folders))
 
+    def description(self) -> str | None:
+        """The table's description as the catalog has it."""
+        return self._spark.catalog.getTable(self._view).description
+
     def schema(self) -> StructType:
         """The columns as the catalog has them; required ones are not nullable."""
         marks = self._spark.sql(f"SHOW TBLPROPERTIES {self._files} ('{REQUIRED_PROPERTY}')")
@@ -87,7 +125,21 @@ class CatalogEntry:
         )
 
 
+def _databases(dataset: str) -> tuple[str, str]:
+    if checked_name(dataset).endswith(FILES_SUFFIX):
+        raise ValueError(f"the name of a dataset must not end in {FILES_SUFFIX}")
+    return f"`{dataset}`", f"`{dataset}{FILES_SUFFIX}`"
+
+
 def _lies_in(folders: Iterable[str]) -> str:
-    # Spark escapes quotes and backslashes when it names a folder, so these are safe literals.
-    listed = ", ".join(f"'{folder}'" for folder in folders)
-    return f"{FOLDER_COLUMN} IN ({listed})" if listed else "false"
+    listed = ", ".join(map(_literal, folders))
+    return f"`{FOLDER_COLUMN}` IN ({listed})" if listed else "false"
+
+
+def _comment(text: str | None) -> str:
+    return "" if text is None else f"COMMENT {_literal(text)}"
+
+
+def _literal(text: str) -> str:
+    """A SQL string. A view's statement takes no parameters, and Spark would expand ``${...}``."""
+    return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"

@@ -5,7 +5,7 @@ A declaration is all rows of one ``table_name``, with ``field_no``, ``field_name
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from pyspark.sql.types import (
 )
 
 from quayside.storage.catalog import PLAIN_NAME
-from quayside.storage.dataset import Dataset, Draft
+from quayside.storage.dataset import Dataset
+from quayside.storage.drafts import Draft
 
 log = logging.getLogger(__name__)
 
@@ -69,9 +70,12 @@ def review_declarations(fields: DataFrame) -> DataFrame:
     )
 
 
-def create_declared_tables(dataset: Dataset, fields: DataFrame) -> dict[str, list[str]]:
+def create_declared_tables(
+    dataset: Dataset, fields: DataFrame, key: Sequence[str] = (), description: str | None = None
+) -> dict[str, list[str]]:
     """Create each soundly declared table that the dataset lacks; leave existing ones alone.
 
+    ``key`` and ``description`` are as for ``Draft.create``, and hold for each of the tables.
     Returns the problems of the declarations that were refused, by table name.
     """
     declarations = review_declarations(fields).collect()
@@ -82,7 +86,8 @@ def create_declared_tables(dataset: Dataset, fields: DataFrame) -> dict[str, lis
     def create(draft: Draft) -> None:
         for row in declarations:
             if not row["problems"]:
-                draft.create(row["table_name"], StructType([_field(f) for f in row["fields"]]))
+                schema = StructType([_field(f) for f in row["fields"]])
+                draft.create(row["table_name"], schema, key, description)
 
     dataset.update(create)
     return refused

@@ -45,6 +45,10 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._fs.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether a file, and not a folder, is stored at this path."""
+        return self._fs.isFile(self._location)
+
     def make(self) -> Folder:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._location)
@@ -105,11 +109,21 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder under a name that this run made up: the only kind the library ever removes."""
+    """A folder that this run made itself: the only kind the library ever removes."""
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent._spark, f"{parent.path}/{unique_name(label)}")
 
+    @classmethod
+    def claim(cls, folder: Folder, marker: str, text: str) -> OwnFolder | None:
+        """Create a folder by publishing its first file. It is not ours if it was there before."""
+        was_absent = not folder.exists()
+        if not (folder.make().publish_text(marker, text) and was_absent):
+            return None
+        own = cls.__new__(cls)
+        Folder.__init__(own, folder._spark, folder.path)
+        return own
+
     def __enter__(self) -> OwnFolder:
         return self
 

@@ -1,4 +1,4 @@
-"""Staging tables: they live for one run, under names that no other run shares."""
+"""Staging tables: they live for one load, under names that no other load shares."""
 
 from __future__ import annotations
 
@@ -11,12 +11,19 @@ from quayside.storage.folders import OwnFolder
 
 log = logging.getLogger(__name__)
 
+# The staging tables that this process has written and not yet dropped.
+_undropped: set[StagingTable] = set()
+
 
 class StagingTable:
-    """A Parquet table in a dataset that is dropped on leaving the ``with`` block, come what may."""
+    """A Parquet table in a dataset that is dropped on leaving the ``with`` block, come what may.
+
+    ``stream`` names the stream that it serves, which clears it on a restart if it is still there.
+    """
 
-    def __init__(self, dataset: Dataset):
+    def __init__(self, dataset: Dataset, stream: str | None = None):
         self._spark = dataset.spark
+        self.owner = (dataset.folder.path, stream)
         self.folder = OwnFolder(dataset.folder / "staging", "stage")
         self.name = f"`{dataset.name}`.{self.folder.name}"
 
@@ -28,6 +35,7 @@ class StagingTable:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table's contents and return them as read back by name."""
+        _undropped.add(self)
         rows.write.saveAsTable(self.name, "parquet", "overwrite", path=self.folder.path)
         return self._spark.table(self.name)
 
@@ -40,11 +48,19 @@ class StagingTable:
         try:
             self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
             self.folder.remove()
+            _undropped.discard(self)
         except Exception:
             log.warning("could not drop %s", self.name, exc_info=True)
 
 
+def drop_abandoned_staging(dataset: Dataset, stream: str) -> None:
+    """Drop what a stream of this process had staged when it was stopped within a batch."""
+    for table in list(_undropped):
+        if table.owner == (dataset.folder.path, stream):
+            table.drop()
+
+
 def staging_folders(dataset: Dataset) -> list[str]:
-    """The paths of the staging tables of running loads, and of loads that were killed."""
+    """The paths of the staging tables of running loads, and of processes that were killed."""
     staging = dataset.folder / "staging"
     return [f"{staging.path}/{name}" for name in staging.subfolders()]

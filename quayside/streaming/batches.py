@@ -1,11 +1,15 @@
 """Running a stream whose micro-batches change the tables of a dataset."""
 
+import json
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.storage.dataset import Dataset, StreamBatch
+from quayside.storage.dataset import Dataset
+from quayside.storage.staging import drop_abandoned_staging
+from quayside.storage.versions import StreamBatch
 
 BatchHandler = Callable[[DataFrame, StreamBatch], None]
 
@@ -17,14 +21,22 @@ def start_stream(
 
     It takes a batch ``every`` so often, such as ``"30 seconds"``. Without that it takes what is
     there now and ends. After a crash Spark offers the last batch again; ``handle`` passes the
-    batch on to ``Dataset.update``, which then knows not to apply it twice.
+    batch on to ``Dataset.update``, which then knows not to apply it twice. If the stream's progress
+    has been lost, that fails with ``StreamReset``.
     """
+    progress = dataset.folder / f"progress/{name}"
+    query_id = cache(lambda: json.loads(progress.read_text("metadata"))["id"])
+
+    def take(rows: DataFrame, number: int) -> None:
+        drop_abandoned_staging(dataset, name)
+        handle(rows, StreamBatch(name, number, query_id()))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{dataset.name}_{name}")
         .outputMode("update")
-        .foreachBatch(lambda rows, number: handle(rows, StreamBatch(name, number)))
-        .option("checkpointLocation", f"{dataset.folder.path}/progress/{name}")
+        .foreachBatch(take)
+        .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .start()
     )

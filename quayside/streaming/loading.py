@@ -1,4 +1,4 @@
-"""The loader as a service, fed by a stream of arrivals or by a watched folder."""
+"""The loader as a service, fed by arrivals, by raw storage events or by a watched folder."""
 
 from collections.abc import Callable
 
@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.loading.files import lines_near
 from quayside.loading.folders import FolderLoader
 from quayside.loading.loader import Loader
-from quayside.storage.dataset import StreamBatch
+from quayside.sources.notices import WATCHED_BUCKET, named_objects
+from quayside.storage.versions import StreamBatch
 from quayside.streaming.batches import start_stream
 
 
@@ -37,23 +38,36 @@ def start_loading(
     return start_stream(arrivals, loader.dataset, f"{loader.table}_arrivals", handle, every)
 
 
-def load_new_files(source: FolderLoader) -> None:
-    """Upsert the write-once files that have landed since the last call, however old they look.
+def start_notified_loading(
+    source: FolderLoader,
+    notices: DataFrame,
+    bucket: str = WATCHED_BUCKET,
+    every: str | None = None,
+) -> StreamingQuery:
+    """For each raw storage event of a finished upload, upsert the real file that it names.
+
+    The folder of ``source`` holds the objects of ``bucket``. Only named files are read. A name that
+    comes in a new notice is loaded again, but a notice that is delivered twice counts once.
+    """
+
+    def handle(rows: DataFrame, batch: StreamBatch) -> None:
+        source.load_notified(named_objects(rows, bucket), batch.stream)
 
-    Spark's file stream keeps track of them, also across restarts. Call this in a loop or from a
-    scheduler: each call first mirrors the files that the stream could not see by itself.
+    loader = source.loader
+    return start_stream(notices, loader.dataset, f"{loader.table}_notices", handle, every)
+
+
+def start_watching(
+    source: FolderLoader, write_once: bool = False, every: str | None = None
+) -> StreamingQuery:
+    """Upsert each file that appears in a folder, however old it looks, and each that is rewritten.
+
+    With ``write_once``, a name is only ever loaded once. What has been loaded is stored beside the
+    table, so a restart picks up just the files that came in the meantime.
     """
-    dataset, name = source.loader.dataset, f"{source.loader.table}_landing"
-    mirror = dataset.folder / f"mirrors/{name}"
-    listed = source.landing.list_files()
-    source.landing.fill_mirror(listed, mirror)
-
-    def handle(text: DataFrame, batch: StreamBatch) -> None:
-        if not dataset.refresh().includes(batch):
-            source.load_text(text, listed, batch)
-
-    query = start_stream(source.landing.read_text(mirror, streaming=True), dataset, name, handle)
-    query.awaitTermination()
-    # Files that are not named .csv start no batch, but they belong in the log all the same.
-    if not source.unlogged(listed).isEmpty():
-        source.load_text(source.landing.read_text(mirror).where("false"), listed)
+
+    def handle(listed: DataFrame, batch: StreamBatch) -> None:
+        source.load_changes(listed, write_once, batch.stream)
+
+    loader, files = source.loader, source.landing.stream_files()
+    return start_stream(files, loader.dataset, f"{loader.table}_landing", handle, every)

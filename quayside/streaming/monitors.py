@@ -1,23 +1,32 @@
 """Services that watch the bucket and the loader.
 
 None uses a watermark: events come days late, and every one of them has to count. What grows with
-the events is therefore kept in stored tables and not in the memory of a state store.
+the events is therefore kept in stored tables and not in the memory of a state store. Those are
+stored by key, so a batch reads only the buckets of its own notices or files.
 """
 
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.times import utc_now
 from quayside.loading.upserts import insert_new, upsert_batch
 from quayside.operators.arrivals import hourly_traffic, label_deliveries, with_source_file
 from quayside.operators.joins import having, lacking
-from quayside.operators.logs import milestones, overdue
+from quayside.operators.logs import TIME_LIMIT_SECONDS, milestones, overdue
 from quayside.session import in_parallel
-from quayside.sources.notices import WATCHED_BUCKET, decode_notices, finished_uploads
-from quayside.storage.checkpoints import measure
-from quayside.storage.dataset import Dataset, Draft, StreamBatch
+from quayside.sources.notices import WATCHED_BUCKET, decode_notices, finished_uploads, typed_uploads
+from quayside.storage.checkpoints import checkpoint, measure
+from quayside.storage.dataset import Dataset
+from quayside.storage.drafts import Draft
+from quayside.storage.versions import StreamBatch
 from quayside.streaming.batches import start_stream
 
+FILE = ["source_file"]
+
 
 def start_decoding(
     dataset: Dataset,
@@ -29,9 +38,9 @@ def start_decoding(
     """Append each finished upload to ``table`` once; unreadable notices go to its quarantine."""
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
-        uploads = finished_uploads(rows, bucket)
-        unreadable = decode_notices(rows).where("verdict = 'unreadable'")
-        unreadable = unreadable.select(*rows.columns).distinct()
+        decoded = checkpoint(decode_notices(rows, bucket))
+        uploads = typed_uploads(decoded)
+        unreadable = decoded.where("verdict = 'unreadable'").select(*rows.columns).distinct()
 
         def append(draft: Draft) -> None:
             in_parallel(
@@ -55,8 +64,11 @@ def start_labelling(
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
         def append(draft: Draft) -> None:
-            earlier = draft.read(table) if draft.has(table) else with_source_file(rows).limit(0)
-            draft.append(table, label_deliveries(rows, earlier))
+            named = with_source_file(rows)
+            earlier = draft.read_near(table, named) if draft.has(table) else named.limit(0)
+            labelled = label_deliveries(rows, earlier)
+            draft.create_for(table, labelled, FILE)
+            draft.append(table, labelled)
 
         dataset.update(append, batch)
 
@@ -83,38 +95,50 @@ def start_overdue_alerts(
     logs: DataFrame,
     bucket: str = WATCHED_BUCKET,
     every: str | None = None,
+    clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Keep in ``table`` the CSV uploads for which the log shows no merge within the time limit.
 
-    Either stream may run ahead of the other. An upload is listed as soon as its notice is in, and
-    withdrawn if the entry of a timely merge turns up, however late that is delivered.
+    An upload waits in ``<table>_pending`` until ``clock`` has passed its limit. Either stream may
+    run ahead of the other: an alert is withdrawn if the entry of a timely merge turns up, however
+    late that is delivered.
     """
-    milestone_table, file = f"{table}_milestones", ["source_file"]
+    milestone_table, pending_table = f"{table}_milestones", f"{table}_pending"
+    upload = ["notice_id", "source_file", "published_at"]
+
+    def judge(rows: DataFrame, draft: Draft) -> None:
+        is_due = F.col("published_at") < F.lit(clock() - timedelta(seconds=TIME_LIMIT_SECONDS))
+        uploads = finished_uploads(rows.where("notice_id IS NOT NULL"), bucket).select(*upload)
+        reached = new_milestones = milestones(rows)
+        folders, standing = [], None
+        if draft.has(table):
+            uploads = checkpoint(uploads.union(draft.read(pending_table).select(*upload)))
+            news = measure(uploads.select(*FILE).union(new_milestones.select(*FILE)).distinct())
+            if not news.count:
+                return
+            folders = draft.folders_near(table, news.rows)
+            alerts = draft.read(table, folders)
+            uploads = uploads.union(having(alerts, news, FILE).select(*upload)).distinct()
+            reached = reached.unionByName(draft.read_near(milestone_table, news.rows))
+            standing = lacking(alerts, news, FILE)
+
+        unmet = checkpoint(overdue(uploads, reached))
+        due = unmet.where(is_due) if standing is None else standing.unionByName(unmet.where(is_due))
+        draft.create_for(table, due, FILE)
+        draft.create_for(milestone_table, new_milestones, FILE)
+        in_parallel(
+            dataset.spark,
+            lambda: draft.rewrite(table, folders, due),
+            lambda: draft.replace(pending_table, unmet.where(~is_due)),
+            lambda: draft.append(milestone_table, new_milestones),
+        )
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
-        new_uploads = finished_uploads(rows.where(F.col("notice_id").isNotNull()), bucket)
-        new_uploads = new_uploads.select("notice_id", "source_file", "published_at")
-        new_milestones = milestones(rows)
-
-        def alerts(draft: Draft) -> DataFrame:
-            if not draft.has(table):
-                return overdue(new_uploads, new_milestones)
-            # Only alerts with news are judged again, so old milestones are mostly skipped.
-            news = new_uploads.select(*file).union(new_milestones.select(*file))
-            standing = draft.read(table)
-            reopened = having(standing, news, file).select(*new_uploads.columns)
-            reached = new_milestones.unionByName(draft.read(milestone_table))
-            judged = overdue(new_uploads.union(reopened).distinct(), reached)
-            return lacking(standing, news, file).unionByName(judged)
-
-        def judge(draft: Draft) -> None:
-            in_parallel(
-                dataset.spark,
-                lambda: draft.replace(table, alerts(draft)),
-                lambda: draft.append(milestone_table, new_milestones),
-            )
-
-        dataset.update(judge, batch)
-
-    both = notices.unionByName(logs, allowMissingColumns=True)
-    return start_stream(both, dataset, table, handle, every)
+        dataset.update(lambda draft: judge(rows, draft), batch)
+
+    events = notices.unionByName(logs, allowMissingColumns=True)
+    if every:
+        # Limits also pass while nothing comes in, so empty rows keep the batches coming.
+        heartbeat = dataset.spark.readStream.format("rate").load(numPartitions=1).select()
+        events = events.unionByName(heartbeat, allowMissingColumns=True)
+    return start_stream(events, dataset, table, handle, every)

@@ -7,15 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.feed import ORDERS, Feed
 from quayside.loading.upserts import folders_holding, upsert_latest
 from quayside.operators.audit import file_summary
+from quayside.operators.joins import having, lacking
 from quayside.operators.merge import ranks_higher, row_changes, upsert
 from quayside.operators.previews import LOAD_ORDER, fold_loads
 from quayside.operators.totals import add_totals, weighted_totals
 from quayside.session import in_parallel
-from quayside.storage.checkpoints import checkpoint, measure
-from quayside.storage.dataset import Dataset, Draft, StreamBatch
+from quayside.storage.checkpoints import Measured, checkpoint, measure
+from quayside.storage.dataset import Dataset
+from quayside.storage.drafts import Draft
+from quayside.storage.versions import StreamBatch
 from quayside.streaming.batches import start_stream
 
-FILE_DAY = ["source_file", "order_date"]
+FILE = ["source_file"]
+FILE_DAY = [*FILE, "order_date"]
 
 
 def start_latest_rows(
@@ -35,7 +39,7 @@ class FileSummaryService:
 
     A minimum cannot be undone when its row is overwritten, but a count can. So the service counts
     the rows of each file and order date, and derives the summary from those counts rather than
-    from the order table.
+    from the order table. A batch rewrites only the buckets of the files that it affects.
     """
 
     def __init__(self, dataset: Dataset, table: str):
@@ -50,6 +54,7 @@ class FileSummaryService:
 
         def create(draft: Draft) -> None:
             if not draft.has(self.table):
+                draft.create_for(self.table, unranked, ORDERS.key)
                 self._write(draft, [], unranked, weighted_totals(orders, FILE_DAY))
 
         self.dataset.update(create)
@@ -66,19 +71,32 @@ class FileSummaryService:
             folders = folders_holding(draft, self.table, latest, key)
             target = draft.read(self.table, folders)
             changes = weighted_totals(row_changes(target, latest, key, is_newer), FILE_DAY)
-            counts = add_totals(draft.read(self.count_table), changes, FILE_DAY)
-            self._write(draft, folders, upsert(target, latest, key, is_newer), counts)
+            self._write(draft, folders, upsert(target, latest, key, is_newer), changes)
 
         self.dataset.update(merge, batch)
 
     def _write(
-        self, draft: Draft, folders: list[str], orders: DataFrame, counts: DataFrame
+        self, draft: Draft, folders: list[str], orders: DataFrame, changes: DataFrame
     ) -> None:
-        def write_summary() -> None:
-            stored = checkpoint(counts)
-            draft.replace(self.count_table, stored)
-            draft.replace(self.summary_table, file_summary(stored, weight="row_count"))
+        in_parallel(
+            self.dataset.spark,
+            lambda: draft.rewrite(self.table, folders, orders),
+            lambda: self._adjust_summary(draft, measure(changes)),
+        )
 
+    def _adjust_summary(self, draft: Draft, changes: Measured) -> None:
+        draft.create_for(self.count_table, changes.rows, FILE)
+        count_folders = draft.folders_near(self.count_table, changes.rows)
+        before = draft.read(self.count_table, count_folders)
+        counts = checkpoint(add_totals(before, changes.rows, FILE_DAY))
+        fresh = file_summary(having(counts, changes, FILE), weight="row_count")
+
+        draft.create_for(self.summary_table, fresh, FILE)
+        summary_folders = draft.folders_near(self.summary_table, changes.rows)
+        unaffected = lacking(draft.read(self.summary_table, summary_folders), changes, FILE)
+        summary = unaffected.unionByName(fresh)
         in_parallel(
-            self.dataset.spark, lambda: draft.rewrite(self.table, folders, orders), write_summary
+            self.dataset.spark,
+            lambda: draft.rewrite(self.count_table, count_folders, counts),
+            lambda: draft.rewrite(self.summary_table, summary_folders, summary),
         )

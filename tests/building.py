@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from quayside.feed import ORDERS
 from quayside.operators import backlog, components, rejections, running, similarity
 from quayside.sources.inputs import SCHEMAS
-from quayside.storage import checkpoints, dataset
+from quayside.storage import buckets, checkpoints, drafts
 
 START = datetime(2026, 5, 1, tzinfo=UTC)
 HEADER = ",".join(ORDERS.columns)
@@ -77,5 +77,23 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(backlog, "MAX_COPIES_PER_TASK", 2)
         patch.setattr(components, "MAX_EDGES_PER_TASK", 4)
         patch.setattr(similarity, "COPIES_PER_BLOCK", 2)
-        patch.setattr(dataset, "TASKS_PER_FOLDER", 1)
+        patch.setattr(drafts, "TASKS_PER_FOLDER", 1)
+        patch.setattr(buckets, "MIN_BUCKETS", 2)
+        patch.setattr(buckets, "ROWS_PER_BUCKET", 40)
+        patch.setattr(buckets, "MAX_FOLDERS_PER_BUCKET", 2)
         yield
+
+
+@contextmanager
+def folder_reads(table: str) -> Iterator[set[str]]:
+    """Gather the folders of a table that drafts read in the meantime."""
+    seen, read = set(), drafts.Draft.read_with_folder
+
+    def noting(draft, name, folders=None):
+        if name == table:
+            seen.update(draft.folders(name) if folders is None else folders)
+        return read(draft, name, folders)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(drafts.Draft, "read_with_folder", noting)
+        yield seen

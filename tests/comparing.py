@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 SIGNIFICANT_DIGITS = 9
 
@@ -49,15 +51,21 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[tuple], exact: bool =
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str, exact: bool = True) -> None:
-    """The result has the columns and rows of the query.
+    """The result has the columns, types and rows of the query.
 
     Unless ``exact``, doubles may differ in their last digits, as sums in another order do.
     """
     expected = run_sql(folder, sql)
-    assert actual.columns == expected.column_names
+    types = [(f.name, f.dataType.simpleString()) for f in from_arrow_schema(expected.schema, True)]
+    assert _without_precision(actual.dtypes) == _without_precision(types)
     assert_same_rows(actual, rows_of(expected), exact)
 
 
+def _without_precision(types: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The two engines widen a decimal's precision differently, but never its scale."""
+    return [(name, re.sub(r"decimal\(\d+", "decimal(", spelled)) for name, spelled in types]
+
+
 def _bag(rows: Iterable[tuple], exact: bool) -> Counter:
     return Counter(tuple(_comparable(value, exact) for value in row) for row in rows)
 

@@ -35,7 +35,7 @@ def test_a_table_of_ones_own_from_a_field_list_to_a_query(run, tmp_path):
     created = run("setup", *place, "--table", "stock", "--fields", tmp_path / "fields.json")
     assert "|sku|string|true|Article|" in created
     run("watch", *place, tmp_path / "drop", "--table", "stock", "--key", "sku")
-    run("compact", *place, "--table", "stock", "--key", "sku")
+    assert "2rowsin1filesafter" in run("compact", *place, "--table", "stock", "--key", "sku")
     assert "|7|" in run("sql", *place, "SELECT sum(stock) FROM depot.stock")
     assert run("leftovers", *place).count("/tables/stock/") == 1
 
@@ -52,3 +52,18 @@ def test_listing_and_running_jobs(spark, run, sample_dir, tmp_path):
     assert "top_k_orders:" in run("jobs")
     run("run", "top_k_orders", sample_dir, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5
+
+
+def test_one_file_is_loaded_every_row_is_delivered_and_the_dataset_dropped(spark, run, tmp_path):
+    lines = [order_line(f"ORD-{n}", "long" * 30) for n in range(50)]
+    (tmp_path / "a.csv").write_text("\n".join(["header", *lines]))
+    place, query = ("outlet", tmp_path), "SELECT product_name, product_name FROM outlet.orders"
+    run("setup", *place, "--description", "Outlet")
+    run("load", *place, tmp_path / "a.csv")
+
+    assert run("sql", *place, query).count("long" * 30) == 100
+    assert run("sql", *place, query, "--limit", 3).count("long" * 30) == 6
+    run("audit", *place, "--output", tmp_path / "audit")
+    assert spark.read.parquet(str(tmp_path / "audit/files")).first()["row_count"] == 50
+    assert run("drop", *place) == run("drop", *place) == ""
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a.csv", "audit"]

@@ -4,7 +4,9 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql.types import StructType
 
+from quayside.feed import Feed
 from quayside.loading import loader as loader_module
 from quayside.loading.loader import Loader
 from quayside.loading.outcomes import files_to_resend
@@ -12,7 +14,7 @@ from quayside.operators import audit
 from quayside.session import in_parallel
 from quayside.storage.dataset import Dataset
 from quayside.storage.staging import staging_folders
-from tests.building import at, order_line, uploads
+from tests.building import at, folder_reads, order_line, uploads
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -77,17 +79,33 @@ def test_every_arrival_gets_an_outcome_and_a_bad_file_hides_nothing(spark, datas
     assert staging_folders(dataset) == []
 
 
-def test_a_merge_rewrites_only_the_folders_that_hold_its_keys(spark, dataset):
+def test_a_small_batch_reads_one_bucket_and_rewrites_it_only_for_an_update(spark, dataset):
     loader = Loader(dataset, "orders")
-    loader.append(*uploads(spark, ("a.csv", [order_line("a")])))
-    [untouched] = dataset.refresh().folders["orders"]
-    loader.upsert(*uploads(spark, ("b.csv", [order_line("b"), order_line("c")]), first_seq=2))
-    loader.upsert(*uploads(spark, ("b.csv", [order_line("b", "new")]), first_seq=3))
-
-    assert dataset.refresh().folders["orders"][0] == untouched
+    loader.append(*uploads(spark, ("all.csv", [order_line(str(n)) for n in range(400)])))
+    before = set(dataset.refresh().folders["orders"])
+    assert len(before) == 16
+
+    with folder_reads("orders") as read:
+        loader.upsert(*uploads(spark, ("fix.csv", [order_line("7", "new")]), first_seq=2))
+    assert len(read) == 1
+    assert before - set(dataset.refresh().folders["orders"]) == read
+    loader.upsert(*uploads(spark, ("more.csv", [order_line("400")]), first_seq=3))
     assert len(dataset.unused_folders()) == 1
-    assert_same_rows(products(loader), [("a", "mug"), ("b", "new"), ("c", "mug")])
-    assert log_of(loader, "table_rows") == [(1,), (3,), (3,)]
+
+    assert_same_rows(products(loader), [(str(n), "new" if n == 7 else "mug") for n in range(401)])
+    assert log_of(loader, "table_rows") == [(400,), (400,), (401,)]
+
+
+@pytest.mark.parametrize("load", [Loader.upsert, Loader.upsert_valid_lines])
+def test_a_feed_may_use_the_names_of_working_columns(spark, dataset, load):
+    schema = "turn string not null, line_no bigint not null, faults string, arrival_seq bigint"
+    loader = Loader(dataset, "items", Feed(StructType.fromDDL(schema), ["turn", "line_no"]), True)
+    load(loader, *uploads(spark, ("a.csv", ["a,1,old,1", "a,2,old,2"])))
+    load(loader, *uploads(spark, ("b.csv", ["a,2,new,3"]), ("c.csv", ["a,x,,"]), first_seq=2))
+    assert_same_rows(
+        loader.read().select(*loader.feed.columns), [("a", 1, "old", 1), ("a", 2, "new", 3)]
+    )
+    assert json.loads(log_of(loader, "errors")[2][0])[0]["fault"] == "line_no"
 
 
 def test_a_failure_while_merging_keeps_the_table_and_drops_staging(spark, dataset, monkeypatch):
@@ -113,7 +131,7 @@ def test_a_tolerant_load_quarantines_lines_instead_of_files(spark, dataset):
 
 def test_runs_that_know_nothing_of_each_other_lose_no_update(spark, dataset):
     def run(n):
-        own_handle = Dataset.open(spark, f"{dataset.name}_{n}", dataset.folder.path)
+        own_handle = Dataset.open(spark, f"{dataset.name}_{n}", dataset.home.path)
         lines = [order_line("shared", f"run {n}"), order_line(f"own {n}")]
         Loader(own_handle, "orders").upsert(*uploads(spark, (f"{n}.csv", lines), first_seq=n))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quayside.loading.files import stamp_lines
 from quayside.operators import running as running_module
 from quayside.operators.joins import attach, having, lacking
 from quayside.operators.merge import unmatched, upsert
@@ -48,6 +49,19 @@ def test_a_join_to_an_aggregate_splits_the_hot_key(skewed):
     assert largest_task_share(attach(skewed, counts, ["key"])) < 0.1
 
 
+def test_an_upload_with_a_third_of_all_lines_is_parsed_by_many_tasks(spark, skewed):
+    lines = skewed.selectExpr(
+        "key AS upload_id", "id + 2 AS line_no", "string(payload) AS line_text"
+    )
+    arrivals = spark.range(90_000).selectExpr(
+        "id AS arrival_seq", "id AS upload_id", "'b' AS bucket_name", "'a.csv' AS object_name"
+    )
+    stamped = stamp_lines(
+        arrivals.withColumn("arrived_at", F.timestamp_seconds("upload_id")), lines
+    )
+    assert largest_task_share(stamped) < 0.1
+
+
 def test_running_figures_split_the_hot_key(skewed, monkeypatch):
     monkeypatch.setattr(running_module, "SLICE_ROWS", 500)
     assert largest_task_share(running(skewed, ["key"], ["id"], {"ahead": row_count()})) < 0.1

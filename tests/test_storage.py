@@ -1,17 +1,17 @@
 """Datasets: all-or-nothing changes, rival writers, setup, staging and teardown."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from quayside.loading.lifecycle import set_up, tear_down
 from quayside.session import in_parallel
 from quayside.storage import dataset as dataset_module
-from quayside.storage.dataset import Dataset, StreamBatch, WriteConflict
+from quayside.storage.dataset import Dataset, WriteConflict
 from quayside.storage.declarations import create_declared_tables, list_columns
 from quayside.storage.folders import Folder, shared_folder
 from quayside.storage.staging import StagingTable, staging_folders
+from quayside.storage.versions import StreamBatch
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -52,7 +52,7 @@ def test_a_failed_write_changes_no_table_and_leaves_nothing_behind(spark, datase
 
 def test_a_writer_that_loses_the_race_builds_on_the_winner(spark, dataset):
     dataset.store("t", numbers(spark, 1))
-    rival = Dataset.open(spark, f"{dataset.name}_rival", dataset.folder.path)
+    rival = Dataset.open(spark, f"{dataset.name}_rival", dataset.home.path)
     seen = []
 
     def double(draft):
@@ -69,16 +69,36 @@ def test_a_writer_that_loses_the_race_builds_on_the_winner(spark, dataset):
     assert dataset.tables() == ["t", "unrelated"]
 
 
-def test_a_writer_that_always_loses_gives_up(spark, dataset, monkeypatch):
-    monkeypatch.setattr(dataset_module, "MAX_ATTEMPTS", 2)
+def test_a_writer_outlasts_many_lost_races_unless_its_patience_ends(dataset, monkeypatch):
+    monkeypatch.setattr(dataset_module, "LONGEST_PAUSE_SECONDS", 0)
+
+    def count_up(draft):
+        draft.set_counter("n", draft.counter("n") + 1)
 
-    def outpaced(draft):
-        draft.append("t", numbers(spark, 1))
-        dataset.store("t", numbers(spark, 2))
+    def outpaced(draft, until):
+        count_up(draft)
+        if draft.counter("n") <= until:
+            dataset.update(count_up)
 
+    dataset.update(lambda draft: outpaced(draft, until=30))
+    assert dataset.refresh().counters == {"n": 31}
+    dataset.patience = 0
     with pytest.raises(WriteConflict):
-        dataset.update(outpaced)
-    assert values_in(dataset.read("t")) == [2]
+        dataset.update(lambda draft: outpaced(draft, until=1000))
+    assert dataset.refresh().counters == {"n": 32}
+
+
+def test_appends_do_not_clash(spark, dataset):
+    dataset.store("t", numbers(spark, 1))
+
+    def overtaken(draft):
+        draft.append("t", numbers(spark, 2))
+        dataset.update(lambda other: other.append("t", numbers(spark, 3)))
+
+    dataset.patience = 0
+    dataset.update(overtaken)
+    assert values_in(dataset.read("t")) == [1, 2, 3]
+    assert dataset.refresh().row_counts == {"t": 3}
 
 
 def test_only_one_of_many_writers_can_publish_a_name(spark, tmp_path):
@@ -89,7 +109,7 @@ def test_only_one_of_many_writers_can_publish_a_name(spark, tmp_path):
 
 
 def test_a_stream_batch_is_applied_once_even_from_another_catalog(spark, dataset):
-    reopened = Dataset.open(spark, f"{dataset.name}_again", dataset.folder.path)
+    reopened = Dataset.open(spark, f"{dataset.name}_again", dataset.home.path)
     for handle, batch in [(dataset, ("a", 0)), (reopened, ("a", 0)), (reopened, ("b", 0))]:
         handle.update(lambda draft: draft.append("t", numbers(spark, 1)), StreamBatch(*batch))
     assert values_in(dataset.read("t")) == [1, 1]
@@ -137,14 +157,55 @@ def test_dropping_a_dataset_twice_touches_nothing_else(spark, dataset):
         each.store("t", numbers(spark, 1))
     dataset.drop()
     dataset.drop()
-    assert not dataset.folder.exists()
+    assert not dataset.home.exists()
     assert not spark.catalog.databaseExists(dataset.name)
     assert values_in(other.read("t")) == [1]
 
 
-def test_a_folder_that_the_caller_named_is_never_removed(spark, tmp_path):
-    precious = Path(tmp_path, "precious.txt")
-    precious.write_text("keep")
-    with pytest.raises(PermissionError, match="DROP DATABASE"):
-        Dataset.open(spark, "named_by_caller", str(tmp_path)).drop()
-    assert precious.exists()
+def test_no_plain_name_clashes_with_one_of_the_library(spark, dataset):
+    names = ["__folder", "write_slice", "stored_in"]
+    fields = [
+        (table, n, name, "INTEGER") for table in ("t", "t__files") for n, name in enumerate(names)
+    ]
+    assert create_declared_tables(dataset, frame(spark, fields, "schema_fields")) == {}
+    row = frame(spark, [(1, 2, 3)], ", ".join(f"{name} bigint" for name in names))
+    assert_same_rows(dataset.store("t__files", row), [(1, 2, 3)])
+    assert dataset.read("t").isEmpty()
+
+
+def test_a_table_that_the_catalog_refuses_leaves_the_dataset_sound(spark, dataset):
+    with pytest.raises(PySparkException):
+        dataset.create_table("t", StructType().add("n", "long").add("N", "long"))
+    assert Dataset.open(spark, f"{dataset.name}_again", dataset.home.path).tables() == []
+
+
+def test_descriptions_last_and_a_second_setup_leaves_them_alone(spark, tmp_path):
+    texts = {"description": "It's ${x} \\ é", "table_description": "Senders' \n${y} rows"}
+    set_up(
+        spark, "described", str(tmp_path), "t", **texts
+    ).store("t", frame(spark, [], "target_orders"))
+    later = set_up(spark, "described_later", str(tmp_path), "t", **dict.fromkeys(texts, "Other"))
+    assert spark.catalog.getDatabase(later.name).description == texts["description"]
+    assert later.entry("t").description() == texts["table_description"]
+    assert all(field.metadata["comment"] for field in later.entry("t").schema())
+
+
+def test_teardown_removes_what_setup_made_and_spares_the_rest(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    place = (spark, "named_by_caller", str(tmp_path))
+    dataset = set_up(*place, "orders")
+    assert [tear_down(*place), tear_down(*place)] == [None, None]
+    assert [path.name for path in tmp_path.iterdir()] == ["precious.txt"]
+    with pytest.raises(FileNotFoundError, match="dropped"):
+        dataset.store("t", numbers(spark, 1))
+
+
+def test_the_files_of_an_earlier_process_are_named_but_never_removed(spark, tmp_path, monkeypatch):
+    place = (spark, "made_earlier", str(tmp_path))
+    set_up(*place, "orders").store("t", numbers(spark, 1))
+    files = set(tmp_path.rglob("*"))
+    monkeypatch.setattr(dataset_module, "_own_stores", {})
+    assert [tear_down(*place), tear_down(*place)] == [f"file:{tmp_path}/quayside_1", None]
+    assert files <= set(tmp_path.rglob("*"))
+    assert not spark.catalog.databaseExists("made_earlier")
+    assert Dataset.open(*place).tables() == []

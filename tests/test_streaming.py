@@ -1,21 +1,23 @@
 """The services under crashes, repeats and late events, on input made up for the tests."""
 
 import json
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside.loading.loader import Loader
 from quayside.sources.inputs import SCHEMAS
-from quayside.sources.notices import WATCHED_BUCKET, finished_uploads
+from quayside.sources.notices import WATCHED_BUCKET, decode_notices, finished_uploads
 from quayside.storage.dataset import Dataset
 from quayside.storage.staging import staging_folders
 from quayside.streaming import monitors
 from quayside.streaming.loading import start_loading
 from quayside.streaming.orders import start_latest_rows
 from quayside.streaming.replay import WAVE, replay
-from tests.building import at, frame, order_line, uploads
+from tests.building import at, folder_reads, frame, order_line, uploads
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -42,7 +44,7 @@ def test_a_crash_after_the_table_write_neither_loses_nor_repeats(spark, dataset,
         start_loading(loader, stream, lambda: lines, after_batch=lambda _: 1 / 0).awaitTermination()
     assert loader.read().count() == 2
 
-    restarted = Loader(Dataset.open(spark, f"{dataset.name}_2", dataset.folder.path), "orders")
+    restarted = Loader(Dataset.open(spark, f"{dataset.name}_2", dataset.home.path), "orders")
     offered = []
     start_loading(restarted, stream, lambda: lines, after_batch=offered.append).awaitTermination()
     assert [batch.number for batch in offered] == [0]
@@ -134,3 +136,77 @@ def test_an_alert_is_withdrawn_when_a_timely_merge_is_reported_late(spark, datas
     logs = waves(spark, "loader_logs", [entry(121, "merged", "b.csv")], late)
     replay(start, waves(spark, "bucket_notices", notices, [], notices), logs)
     assert alerts == [[(1, False), (2, False)], [(2, True)], [(2, True)]]
+
+
+def test_no_alert_comes_before_its_limit_or_needs_further_events(spark, dataset, tmp_path):
+    def wait_for_rows(table):
+        deadline = time.monotonic() + 120
+        while not dataset.refresh().row_counts.get(table):
+            assert query.isActive and time.monotonic() < deadline, query.exception()
+            time.sleep(0.2)
+
+    for table, rows in [("bucket_notices", [notice(1, "a.csv")]), ("loader_logs", [])]:
+        frame(spark, rows, table).write.parquet(str(tmp_path / table))
+    streams = [
+        stream_of(spark, tmp_path / table, table) for table in ("bucket_notices", "loader_logs")
+    ]
+    now = at(120)
+    query = monitors.start_overdue_alerts(
+        dataset, "alerts", *streams, every="1 second", clock=lambda: now
+    )
+    try:
+        wait_for_rows("alerts_pending")
+        assert dataset.read("alerts").isEmpty()
+        now = at(121)
+        wait_for_rows("alerts")
+    finally:
+        query.stop()
+    assert_same_rows(dataset.read("alerts").select("notice_id"), [(1,)])
+    assert dataset.read("alerts_pending").isEmpty()
+
+
+def test_a_payload_cannot_forge_its_own_end(spark):
+    sound = notice(1, "a.csv")[2]
+    endings = ["", ',{"payload_end":1}] junk', ',{"payload_end":"here"}', " junk"]
+    notices = frame(
+        spark, [(n, at(0), sound + end) for n, end in enumerate(endings)], "bucket_notices"
+    )
+    verdicts = decode_notices(notices).select("notice_id", "verdict")
+    assert_same_rows(verdicts, enumerate(["csv", "unreadable", "unreadable", "unreadable"]))
+
+
+def test_a_stream_that_has_lost_its_progress_fails_instead_of_skipping(spark, dataset, tmp_path):
+    def deliver(*notices):
+        frame(spark, notices, "bucket_notices").write.parquet(str(tmp_path / "feed"), "append")
+        stream = stream_of(spark, tmp_path / "feed", "bucket_notices")
+        monitors.start_decoding(dataset, "uploads", stream).awaitTermination()
+
+    deliver(notice(1, "a.csv"))
+    Path(dataset.folder.path.removeprefix("file:"), "progress").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="has lost its progress"):
+        deliver(notice(2, "b.csv"))
+    dataset.forget_stream("uploads")
+    deliver()
+    assert_same_rows(dataset.read("uploads").select("notice_id"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("history", ["uploads", "deliveries", "alerts", "alerts_milestones"])
+def test_a_small_batch_reads_only_its_part_of_the_history(spark, dataset, history):
+    def many_then_one(table, row):
+        return waves(spark, table, [row(n, f"{n}.csv") for n in range(300)], [row(300, "7.csv")])
+
+    notices = many_then_one("bucket_notices", notice)
+    arrivals = many_then_one("arrivals", lambda n, name: (n, n, "bucket", name))
+    logs = many_then_one(
+        "loader_logs", lambda n, name: (
+            n, at(1), None, None, f"received gs://{WATCHED_BUCKET}/{name}"
+        )
+    )
+    start, *inputs = {
+        "uploads": (monitors.start_decoding, notices),
+        "deliveries": (monitors.start_labelling, arrivals),
+    }.get(history, (monitors.start_overdue_alerts, notices, logs))
+    with folder_reads(history) as read:
+        replay(partial(start, dataset, history.removesuffix("_milestones")), *inputs)
+    assert len(read) == 1
+    assert len(dataset.refresh().folders[history]) >= 16

@@ -1,6 +1,7 @@
 """Upserts into stored tables, and what they record on the side."""
 
 import random
+from collections import Counter
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -8,8 +9,16 @@ from pyspark.sql.types import StructType
 
 from quayside.feed import ORDERS
 from quayside.loading.upkeep import DailyTotals, compact, rebuild_without, remove_duplicates
-from quayside.loading.upserts import MonthlyTable, merge_backlog, upsert_changed, upsert_checked
+from quayside.loading.upserts import (
+    MonthlyTable,
+    merge_backlog,
+    upsert_batch,
+    upsert_changed,
+    upsert_checked,
+)
 from quayside.operators.totals import daily_totals
+from quayside.storage import buckets
+from quayside.storage.checkpoints import measure
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -94,6 +103,41 @@ def test_compaction_keeps_the_rows(spark, dataset):
     assert_same_rows(dataset.read("orders"), [order("a"), order("b")])
 
 
+def test_compaction_loses_no_load_that_is_merged_meanwhile(spark, dataset, monkeypatch):
+    stored = [order(str(n)) for n in range(100)]
+    dataset.create_table("orders", ORDERS.table_schema, orders(spark, *stored), ORDERS.key)
+
+    def count_and_interfere(*arguments):
+        monkeypatch.undo()
+        batch = orders(spark, order("0", month=2), order("new"))
+        dataset.update(lambda draft: upsert_batch(draft, "orders", batch, ORDERS.key))
+        return dataset.count_files(*arguments)
+
+    monkeypatch.setattr(dataset, "count_files", count_and_interfere)
+    assert compact(dataset, "orders", ORDERS.key, file_rows=30)[1:] == (4, 101, 101)
+    assert compact(dataset, "orders", ORDERS.key, file_rows=30) == (4, 4, 101, 101)
+    assert_same_rows(dataset.read("orders"), [order("0", month=2), order("new"), *stored[1:]])
+
+
+def test_buckets_multiply_as_the_table_grows_and_their_folders_stay_few(
+    spark, dataset, monkeypatch
+):
+    for name, value in [("MIN_BUCKETS", 2), ("ROWS_PER_BUCKET", 50), ("MAX_FOLDERS_PER_BUCKET", 2)]:
+        monkeypatch.setattr(buckets, name, value)
+    model = {}
+    for moment, keys in enumerate(
+        [range(20), range(20, 40), range(40, 60), range(60, 300), [5, 70]]
+    ):
+        model |= {n: order(str(n), loaded=moment) for n in keys}
+        batch = measure(orders(spark, *(model[n] for n in keys)))
+        dataset.update(lambda draft: upsert_batch(draft, "orders", batch, ORDERS.key))
+        labels = Counter(folder.split("=")[1] for folder in dataset.refresh().folders["orders"])
+        assert max(labels.values()) <= 2
+    assert {label.split("_")[-1] for label in labels} == {"2", "8"}
+    assert dataset.refresh().row_counts["orders"] == 300
+    assert_same_rows(dataset.read("orders"), model.values())
+
+
 def test_refreshed_totals_equal_fresh_ones(spark, dataset):
     dataset.store("orders", orders(spark, order("a"), order("a"), order("b", None, region=None)))
     totals = DailyTotals(dataset, "orders")
