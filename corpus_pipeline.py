@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import drop_contaminated
-from quayside.llm.frames import store
 from quayside.llm.language import keep_identified, train_language_model
 from quayside.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from quayside.llm.pii import redact, train_redactor
 from quayside.llm.pii_examples import made_up_examples
 from quayside.llm.queries import read_table, word_vocabulary
 from quayside.llm.simhash import drop_near_duplicates
+from quayside.storage.checkpoints import write_inside
+from quayside.storage.folders import OwnFolder, shared_folder
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each result in the shared folder."""
+    """Apply the stages to the table ``documents``.
+
+    Each result is stored in the shared folder, and removed once the next one is complete.
+    """
     docs = read_table(spark, sf_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    previous = None
+    for name, stage in STAGES:
+        folder = OwnFolder(shared_folder(spark), name)
+        docs = write_inside(folder, stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
