@@ -43,7 +43,9 @@ GENERATORS = {
         r"|(?<!\w)[0-9](?:[ .-]?[0-9]){11,18}(?!\w)"
     ),
     "telephone": r"(?<![\w+(])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,13}(?!\w)",
-    "identity": r"(?<![\w-])(?:[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}|[A-Z]{1,2}[0-9]{6,8}[A-Z]?)(?![\w-])",
+    "identity": (
+        r"(?<![\w-])(?:[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}|[A-Z]{1,2}[0-9]{6,8}[A-Z]?)(?![\w-])"
+    ),
     "secret": (
         r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,64}+[0-9])[\w+/-]{20,}+={0,2}"
         r"|(?<=[=:] ?[\x22\x27]?)[^\s\x22\x27/=:][^\s\x22\x27]{5,}+"
@@ -53,19 +55,21 @@ GENERATORS = {
 # No form and no generator matches a text without one of these.
 TRIGGER = r"[0-9@=:(\[]| (?i:at) [\w-]++(?:\.| \. | (?i:dot) )[\w-]"
 
-# Words that speak for or against a candidate when they stand shortly before it.
+# Words that speak for a candidate when they stand shortly before it.
 CUES = {
-    "contact": "call|phone|telephone|tel|mobile|cell|fax|whatsapp|contact|telefon|téléphone|teléfono",
+    "contact": "call|phone|telephone|tel|mobile|cell|fax|contact|telefon|téléphone|teléfono",
     "mail": "mail|email|write|reach|contact|courriel|correo",
-    "payment": "card|visa|mastercard|amex|iban|account|bank|karte|konto|carte|compte|tarjeta|cuenta",
-    "person": "ssn|security|passport|licence|license|taxpayer|insurance|ausweis|passeport|pasaporte",
+    "payment": "card|visa|amex|iban|account|bank|karte|konto|carte|compte|tarjeta|cuenta",
+    "person": "ssn|security|passport|licence|license|taxpayer|ausweis|passeport|pasaporte",
     "access": "password|passwd|pwd|secret|token|key|apikey|bearer|credentials?|passwort|contraseña",
     "network": "ip|ipv6|mac|host|client|address|device",
-    "catalogue": (
-        "order|invoice|tracking|isbn|ean|sku|part|item|ticket|serial|model|patent|version|build"
-        "|commit|sha1|sha256|md5|checksum|hash|uuid|timestamp|total|population|revenue|price"
-    ),
 }
+# Words that speak against one. A miss costs more than a false alarm, so these must be next to it.
+HARMLESS_LABELS = (
+    "order|invoice|tracking|isbn|gtin|sku|part|item|ticket|serial|model|patent|version|build"
+    "|commit|sha1|sha256|md5|checksum|hash|uuid|timestamp|total|population|revenue|price"
+)
+UNITS = "usd|eur|dollars|euros|bytes|km|kg|ms|people|units"
 
 
 def _count(characters: str) -> str:
@@ -95,13 +99,14 @@ FEATURES = {
     "has_dialling_prefix": _has("value", "^[+(0]"),
     "ends_in_four_digits": _has("value", "[ .-][0-9]{4}$"),
     "spells_dot": _has("value", r"(?i)\bdot\b"),
-    "has_year": _has("value", "^(?:19|20)[0-9]{2}[ ./-]|^[0-9]{2}[./][0-9]{2}[./](?:19|20)[0-9]{2}"),
+    "has_year": _has("value", r"^(?:19|20)\d\d[ ./-]|^\d\d[./]\d\d[./](?:19|20)\d\d"),
     "has_thousands": _has("value", "^[0-9]{1,3}(?:[ .][0-9]{3})++$"),
     **{
         f"{name}_cue": _has("before", rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})")
         for name, words in CUES.items()
     },
+    "is_labelled_harmless": _has("before", rf"(?i)\b(?:{HARMLESS_LABELS})(?: no| number| id)?\W*$"),
     "is_assigned": _has("before", r"[=:] ?[\x22\x27]?$"),
-    "has_unit": _has("after", r"^ ?(?i:%|€|(?:usd|eur|dollars|euros|bytes|km|kg|ms|people|units)\b)"),
+    "has_unit": _has("after", rf"^ ?(?i:%|€|(?:{UNITS})\b)"),
 }
 FEATURES_SQL = f"array({', '.join(FEATURES.values())})"

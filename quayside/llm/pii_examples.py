@@ -55,7 +55,7 @@ FAMILIES = [
     Family("account", "card |account |bank account: ", "############|###############"),
     Family("account", "|IBAN |IBAN: |Konto ", _IBANS),
     Family(None, "order |tracking no. |invoice: |serial |item ", f"{_CARDS}|############"),
-    Family(None, "|ISBN |EAN |timestamp ", "978-#-###-#####-#|978##########|17###########"),
+    Family(None, "|ISBN |GTIN |timestamp ", "978-#-###-#####-#|978##########|17###########"),
     Family(
         "telephone",
         "||call |phone: |Tel. |mobile |fax |Telefon |téléphone |teléfono ",
