@@ -26,7 +26,9 @@ class Booster:
     l2: float = 1.0
     min_gain: float = 1.0
 
-    def fit(self, features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[Split | float]:
+    def fit(
+        self, features: np.ndarray, labels: np.ndarray, counts: np.ndarray
+    ) -> list[Split | float]:
         """Trees whose sum is the log odds of the label. Each row stands for ``counts`` examples."""
         trees, sums = [], np.zeros(len(labels))
         for _ in range(self.trees):
@@ -59,7 +61,8 @@ def margins(trees: Sequence[Split | float], features: np.ndarray) -> np.ndarray:
     def value(node):
         if not isinstance(node, Split):
             return node
-        return np.where(features[:, node.feature] <= node.at_most, value(node.low), value(node.high))
+        is_low = features[:, node.feature] <= node.at_most
+        return np.where(is_low, value(node.low), value(node.high))
 
     return sum(map(value, trees), np.zeros(len(features)))
 
@@ -70,7 +73,8 @@ def margin_sql(trees: Sequence[Split | float], features: str) -> str:
     def value(node) -> str:
         if not isinstance(node, Split):
             return f"{node!r}D"
-        return f"IF({features}[{node.feature}] <= {node.at_most}, {value(node.low)}, {value(node.high)})"
+        is_low = f"{features}[{node.feature}] <= {node.at_most}"
+        return f"IF({is_low}, {value(node.low)}, {value(node.high)})"
 
     return f"aggregate(array({', '.join(map(value, trees))}), 0D, (sum, leaf) -> sum + leaf)"
 
@@ -80,7 +84,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(log_odds / 2))
 
 
-def platt_scaling(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    scores: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept that turn held-out scores into calibrated log odds (Platt, 1999)."""
     positives, negatives = counts[labels].sum(), counts[~labels].sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
@@ -92,7 +98,9 @@ def platt_scaling(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
     return float(fitted[0]), float(fitted[1])
 
 
-def best_threshold(chances: np.ndarray, labels: np.ndarray, counts: np.ndarray, beta: float) -> float:
+def best_threshold(
+    chances: np.ndarray, labels: np.ndarray, counts: np.ndarray, beta: float
+) -> float:
     """The probability from which accepting gives the best F-beta; the middle one of equals."""
     thresholds = np.arange(1, 20) / 20
     accepted = (chances >= thresholds[:, None]) * counts

@@ -171,7 +171,7 @@ def flag_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add ``contaminated``, ``n_items`` leaked, and the ``item_id`` and ``containment`` of the worst.
+    """Add ``contaminated``, ``n_items`` leaked, and the worst's ``item_id`` and ``containment``.
 
     The worst is the one most fully contained, and the lowest on a tie. A clean document has no
     ``item_id`` and containment 0. Every row stays; ``find_leaks`` says what counts as a leak.

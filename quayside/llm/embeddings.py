@@ -76,7 +76,8 @@ def embedding_groups(
     edges = found.select(F.col("node").alias("a"), F.col("hub").alias("b"))
     labelled = with_components(classes.rows.drop("vector"), "node", edges)
     named = with_component_figures(labelled, component_id=F.min("first"))
-    counted = attach(named, found.groupBy("node").agg(F.sum("links").alias("links")), ["node"], "left")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    counted = attach(named, links, ["node"], "left")
     # Vectors without a direction would all meet under a null key, so each gets one of its own.
     spread = F.coalesce("digest", F.xxhash64("id").cast("string").cast("binary"))
     return attach(rows.select("id", spread.alias("digest")), counted, ["digest"], "left").select(

@@ -3,7 +3,9 @@
 import numpy as np
 
 
-def cheapest_transport(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def cheapest_transport(
+    supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
     """How much each supplier sends to each receiver, so that all is sent at the least total cost.
 
     All arguments are whole numbers, and ``costs[supplier, receiver]`` is per unit. Flow is added
@@ -31,8 +33,10 @@ def cheapest_transport(supplies: np.ndarray, capacities: np.ndarray, costs: np.n
     return flow
 
 
-def _shortest_paths(flow: np.ndarray, starts: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Bellman-Ford on the residual graph: each receiver's distance, and every node's predecessor."""
+def _shortest_paths(
+    flow: np.ndarray, starts: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Bellman-Ford on the residual graph: the receivers' distances, and all predecessors."""
     to_supplier, via_receiver = np.where(starts, 0, np.inf), np.full(costs.shape[0], -1)
     to_receiver, via_supplier = np.full(costs.shape[1], np.inf), np.full(costs.shape[1], -1)
     while True:

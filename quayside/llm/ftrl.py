@@ -28,7 +28,9 @@ class Ftrl:
         shrunk = np.clip(sums, -self.l1, self.l1) - sums
         return shrunk / ((self.smoothing + np.sqrt(squares)) / self.rate + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update the state by one example, given as its distinct features and their values."""
         touched = state.take(features, axis=1)
         weights = self.weights(touched)

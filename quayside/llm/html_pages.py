@@ -7,7 +7,8 @@ from typing import NamedTuple
 # Elements that begin and end a line of text.
 BLOCK_ELEMENTS = frozenset(
     "address article aside blockquote br caption dd div dl dt figcaption figure footer form"
-    " h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th title tr ul".split()
+    " h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table"
+    " td th title tr ul".split()
 )
 # Elements that link to something, with the attribute that says to what.
 LINK_ELEMENTS = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src"}
@@ -47,7 +48,7 @@ def decode_page(content: bytes, content_type: str) -> str:
 
 
 def read_page(markup: str) -> Page:
-    """Take a page apart. Its text has a line for each block, without scripts, styles or comments."""
+    """Take a page apart. Its text has a line per block, and no scripts, styles or comments."""
     pieces = _MARKUP.split(markup)
     lines, line, title, links, metas = [], [pieces[0]], None, [], []
     for tag, attributes, following in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
@@ -79,4 +80,4 @@ def _unescaped(text: str) -> str:
 
 def _attributes(spelled: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(spelled))
-    return {name.lower(): _unescaped(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): _unescaped("".join(spellings)) for name, *spellings in found}

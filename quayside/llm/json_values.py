@@ -105,9 +105,10 @@ def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterat
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key} required" for key in schema.get("required", []) if key not in value)
+        required, others = schema.get("required", []), schema.get("additionalProperties", True)
+        yield from (f"{path}.{key} required" for key in required if key not in value)
         for key, inner in value.items():
-            declared = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
+            declared = schema.get("properties", {}).get(key, others)
             yield from violations(inner, declared, f"{path}.{key}")
 
 

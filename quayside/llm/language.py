@@ -8,7 +8,7 @@ one pass without a shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -127,8 +127,8 @@ def train_language_model(
 
     sample = _sample(rows, {row.label: row.texts for row in counts}, settings)
     weights = _fit_weights(sample.where(~F.col("held_back")), languages, vectorizer, settings)
-    temperature = _calibrate(sample.where("held_back"), LanguageModel(languages, vectorizer, weights))
-    return LanguageModel(languages, vectorizer, weights, temperature)
+    model = LanguageModel(languages, vectorizer, weights)
+    return replace(model, temperature=_calibrate(sample.where("held_back"), model))
 
 
 def identify_languages(
@@ -188,7 +188,9 @@ def _dense_sum(entries: DataFrame, size: int) -> np.ndarray:
     return dense
 
 
-def _sample(rows: DataFrame, distinct_texts: dict[str, int], settings: LanguageSettings) -> DataFrame:
+def _sample(
+    rows: DataFrame, distinct_texts: dict[str, int], settings: LanguageSettings
+) -> DataFrame:
     """Distinct examples, dealt to trainers in an order that does not depend on the partitioning."""
     share = max(1, settings.max_examples // len(distinct_texts))
     rates = F.map_from_arrays(

@@ -98,8 +98,8 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
 
     seats = _seats(pieces.sparkSession, plan_patterns(histogram))
     ranked = running(lengths, ["units"], ["draw", "key"], before={"rank": row_count()})
-    seated = ranked.join(F.broadcast(seats), "units").where("rank >= first_rank AND rank < end_rank")
-    sequences = seated.selectExpr(
+    offered = ranked.join(F.broadcast(seats), "units")
+    sequences = offered.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "key", "first_sequence + (rank - first_rank) div per_sequence AS sequence_id"
     )
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), number)

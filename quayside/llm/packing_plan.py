@@ -18,7 +18,7 @@ Pattern = tuple[tuple[int, ...], int]
 
 
 def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns that hold exactly ``histogram[n]`` pieces of each length ``n`` from 1 to the window."""
+    """Patterns that hold exactly ``histogram[n]`` pieces of each length up to the window."""
     window = len(histogram) - 1
     combinations = exact_fills(window)
     # Pieces that fill a window alone need no solving, and would only dwarf the other counts.

@@ -67,10 +67,10 @@ def train_redactor(
     rows = grouped.orderBy(F.xxhash64(*examples.columns)).limit(max_examples).collect()
 
     features = np.array([row.features for row in rows], np.intp).reshape(len(rows), len(FEATURES))
-    labels, held, kinds, counts = (
-        np.array([row[name] for row in rows], data_type)
-        for name, data_type in [("personal", bool), ("held_back", bool), ("kind", str), ("count", int)]
-    )
+    labels = np.array([row.personal for row in rows], bool)
+    held = np.array([row.held_back for row in rows], bool)
+    kinds = np.array([row.kind for row in rows], str)
+    counts = np.array([row["count"] for row in rows], int)
     trees = booster.fit(features[~held], labels[~held], counts[~held])
     margins = boosting.margins(trees, features)
     slope, intercept = boosting.platt_scaling(margins[held], labels[held], counts[held])
@@ -125,11 +125,15 @@ def _spans(text: str, redactor: Redactor) -> str:
         ranked(f"filter({matches(text, kind, pattern)}, span -> {test})", False, "1D")
         for kind, (pattern, test) in STRICT_FORMS.items()
     )
-    passes = [f"span.kind = '{k}' AND 1 - span.doubt >= {t!r}D" for k, t in redactor.thresholds.items()]
+    passes = [
+        f"span.kind = '{kind}' AND 1 - span.doubt >= {threshold!r}D"
+        for kind, threshold in redactor.thresholds.items()
+    ]
     scored = ranked(_candidates(text), True, redactor.score_sql())
     selected = f"filter({scored}, span -> {' OR '.join(passes) or 'false'})"
     sticks_out = "NOT span.guessed OR span.end > coalesce(get(reach, n - 1), 0)"
     outermost = let("reach", reach("ranked"), f"filter(ranked, (span, n) -> {sticks_out})")
     kept = let("ranked", f"sort_array(concat({strict}, {selected}))", outermost)
-    span = "named_struct('kind', span.kind, 'start', span.start, 'end', span.end, 'score', 1 - span.doubt)"
+    copied = "'kind', span.kind, 'start', span.start, 'end', span.end"
+    span = f"named_struct({copied}, 'score', 1 - span.doubt)"
     return f"IF({text} RLIKE r'{TRIGGER}', transform({kept}, span -> {span}), array())"

@@ -29,7 +29,7 @@ END_OF_DOCUMENT_ID = 2
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str, *columns: str) -> DataFrame:
-    """Some columns of an input table. One that is too small to be split is dealt out to all cores."""
+    """Some columns of an input table. One too small to be split is dealt out to all cores."""
     path = f"{sf_dir}/{name}.parquet"
     return spread(spark.read.parquet(path).select(*columns), Folder(spark, path))
 
@@ -47,7 +47,7 @@ def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove every 100-byte string that has occurred before, and report what is left of each text."""
+    """Remove every 100-byte string that has occurred before, and report on what is left."""
     cleaned = remove_repeats(_texts(spark, sf_dir))
     n_bytes = F.octet_length(utf8("text")).cast("long")
     return cleaned.select(

@@ -175,13 +175,14 @@ class Layout:
         middle = F.col("offset") + F.col("size") / 2
         target = F.filter("cuts", lambda cut: middle < cut["end"])[0]["target"].alias("target")
         grouped = lined_up.join(F.broadcast(plans), "file").groupBy("file", target)
+        found = grouped.agg(F.min("row"), F.sum("size")).collect()
         return [
             Block(files[number].uri, first_row, size, files[number].shard, target)
-            for number, target, first_row, size in grouped.agg(F.min("row"), F.sum("size")).collect()
+            for number, target, first_row, size in found
         ]
 
     def _scan(self, uris: list[str]) -> tuple[DataFrame, str]:
-        """The rows of some files, and the name of an added column with their ``uri`` and ``row``."""
+        """The rows of some files, and the name of a new column of their ``uri`` and ``row``."""
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         origin, metadata = spare_name(rows, "_origin"), rows.metadataColumn("_metadata")

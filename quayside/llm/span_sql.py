@@ -58,6 +58,7 @@ def replaced(text: str, spans: str) -> str:
     covered = "coalesce(get(reach, n - 1), 0)"
     piece = f"concat({between(covered, 'span.start')}, '[', upper(span.kind), ']')"
     pieces = f"transform({spans}, (span, n) -> IF(span.start < {covered}, '', {piece}))"
-    whole = f"concat(array_join({pieces}, ''), {between('element_at(reach, -1)', f'length({text})')})"
+    rest = between("element_at(reach, -1)", f"length({text})")
+    whole = f"concat(array_join({pieces}, ''), {rest})"
     rebuilt = let("wide", f"encode({text}, 'UTF-32')", let("reach", reach(spans), whole))
     return f"IF(size({spans}) = 0, {text}, {rebuilt})"

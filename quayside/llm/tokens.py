@@ -39,8 +39,9 @@ class Vocabulary:
         """
         end = self.end_id.to_bytes(ID_BYTES, "little")
         encoder = _encoder(self.path, self.by_word)
-        encoded = encoder.by_word(texts).to_pylist() if self.by_word else encoder.whole(texts.to_pylist())
-        return [ids + end for ids in encoded]
+        if self.by_word:
+            return [ids + end for ids in encoder.by_word(texts).to_pylist()]
+        return [ids + end for ids in encoder.whole(texts.to_pylist())]
 
 
 class _Encoder:

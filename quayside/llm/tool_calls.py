@@ -2,7 +2,7 @@
 
 A log has a row per message: ``conv_id``, ``turn``, ``role``, ``text``, and optionally
 ``tool_calls`` (an array of ``id``, ``name`` and ``arguments``, a JSON text) and ``tool_call_id``
-(which makes the message a result). An argument ``{"$result": id}`` stands for another call's result.
+(which makes the message a result). An argument ``{"$result": id}`` stands for a call's result.
 
 The output is a topological order of three kinds of edges: from turn to turn, from a call to its
 result, and from a result to the calls that use it. Calls are sorted within their own message, which
@@ -97,14 +97,14 @@ def transcripts(events: DataFrame, max_events: int = 1_000) -> DataFrame:
 
 
 def checked_calls(calls: list[dict | None], tools: Mapping[str, Mapping]) -> list[dict]:
-    """The calls of one message, validated and serialised, each after those whose results it uses."""
+    """The calls of one message, checked and serialised, each after those that it needs."""
     checked = [_checked(call or {}, tools) for call in calls]
     owners = {}
     for place, call in enumerate(checked):
         owners.setdefault(call["call_id"], place)
-    sorter = TopologicalSorter(
-        {n: [owners[need] for need in call["needs"] if need in owners] for n, call in enumerate(checked)}
-    )
+    sorter = TopologicalSorter()
+    for place, call in enumerate(checked):
+        sorter.add(place, *(owners[need] for need in call["needs"] if need in owners))
     # After a cycle has been reported, the sorter still gives every call that does not wait for one.
     with suppress(CycleError):
         sorter.prepare()
@@ -145,7 +145,7 @@ def _message_json(role: str | None, text: str | None, call_id: str | None) -> st
 
 
 def _messages(log: DataFrame) -> DataFrame:
-    """The log's own columns, and ``message``, which identifies and orders a row in its conversation."""
+    """The log's own columns, and ``message``, which identifies and orders a row."""
     calls, call_id = F.lit(None), F.lit(None)
     if "tool_calls" in log.columns:
         calls = F.transform("tool_calls", lambda c: F.struct(c["id"], c["name"], c["arguments"]))

@@ -59,7 +59,9 @@ def test_items_of_any_size_near_the_threshold_in_documents_of_any_size(spark, bl
 
 def test_odd_rows(spark, as_if_large):
     question, other = prose(1, 20), prose(2, 12)
-    items = [(2, question), (2, question), (1, question), (None, other), (3, None), (4, "?"), (5, "Yes")]
+    items = [
+        (2, question), (2, question), (1, question), (None, other), (3, None), (4, "?"), (5, "Yes")
+    ]
     shouted = "«" + "!!\n".join(question.upper().split()) + "»"
     rows = [(1, None), (2, ""), (3, "yes we can"), (4, "yes."), (5, shouted), (5, "clean")]
     rows += [(None, f"{prose(3, 50_000)} {other}")] * 2

@@ -29,7 +29,9 @@ def turned(rng, vectors, cosine):
 def all_pairs(ids, vectors):
     linked = unit(vectors) @ unit(vectors).T >= 0.95
     groups = linked_groups(len(ids), zip(*np.nonzero(linked)))
-    return [(ids[n], int(linked[n].sum()) - 1, min(ids[m] for m in groups[n])) for n in range(len(ids))]
+    return [
+        (ids[n], int(linked[n].sum()) - 1, min(ids[m] for m in groups[n])) for n in range(len(ids))
+    ]
 
 
 @pytest.mark.parametrize("tile_size", [1024, 40])
@@ -60,7 +62,9 @@ def test_odd_rows(spark, as_if_large):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(21, [1.0, 2.0]), (21, [1.0, 2.0]), (None, [1e300, 2e300]), (20, [1e-300, 2e-300])]
     alone = [(22, [1.0, 2.0, 0.0]), (None, [-1.0, -2.0]), (None, None)]
-    given = with_clashes(frame(spark, [*enumerate(unusable), *usable, *alone], SCHEMA), "id", "vector")
+    given = with_clashes(
+        frame(spark, [*enumerate(unusable), *usable, *alone], SCHEMA), "id", "vector"
+    )
     expected = [(vec_id, 0, vec_id) for vec_id, _ in [*enumerate(unusable), *alone]]
     assert_same_rows(embedding_groups(given), expected + [(vec_id, 3, 20) for vec_id, _ in usable])
 

@@ -22,7 +22,9 @@ from tests.llm.texts import documents, sample_rows
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
     labelled = queries.read_table(spark, sample_dir, "documents", "doc_id", "text", "lang")
-    return train_language_model(labelled.where("doc_id % 2 = 0"), LanguageSettings(max_examples=300))
+    return train_language_model(
+        labelled.where("doc_id % 2 = 0"), LanguageSettings(max_examples=300)
+    )
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
@@ -35,7 +37,9 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 
 
 def test_scores_of_short_unseen_texts_match_their_accuracy(model, sample_dir):
-    unseen = [row for row in sample_rows(sample_dir, "documents", "doc_id", "text", "lang") if row[0] % 2]
+    unseen = [
+        row for row in sample_rows(sample_dir, "documents", "doc_id", "text", "lang") if row[0] % 2
+    ]
     languages, scores = zip(*(model.predict(text[:20]) for _, text, _ in unseen))
     accuracy = np.mean([found == row[2] for found, row in zip(languages, unseen)])
     assert accuracy > 0.9
@@ -43,7 +47,9 @@ def test_scores_of_short_unseen_texts_match_their_accuracy(model, sample_dir):
 
 
 def test_odd_rows(spark, model, sample_dir):
-    german = next(t for t, lang in sample_rows(sample_dir, "documents", "text", "lang") if lang == "de")
+    german = next(
+        t for t, lang in sample_rows(sample_dir, "documents", "text", "lang") if lang == "de"
+    )
     late_german = "the of and " * 50 + german * (200_000 // len(german))
     rows = [(1, None), (2, ""), (3, "12 + 3 …"), (4, late_german), (None, german), (None, german)]
     given = documents(spark, [*rows, (5, "漢字だけの文章です")], "score", "lang_pred")

@@ -77,7 +77,8 @@ def test_patterns_hold_every_piece_once(counts):
 
 def test_the_sample_documents(spark, sample_dir, plain_ids):
     ids = {n: plain_ids(text) for n, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
-    pieces, covered, filled = rows_of(queries.sequence_packing(spark, sample_dir)), Counter(), Counter()
+    pieces = rows_of(queries.sequence_packing(spark, sample_dir))
+    covered, filled = Counter(), Counter()
     for doc_id, start, length, checksum, doc_tokens, _, _ in sorted(pieces):
         assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
         assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
@@ -103,12 +104,16 @@ def test_odd_rows_come_back_from_their_sequences(spark, as_if_large, plain_ids):
         assert ids[tokens:] == [9] * padding
         for doc_id, start, end, length in zip(doc_ids, starts, np.cumsum(lengths), lengths):
             found += [(doc_id, start + n, value) for n, value in enumerate(ids[end - length : end])]
-    assert Counter(found) == Counter((n, *token) for n, text in rows for token in enumerate(plain_ids(text)))
+    assert Counter(found) == Counter(
+        (n, *token) for n, text in rows for token in enumerate(plain_ids(text))
+    )
 
 
 def test_placing_reads_only_the_length(spark):
     chosen = PackingSettings(window=8)
-    pieces = with_clashes(frame(spark, [(4,), (4,)], "length long"), "units", "rank", "offset", "_piece")
+    pieces = with_clashes(
+        frame(spark, [(4,), (4,)], "length long"), "units", "rank", "offset", "_piece"
+    )
     placed = place_pieces(pieces, chosen).select("sequence_id", "offset", "units", "_piece")
     assert sorted(rows_of(placed)) == [(0, 0, "extra", "extra"), (0, 4, "extra", "extra")]
     with pytest.raises(ValueError, match="3 pieces"):

@@ -65,7 +65,9 @@ def test_the_sample_documents(spark, sample_dir):
 
 def test_strict_forms_match_as_their_plain_patterns_do(spark, redactor):
     rng = random.Random(1)
-    pieces = [*"a@..--_ +()é😀\n09", "@b.c", "1.2.", "255", "256", "007", "4111 1111 1111 1111", "+49 30 "]
+    pieces = [
+        *"a@..--_ +()é😀\n09", "@b.c", "1.2.", "255", "256", "007", "4111 1111 1111 1111", "+49 30 "
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(3000)]
     found = find_personal_data(documents(spark, enumerate(texts)), redactor)
     strict = found.select("doc_id", F.inline("spans")).where(F.col("kind").isin(*PLAIN_FORMS))
@@ -120,7 +122,9 @@ def test_odd_rows(spark, redactor):
         (7, "a@b" + ".c" * 50_000, "[EMAIL]"),
     ]
     rows = [case[:2] for case in cases]
-    given = documents(spark, [*rows, (8, "1 " * 50_000)], "span", "spans", "whole", "reach", "n", "found")
+    given = documents(
+        spark, [*rows, (8, "1 " * 50_000)], "span", "spans", "whole", "reach", "n", "found"
+    )
     result = redact(given, redactor)
     assert result.columns == given.columns
     found = [row for row in rows_of(result.select("doc_id", "text")) if row[0] != 8]

@@ -15,7 +15,9 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
-    sample = sample_rows(sample_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")[:300]
+    sample = sample_rows(
+        sample_dir, "documents", "doc_id", "text", "lang", "source", "n_chars"
+    )[:300]
     english = max((text for _, text, lang, *_ in sample if lang == "en"), key=len)
     fresh = [" ".join(english.split()[start::7]) for start in range(3)]
     [(question,), *_] = sample_rows(sample_dir, "benchmark", "text")
@@ -32,7 +34,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = store(stage(spark, docs, sample_dir))
         assert kept.dtypes == docs.dtypes
-        before, after = (Counter(n for (n,) in rows_of(rows.select("doc_id"))) for rows in (docs, kept))
+        before, after = (
+            Counter(n for (n,) in rows_of(rows.select("doc_id"))) for rows in (docs, kept)
+        )
         gone.append(before - after)
         docs = kept
     planted_ids = {row[0] for row in planted}

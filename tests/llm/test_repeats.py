@@ -19,7 +19,7 @@ STRINGS = st.lists(st.sampled_from([0, 97, 97, 98, 255]), max_size=20).map(bytes
 
 
 def brute_force(rows, length):
-    """For rows in their order: the id, the starts and ends of the removed runs, and what is kept."""
+    """For rows in their order: the id, the removed runs' starts and ends, and what is kept."""
     seen, results = set(), {}
     for doc_id, text in dict.fromkeys(rows):
         content = (text or "").encode()
@@ -41,10 +41,14 @@ def assert_exact(spark, rows, chosen=RepeatSettings()):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 25))
+@given(
+    st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 25)
+)
 def test_a_merge_gives_the_order_and_common_prefixes_of_all_suffixes(shards, depth):
     merged = bwt.merge([bwt.transform(shard) for shard in shards], depth)
-    suffixes = [text[n : n + depth] for shard in shards for text in shard for n in range(len(text) + 1)]
+    suffixes = [
+        text[n : n + depth] for shard in shards for text in shard for n in range(len(text) + 1)
+    ]
     ordered = [suffixes[place] for place in merged.places]
     assert sorted(merged.places) == list(range(len(suffixes)))
     assert ordered == sorted(suffixes)
@@ -69,7 +73,9 @@ def test_the_sample_documents(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "documents", "doc_id", "text"))
     expected = [
         (doc_id, size, size - len(kept), len(starts), hashlib.sha256(kept).hexdigest())
-        for (doc_id, starts, _, kept), size in zip(brute_force(rows, 100), (len(t.encode()) for _, t in rows))
+        for (doc_id, starts, _, kept), size in zip(
+            brute_force(rows, 100), (len(t.encode()) for _, t in rows)
+        )
     ]
     assert_same_rows(queries.suffix_dedup(spark, sample_dir), expected)
 
@@ -97,7 +103,9 @@ def test_odd_rows(spark):
 
 def test_of_two_texts_under_one_id_just_one_keeps_their_shared_passage(spark):
     rows = [(1, prose(1, 40) + ending) for ending in "!?"]
-    assert_same_rows(remove_repeats(documents(spark, rows)).selectExpr("size(removed)"), [(0,), (1,)])
+    assert_same_rows(
+        remove_repeats(documents(spark, rows)).selectExpr("size(removed)"), [(0,), (1,)]
+    )
 
 
 @pytest.mark.parametrize("alphabet", ["ab", "abcdefgh"])

@@ -32,7 +32,9 @@ def rows_of_ten(first, count):
 
 def assert_gapless(places):
     counts = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    assert sorted(places) == [
+        (shard, slot) for shard in sorted(counts) for slot in range(counts[shard])
+    ]
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -41,7 +43,8 @@ def test_no_assignment_is_cheaper_than_the_flow(seed):
     supplies, costs = rng.integers(3, size=3), rng.integers(9, size=(3, 3))
     capacities = rng.multinomial(supplies.sum() + seed % 2, [1 / 3] * 3)
     flow = cheapest_transport(supplies, capacities, costs)
-    assert (flow >= 0).all() and (flow.sum(1) == supplies).all() and (flow.sum(0) <= capacities).all()
+    assert (flow >= 0).all()
+    assert (flow.sum(1) == supplies).all() and (flow.sum(0) <= capacities).all()
     senders = np.repeat(range(3), supplies)
     choices = (np.array(choice, int) for choice in product(range(3), repeat=len(senders)))
     feasible = (c for c in choices if (np.bincount(c, minlength=3) <= capacities).all())
@@ -49,7 +52,9 @@ def test_no_assignment_is_cheaper_than_the_flow(seed):
 
 
 def test_the_sample_documents(spark, sample_dir):
-    texts = [(n, text.encode()) for n, text in sample_rows(sample_dir, "documents", "doc_id", "text")]
+    texts = [
+        (n, text.encode()) for n, text in sample_rows(sample_dir, "documents", "doc_id", "text")
+    ]
     rows = rows_of(queries.resharding(spark, sample_dir))
     expected = [(n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in texts]
     assert sorted(row[:4] for row in rows) == sorted(expected)
@@ -93,4 +98,6 @@ def test_odd_rows(spark, tmp_path):
 
 def test_an_empty_table(spark, tmp_path):
     old = stored(spark, tmp_path / "old", [])
-    assert old.rewrite(old.plan(old.even_capacities(8)), Folder(spark, str(tmp_path))).read().isEmpty()
+    assert old.rewrite(
+        old.plan(old.even_capacities(8)), Folder(spark, str(tmp_path))
+    ).read().isEmpty()

@@ -44,7 +44,9 @@ def plain_fingerprint(text):
 def plain_groups(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
-    groups = linked_groups(len(rows), (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= 3))
+    groups = linked_groups(
+        len(rows), (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= 3)
+    )
     names = [min({rows[n][0] for n in group} - {None}, default=None) for group in groups]
     return [(doc_id, value, name) for (doc_id, _), value, name in zip(rows, prints, names)]
 
@@ -73,7 +75,9 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("settings", [SimHashSettings(bucket_capacity=20), SimHashSettings(3, 5, 1)])
+@pytest.mark.parametrize(
+    "settings", [SimHashSettings(bucket_capacity=20), SimHashSettings(3, 5, 1)]
+)
 def test_blocks_find_each_close_pair_once_even_in_salted_buckets(spark, settings):
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(3)]

@@ -122,18 +122,22 @@ def test_odd_rows(spark):
 
     hollow = frame(spark, [calling(1, 0, None, {}), (1, 1, "tool", None, [], None)], LOG)
     faults = ("missing_id", "orphan_result", "unknown_tool")
-    assert_same_rows(transcripts(link_tool_calls(hollow, TOOLS)).select("n_events", "faults"), [(4, faults)])
+    assert_same_rows(
+        transcripts(link_tool_calls(hollow, TOOLS)).select("n_events", "faults"), [(4, faults)]
+    )
     assert transcripts(link_tool_calls(hollow.limit(0), TOOLS)).isEmpty()
 
 
 def test_canonical_json():
-    spelled = '{"\\ufb33": 1E21, "😀": [1e-7, 0.000001, -0.0, 1e20, 4.50], "a": 12345678901234567890}'
+    spelled = '{"\\ufb33": 1E21, "😀": [1e-7, 0.000001, -0.0, 1e20, 4.50],"a":12345678901234567890}'
     assert json_values.canonical(json_values.parse(spelled)) == (
         '{"a":12345678901234567890,"😀":[1e-7,0.000001,0,100000000000000000000,4.5],"דּ":1e+21}'
     )
 
 
-@pytest.mark.parametrize("text", ['{"a":1,"a":2}', "1e999", '"\\ud800"', "{} x", "[" * 99 + "]" * 99])
+@pytest.mark.parametrize(
+    "text", ['{"a":1,"a":2}', "1e999", '"\\ud800"', "{} x", "[" * 99 + "]" * 99]
+)
 def test_json_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         json_values.parse(text)
@@ -148,7 +152,9 @@ def test_schema_keywords():
     }
     schema = {"properties": properties, "required": ["count"], "additionalProperties": False}
     assert not list(json_values.violations({"count": 2.0, "unit": 1, "code": None}, schema))
-    assert list(json_values.violations({"unit": True, "code": "x", "tags": ["ab", "c"], "z": 0}, schema)) == [
+    assert list(
+        json_values.violations({"unit": True, "code": "x", "tags": ["ab", "c"], "z": 0}, schema)
+    ) == [
         "$.count required",
         "$.unit enum",
         "$.code anyOf",

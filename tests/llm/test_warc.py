@@ -52,7 +52,8 @@ def test_derivatives_are_linked_to_their_source_and_to_each_other():
         assert named["WARC-Refers-To"] == "<urn:test:1>"
         assert named["WARC-Block-Digest"] == sha1(record.body)
         for name in ("Target-URI", "Date", "Source-Block-Digest", "Source-Payload-Digest"):
-            assert named[f"WARC-{name}"] == dict(source.headers)[f"WARC-{name.removeprefix('Source-')}"]
+            original = f"WARC-{name.removeprefix('Source-')}"
+            assert named[f"WARC-{name}"] == dict(source.headers)[original]
     assert metadata.by_name()["warc-concurrent-to"] == conversion.by_name()["warc-record-id"]
     assert conversion.body.decode() == TEXT
 
@@ -70,7 +71,10 @@ def test_derivatives_are_linked_to_their_source_and_to_each_other():
     "body, http",
     [
         (gzip.compress(PAGE), "Content-Encoding: gzip"),
-        (b"5\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (PAGE[:5], len(PAGE) - 5, PAGE[5:]), "Transfer-Encoding: chunked"),
+        (
+            b"5\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (PAGE[:5], len(PAGE) - 5, PAGE[5:]),
+            "Transfer-Encoding: chunked",
+        ),
         (PAGE.decode().encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1"),
         (PAGE, "Content-Type: text/html; charset=unheard-of"),
         (TEXT.encode(), "Content-Type: text/plain"),

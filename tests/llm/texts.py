@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = "key _key _facts _record start count part node fingerprint _spans label home".split()
+WORKING_NAMES = "key _key _facts _record start count part node _spans label home".split()
 
 
 def prose(seed: int, words: int) -> str:
@@ -32,7 +32,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], *clashing: str) ->
 
 def sample_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values())
+    )
 
 
 def linked_groups(count: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:
