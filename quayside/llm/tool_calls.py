@@ -43,8 +43,9 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
       ``forward_reference`` (to a later message) and ``cyclic_reference`` (on or after a cycle);
     - of a result, which then stays in its own turn: ``orphan_result`` and ``duplicate_result``.
 
-    Repeated rows count once. Null turns come first, and messages that share a turn are ordered by
-    a hash. Rows without ``conv_id`` form one conversation. A null role or text is written as null.
+    A repeated row is no fault: it repeats its own event, but not its calls. Null turns come first,
+    and messages that share a turn are ordered by a hash. Rows without ``conv_id`` form one
+    conversation. A null role or text is written as null.
     """
     for schema in tools.values():
         json_values.check_schema(schema)
@@ -70,29 +71,33 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
             duplicate_result=F.col("call").isNotNull() & ~is_answer,
         ).alias("faults"),
     )
-    return message_events.distinct().unionByName(_call_events(calls, links.rows))
+    return message_events.unionByName(_call_events(calls, links.rows))
 
 
 def transcripts(events: DataFrame, max_events: int = 1_000) -> DataFrame:
     """Each conversation as one canonical JSON array of its events, with counts and its faults.
 
-    A longer conversation than ``max_events`` goes on in further rows, numbered by ``part`` from 0.
+    Repeated events count once. A conversation with more than ``max_events`` goes on in further
+    rows, numbered by ``part`` from 0. Parts are worked out without the texts, which move only once.
     """
-    events = checkpoint(events)
-    long = measure(events.groupBy("conv_id").count().where(F.col("count") > max_events))
+    places = events.select("conv_id", "order")
+    long = measure(places.groupBy("conv_id").count().where(F.col("count") > max_events))
     parted = events.withColumn("part", F.lit(0).cast("long"))
     if long.count:
-        own = having(events.select("conv_id", "order"), long, ["conv_id"])
+        own = having(places, long, ["conv_id"]).distinct()
         ranked = running(own, ["conv_id"], ["order"], before={"position": row_count()})
         parts = ranked.selectExpr("conv_id", "order", f"position div {max_events} AS part")
         parted = attach(events, measure(parts).for_join(), ["conv_id", "order"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("order", "json")))["json"]
-    return parted.groupBy("conv_id", F.zeroifnull("part").alias("part")).agg(
-        F.count("*").alias("n_events"),
-        F.count_if(F.col("kind") == "call").alias("n_calls"),
-        F.count_if(F.size("faults") > 0).alias("n_faulty"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("faults")))).alias("faults"),
-        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
+    in_order = F.sort_array(F.collect_set(F.struct("order", "kind", "faults", "json")))
+    grouped = parted.groupBy("conv_id", F.zeroifnull("part").alias("part"))
+    return grouped.agg(in_order.alias("events")).selectExpr(
+        "conv_id",
+        "part",
+        "size(events) AS n_events",
+        "size(filter(events.kind, kind -> kind = 'call')) AS n_calls",
+        "size(filter(events.faults, own -> size(own) > 0)) AS n_faulty",
+        "sort_array(array_distinct(flatten(events.faults))) AS faults",
+        "concat('[', array_join(events.json, ','), ']') AS json",
     )
 
 
