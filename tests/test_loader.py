@@ -2,7 +2,9 @@
 
 import json
 from datetime import date
+from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -11,11 +13,15 @@ from quayside.loading import loader as loader_module
 from quayside.loading.loader import Loader
 from quayside.loading.outcomes import files_to_resend
 from quayside.operators import audit
+from quayside.plans.loading import INGEST_UPLOADS_SQL, concurrent_ingest
 from quayside.session import in_parallel
+from quayside.sources.inputs import read_input
 from quayside.storage.dataset import Dataset
 from quayside.storage.staging import staging_folders
-from tests.building import at, folder_reads, order_line, uploads
-from tests.comparing import assert_same_rows, rows_of
+from quayside.streaming.replay import in_order
+from tests.building import arrow_table, at, folder_reads, order_line, uploads
+from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.odd_tables import write_tables
 
 
 def products(loader):
@@ -143,3 +149,17 @@ def test_runs_that_know_nothing_of_each_other_lose_no_update(spark, dataset):
     own_rows = [(f"own {n}", "mug") for n in range(3)]
     assert_same_rows(products(loader), [("shared", f"run {sizes[4]}"), *own_rows])
     assert staging_folders(dataset) == []
+
+
+def test_racing_runs_leave_the_table_of_some_serial_order(spark, tmp_path):
+    folder = write_tables(tmp_path, 2)
+    arrivals = rows_of(in_order(read_input(spark, folder, "arrivals"), "arrival_seq"))
+    raced = concurrent_ingest(spark, folder).toArrow()
+
+    def replayed(order):
+        queued = sorted(arrivals, key=lambda row: (order[row[-1]], row[0]))
+        renumbered = [(seq, *row[1:-1]) for seq, row in enumerate(queued)]
+        pq.write_table(arrow_table(renumbered, "arrivals"), tmp_path / "arrivals.parquet")
+        return sorted(map(repr, rows_of(run_sql(folder, INGEST_UPLOADS_SQL).cast(raced.schema))))
+
+    assert sorted(map(repr, rows_of(raced))) in map(replayed, permutations(range(3)))
