@@ -45,7 +45,8 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     A repeated row is no fault: it repeats its own event, but not its calls. Null turns come first,
     and messages that share a turn are ordered by a hash. Rows without ``conv_id`` form one
-    conversation. A null role or text is written as null.
+    conversation. A null role or text is written as null, and a text of any length whole. Other
+    columns are ignored, and an empty log gives no events.
     """
     for schema in tools.values():
         json_values.check_schema(schema)
@@ -56,22 +57,18 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     calls = checkpoint(listed.select("conv_id", _order("message", 2 * F.col("rank") + 1), "call.*"))
     links = measure(_links(calls, messages))
 
-    linked = attach(messages, links.for_join().hint("shuffle_hash"), _CALL, "left")
     is_result = F.col("call_id").isNotNull() | F.col("role").eqNullSafe("tool")
-    is_answer = F.col("call").isNotNull() & (F.col("answer") == F.col("message"))
-    as_answer = _order("call.message", F.col("call.step") + 1)
-    serialised = each_row(log.sparkSession, _message_json, "string")
-    message_events = linked.select(
+    serialise = each_row(log.sparkSession, _message_json, "string")
+    serialised = messages.withColumn("json", serialise("role", "text", "call_id"))
+    plain = serialised.where(~is_result).select(
         "conv_id",
-        F.when(is_answer, as_answer).otherwise(_order("message", F.lit(0))).alias("order"),
-        F.when(is_result, "result").otherwise("message").alias("kind"),
-        serialised("role", "text", "call_id").alias("json"),
-        _faults(
-            orphan_result=is_result & F.col("call").isNull(),
-            duplicate_result=F.col("call").isNotNull() & ~is_answer,
-        ).alias("faults"),
+        _order("message", F.lit(0)),
+        F.lit("message").alias("kind"),
+        "json",
+        F.array().cast("array<string>").alias("faults"),
     )
-    return message_events.unionByName(_call_events(calls, links.rows))
+    results = _result_events(serialised.where(is_result), links.for_join())
+    return plain.unionByName(results).unionByName(_call_events(calls, links.for_join()))
 
 
 def transcripts(events: DataFrame, max_events: int = 1_000) -> DataFrame:
@@ -174,6 +171,19 @@ def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
     return named.agg(F.min("order").alias("call"), F.min("message").alias("answer"))
 
 
+def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
+    has_call = F.col("call").isNotNull()
+    is_answer = has_call & (F.col("answer") == F.col("message"))
+    after_call = _order("call.message", F.col("call.step") + 1)
+    return attach(results, links.hint("shuffle_hash"), _CALL, "left").select(
+        "conv_id",
+        F.when(is_answer, after_call).otherwise(_order("message", F.lit(0))).alias("order"),
+        F.lit("result").alias("kind"),
+        "json",
+        _faults(orphan_result=~has_call, duplicate_result=has_call & ~is_answer).alias("faults"),
+    )
+
+
 def _call_events(calls: DataFrame, links: DataFrame) -> DataFrame:
     hashed = links.hint("shuffle_hash")
     needed = calls.select("conv_id", "order", F.explode("needs").alias("call_id"))
