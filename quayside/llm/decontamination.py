@@ -141,6 +141,7 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared
     without regard to case. A null or wordless text, on either side, matches nothing, and an item
     shorter than a shingle only a document of the same words. Repeated documents repeat their rows.
+    Texts of any length are searched whole. If either table is empty, so is the result.
     """
     spark = documents.sparkSession
     key = document_key(id_column, text_column).alias("key")
@@ -174,7 +175,8 @@ def flag_contaminated(
     """Add ``contaminated``, ``n_items`` leaked, and the worst's ``item_id`` and ``containment``.
 
     The worst is the one most fully contained, and the lowest on a tie. A clean document has no
-    ``item_id`` and containment 0. Every row stays; ``find_leaks`` says what counts as a leak.
+    ``item_id`` and containment 0. Every row stays, whatever is null or repeated, and so do all
+    columns but those with the new names. ``find_leaks`` says what counts as a leak.
     """
     leaks = find_leaks(documents, benchmark, settings, id_column, text_column)
     summary = leaks.groupBy("key").agg(

@@ -137,7 +137,8 @@ def identify_languages(
     """Add ``lang_pred`` and ``score``, its calibrated probability, from each whole text.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    knows no language. Rows are judged one by one, so repeated ones stay.
+    knows no language. Rows are judged one by one, so repeated ones stay, and an empty table stays
+    empty. Other columns pass through unread; any with the two new names are replaced.
     """
     return with_fields(documents, _prediction(documents.sparkSession, model, text_column))
 

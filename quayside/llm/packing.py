@@ -58,7 +58,8 @@ def cut_pieces(
 
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
     ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone.
-    Every row is cut, whether its id is null or repeated.
+    Every row is cut, whether its id is null or repeated. Other columns are ignored, and an empty
+    table gives no pieces.
     """
     ship_library(documents.sparkSession)
 
@@ -82,7 +83,8 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
     """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     Only ``length`` is read; it must be from 1 to the window. Which of equally long pieces goes
-    where is open, and repeated rows are placed each on its own.
+    where is open, and repeated rows are placed each on its own. Columns with the two new names are
+    replaced, and all others pass through.
     """
     number = spare_name(pieces, "_piece")
     stored = store(pieces.withColumn(number, F.monotonically_increasing_id()))

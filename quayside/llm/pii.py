@@ -90,7 +90,8 @@ def find_personal_data(
 
     They count code points and exclude their end. All strict forms are among them, with score 1. A
     candidate is added if it reaches its threshold and lies inside no other span. A null text has no
-    spans. Rows are judged one by one, so repeated ones stay.
+    spans. Rows are judged one by one, so repeated ones stay, and an empty table stays empty. Other
+    columns pass through unread; one that is named like ``spans_column`` is replaced.
     """
     spans = let("whole", _quoted(text_column), _spans("whole", redactor))
     return documents.withColumn(spans_column, F.expr(spans))

@@ -9,6 +9,7 @@ are. No file is ever changed or removed.
 A layout has one entry per file, like Spark's own listing of a table. Rows stay on the executors.
 """
 
+import json
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -76,6 +77,19 @@ class Layout:
         files = (ShardFile(n * shards // len(found), *file) for n, file in enumerate(found))
         return cls(spark, table.schema, text_column, tuple(files))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: Folder, name: str) -> "Layout":
+        """A layout that was saved before, in any session."""
+        saved = json.loads(folder.read_text(name))
+        files = tuple(ShardFile(*file) for file in saved["files"])
+        return cls(spark, StructType.fromJson(saved["schema"]), saved["text_column"], files)
+
+    def save(self, folder: Folder, name: str) -> None:
+        """Publish the layout in one step, as a small file under a name that is not yet taken."""
+        saved = {"schema": self.schema.jsonValue(), "text_column": self.text_column}
+        if not folder.make().publish_text(name, json.dumps(saved | {"files": self.files})):
+            raise FileExistsError(f"{folder.path}/{name}")
+
     def sizes(self) -> Counter:
         """The size of each shard."""
         sizes = Counter()
@@ -89,7 +103,10 @@ class Layout:
         return [(size + shard) // shards for shard in range(shards)]
 
     def read(self) -> DataFrame:
-        """All rows, each with its ``shard`` and its ``slot`` there, which is gapless from 0."""
+        """All rows, each with its ``shard`` and its ``slot`` there, which is gapless from 0.
+
+        These two replace stored columns of the same names. A layout without files gives no rows.
+        """
         first_slots, filled = [], Counter()
         for file in self.files:
             first_slots.append(filled[file.shard])
@@ -137,7 +154,7 @@ class Layout:
     def rewrite(self, blocks: Sequence[Block], folder: Folder) -> "Layout":
         """Carry out a plan, writing into a new subfolder of ``folder``, and give the new layout.
 
-        Rows are moved as they are, whatever is null or repeated in them.
+        Rows are moved as they are, whatever is null, repeated or very long in them.
         """
         if not blocks:
             return self

@@ -75,6 +75,7 @@ def near_duplicate_groups(
     The last is the smallest id that links reach, the row's own included. Null and wordless texts
     have fingerprint zero and link like any other. Rows that share an id are judged each by its own
     text. A null id links too, but names no group: one without any id has a null ``component_id``.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _with_leaders(documents, settings, id_column, text_column).select(
         id_of(F.col("key")).alias(id_column),
@@ -89,7 +90,10 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: one with the smallest id."""
+    """Exactly one row of each group of ``near_duplicate_groups``: one with the smallest id.
+
+    Between texts that share that id, a hash decides. The row keeps all its columns.
+    """
     key = spare_name(documents, "_key")
     grouped = _with_leaders(documents, settings, id_column, text_column)
     leaders = grouped.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))

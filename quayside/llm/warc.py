@@ -67,7 +67,8 @@ def build_derivatives(
     ``id_column`` may name a whole-number column to carry along. Records that are not responses
     give nothing. A null or unreadable record gives one row with only its ``fault``. A response
     whose digest is wrong, or whose body cannot be decoded, gives just its metadata, with a fault.
-    Repeated records give repeated derivatives, with equal ids.
+    Repeated records give repeated derivatives, with equal ids. An empty page gives an empty text,
+    and a long one is converted whole. Other columns are ignored, and an empty table gives no rows.
     """
     ship_library(crawl.sparkSession)
     carried = [id_column] if id_column else []

@@ -78,6 +78,9 @@ def test_only_the_surplus_moves_and_only_its_files_are_rewritten(spark, tmp_path
     assert new.plan([200, 250, 150]) == []
     assert old.read().count() == 60
 
+    new.save(Folder(spark, str(tmp_path / "new")), "layout.json")
+    assert Layout.load(spark, Folder(spark, str(tmp_path / "new")), "layout.json") == new
+
 
 def test_prices_steer_the_moves_and_capacity_must_suffice(spark, tmp_path):
     old = stored(spark, tmp_path / "old", *(rows_of_ten(10 * n, 2) for n in range(4)))
