@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from quayside.loading.files import lines_near
 from quayside.loading.loader import Loader
 from quayside.loading.outcomes import files_to_resend, forecast_outcomes
+from quayside.operators.waves import WAVE, WAVES, in_order
 from quayside.plans.common import ORDER_TABLE, arrivals_and_lines, stored_orders
 from quayside.plans.files import CHECKED_FILES_CTES
 from quayside.plans.merging import BACKLOG_CTES, FOLDED_CTES, TABLE_COLUMNS
 from quayside.session import in_parallel
 from quayside.sources.inputs import read_inputs
 from quayside.storage.dataset import Dataset
-from quayside.streaming.replay import WAVE, WAVES, in_order
 
 INGEST_CTES = f"""{CHECKED_FILES_CTES},
 base AS (FROM target_orders),

@@ -10,10 +10,10 @@ from quayside.operators import previews
 from quayside.operators.backlog import Backlog, with_table_rows
 from quayside.operators.components import load_groups
 from quayside.operators.joins import lacking
+from quayside.operators.waves import WAVE, WAVES, in_order
 from quayside.plans.common import ORDER_TABLE, folded_batch, stored_orders, target_and_loads
 from quayside.sources.inputs import read_input
 from quayside.storage.dataset import Dataset
-from quayside.streaming.replay import WAVE, WAVES, in_order
 
 TABLE_COLUMNS = ", ".join(ORDERS.table_columns)
 VALUE_COLUMNS = ", ".join(ORDERS.values)

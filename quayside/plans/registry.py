@@ -15,7 +15,6 @@ from quayside.plans import (
     loading,
     merging,
     operations,
-    streams,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,7 +27,6 @@ MODULES = (
     audit,
     history,
     operations,
-    streams,
     estimates,
     learning,
 )

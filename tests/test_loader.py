@@ -13,12 +13,12 @@ from quayside.loading import loader as loader_module
 from quayside.loading.loader import Loader
 from quayside.loading.outcomes import files_to_resend
 from quayside.operators import audit
+from quayside.operators.waves import in_order
 from quayside.plans.loading import INGEST_UPLOADS_SQL, concurrent_ingest
 from quayside.session import in_parallel
 from quayside.sources.inputs import read_input
 from quayside.storage.dataset import Dataset
 from quayside.storage.staging import staging_folders
-from quayside.streaming.replay import in_order
 from tests.building import arrow_table, at, folder_reads, order_line, uploads
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import write_tables

@@ -9,21 +9,33 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside.loading.loader import Loader
+from quayside.operators.audit import file_summary
 from quayside.sources.inputs import SCHEMAS
 from quayside.sources.notices import WATCHED_BUCKET, decode_notices, finished_uploads
 from quayside.storage.dataset import Dataset
+from quayside.storage.folders import OwnFolder, shared_folder
 from quayside.storage.staging import staging_folders
 from quayside.streaming import monitors
 from quayside.streaming.loading import start_loading
-from quayside.streaming.orders import start_latest_rows
-from quayside.streaming.replay import WAVE, replay
+from quayside.streaming.orders import FileSummaryService, start_latest_rows
 from tests.building import at, folder_reads, frame, order_line, uploads
 from tests.comparing import assert_same_rows, rows_of
 
 
 def waves(spark, table, *batches):
-    rows = [(wave, *row) for wave, batch in enumerate(batches) for row in batch]
-    return frame(spark, rows, f"{WAVE} int, {SCHEMAS[table]}")
+    return [frame(spark, batch, table) for batch in batches]
+
+
+def replay(start, *inputs):
+    """Deliver the inputs wave by wave, and start the service anew for each."""
+    spark = inputs[0][0].sparkSession
+    paths = [OwnFolder(shared_folder(spark), "feed").path for _ in inputs]
+    for wave in zip(*inputs, strict=True):
+        streams = []
+        for rows, path in zip(wave, paths):
+            rows.write.parquet(path, "append")
+            streams.append(spark.readStream.schema(rows.schema).parquet(path))
+        start(*streams).awaitTermination()
 
 
 def stream_of(spark, folder, table):
@@ -133,7 +145,7 @@ def test_an_alert_is_withdrawn_when_a_timely_merge_is_reported_late(spark, datas
 
     notices = [notice(1, "a.csv"), notice(2, "b.csv")]
     late = [entry(0, "received", "b.csv"), entry(120, "merged", "a.csv")]
-    logs = waves(spark, "loader_logs", [entry(121, "merged", "b.csv")], late)
+    logs = waves(spark, "loader_logs", [entry(121, "merged", "b.csv")], late, [])
     replay(start, waves(spark, "bucket_notices", notices, [], notices), logs)
     assert alerts == [[(1, False), (2, False)], [(2, True)], [(2, True)]]
 
@@ -210,3 +222,17 @@ def test_a_small_batch_reads_only_its_part_of_the_history(spark, dataset, histor
         replay(partial(start, dataset, history.removesuffix("_milestones")), *inputs)
     assert len(read) == 1
     assert len(dataset.refresh().folders[history]) >= 16
+
+
+def test_the_file_summary_follows_the_table_through_the_buckets_of_its_files(spark, dataset):
+    def order(n, file):
+        return (str(n), None, None, None, at(n * 86_400).date(), None, None, at(0), f"{file}.csv")
+
+    service = FileSummaryService(dataset, "orders")
+    service.create_tables(frame(spark, [order(n, n // 2) for n in range(300)], "target_orders"))
+    with folder_reads(service.count_table) as read:
+        takeover = [(1, n, *order(n, "new")) for n in range(3)]
+        replay(service.start, waves(spark, "staged_orders", takeover))
+    assert len(read) <= 3
+    expected = rows_of(file_summary(dataset.read("orders")))
+    assert_same_rows(dataset.read(service.summary_table), expected)
