@@ -1,17 +1,20 @@
 """Burrows-Wheeler transforms of shards, and their merge by interleave refinement.
 
-The merge is that of Holt and McMillan ("Merging of multi-string BWTs with applications", 2014). It
-never compares suffixes. After pass ``h`` the rows of all shards are interleaved in the order of
-their first ``h`` symbols, and the pass that first parts two neighbours gives their common prefix
-(Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm", 2017).
+A merge looks for the interleave of the shards' rows, and never changes the order within a shard or
+reads any text (Holt and McMillan, "Merging of multi-string BWTs with applications", 2014). Rows
+that it cannot yet tell apart form a block, and each pass splits the blocks by following the
+transforms' own links from row to row. Those authors follow one link per pass. Here the links are
+squared after each, so that a depth of 100 takes seven passes and not a hundred. The blocks of the
+earlier passes then give the common prefixes.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-# Ends each string. A byte b is the symbol b + 1. No two terminators are equal: earlier ones rank lower.
+# Ends each string; a byte b is the symbol b + 1. Terminators all differ: earlier ones rank lower.
 TERMINATOR = 0
 
 
@@ -35,6 +38,14 @@ class Merged:
     common: np.ndarray
 
 
+class _Level(NamedTuple):
+    """For each row: its block among all by ``depth`` symbols, and the row that many symbols on."""
+
+    depth: int
+    blocks: np.ndarray
+    later: np.ndarray
+
+
 def transform(strings: Sequence[bytes]) -> Transform:
     """The transform of one shard, whose text is the strings in turn, each with a terminator."""
     ends = np.cumsum([len(string) + 1 for string in strings]) - 1
@@ -47,41 +58,50 @@ def transform(strings: Sequence[bytes]) -> Transform:
 
 
 def merge(shards: Sequence[Transform], depth: int) -> Merged:
-    """Interleave the shards' suffixes by their first ``depth`` symbols."""
-    symbols = np.concatenate([shard.symbols for shard in shards])
-    symbols = symbols.astype(np.min_scalar_type(symbols.max()))
+    """Interleave the shards' suffixes by at least their first ``depth`` symbols."""
     sizes = [len(shard.symbols) for shard in shards]
-    offsets = np.cumsum(sizes) - sizes
-    extended = np.concatenate([_last_to_first(s.symbols) + at for s, at in zip(shards, offsets)])
-    terminators = np.sort(extended[symbols == TERMINATOR])
-
-    interleave = np.arange(len(symbols))
-    blocks = np.zeros(len(symbols), np.int32)
-    parted = np.zeros(len(symbols), bool)
-    parted[: len(terminators)] = True
-    parted[np.cumsum(np.bincount(symbols))[:-1]] = True
-    common = np.zeros(len(symbols), np.min_scalar_type(depth))
-    for passes_left in reversed(range(depth)):
-        # Rows that were alike and have the same symbol before them stay alike for one more symbol.
-        dealt = symbols.take(interleave).argsort(kind="stable")
-        interleave = extended.take(interleave.take(dealt))
-        interleave[: len(terminators)] = terminators
-        sources, known = blocks.take(dealt), blocks[-1]
-        parted[1:] |= sources[1:] != sources[:-1]
-        common += ~parted
-        blocks = np.cumsum(parted, dtype=np.int32)
-        if blocks[-1] in (known, len(symbols)):
-            common[~parted] += passes_left
-            break
-    places = np.concatenate([shard.places + at for shard, at in zip(shards, offsets)])
-    return Merged(places.take(interleave), common)
-
-
-def _last_to_first(symbols: np.ndarray) -> np.ndarray:
-    """For each row of a transform, the row of the suffix that starts one symbol earlier."""
-    rows = np.empty(len(symbols), np.intp)
-    rows[symbols.argsort(kind="stable")] = np.arange(len(symbols))
-    return rows
+    placed = list(zip(shards, np.cumsum(sizes) - sizes))
+    # The n-th row that starts with a symbol goes on as the n-th row that has this symbol before it.
+    later = np.concatenate([shard.symbols.argsort(kind="stable") + at for shard, at in placed])
+    first = np.concatenate([shard.symbols for shard in shards]).take(later)
+    ends = np.flatnonzero(first == TERMINATOR)
+    blocks = first.astype(np.int64) + len(ends)
+    later[ends], blocks[ends] = ends, np.arange(len(ends))
+
+    levels = [_Level(1, blocks, later)]
+    while len(levels) == 1 or levels[-1].depth < depth:
+        interleave, refined = _refine(levels[-1])
+        levels.append(refined)
+    places = np.concatenate([shard.places + at for shard, at in placed])
+    return Merged(places.take(interleave), np.minimum(_common_prefixes(interleave, levels), depth))
+
+
+def _refine(level: _Level) -> tuple[np.ndarray, _Level]:
+    """The interleave and the blocks for twice the depth."""
+    keys = level.blocks << 32 | level.blocks.take(level.later)
+    # Each shard's keys ascend already, and NumPy's stable sort does no more than merge such runs.
+    interleave = keys.argsort(kind="stable")
+    keys = keys.take(interleave)
+    blocks = np.zeros_like(keys)
+    blocks[interleave[1:]] = np.cumsum(keys[1:] != keys[:-1])
+    return interleave, _Level(2 * level.depth, blocks, level.later.take(level.later))
+
+
+def _common_prefixes(interleave: np.ndarray, levels: list[_Level]) -> np.ndarray:
+    """For each row, how many symbols it shares with the one before, up to the deepest level."""
+    *shallower, deepest = levels
+    blocks = deepest.blocks.take(interleave)
+    parted = np.flatnonzero(blocks[1:] != blocks[:-1]) + 1
+    above, below = interleave.take(parted - 1), interleave.take(parted)
+    lengths = np.zeros(len(parted), np.int64)
+    for level in reversed(shallower):
+        alike = np.flatnonzero(level.blocks.take(above) == level.blocks.take(below))
+        lengths[alike] += level.depth
+        above[alike] = level.later.take(above.take(alike))
+        below[alike] = level.later.take(below.take(alike))
+    common = np.full(len(interleave), deepest.depth)
+    common[0], common[parted] = 0, lengths
+    return common
 
 
 def _sort_suffixes(ranks: np.ndarray) -> np.ndarray:
