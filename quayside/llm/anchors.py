@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import SLICE_ROWS, each_row, python_rows
+from quayside.llm.frames import SLICE_ROWS, python_rows
 from quayside.operators.joins import attach
 from quayside.storage.checkpoints import measure
 from quayside.workers import ship_library
@@ -74,13 +74,10 @@ def recurring_passages(
     homes = runs.groupBy("anchor").agg(F.min(stretch).alias("home"), F.sum("times").alias("times"))
     routed = attach(runs.drop("times"), homes.where("times > 1").drop("times"), ["anchor"])
     own_runs = F.sort_array(F.collect_list(F.struct("home", "first", "count")))
-    fuse = each_row(
-        texts.sparkSession,
-        lambda some: _fused(some, window),
-        "array<struct<home: long, first: int, count: int>>",
+    gathered = routed.groupBy("source").agg(own_runs.alias("routes"))
+    routes = measure(
+        gathered.mapInArrow(lambda batches: (_fused(b, window) for b in batches), gathered.schema)
     )
-    routes = routed.groupBy("source").agg(own_runs.alias("runs"))
-    routes = measure(routes.select("source", fuse("runs").alias("routes")))
     cut = sources.join(routes.for_join(), "source").select("*", F.inline("routes"))
     return cut.select(
         "home",
@@ -90,20 +87,22 @@ def recurring_passages(
     )
 
 
-def _fused(runs: list[dict], window: int) -> list[dict]:
-    """Join the runs of one home wherever their bytes overlap."""
-    fused = []
-    for run in runs:
-        last = fused[-1] if fused else None
-        if last and last["home"] == run["home"] and run["first"] < _end(last) + window:
-            last["count"] = max(_end(last), _end(run)) - last["first"]
-        else:
-            fused.append(run)
-    return fused
-
-
-def _end(run: dict) -> int:
-    return run["first"] + run["count"]
+def _fused(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """In each sorted list of ``routes``, join the runs of one home wherever their bytes touch."""
+    lists, runs = batch["routes"], batch["routes"].flatten()
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    homes, firsts, counts = (column.to_numpy() for column in runs.flatten())
+    turns = np.append(True, (np.diff(owners) != 0) | (np.diff(homes) != 0))
+    # Each text and home gets a stretch of its own on one line, so one running maximum serves all.
+    starts = (np.cumsum(turns) << 32) + firsts
+    reach = np.maximum.accumulate(starts + counts)
+    heads = np.flatnonzero(np.append(True, starts[1:] >= reach[:-1] + window))
+    lengths = np.maximum.reduceat(reach, heads) - starts[heads]
+    columns = [homes[heads], firsts[heads], lengths.astype(np.int32)]
+    offsets = owners[heads].searchsorted(np.arange(len(lists) + 1)).astype(np.int32)
+    fused = pa.StructArray.from_arrays(columns, fields=list(runs.type))
+    routes = pa.ListArray.from_arrays(offsets, fused, lists.type)
+    return pa.record_batch([batch["source"], routes], schema=batch.schema)
 
 
 def _substring_hashes(text: bytes, length: int) -> np.ndarray:
