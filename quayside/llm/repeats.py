@@ -30,7 +30,7 @@ from quayside.storage.checkpoints import checkpoint, measure, write_inside
 from quayside.storage.folders import OwnFolder, shared_folder
 
 # A home covers this share of a merge's bytes, so each split shrinks a crowded one about as much.
-HOMES_PER_MERGE = 128
+HOMES_PER_MERGE = 32
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class RepeatSettings:
     anchor_bytes: int = 40
     shards: int = 4
     shard_bytes: int = 8 * 1024
-    merge_bytes: int = 1024 * 1024
+    merge_bytes: int = 128 * 1024
 
 
 def remove_repeats(
@@ -123,7 +123,7 @@ def repeated_windows(
 def _judge(
     texts: DataFrame, anchor_bytes: int, settings: RepeatSettings, attempt: int
 ) -> tuple[DataFrame, bool]:
-    """The spans found repeated, and with their ``text`` those left open; whether a home was split."""
+    """The repeated spans and, with their ``text``, the open ones; and if a home was split."""
     home_bytes = max(1, settings.merge_bytes // HOMES_PER_MERGE)
     # Parts grow once repeated splitting has not helped, so that the passes always come to an end.
     part_bytes = settings.merge_bytes << max(0, attempt - 4)
