@@ -4,18 +4,20 @@ from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 800_000
-LONGEST_REMEMBERED_WORD = 64
-WORDS_AT_ONCE = 4_096
+MEMORY_BYTES = 48 * 1024 * 1024
+WORDS_AT_ONCE = 256
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+"
 # Latin or Cyrillic letters, then sentence punctuation. Such a word has no combining mark, digit or
 # apostrophe, so lowering it and parting it from its punctuation cannot change its ids.
-_PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+)([.,;:!?]*)$"
+_PLAIN_WORD = f"^{_LETTERS}[.,;:!?]*$"
 _PROBE = "It's 12 o'clock,  Ünïcode\n\tFans: (x+y) ok?! Yes."
 
 
@@ -51,7 +53,11 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _with_ids(pa.array([], pa.string()), self.whole)
+        tokens = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in tokens.items() if token.endswith(suffix)]] = True
 
     def whole(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
@@ -61,19 +67,36 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> pa.BinaryArray:
         return _word_by_word(texts, lambda words: _word_by_word(_simplified(words), self._recall))
 
-    def _recall(self, distinct: pa.StringArray) -> pa.BinaryArray:
-        known, words = self._known, distinct.view(pa.binary()).to_pylist()
-        if len(known) > MAX_REMEMBERED_WORDS:
-            known.clear()
-        found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_AT_ONCE):
-            places = missing[first : first + WORDS_AT_ONCE]
-            for place, ids in zip(places, self.whole([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                    known[words[place]] = ids
-        return pa.array(found, pa.binary())
+    def _recall(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of distinct words, from memory where it has them."""
+        known = self._memory.filter(pc.is_in(self._memory["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        plain = pc.match_substring_regex(new, f"^{_LETTERS}$")
+        learned = [
+            _with_ids(new.filter(plain), self._as_one_text),
+            _with_ids(new.filter(pc.invert(plain)), self.whole),
+        ]
+        self._memory = pa.concat_tables([self._memory, *filter(len, learned)])
+        while self._memory.nbytes > MEMORY_BYTES:
+            # Frequent words are met early, so the later half is the one to forget.
+            self._memory = self._memory[: len(self._memory) // 2]
+        found = pa.concat_tables([known, *learned])
+        return found["ids"].take(pc.index_in(words, found["word"])).combine_chunks()
+
+    def _as_one_text(self, words: list[bytes]) -> list[bytes]:
+        """Like ``whole`` for words of letters, at half the cost where tokens mark word ends."""
+        [encoded] = self.whole([b" ".join(words)])
+        ends = ID_BYTES * (1 + np.flatnonzero(self._ends_word[np.frombuffer(encoded, np.uint32)]))
+        if len(ends) != len(words):
+            return self.whole(words)
+        return [encoded[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+
+def _with_ids(words: pa.StringArray, encode: Callable[[list[bytes]], list[bytes]]) -> pa.Table:
+    spelled, ids = words.view(pa.binary()).to_numpy(zero_copy_only=False).tolist(), []
+    for first in range(0, len(spelled), WORDS_AT_ONCE):
+        ids += encode(spelled[first : first + WORDS_AT_ONCE])
+    return pa.table({"word": words, "ids": pa.array(ids, pa.binary())})
 
 
 def _word_by_word(texts: pa.Array, encode: Callable[[pa.StringArray], pa.Array]) -> pa.BinaryArray:
