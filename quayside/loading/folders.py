@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import utc_now
 from quayside.loading.loader import Loader
+from quayside.loading.upserts import upsert_batch
 from quayside.operators.merge import unmatched
 from quayside.operators.running import row_count, running
 from quayside.session import in_parallel
@@ -17,7 +19,16 @@ from quayside.storage.checkpoints import measure
 from quayside.storage.drafts import Draft
 
 # What tells one version of a file from another.
-FILE_VERSION = ["source_file", "modified_at", "size_bytes"]
+FILE_VERSION = ["modified_at", "size_bytes"]
+
+
+class _Memory(NamedTuple):
+    """A table of what was last loaded for each key, and which of its other columns must match."""
+
+    table: str
+    key: list[str]
+    stored: list[str]
+    compared: list[str]
 
 
 class FolderLoader:
@@ -60,34 +71,28 @@ class FolderLoader:
     def load_changes(
         self, listed: DataFrame | None = None, write_once: bool = False, stream: str | None = None
     ) -> None:
-        """Upsert each version of a file that this method has not seen, be it new or rewritten.
+        """Upsert each file that is new or rewritten since this method last saw it.
 
-        A version is known by its address, modification time and size, or with ``write_once`` by
-        its address alone. A rejected one is not tried again. ``listed`` is a ready listing.
+        A file is rewritten if its modification time or size differs, unless it is ``write_once``.
+        A rejected version is not tried again. ``listed`` may give a ready listing of the folder.
         """
         files = self._addressed(self.landing.list_files() if listed is None else listed)
-        identity = FILE_VERSION[:1] if write_once else FILE_VERSION
-        memory = (self.version_table, FILE_VERSION, identity)
-        self._load_unseen(files, ["modified_at"], *memory, stream)
+        details = [] if write_once else FILE_VERSION
+        memory = _Memory(self.version_table, ["source_file"], FILE_VERSION, details)
+        self._load_unseen(files, ["modified_at"], memory, stream)
 
     def load_notified(self, notices: DataFrame, stream: str | None = None) -> None:
         """Upsert what the file ``object_name`` now holds, for each ``notice_id`` not seen before.
 
         Notices take their turns by ``published_at`` and id. An absent file is logged as failed.
         """
-        memory = (self.notice_table, ["notice_id"], ["notice_id"])
-        self._load_unseen(notices, ["published_at", "notice_id"], *memory, stream)
+        memory = _Memory(self.notice_table, ["notice_id"], [], [])
+        self._load_unseen(notices, ["published_at", "notice_id"], memory, stream)
 
     def _load_unseen(
-        self,
-        files: DataFrame,
-        order: Sequence[str],
-        memory: str,
-        remembered: list[str],
-        identity: list[str],
-        stream: str | None,
+        self, files: DataFrame, order: Sequence[str], memory: _Memory, stream: str | None
     ) -> None:
-        """Load the files whose ``identity`` the table ``memory`` lacks, and remember them there.
+        """Load the files that the memory lacks, and put them into it.
 
         Both happen in one step, so no crash, repeat or rival can load a file twice or lose one.
         """
@@ -95,18 +100,18 @@ class FolderLoader:
 
         def load(draft: Draft) -> None:
             self.loader.create_table(draft)
-            draft.create_for(memory, files.select(*remembered), key=remembered[:1])
+            draft.create_for(memory.table, files.select(*memory.key, *memory.stored), memory.key)
             unseen = offered
-            if draft.folders(memory):
-                seen = draft.read_near(memory, offered.rows)
-                unseen = measure(unmatched(seen, offered, identity))
+            if draft.folders(memory.table):
+                seen = draft.read_near(memory.table, offered.rows)
+                unseen = measure(unmatched(seen, offered, memory.key + memory.compared))
             if unseen.count:
                 text = self._as_arrivals(unseen.rows, order)
                 with self.loader.staged(text.files.rows, text, stream) as staged:
                     in_parallel(
                         self.landing.spark,
-                        lambda: self.loader.merge(staged, text, True, draft),
-                        lambda: draft.append(memory, unseen.rows, unseen.count),
+                        lambda: self.loader.merge(staged, text, draft, renumber=True),
+                        lambda: upsert_batch(draft, memory.table, unseen, memory.key),
                     )
 
         self.loader.dataset.update(load)

@@ -75,7 +75,7 @@ class Loader:
         number at the moment of the merge. Simultaneous runs then never share a number.
         """
         with self.staged(arrivals, text, batch and batch.stream) as files:
-            self.dataset.update(partial(self.merge, files, text, renumber), batch)
+            self.dataset.update(partial(self.merge, files, text, renumber=renumber), batch)
 
     def append(self, arrivals: DataFrame, text: Text) -> None:
         """Add every row of each valid file, without matching keys."""
@@ -99,7 +99,7 @@ class Loader:
         with StagingTable(self.dataset, stream) as staging:
             yield stage_files(arrivals, text, staging.write, self._working)
 
-    def merge(self, files: StagedFiles, text: Text, renumber: bool, draft: Draft) -> None:
+    def merge(self, files: StagedFiles, text: Text, draft: Draft, renumber: bool = False) -> None:
         """The second half of ``upsert``, for callers that publish more in the same step."""
         self.create_table(draft)
         key = self._working.key

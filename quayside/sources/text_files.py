@@ -38,7 +38,8 @@ class TextFiles:
         ship_library(files.sparkSession)
         self._uri = root.uri
         if "size_bytes" not in files.columns:
-            files = files.withColumn("size_bytes", self._sizes()("upload_id"))
+            spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+            files = spread.withColumn("size_bytes", self._sizes()("upload_id"))
         size = F.zeroifnull("size_bytes")
         self.files: Measured = measure(
             files, work=F.zeroifnull(F.sum(size + OPENING_COST_BYTES)), largest=F.max(size)
