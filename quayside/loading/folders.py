@@ -99,13 +99,12 @@ class FolderLoader:
         offered = measure(files)
 
         def load(draft: Draft) -> None:
-            self.loader.create_table(draft)
             draft.create_for(memory.table, files.select(*memory.key, *memory.stored), memory.key)
             unseen = offered
             if draft.folders(memory.table):
                 seen = draft.read_near(memory.table, offered.rows)
                 unseen = measure(unmatched(seen, offered, memory.key + memory.compared))
-            if unseen.count:
+            if unseen.count or not draft.has(self.loader.log_table):
                 text = self._as_arrivals(unseen.rows, order)
                 with self.loader.staged(text.files.rows, text, stream) as staged:
                     in_parallel(
