@@ -62,7 +62,9 @@ def remove_repeats(
     cut a character, which is why ``kept`` is binary.
 
     A null text is empty. Null ids come last, and texts that share an id are ordered by their hash.
-    Rows with the same id and text are one document, and all get its result.
+    Rows with the same id and text are one document, and all get its result. Texts of any length
+    are judged whole, and an empty table stays empty. Other columns pass through unread; any with
+    the two new names are replaced.
     """
     key = document_key(id_column, text_column)
     pending = documents.select(

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 MEMORY_BYTES = 48 * 1024 * 1024
+MAX_MEMORY_CHUNKS = 256
 WORDS_AT_ONCE = 256
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+"
 # Latin or Cyrillic letters, then sentence punctuation. Such a word has no combining mark, digit or
@@ -80,6 +81,8 @@ class _Encoder:
         while self._memory.nbytes > MEMORY_BYTES:
             # Frequent words are met early, so the later half is the one to forget.
             self._memory = self._memory[: len(self._memory) // 2]
+        if self._memory["word"].num_chunks > MAX_MEMORY_CHUNKS:
+            self._memory = self._memory.combine_chunks()
         found = pa.concat_tables([known, *learned])
         return found["ids"].take(pc.index_in(words, found["word"])).combine_chunks()
 

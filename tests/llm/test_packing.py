@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quayside.llm import queries
+from quayside.llm import queries, tokens
 from quayside.llm.packing import PackingSettings, assemble_sequences, cut_pieces, place_pieces
 from quayside.llm.packing_plan import exact_fills, plan_patterns, solve_repeats
 from tests.building import frame
@@ -39,6 +39,14 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(plain_ids, texts):
     assert list(map(ids_in, encoded)) == list(map(plain_ids, texts))
 
 
+def test_forgetting_words_changes_no_ids(plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 5_000)
+    monkeypatch.setattr(tokens, "MAX_MEMORY_CHUNKS", 2)
+    for text in (prose(seed % 4, 60) for seed in range(12)):
+        [ids] = queries.word_vocabulary().encode(pa.array([text.encode()]))
+        assert ids_in(ids) == plain_ids(text)
+
+
 def test_a_tokenizer_that_keeps_spaces_is_only_used_on_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary, texts = replace(queries.word_vocabulary(), path=path), pa.array([b"Two words"])
@@ -98,10 +106,10 @@ def test_odd_rows_come_back_from_their_sequences(spark, as_if_large, plain_ids):
     pieces = cut_pieces(documents(spark, rows, "ids", "length"), queries.word_vocabulary(), chosen)
     sequences = rows_of(assemble_sequences(place_pieces(pieces, chosen), chosen, padding_id=9))
     found = []
-    for _, tokens, padding, doc_ids, starts, lengths, content in sequences:
+    for _, used, padding, doc_ids, starts, lengths, content in sequences:
         ids = ids_in(content)
-        assert len(ids) == (tokens if tokens.bit_count() == 1 else 32)
-        assert ids[tokens:] == [9] * padding
+        assert len(ids) == (used if used.bit_count() == 1 else 32)
+        assert ids[used:] == [9] * padding
         for doc_id, start, end, length in zip(doc_ids, starts, np.cumsum(lengths), lengths):
             found += [(doc_id, start + n, value) for n, value in enumerate(ids[end - length : end])]
     assert Counter(found) == Counter(
