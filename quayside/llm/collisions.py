@@ -9,12 +9,14 @@ for approximate nearest neighbor search", 2015).
 import math
 from dataclasses import dataclass
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 # Half a window's width, in deviations of the gap between two vectors right at the threshold.
 WINDOW_DEVIATIONS = 1.5
+# A sketch holds each projection in one byte, counted in steps of one over this.
+STEPS_PER_UNIT = 32
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class SearchPlan:
     tables: int
     cell_bits: int
     projections: int
-    half_width: float
+    half_width: int
     min_collisions: int
 
     @classmethod
@@ -47,7 +49,8 @@ class SearchPlan:
             for n in range(projections + 1)
         )
         min_collisions = next(n for n, chance in enumerate(at_most) if chance > miss)
-        half_width = WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold) + 1e-9
+        # One step more makes up for the rounding in the sketches.
+        half_width = int(STEPS_PER_UNIT * WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold)) + 1
         return cls(threshold, tables, cell_bits, projections, half_width, min_collisions)
 
     def cells(self, vector: np.ndarray) -> np.ndarray:
@@ -56,31 +59,32 @@ class SearchPlan:
         codes = signs.reshape(self.tables, self.cell_bits) @ (1 << np.arange(self.cell_bits))
         return codes | len(vector) << self.cell_bits
 
+    def sketch(self, unit_vector: np.ndarray) -> np.ndarray:
+        """The projections in which collisions are counted."""
+        projected = unit_vector @ _directions(unit_vector.shape[-1], self.projections, 1)
+        return np.rint(projected * STEPS_PER_UNIT).clip(-127, 127).astype(np.int8)
+
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For each query and each other unit vector, the number of windows that hold the other."""
-        directions = _directions(queries.shape[1], self.projections, 1)
+        """For the sketches of each query and each other vector: the windows that hold the other."""
         counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.projections))
         place_type = np.min_scalar_type(2 * len(others))
-        places = np.empty(len(others), place_type)
-        for centres, values in zip((queries @ directions).T, (others @ directions).T):
-            order = values.argsort()
-            places[order] = np.arange(len(others))
-            first = values[order].searchsorted(centres - self.half_width).astype(place_type)
-            last = values[order].searchsorted(centres + self.half_width).astype(place_type)
+        orders = others.T.argsort(kind="stable")
+        lines, places = np.take_along_axis(others.T, orders, 1), orders.argsort().astype(place_type)
+        centres = queries.T.astype(np.int16)
+        windows = np.stack([centres - self.half_width, centres + self.half_width + 1], axis=1)
+        for line, own_places, ends in zip(lines, places, windows):
+            first, last = line.searchsorted(ends).astype(place_type)[:, :, None]
             # Unsigned subtraction wraps around, so one comparison tests both ends of a window.
-            counts += places - first[:, None] < (last - first)[:, None]
+            counts += own_places - first < last - first
         return counts
 
-    def links(self, queries: np.ndarray, others: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-        """Which ``eligible`` pairs collide often enough and then reach the threshold exactly."""
-        lengths = [np.linalg.norm(side, axis=1) for side in (queries, others)]
-        counts = self.collisions(queries / lengths[0][:, None], others / lengths[1][:, None])
-        passed = eligible & (counts >= self.min_collisions)
-        for query in np.flatnonzero(passed.any(axis=1)):
-            chosen = np.flatnonzero(passed[query])
-            cosines = others[chosen] @ queries[query] / (lengths[1][chosen] * lengths[0][query])
-            passed[query, chosen] = cosines >= self.threshold
-        return passed
+
+def cosines(vectors: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The cosines of pairs of vectors, given by their places and sorted by the first."""
+    lengths, products = np.linalg.norm(vectors, axis=1), np.empty(len(first))
+    for start, end in pairwise([*np.unique(first, return_index=True)[1], len(first)]):
+        products[start:end] = vectors[second[start:end]] @ vectors[first[start]]
+    return products / (lengths[first] * lengths[second])
 
 
 def lowest_linked(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ A window of a projection holds a fixed share of whatever is sorted, so counting
 would be quadratic. Vectors are therefore dealt into small cells, in several independent tables, and
 collisions are counted within each cell (see ``collisions``). A pair belongs to the first table in
 which it shares a cell, so tasks can return link counts and a spanning forest instead of pairs.
+Only sketches of a few bytes go to every table. A vector itself follows to where it has candidates.
 
 Three things keep dense regions cheap. Equal vectors are searched once. A crowded cell is cut into
 tiles that are compared in separate tasks. And vectors within half the threshold's angle of one
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.collisions import SearchPlan, lowest_linked
-from quayside.llm.frames import each_row, store
+from quayside.llm.collisions import SearchPlan, cosines, lowest_linked
+from quayside.llm.frames import each_row, store, with_fields
 from quayside.operators.components import with_component_figures, with_components
 from quayside.operators.joins import attach
 from quayside.storage.checkpoints import checkpoint, measure
@@ -28,6 +29,7 @@ from quayside.storage.checkpoints import checkpoint, measure
 MAX_PIVOTS = 256
 NO_CLIQUE = -1
 CELL = ["table", "cell"]
+TILE_PAIR = [*CELL, "low", "high"]
 
 
 @dataclass(frozen=True)
@@ -104,10 +106,15 @@ def _unit(vector: list[float]) -> np.ndarray:
 
 
 def _placed(classes: DataFrame, plan: SearchPlan, tile_size: int) -> DataFrame:
-    """The distinct vectors with their ``cells`` and their ``clique``."""
+    """The distinct vectors with their ``cells``, ``sketch`` and ``clique``."""
+
+    def project(vector: list[float]) -> tuple[np.ndarray, bytes]:
+        direction = _unit(vector)
+        return plan.cells(direction), plan.sketch(direction).tobytes()
+
     spark = classes.sparkSession
-    cells = each_row(spark, lambda vector: plan.cells(_scaled(vector)), "array<long>")
-    placed = store(classes.select("node", "weight", "vector", cells("vector").alias("cells")))
+    projected = each_row(spark, project, "struct<cells: array<long>, sketch: binary>")("vector")
+    placed = store(with_fields(classes.select("node", "weight", "vector"), projected))
     crowded = (
         placed.select("node", F.posexplode("cells").alias(*CELL))
         .groupBy(*CELL)
@@ -144,7 +151,7 @@ def _clique_links(placed: DataFrame) -> DataFrame:
 
 
 def _tiled(placed: DataFrame, tile_size: int) -> DataFrame:
-    """Each vector once for each pair of tiles, ``low`` and ``high``, that it is compared in.
+    """Each sketch once for each pair of tiles, ``low`` and ``high``, that it is compared in.
 
     The largest clique of a crowded cell has tiles of its own, which meet only the other tiles.
     """
@@ -170,40 +177,49 @@ def _tiled(placed: DataFrame, tile_size: int) -> DataFrame:
         F.least("tile", "partner").alias("low"),
         F.greatest("tile", "partner").alias("high"),
         F.slice("cells", 1, F.col("table")).alias("earlier_cells"),
-        *("tile", "node", "weight", "clique", "vector"),
+        *("tile", "node", "weight", "clique", "sketch"),
     )
 
 
 def _search_cells(placed: DataFrame, plan: SearchPlan, tile_size: int) -> DataFrame:
     """Rows of a ``node``, some of its ``links``, and a ``hub`` that it is connected to."""
 
-    def search(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        return _search_tiles(plan, members, key[2].as_py(), key[3].as_py())
-
-    pairs_of_tiles = _tiled(placed, tile_size).groupBy(*CELL, "low", "high")
-    return pairs_of_tiles.applyInArrow(search, "node long, links long, hub long")
+    def shortlist(members: pa.Table) -> pa.Table:
+        return members.take(np.union1d(*_candidates(plan, members)))
 
-
-def _search_tiles(plan: SearchPlan, members: pa.Table, low: int, high: int) -> pa.Table:
-    tiles, nodes, weights, cliques = (
-        members[name].to_numpy() for name in ("tile", "node", "weight", "clique")
-    )
-    vectors, earlier_cells = _scaled(_matrix(members, "vector")), _matrix(members, "earlier_cells")
-    queries, others = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
-    eligible = (queries[:, None] < others) | (low != high)
-    eligible &= (cliques[queries, None] != cliques[others]) | (cliques[others] == NO_CLIQUE)
-    for cells in earlier_cells.T:
-        eligible &= cells[queries, None] != cells[others]
-
-    links = np.zeros(len(nodes), np.int64)
-    hubs = nodes
-    if eligible.any():
-        rows, columns = np.nonzero(plan.links(vectors[queries], vectors[others], eligible))
-        first, second = queries[rows], others[columns]
+    def verify(members: pa.Table) -> pa.Table:
+        nodes, weights = members["node"].to_numpy(), members["weight"].to_numpy()
+        first, second = _candidates(plan, members)
+        linked = cosines(_scaled(_matrix(members, "vector")), first, second) >= plan.threshold
+        first, second, links = first[linked], second[linked], np.zeros(len(nodes), np.int64)
         np.add.at(links, first, weights[second])
         np.add.at(links, second, weights[first])
         hubs = nodes[lowest_linked(len(nodes), first, second)]
-    return pa.table({"node": nodes, "links": links, "hub": hubs}).filter(pa.array(links > 0))
+        return pa.table({"node": nodes, "links": links, "hub": hubs}).filter(pa.array(links > 0))
+
+    tiled = _tiled(placed, tile_size)
+    hopeful = tiled.groupBy(*TILE_PAIR).applyInArrow(shortlist, tiled.schema)
+    with_vectors = hopeful.join(placed.select("node", "vector"), "node")
+    return with_vectors.groupBy(*TILE_PAIR).applyInArrow(verify, "node long, links long, hub long")
+
+
+def _candidates(plan: SearchPlan, members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the pairs that belong to a pair of tiles and collide often enough."""
+    tiles, cliques = members["tile"].to_numpy(), members["clique"].to_numpy()
+    low, high = members["low"][0].as_py(), members["high"][0].as_py()
+    queries, others = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
+    passed = (queries[:, None] < others) | (low != high)
+    passed &= (cliques[queries, None] != cliques[others]) | (cliques[others] == NO_CLIQUE)
+    packed = b"".join(members["sketch"].to_pylist())
+    sketches = np.frombuffer(packed, np.int8).reshape(-1, plan.projections)
+    passed &= plan.collisions(sketches[queries], sketches[others]) >= plan.min_collisions
+
+    rows, columns = np.nonzero(passed)
+    first, second = queries[rows], others[columns]
+    for cells in _matrix(members, "earlier_cells").T:
+        apart = cells[first] != cells[second]
+        first, second = first[apart], second[apart]
+    return first, second
 
 
 def _matrix(table: pa.Table, column: str) -> np.ndarray:

@@ -80,7 +80,7 @@ def test_pairs_at_the_threshold_are_found_as_often_as_calibrated(count, recall):
     ones = unit(rng.standard_normal((1500, 64)))
     others = turned(rng, ones, 0.95)
     share_a_cell = [(plan.cells(a) == plan.cells(b)).any() for a, b in zip(ones, others)]
-    passed = plan.collisions(ones, others) >= plan.min_collisions
+    passed = plan.collisions(plan.sketch(ones), plan.sketch(others)) >= plan.min_collisions
     assert np.mean(share_a_cell & passed.diagonal()) >= recall - 0.003
     assert passed.mean() < 0.002
 
