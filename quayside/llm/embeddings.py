@@ -58,17 +58,14 @@ def embedding_groups(
     ``component_id`` is the smallest id that links reach, the row's own included. A vector that is
     null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors
     of different lengths link. Repeated rows link with each other. A null id names no component.
+    Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.when(_has_direction(F.col(vector_column)), F.col(vector_column))
     digest = F.unhex(F.md5(vector.cast("string"))).alias("digest")
     rows = embeddings.select(F.col(id_column).alias("id"), digest, vector.alias("vector"))
     distinct = rows.where(F.col("vector").isNotNull()).groupBy("digest", "vector")
-    classes = measure(
-        distinct.agg(F.min("id").alias("first"), F.count("*").alias("weight")).withColumn(
-            "node", F.monotonically_increasing_id()
-        ),
-        store,
-    )
+    weighted = distinct.agg(F.min("id").alias("first"), F.count("*").alias("weight"))
+    classes = measure(weighted.withColumn("node", F.monotonically_increasing_id()), store)
     plan = SearchPlan.calibrated(
         classes.count, settings.threshold, settings.recall, settings.projections, settings.cell_size
     )
