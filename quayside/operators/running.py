@@ -85,6 +85,20 @@ def running(
     )
 
 
+def count_up_to(rows: DataFrame, name: str, array: str, value: Column, longest: int) -> DataFrame:
+    """Add ``name``: how many entries of an ascending ``array`` are at most ``value``; 0 for null.
+
+    No array may have more than ``longest`` entries. This is a binary search, one projection per
+    step, so that it stays in generated code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        further = F.col(name) + (1 << bit)
+        passed = F.get(array, further - 1) <= value
+        rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
+    return rows
+
+
 def _ahead(
     aggregate: Column,
     group: Sequence[str],
@@ -115,11 +129,5 @@ def _with_slices(
         sliced = attach(rows, F.broadcast(cuts), group, "left")
     else:
         sliced = rows.withColumn("_cuts", cuts.scalar())
-
-    # A binary search, one projection per step, so that it stays in generated code.
-    sliced = sliced.withColumns({"_slice": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        passed = F.get("_cuts", further - 1) <= position
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
+    sliced = count_up_to(sliced, "_slice", "_cuts", position, most_cuts)
+    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
