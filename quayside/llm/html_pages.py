@@ -1,6 +1,8 @@
 """The text, title, links and meta tags of an HTML page, however broken its markup is."""
 
+import codecs
 import re
+from contextlib import suppress
 from html import unescape
 from typing import NamedTuple
 
@@ -12,11 +14,23 @@ BLOCK_ELEMENTS = frozenset(
 )
 # Elements that link to something, with the attribute that says to what.
 LINK_ELEMENTS = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src"}
+# Byte order marks, which outrank any declared charset.
+MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+# Charsets that browsers read as a larger one, which is what pages that declare them rely on.
+SUPERSETS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "euc_kr": "cp949",
+    "shift_jis": "cp932",
+}
 
 # Anything unclosed runs to the end of the page, as in a browser, which also keeps matching linear.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
-        |(?:script\b.*?(?:</script\s*>|\Z)|style\b.*?(?:</style\s*>|\Z))
+        |(?:script[\s/>].*?(?:</script\s*>|\Z)|style[\s/>].*?(?:</style\s*>|\Z))
         |(/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?
         |[!?][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -36,15 +50,18 @@ class Page(NamedTuple):
 
 
 def decode_page(content: bytes, content_type: str) -> str:
-    """Text in the charset that the header, or else the page, declares; by default UTF-8."""
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(content, 0, 1024)
-    charset = declared[1].decode().lower() if declared else "utf-8"
-    if charset != "utf-8":
-        try:
-            content = content.decode(charset, "replace").encode()
-        except (LookupError, UnicodeError):
-            return content.decode("utf-8-sig", "replace")
-    return content.decode("utf-8-sig", "replace")
+    """Text in the charset of its byte order mark, its header or its own markup; else UTF-8."""
+    for mark, charset in MARKS.items():
+        if content.startswith(mark):
+            return content.decode(charset, "replace")
+    in_header = _CHARSET.search(content_type.encode())
+    declared = in_header or _CHARSET.search(content, 0, 1024)
+    with suppress(LookupError, UnicodeError):
+        charset = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+        # Markup that could be read as ASCII is not UTF-16, whatever it says.
+        if charset != "utf-8" and (in_header or not charset.startswith("utf-16")):
+            content = content.decode(SUPERSETS.get(charset, charset), "replace").encode()
+    return content.decode(errors="replace")
 
 
 def read_page(markup: str) -> Page:

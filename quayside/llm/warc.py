@@ -220,7 +220,8 @@ def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 
 
 def _split_archive(content: bytes) -> Iterator[bytes]:
-    stream = gzip.open(BytesIO(content)) if content.startswith(b"\x1f\x8b") else BytesIO(content)
+    stored = BytesIO(content)
+    stream = gzip.open(stored) if content.startswith(records.GZIP_MAGIC) else stored
     try:
         while head := _next_head(stream):
             length = records.block_length(head)

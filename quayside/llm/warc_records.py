@@ -5,13 +5,18 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+
 VERSION = "WARC/1.1"
 # Guards against responses that are crafted to expand without end.
 MAX_INFLATED_BYTES = 64 * 1024 * 1024
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+GZIP_MAGIC = b"\x1f\x8b"
 
+_READ_BYTES = 16 * 1024
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[^\n]*\n")
@@ -83,20 +88,54 @@ def without_chunking(body: bytes) -> bytes:
     return b"".join(chunks) if chunks or found else body
 
 
-def inflated(body: bytes, encoding: str) -> bytes:
-    """A body without its ``Content-Encoding``."""
-    if encoding in ("", "identity"):
-        return body
-    if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise BadRecord("unknown_encoding")
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        content = inflater.decompress(body, MAX_INFLATED_BYTES)
-    except zlib.error as error:
-        raise BadRecord("corrupt_encoding") from error
-    if not inflater.eof:
-        raise BadRecord("too_large" if len(content) == MAX_INFLATED_BYTES else "corrupt_encoding")
-    return content
+def inflated(body: bytes, encodings: str) -> bytes:
+    """A body without its ``Content-Encoding``, which may list several in the order applied."""
+    for encoding in reversed(encodings.replace(",", " ").split()):
+        if encoding not in _DECODERS:
+            raise BadRecord("unknown_encoding")
+        try:
+            body = body and _DECODERS[encoding](body)
+        except (OSError, zlib.error) as error:
+            raise BadRecord("corrupt_encoding") from error
+        if len(body) > MAX_INFLATED_BYTES:
+            raise BadRecord("too_large")
+    return body
+
+
+def _inflate(body: bytes) -> bytes:
+    """Servers send gzip members, a zlib stream or a bare one under any of these names."""
+    has_zlib_header = body[0] & 0x8F == 8 and int.from_bytes(body[:2]) % 31 == 0
+    wrapped = has_zlib_header or body.startswith(GZIP_MAGIC)
+    content, place = bytearray(), 0
+    while place == 0 or body.startswith(GZIP_MAGIC, place):
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32 if wrapped else -zlib.MAX_WBITS)
+        while not inflater.eof:
+            if not (some := body[place : place + _READ_BYTES]):
+                raise zlib.error("the stream is cut off")
+            content += inflater.decompress(some)
+            place += len(some) - len(inflater.unused_data)
+            if len(content) > MAX_INFLATED_BYTES:
+                return bytes(content)
+    return bytes(content)
+
+
+def _decompress(codec: str, body: bytes) -> bytes:
+    content = bytearray()
+    with pa.input_stream(pa.py_buffer(body), codec) as stream:
+        while len(content) <= MAX_INFLATED_BYTES and (more := stream.read(_READ_BYTES)):
+            content += more
+    return bytes(content)
+
+
+# Each stops soon after it has passed MAX_INFLATED_BYTES.
+_DECODERS = {
+    "identity": bytes,
+    "gzip": _inflate,
+    "x-gzip": _inflate,
+    "deflate": _inflate,
+    "br": partial(_decompress, "brotli"),
+    "zstd": partial(_decompress, "zstd"),
+}
 
 
 def _declared_length(record: Message) -> int:

@@ -4,12 +4,16 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
+from functools import partial
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quayside.llm.html_pages import read_page
+from quayside.llm import warc_records
+from quayside.llm.html_pages import decode_page, read_page
 from quayside.llm.warc import build_derivatives, derive, read_archives, write_derivatives
 from quayside.llm.warc_records import parse_record
 from tests.building import frame
@@ -22,6 +26,16 @@ PAGE = (
     "<p>Café   <b>au</b>\nlait, 1 < 2<br><a title='a > b' href=\"/menu?a=1&amp;b=2\">Menu</a>"
 ).encode()
 TEXT = "Tea & cake\nCafé au lait, 1 < 2\nMenu"
+ENCODERS = {
+    "gzip": ("gzip", gzip.compress),
+    "two_members": ("gzip", lambda page: gzip.compress(page[:90]) + gzip.compress(page[90:])),
+    "trailing_line": ("gzip", lambda page: gzip.compress(page) + b"\r\n"),
+    "twice": ("deflate, GZIP", lambda page: gzip.compress(zlib.compress(page))),
+    "zlib": ("deflate", zlib.compress),
+    "bare": ("deflate", partial(zlib.compress, wbits=-zlib.MAX_WBITS)),
+    "brotli": ("br", partial(pa.compress, codec="brotli", asbytes=True)),
+    "zstd": ("zstd", partial(pa.compress, codec="zstd", asbytes=True)),
+}
 
 
 def sha1(content):
@@ -85,6 +99,37 @@ def test_bodies_are_decoded(body, http):
     assert parse_record(derive(response(body, http))[1].record).body.decode() == TEXT
 
 
+@pytest.mark.parametrize("name, compress", ENCODERS.values(), ids=ENCODERS)
+def test_a_compressed_body_is_read_whole_or_reported(name, compress, monkeypatch):
+    http, page = f"Content-Encoding: {name}", PAGE * 500
+    assert derive(response(compress(page), http))[1].block_digest == sha1(
+        "\n".join([TEXT] * 500).encode()
+    )
+    assert [made.fault for made in derive(response(b"", http))] == [None, None]
+    assert derive(response(compress(page)[:-9], http))[0].fault == "corrupt_encoding"
+    monkeypatch.setattr(warc_records, "MAX_INFLATED_BYTES", len(page) - 1)
+    assert derive(response(compress(page), http))[0].fault == "too_large"
+
+
+@pytest.mark.parametrize(
+    "text, written_in, content_type",
+    [
+        ("“5 €”", "cp1252", "text/html; charset=latin1"),
+        ("Café", "utf-8-sig", "text/html; charset=latin1"),
+        ("Café", "utf-16", "text/html"),
+        ("<meta charset=utf-16>Café", "utf-8", "text/html"),
+        ("<meta charset=gb2312>喆", "gbk", "text/html"),
+        ("Café", "utf-8", "text/html; charset=base64"),
+    ],
+)
+def test_charsets_are_read_as_a_browser_reads_them(text, written_in, content_type):
+    assert decode_page(text.encode(written_in), content_type) == text
+
+
+def test_elements_that_only_begin_like_script_or_style_keep_their_text():
+    assert read_page("<style-guide>One</style-guide> <script-box>two</script-box>").text == "One two"
+
+
 def test_odd_records(spark):
     sound = [("metadata", None), ("conversion", None)]
     cases = [
