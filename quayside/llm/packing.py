@@ -1,8 +1,8 @@
 """Packing documents into training sequences of a fixed length.
 
 Documents are tokenized and cut into pieces. Only the histogram of the pieces' lengths leaves the
-cluster, to be turned into patterns (see ``packing_plan``). Each piece then finds its sequence from
-its rank among the pieces of its length.
+cluster, to be turned into patterns (see ``packing_plan``). Each piece then finds its sequence, and
+its offset there, from its rank among the pieces of its length.
 """
 
 from collections import Counter
@@ -13,13 +13,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import annotate, spare_name, store, utf8
-from quayside.llm.packing_plan import Pattern, plan_patterns
+from quayside.llm.packing_plan import MAX_UNITS, Pattern, plan_patterns
 from quayside.llm.tokens import ID_BYTES, Vocabulary
-from quayside.operators.running import row_count, running
+from quayside.operators.running import count_up_to, row_count, running
 from quayside.storage.checkpoints import measure
 from quayside.workers import ship_library
 
@@ -28,23 +28,22 @@ _PIECE = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
     + [("ids", pa.binary())]
 )
-_SEATS = ("units", "first_rank", "end_rank", "first_sequence", "per_sequence")
+_SEAT_FIELDS = ("first_rank", "first_sequence", "first_offset", "per_sequence")
+_SEATS = pa.schema(
+    [("length", pa.int64())] + [(name, pa.list_(pa.int64())) for name in _SEAT_FIELDS]
+)
 
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """The tokens in a sequence, and the number of equal units in which lengths are planned.
+    """The tokens in a sequence, and the number of equal units in which the solver sees lengths.
 
-    A piece wastes half a unit on average. More units pack tighter but take longer to plan.
+    A piece that the solver places, one of at most three in its sequence, wastes half a unit on
+    average. More units pack tighter but take longer to plan.
     """
 
     window: int = 4096
-    max_units: int = 512
-
-    @property
-    def units(self) -> int:
-        """The length of the window in units."""
-        return min(self.window, self.max_units)
+    max_units: int = MAX_UNITS
 
 
 def cut_pieces(
@@ -88,26 +87,20 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
     """
     number = spare_name(pieces, "_piece")
     stored = store(pieces.withColumn(number, F.monotonically_increasing_id()))
-    units = F.ceil(F.col("length") * settings.units / settings.window).alias("units")
-    lengths = stored.select(F.col(number).alias("key"), F.xxhash64(number).alias("draw"), units)
-
-    histogram = np.zeros(settings.units + 1, np.int64)
-    in_range = F.when(F.col("units").between(1, settings.units), F.col("units")).otherwise(0)
-    for length, count in lengths.groupBy(in_range).count().collect():
-        histogram[length] = count
-    if histogram[0]:
-        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {settings.window}")
-
-    seats = _seats(pieces.sparkSession, plan_patterns(histogram))
-    ranked = running(lengths, ["units"], ["draw", "key"], before={"rank": row_count()})
-    offered = ranked.join(F.broadcast(seats), "units")
-    sequences = offered.where("rank >= first_rank AND rank < end_rank").selectExpr(
-        "key", "first_sequence + (rank - first_rank) div per_sequence AS sequence_id"
+    lengths = stored.select(F.col(number).alias("key"), F.xxhash64(number).alias("draw"), "length")
+    seats = _seats(plan_patterns(_histogram(lengths, settings.window), settings.max_units))
+    most_seats = pc.max(pc.list_value_length(seats["first_rank"])).as_py() or 0
+
+    ranked = running(lengths, ["length"], ["draw", "key"], before={"rank": row_count()})
+    offered = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(seats)), "length")
+    searched = count_up_to(offered, "begun", "first_rank", F.col("rank"), most_seats)
+    seated = searched.withColumns({name: F.get(name, F.col("begun") - 1) for name in _SEAT_FIELDS})
+    places = seated.selectExpr(
+        "key",
+        "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
+        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
     )
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), number)
-    placed = annotate(stored, F.col(number), measure(sequences).for_join())
-    offset = F.sum("length").over(in_sequence) - F.col("length")
-    return placed.withColumn("offset", offset).drop(number)
+    return annotate(stored, F.col(number), measure(places).for_join()).drop(number)
 
 
 def assemble_sequences(
@@ -119,7 +112,9 @@ def assemble_sequences(
     window, unless its length is a power of two.
     """
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    gathered = placed.groupBy("sequence_id").agg(
+    # Gathering before the shuffle would sort all ids once more and save nothing.
+    together = placed.repartition("sequence_id")
+    gathered = together.groupBy("sequence_id").agg(
         F.sum("length").alias("tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
     )
     tokens = F.col("tokens")
@@ -143,14 +138,26 @@ def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         yield from (batch[start:end].columns for start, end in pairwise(edges))
 
 
-def _seats(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
-    """For each length, which ranks go to which sequences. Its size depends on the window alone."""
-    seats, ranks, first_sequence = [], Counter(), 0
+def _histogram(pieces: DataFrame, window: int) -> np.ndarray:
+    histogram = np.zeros(window + 1, np.int64)
+    in_range = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
+    for length, count in pieces.groupBy(in_range).count().collect():
+        histogram[length] = count
+    if histogram[0]:
+        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
+    return histogram
+
+
+def _seats(patterns: list[Pattern]) -> pa.Table:
+    """For each length, which ranks go where, as parallel lists. The window bounds their size."""
+    seats, ranks, first_sequence = {}, Counter(), 0
     for lengths, count in patterns:
+        first_offset = 0
         for length, per_sequence in Counter(lengths).items():
-            end_rank = ranks[length] + count * per_sequence
-            seats.append((length, ranks[length], end_rank, first_sequence, per_sequence))
-            ranks[length] = end_rank
+            seat = (ranks[length], first_sequence, first_offset, per_sequence)
+            seats.setdefault(length, []).append(seat)
+            ranks[length] += count * per_sequence
+            first_offset += length * per_sequence
         first_sequence += count
-    columns = np.array(seats, np.int64).reshape(-1, len(_SEATS)).T
-    return spark.createDataFrame(pa.table(dict(zip(_SEATS, columns))))
+    rows = [dict(zip(_SEATS.names, (length, *zip(*own)))) for length, own in seats.items()]
+    return pa.Table.from_pylist(rows, _SEATS)

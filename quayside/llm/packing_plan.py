@@ -3,8 +3,9 @@
 All combinations of up to three lengths that fill the window are listed, and non-negative least
 squares finds how often to repeat each so that together they give the histogram (Krell, Kosec, Perez
 and Fitzgibbon, "Efficient sequence packing without cross-contamination", 2021). The counts are
-rounded, and what they leave over is packed greedily. The work depends on the size of the window
-alone, not on the corpus.
+rounded, and what they leave over is packed greedily. Only the solver sees lengths in coarser units:
+patterns hold exact lengths, so short pieces pack as tightly as long ones. The work depends on the
+size of the window alone, not on the corpus.
 """
 
 from collections import Counter
@@ -12,22 +13,30 @@ from collections import Counter
 import numpy as np
 
 DEPTH = 3
+MAX_UNITS = 512
 
 # The lengths in one sequence, and the number of sequences that are made so.
 Pattern = tuple[tuple[int, ...], int]
 
 
-def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
+def plan_patterns(histogram: np.ndarray, max_units: int = MAX_UNITS) -> list[Pattern]:
     """Patterns that hold exactly ``histogram[n]`` pieces of each length up to the window."""
     window = len(histogram) - 1
-    combinations = exact_fills(window)
+    units = min(window, max_units)
+    # Lengths above tops[n - 1] and up to tops[n] count as n units.
+    tops = np.arange(units + 1) * window // units
+    coarse = np.diff(np.cumsum(histogram)[tops], prepend=0)
+    combinations = exact_fills(units)
     # Pieces that fill a window alone need no solving, and would only dwarf the other counts.
-    repeats = solve_repeats(combinations, np.append(histogram[:-1], 0))
+    repeats = solve_repeats(combinations, np.append(coarse[:-1], 0))
     left, patterns = histogram.copy(), []
     for choice in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats >= 0.5)]:
-        lengths = tuple(length for length in combinations[choice].tolist() if length)
-        if count := min(int(repeats[choice] + 0.5), _times_available(lengths, left)):
+        options = [range(tops[n], tops[n - 1], -1) for n in combinations[choice] if n]
+        wanted = int(repeats[choice] + 0.5)
+        while wanted and (lengths := _first_in_stock(options, left)):
+            count = min(wanted, _times_available(lengths, left))
             patterns.append(_take(lengths, count, left))
+            wanted -= count
     while left.any():
         lengths = _greedy_fill(left, window)
         patterns.append(_take(lengths, _times_available(lengths, left), left))
@@ -80,6 +89,14 @@ def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray
     return repeats
 
 
+def _first_in_stock(options: list[range], left: np.ndarray) -> tuple[int, ...]:
+    """For each place, the first of its lengths that is still to be had; nothing if one has none."""
+    lengths = []
+    for choices in options:
+        lengths.append(next((n for n in choices if left[n] > lengths.count(n)), 0))
+    return tuple(lengths) if all(lengths) else ()
+
+
 def _times_available(lengths: tuple[int, ...], left: np.ndarray) -> int:
     return min(int(left[length]) // times for length, times in Counter(lengths).items())
 
@@ -91,9 +108,11 @@ def _take(lengths: tuple[int, ...], count: int, left: np.ndarray) -> Pattern:
 
 def _greedy_fill(left: np.ndarray, window: int) -> tuple[int, ...]:
     """Again and again the longest piece that still fits."""
-    stock, lengths, room = left.copy(), [], window
-    while len(fitting := np.flatnonzero(stock[: room + 1])):
-        lengths.append(int(fitting[-1]))
-        stock[lengths[-1]] -= 1
-        room -= lengths[-1]
+    lengths, room, limit = [], window, window
+    while len(fitting := np.flatnonzero(left[: limit + 1])):
+        length = int(fitting[-1])
+        times = min(int(left[length]), room // length)
+        lengths += [length] * times
+        room -= length * times
+        limit = min(room, length - 1)
     return tuple(lengths)

@@ -73,16 +73,26 @@ def test_solving_beats_greed():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 10**10]), min_size=1, max_size=24))
-def test_patterns_hold_every_piece_once(counts):
+@given(
+    st.lists(st.sampled_from([0, 0, 1, 2, 7, 10**10]), min_size=1, max_size=24), st.integers(1, 24)
+)
+def test_patterns_hold_every_piece_once(counts, max_units):
     placed = Counter()
-    for lengths, count in plan_patterns(np.array([0, *counts])):
+    for lengths, count in plan_patterns(np.array([0, *counts]), max_units):
         assert count > 0 and sum(lengths) <= len(counts)
         for length in lengths:
             placed[length] += count
     assert placed == Counter(dict(enumerate(counts, start=1)))
 
 
+@pytest.mark.parametrize("longest", [1, 12, 150])
+def test_short_pieces_leave_hardly_any_padding(longest):
+    histogram = np.zeros(4097, np.int64)
+    histogram[1 : longest + 1] = 10**7
+    sequences = sum(count for _, count in plan_patterns(histogram))
+    assert histogram @ np.arange(4097) / (4096 * sequences) > 0.999
+
+
 def test_the_sample_documents(spark, sample_dir, plain_ids):
     ids = {n: plain_ids(text) for n, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
     pieces = rows_of(queries.sequence_packing(spark, sample_dir))
@@ -99,10 +109,11 @@ def test_the_sample_documents(spark, sample_dir, plain_ids):
     assert filled.total() / (4096 * len(filled)) > 0.99
 
 
-def test_odd_rows_come_back_from_their_sequences(spark, as_if_large, plain_ids):
+@pytest.mark.parametrize("max_units", [32, 7])
+def test_odd_rows_come_back_from_their_sequences(spark, as_if_large, plain_ids, max_units):
     rows = [(1, None), (2, ""), (None, "a b"), (3, "a " * 31), (3, "a " * 31), (4, prose(1, 5_000))]
     rows += [(n, prose(n, n % 9)) for n in range(5, 60)]
-    chosen = PackingSettings(window=32)
+    chosen = PackingSettings(window=32, max_units=max_units)
     pieces = cut_pieces(documents(spark, rows, "ids", "length"), queries.word_vocabulary(), chosen)
     sequences = rows_of(assemble_sequences(place_pieces(pieces, chosen), chosen, padding_id=9))
     found = []
