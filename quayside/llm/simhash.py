@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from quayside.llm.frames import document_key, each_row, id_of, spare_name, utf8
 from quayside.operators.components import with_component_figures, with_components
 from quayside.operators.joins import attach
-from quayside.storage.checkpoints import checkpoint
+from quayside.storage.checkpoints import checkpoint, measure
 
 BITS = 64
 HASH_SEED = 42
@@ -92,13 +92,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``: one with the smallest id.
 
-    Between texts that share that id, a hash decides. The row keeps all its columns.
+    Between texts that share that id, a hash decides. The row keeps all its columns. Texts are
+    shuffled only if the keys of those that go are too many to broadcast.
     """
-    key = spare_name(documents, "_key")
+    key, leads = spare_name(documents, "_key"), F.col("leads")
     grouped = _with_leaders(documents, settings, id_column, text_column)
-    leaders = grouped.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
+    tally = grouped.groupBy(F.col("key").alias(key), F.expr("key = leader AS leads")).count()
+    surplus = measure(tally.where("NOT leads OR count > 1"), repeated_leaders=F.count_if(leads))
     keyed = documents.withColumn(key, document_key(id_column, text_column))
-    return keyed.dropDuplicates([key]).join(leaders.distinct(), key, "left_semi").drop(key)
+    kept = keyed.join(surplus.for_join(key), key, "left_anti")
+    if surplus.figures["repeated_leaders"]:
+        repeated = keyed.join(surplus.part_for_join(leads, key), key, "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def close_pairs(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:

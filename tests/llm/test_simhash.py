@@ -1,6 +1,7 @@
 """SimHash grouping against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -14,7 +15,7 @@ from quayside.llm.simhash import (
     near_duplicate_groups,
 )
 from tests.building import frame
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import documents, linked_groups, prose, sample_rows
 
 LONG = prose(1, 40_000)
@@ -64,13 +65,23 @@ def test_odd_rows(spark, as_if_large):
     assert sorted(unsigned, key=repr) == sorted(plain_groups(ODD_ROWS), key=repr)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("large", [False, True])
+def test_exactly_one_row_of_each_group_stays(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     given = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert_same_rows(kept.select("doc_id", "text"), [ODD_ROWS[n] for n in (1, 2, 5, 8, 9, 11)])
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    given = frame(spark, [(n, prose(n % 8, 40)) for n in range(10)], "doc_id long, text string")
+    kept = drop_near_duplicates(given)
+    assert not re.search(r"\bExchange", plan_of(kept))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(8)])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
