@@ -7,8 +7,9 @@ document beyond the largest partition is sketched in segments. One equal minimum
 so an item is found just as surely when it is spread over several segments. Candidates are verified
 on the shingles' actual words.
 
-The benchmark is indexed in blocks of bounded size, and the corpus is scanned once for each block
-without being shuffled.
+The benchmark is indexed in blocks of bounded size. With one block, each document is judged as it is
+read, and nothing is shuffled or joined. With more, the corpus is scanned once for each, and what
+was found is joined back to it.
 """
 
 import math
@@ -17,7 +18,8 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.characters import SPACE, word_points
@@ -29,6 +31,7 @@ SEGMENTS_AT_ONCE = 16
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _FILTER_BITS = 22
+_LEAKS_TYPE = "array<struct<item_id: long, containment: double>>"
 
 
 @dataclass(frozen=True)
@@ -135,34 +138,39 @@ def find_leaks(
     settings: ContainmentSettings = ContainmentSettings(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    leaks_column: str = "leaks",
 ) -> DataFrame:
-    """The ``containment`` of each ``item_id`` in each document ``key`` that it has leaked into.
+    """Add the list, in no order, of each document's leaks: an ``item_id`` and its ``containment``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared
     without regard to case. A null or wordless text, on either side, matches nothing, and an item
-    shorter than a shingle only a document of the same words. Repeated documents repeat their rows.
-    Texts of any length are searched whole. If either table is empty, so is the result.
+    shorter than a shingle only a document of the same words. Repeated documents stay, and repeated
+    items count once. Texts of any length are searched whole. An empty table stays empty, and an
+    empty benchmark gives empty lists. A column that is named like ``leaks_column`` is replaced.
     """
-    spark = documents.sparkSession
-    key = document_key(id_column, text_column).alias("key")
+    spark, key = documents.sparkSession, document_key(id_column, text_column)
     items = measure(_sketched_items(benchmark, settings), blocks=F.collect_set("block"))
+    blocks, nothing = sorted(items.figures["blocks"]), F.array().cast(_LEAKS_TYPE)
 
-    def search(block: int) -> DataFrame:
+    def indexed(block: int) -> Broadcast:
         own = items.rows.where(F.col("block") == block).toArrow()
-        index = spark.sparkContext.broadcast(ItemIndex(own, settings))
-        leaks = each_row(
-            spark,
-            lambda text: index.value.leaks(text),
-            "array<struct<item_id: long, containment: double>>",
-        )
-        found = checkpoint(documents.select(key, F.inline(leaks(utf8(text_column)))))
+        return spark.sparkContext.broadcast(ItemIndex(own, settings))
+
+    def leaks(index: Broadcast) -> Column:
+        search = each_row(spark, lambda text: index.value.leaks(text), _LEAKS_TYPE)
+        return F.array_distinct(search(utf8(text_column)))
+
+    def scan(index: Broadcast) -> DataFrame:
+        found = checkpoint(documents.select(key, F.explode(leaks(index))).toDF("key", "leak"))
         index.unpersist()
         return found
 
-    nothing = documents.limit(0).select(
-        key, F.lit(None).cast("long").alias("item_id"), F.lit(0.0).alias("containment")
-    )
-    return reduce(DataFrame.union, map(search, sorted(items.figures["blocks"])), nothing)
+    if len(blocks) <= 1:
+        return documents.withColumn(leaks_column, leaks(indexed(*blocks)) if blocks else nothing)
+    found = reduce(DataFrame.union, (scan(indexed(block)) for block in blocks))
+    gathered = measure(found.groupBy("key").agg(F.collect_set("leak").alias(leaks_column)))
+    joined = annotate(documents, key, gathered.for_join())
+    return joined.withColumn(leaks_column, F.coalesce(leaks_column, nothing))
 
 
 def flag_contaminated(
@@ -178,20 +186,17 @@ def flag_contaminated(
     ``item_id`` and containment 0. Every row stays, whatever is null or repeated, and so do all
     columns but those with the new names. ``find_leaks`` says what counts as a leak.
     """
-    leaks = find_leaks(documents, benchmark, settings, id_column, text_column)
-    summary = leaks.groupBy("key").agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.min(F.struct(-F.col("containment"), "item_id"))["item_id"].alias("item_id"),
-        F.max("containment").alias("containment"),
-    )
-    key = document_key(id_column, text_column)
-    return annotate(documents, key, measure(summary).for_join()).withColumns(
-        {
-            "contaminated": F.col("n_items").isNotNull(),
-            "n_items": F.zeroifnull("n_items"),
-            "containment": F.zeroifnull("containment"),
-        }
-    )
+    name = spare_name(documents, "_leaks")
+    leaks = F.col(name)
+    ranked = F.transform(leaks, lambda leak: F.struct(-leak["containment"], leak.alias("leak")))
+    summary = {
+        "n_items": F.size(F.array_distinct(leaks["item_id"])).cast("long"),
+        "item_id": F.array_min(ranked)["leak"]["item_id"],
+        "containment": F.zeroifnull(F.array_max(leaks["containment"])),
+        "contaminated": F.size(leaks) > 0,
+    }
+    found = find_leaks(documents, benchmark, settings, id_column, text_column, name)
+    return found.withColumns(summary).drop(name)
 
 
 def drop_contaminated(
@@ -202,10 +207,9 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing."""
-    key = spare_name(documents, "_key")
-    leaks = find_leaks(documents, benchmark, settings, id_column, text_column)
-    leaky = measure(leaks.select(F.col("key").alias(key)).distinct()).for_join()
-    return documents.join(leaky, document_key(id_column, text_column) == F.col(key), "left_anti")
+    name = spare_name(documents, "_leaks")
+    found = find_leaks(documents, benchmark, settings, id_column, text_column, name)
+    return found.where(F.size(name) == 0).drop(name)
 
 
 def _sketched_items(benchmark: DataFrame, settings: ContainmentSettings) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from quayside.llm import queries
 from quayside.llm.decontamination import ContainmentSettings, drop_contaminated, flag_contaminated
 from tests.building import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.texts import documents, prose, sample_rows
 
 REPORT = ["doc_id", "contaminated", "n_items", "item_id", "containment"]
@@ -57,7 +57,8 @@ def test_items_of_any_size_near_the_threshold_in_documents_of_any_size(spark, bl
     assert_same_rows(flagged.select(*REPORT), brute_force(rows, items))
 
 
-def test_odd_rows(spark, as_if_large):
+@pytest.mark.parametrize("block_bytes", [10**7, 1_000])
+def test_odd_rows(spark, as_if_large, block_bytes):
     question, other = prose(1, 20), prose(2, 12)
     items = [
         (2, question), (2, question), (1, question), (None, other), (3, None), (4, "?"), (5, "Yes")
@@ -66,12 +67,20 @@ def test_odd_rows(spark, as_if_large):
     rows = [(1, None), (2, ""), (3, "yes we can"), (4, "yes."), (5, shouted), (5, "clean")]
     rows += [(None, f"{prose(3, 50_000)} {other}")] * 2
     given, expected = documents(spark, rows, *REPORT[1:]), list(brute_force(rows, items))
-    assert_same_rows(flag_contaminated(given, benchmark(spark, items)).select(*REPORT), expected)
-    kept = drop_contaminated(given, benchmark(spark, items))
+    arguments = given, benchmark(spark, items), ContainmentSettings(block_bytes=block_bytes)
+    assert_same_rows(flag_contaminated(*arguments).select(*REPORT), expected)
+    kept = drop_contaminated(*arguments)
     assert kept.columns == given.columns
     assert_same_rows(kept.select("doc_id", "text"), [*rows[:3], (5, "clean")])
 
 
+@pytest.mark.parametrize("operator", [flag_contaminated, drop_contaminated])
+def test_one_block_is_searched_in_one_pass_without_a_join(spark, operator):
+    given = frame(spark, [(1, prose(1, 30))], "doc_id long, text string")
+    plan = plan_of(operator(given, benchmark(spark, [(1, prose(1, 10))])))
+    assert "Exchange" not in plan and len(set(re.findall(r"pythonUDF\d+#\d+", plan))) == 1
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
