@@ -127,7 +127,8 @@ def test_charsets_are_read_as_a_browser_reads_them(text, written_in, content_typ
 
 
 def test_elements_that_only_begin_like_script_or_style_keep_their_text():
-    assert read_page("<style-guide>One</style-guide> <script-box>two</script-box>").text == "One two"
+    page = read_page("<style-guide>One</style-guide> <script-box>two</script-box>")
+    assert page.text == "One two"
 
 
 def test_odd_records(spark):
