@@ -1,10 +1,11 @@
 """Questions asked of the order table after a load."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from quayside.feed import ORDERS, STAMPS, Feed
 from quayside.operators.joins import among, attach
@@ -107,20 +108,25 @@ def surplus_copies(table: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: null rows and distinct values, and for text the empty rows and longest value."""
-    profiles = []
-    for field in table.schema:
-        value = F.col(field.name)
-        is_text = field.dataType == StringType()
-        empty_rows = F.count_if(value == "") if is_text else F.lit(None)
-        max_length = F.max(F.length(value)) if is_text else F.lit(None)
-        profiles.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.count_if(value.isNull()).alias("null_rows"),
-                F.count_distinct(value).alias("distinct_values"),
-                empty_rows.cast("bigint").alias("empty_rows"),
-                max_length.cast("int").alias("max_length"),
-            )
-        )
-    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    """Per column: null rows and distinct values, and for text the empty rows and longest value.
+
+    Each column is read and tallied by itself. Several distinct counts in one aggregation would copy
+    every row, at its full width, once for each.
+    """
+    return reduce(DataFrame.union, (_profile(table, field) for field in table.schema))
+
+
+def _profile(table: DataFrame, field: StructField) -> DataFrame:
+    value, is_text = F.col("value"), field.dataType == StringType()
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    tally = table.groupBy(F.col(field.name).alias("value")).count()
+    return tally.agg(
+        F.lit(field.name).alias("column_name"),
+        rows_where(value.isNull()).alias("null_rows"),
+        F.count(value).alias("distinct_values"),
+        (rows_where(value == "") if is_text else F.lit(None)).cast("bigint").alias("empty_rows"),
+        (F.max(F.length(value)) if is_text else F.lit(None)).cast("int").alias("max_length"),
+    )
