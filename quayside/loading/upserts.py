@@ -1,10 +1,12 @@
 """Upserts into stored tables that rewrite only the folders in which a key is matched.
 
 The batch's keys say which buckets to look in, and only the key column of those is read. All other
-folders stay as they are, so a batch of new keys costs no more than an append.
+folders stay as they are, so a batch of new keys costs no more than an append. Within the
+rewritten folders, the rows that the batch cannot match are copied without a shuffle.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from quayside.feed import Feed
 from quayside.functions.text import or_unknown
 from quayside.operators.backlog import Backlog
+from quayside.operators.joins import attach, sift
 from quayside.operators.merge import (
     Condition,
     always,
@@ -40,6 +43,30 @@ def folders_holding(draft: Draft, table: str, batch: Rows, key: Sequence[str]) -
     return sorted(row[FOLDER_COLUMN] for row in hits.select(FOLDER_COLUMN).distinct().collect())
 
 
+class Reach(NamedTuple):
+    """The ``folders`` that hold keys of a batch: the ``rows`` that it may match, and the rest."""
+
+    folders: list[str]
+    rows: Measured
+    kept: DataFrame
+
+
+def reach_of(draft: Draft, table: str, batch: Rows, key: Sequence[str]) -> Reach:
+    """What a batch, which has one row per key, can change in a table."""
+    near = draft.folders_near(table, plain(batch).select(*key))
+    return reach_within(draft.read_with_folder(table, near), batch, key)
+
+
+def reach_within(stored: DataFrame, batch: Rows, key: Sequence[str]) -> Reach:
+    """``reach_of`` for rows that were read with their folder. Nothing but keys is shuffled."""
+    places = attach(stored.select(*key, FOLDER_COLUMN), join_side(batch, *key), key, "left_semi")
+    hits = measure(places, folders=F.collect_set(FOLDER_COLUMN))
+    folders = sorted(hits.figures["folders"])
+    held = stored.where(F.col(FOLDER_COLUMN).isin(folders)).drop(FOLDER_COLUMN)
+    rows, kept = sift(held, hits, key)
+    return Reach(folders, measure(rows), kept)
+
+
 def upsert_batch(
     draft: Draft, table: str, batch: Rows, key: Sequence[str], when: Condition = always
 ) -> None:

@@ -17,7 +17,11 @@ KEYS_PER_BLOCK = 32
 def build_filter(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The blocks in use, each with the filter's total number of ``blocks``."""
     keys = table.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0]
-    blocks = keys // KEYS_PER_BLOCK + 1
+    return filter_of_size(table, key, keys // KEYS_PER_BLOCK + 1)
+
+
+def filter_of_size(table: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
+    """``build_filter`` with a given number of blocks. With too few, more unknown keys pass."""
     return (
         table.groupBy(_block(key, F.lit(blocks)).alias("block"))
         .agg(*(F.bit_or(_bit(key, word)).alias(word) for word in WORDS))
@@ -28,11 +32,19 @@ def build_filter(table: DataFrame, key: Sequence[str]) -> DataFrame:
 def screen_keys(rows: DataFrame, key_filter: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of ``rows``, with ``maybe_known``. False means surely not in the table."""
     blocks = key_filter.agg(F.max("blocks")).scalar()
+    return screen_rows(rows.select(*key).distinct(), key_filter, key, blocks, "maybe_known")
+
+
+def screen_rows(
+    rows: DataFrame, key_filter: DataFrame, key: Sequence[str], blocks: Column, name: str
+) -> DataFrame:
+    """Add ``name``: whether the row's key passes a filter of so many ``blocks``."""
+    words = key_filter.select(*(F.col(column).alias(f"_{column}") for column in ["block", *WORDS]))
     all_set = F.lit(True)
     for word in WORDS:
-        all_set &= F.zeroifnull(word).bitwiseAND(_bit(key, word)) != 0
-    keys = rows.select(*key).distinct().withColumn("block", _block(key, blocks))
-    return keys.join(key_filter, "block", "left").select(*key, all_set.alias("maybe_known"))
+        all_set &= F.zeroifnull(f"_{word}").bitwiseAND(_bit(key, word)) != 0
+    probed = rows.withColumn("_block", _block(key, blocks)).join(words, "_block", "left")
+    return probed.withColumn(name, all_set).drop(*words.columns)
 
 
 def _block(key: Sequence[str], blocks: Column) -> Column:

@@ -12,7 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.storage.checkpoints import Rows, join_side, known_small
+from quayside.operators.bloom import KEYS_PER_BLOCK, filter_of_size, screen_rows
+from quayside.storage.checkpoints import Measured, Rows, join_side, known_small
+
+# Bounds the Bloom filter that ``sift`` broadcasts to 16 MB of bits.
+MAX_FILTER_BLOCKS = 2**18
+# Two values of one of these types are equal only if their hashes are.
+HASHED_TYPES = {"string", "binary", "int", "bigint", "date", "timestamp"}
 
 
 def attach(
@@ -43,6 +49,23 @@ def among(aggregated: DataFrame, others: Rows, key: Sequence[str]) -> DataFrame:
     return aggregated.join(_keys(others, key), list(key), "left_semi")
 
 
+def sift(rows: DataFrame, others: Measured, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split the rows, without a shuffle, into those whose key may be in ``others`` and the rest.
+
+    Only the first part needs an exact join. Keys that are too many to be broadcast are sent as a
+    Bloom filter of bounded size; the fuller that is, the more rows join the first part needlessly.
+    """
+    if known_small(others, *key):
+        return having(rows, others, key), lacking(rows, others, key)
+    own, theirs = ([dict(side.dtypes)[name] for name in key] for side in (rows, others.rows))
+    if own != theirs or not HASHED_TYPES.issuperset(own):
+        return rows, rows.where("false")
+    blocks = min(others.count // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+    key_filter = F.broadcast(filter_of_size(others.rows, key, blocks))
+    screened = screen_rows(rows, key_filter, key, F.lit(blocks), "_passes")
+    return screened.where("_passes").drop("_passes"), screened.where("NOT _passes").drop("_passes")
+
+
 def _keys(rows: Rows, key: Sequence[str]) -> DataFrame:
     keys = join_side(rows, *key)
     # Repeats do no harm in a broadcast, so small keys need no shuffle at all.

@@ -2,6 +2,9 @@
 
 Spark cannot ``MERGE INTO`` Parquet, so the merged table is the union of three joins. Unlike a
 full outer join, each of them can broadcast a small batch and split a hot key.
+
+``target`` may be just the measured part of a table that holds all of the batch's keys. It then
+sifts the batch, so that rows with new keys are not shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import attach, having
-from quayside.storage.checkpoints import Rows, join_side, known_small, plain
+from quayside.operators.joins import attach, having, sift
+from quayside.storage.checkpoints import Measured, Rows, join_side, known_small, plain
 
 # Given a stored row and the batch row of its key, both as structs: is the stored one replaced?
 Condition = Callable[[Column, Column], Column]
@@ -48,8 +51,11 @@ def latest_per_key(
     )
 
 
-def matched(target: DataFrame, batch: Rows, key: Sequence[str]) -> DataFrame:
+def matched(target: Rows, batch: Rows, key: Sequence[str]) -> DataFrame:
     """Each stored row that the batch has a key for, as ``old``, with that batch row as ``new``."""
+    if isinstance(target, Measured) and not known_small(batch, *target.rows.columns):
+        batch, _ = sift(plain(batch), target, key)
+    target = plain(target)
     if known_small(batch, *key) and not known_small(batch, *target.columns):
         # The batch's rows have to be shuffled, but its keys can still spare most of the table.
         target = having(target, batch, key)
@@ -58,8 +64,13 @@ def matched(target: DataFrame, batch: Rows, key: Sequence[str]) -> DataFrame:
     return attach(target.select(*key, row.alias("old")), new, key).select("old", "new")
 
 
-def unmatched(target: DataFrame, batch: Rows, key: Sequence[str]) -> DataFrame:
+def unmatched(target: Rows, batch: Rows, key: Sequence[str]) -> DataFrame:
     """The batch rows whose key is new."""
+    if known_small(target, *key):
+        return plain(batch).join(join_side(target, *key), list(key), "left_anti")
+    if isinstance(target, Measured):
+        doubtful, new = sift(plain(batch), target, key)
+        return unmatched(target.rows, doubtful, key).unionByName(new)
     # If the batch is small, Spark narrows the table to its keys before anything is shuffled.
     known = target.select(*key).distinct().join(join_side(batch, *key), list(key), "left_semi")
     if known_small(batch, *key):
@@ -67,36 +78,37 @@ def unmatched(target: DataFrame, batch: Rows, key: Sequence[str]) -> DataFrame:
     return plain(batch).join(known, list(key), "left_anti")
 
 
-def retained(target: DataFrame, batch: Rows, key: Sequence[str]) -> DataFrame:
+def retained(target: Rows, batch: Rows, key: Sequence[str]) -> DataFrame:
     """The stored rows that the batch does not mention."""
-    return attach(target, join_side(batch, *key), key, "left_anti")
+    if isinstance(target, Measured) and not known_small(batch, *key):
+        batch, _ = sift(plain(batch), target, key)
+    return attach(plain(target), join_side(batch, *key), key, "left_anti")
 
 
-def upsert(
-    target: DataFrame, batch: Rows, key: Sequence[str], when: Condition = always
-) -> DataFrame:
+def upsert(target: Rows, batch: Rows, key: Sequence[str], when: Condition = always) -> DataFrame:
     """The table after the merge. A key that is stored several times keeps its number of rows."""
     old, new = F.col("old"), F.col("new")
     survivor = F.when(when(old, new), new).otherwise(old).alias("row")
     return (
         retained(target, batch, key)
         .unionByName(matched(target, batch, key).select(survivor).select("row.*"))
-        .unionByName(unmatched(target, batch, key).select(*target.columns))
+        .unionByName(unmatched(target, batch, key).select(*plain(target).columns))
     )
 
 
 def row_changes(
-    target: DataFrame, batch: Rows, key: Sequence[str], when: Condition = always
+    target: Rows, batch: Rows, key: Sequence[str], when: Condition = always
 ) -> DataFrame:
     """The rows that the merge takes out, with ``weight`` -1, and puts in, with ``weight`` 1."""
     replaced = matched(target, batch, key).where(when(F.col("old"), F.col("new")))
     sides = replaced.select(F.posexplode(F.array("old", "new")).alias("is_new", "row"))
-    inserted = unmatched(target, batch, key).select(*target.columns, F.lit(1).alias("weight"))
+    inserted = unmatched(target, batch, key)
+    inserted = inserted.select(*plain(target).columns, F.lit(1).alias("weight"))
     return sides.select("row.*", (2 * F.col("is_new") - 1).alias("weight")).unionByName(inserted)
 
 
 def merge_counts(
-    target: DataFrame, batch: Rows, key: Sequence[str], when: Condition = always
+    target: Rows, batch: Rows, key: Sequence[str], when: Condition = always
 ) -> DataFrame:
     """One row: how many rows the merge inserts, updates, and matches but leaves unchanged."""
     replaced = when(F.col("old"), F.col("new")).alias("replaced")

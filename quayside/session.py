@@ -6,12 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # No result depends on these settings; they only make the jobs cheaper.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes to few folders, so it can keep them open instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    OPEN_FILES_SETTING: "8",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a long-running stream shed the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -43,6 +45,12 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**local, **(settings or {})})
 
 
+def recommend(spark: SparkSession, name: str) -> None:
+    """Give a session that was started elsewhere one of ``SETTINGS``, unless it has set it."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, SETTINGS[name])
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -21,6 +21,8 @@ if TYPE_CHECKING:
 
 # In a table without a key, the files of this many write tasks share a folder.
 TASKS_PER_FOLDER = 16
+# Files that average fewer rows are gathered into larger ones when their folders are rewritten.
+MIN_ROWS_PER_FILE = 25_000
 # Names the folders of a write. It is not a plain name, so no declared column can have it.
 SPLIT_COLUMN = "part-of-table"
 # A write counts once a version lists it, so it needs no marker file of its own.
@@ -150,16 +152,21 @@ class Draft:
         split_by: str | None = None,
         sort_by: Sequence[str] = (),
         new_rows: int = 0,
+        kept: DataFrame | None = None,
     ) -> None:
         """Put ``rows`` in the place of some folders, creating the table if need be.
 
         ``split_by`` names an extra column of ``rows`` whose values each get their own folder.
         ``new_rows`` estimates how much the table grows, so that it gets enough buckets at once.
+        ``kept`` are further rows, read straight from those folders. They lie in buckets already, so
+        they are written back without a shuffle.
         """
         self.create_for(table, rows.drop(split_by or SPLIT_COLUMN))
         if split_by is None:
             split_by = SPLIT_COLUMN
-            folders, rows = self._split(table, folders, rows, new_rows)
+            folders, rows = self._split(table, folders, rows, new_rows, kept)
+        elif kept is not None:
+            rows = rows.unionByName(kept)
         rows = rows.select(*(_conformed(table, field) for field in self._schema(table)), split_by)
         if sort_by:
             rows = rows.sortWithinPartitions(split_by, *sort_by)
@@ -212,9 +219,16 @@ class Draft:
             folder.remove()
 
     def _split(
-        self, table: str, replaced: Sequence[str], rows: DataFrame, new_rows: int
+        self,
+        table: str,
+        replaced: Sequence[str],
+        rows: DataFrame,
+        new_rows: int,
+        kept: DataFrame | None,
     ) -> tuple[Sequence[str], DataFrame]:
         """Add ``SPLIT_COLUMN``. Splintered buckets are folded into the write on the way."""
+        if kept is not None and (not self.key(table) or self._has_small_files(table, replaced)):
+            rows, kept = rows.unionByName(kept), None
         if not self.key(table):
             task_group = F.expr(f"spark_partition_id() div {TASKS_PER_FOLDER}")
             return replaced, rows.withColumn(SPLIT_COLUMN, task_group)
@@ -226,7 +240,15 @@ class Draft:
         count = buckets.bucket_count(self._base.row_counts.get(table, 0) + new_rows)
         label = buckets.bucket_label(self.key(table), count)
         # Rebalancing gives a small bucket one file and spreads a large one over many tasks.
-        return replaced, rows.withColumn(SPLIT_COLUMN, label).hint("rebalance", F.col(SPLIT_COLUMN))
+        rows = rows.withColumn(SPLIT_COLUMN, label).hint("rebalance", F.col(SPLIT_COLUMN))
+        if kept is not None:
+            rows = rows.union(kept.select(*map(_typed, schema)).withColumn(SPLIT_COLUMN, label))
+        return replaced, rows
+
+    def _has_small_files(self, table: str, folders: Sequence[str]) -> bool:
+        files = self._dataset.count_files(table, folders)
+        enough = files * MIN_ROWS_PER_FILE
+        return self.row_count(table) < enough or self._count(table, folders) < enough
 
     def _count(self, table: str, folders: Sequence[str]) -> int:
         if not folders:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.feed import ORDERS, Feed
-from quayside.loading.upserts import folders_holding, upsert_latest
+from quayside.loading.upserts import reach_of, upsert_latest
 from quayside.operators.audit import file_summary
 from quayside.operators.joins import having, lacking
 from quayside.operators.merge import ranks_higher, row_changes, upsert
@@ -68,19 +68,23 @@ class FileSummaryService:
         latest = measure(fold_loads(rows))
 
         def merge(draft: Draft) -> None:
-            folders = folders_holding(draft, self.table, latest, key)
-            target = draft.read(self.table, folders)
+            folders, target, kept = reach_of(draft, self.table, latest, key)
             changes = weighted_totals(row_changes(target, latest, key, is_newer), FILE_DAY)
-            self._write(draft, folders, upsert(target, latest, key, is_newer), changes)
+            self._write(draft, folders, upsert(target, latest, key, is_newer), changes, kept)
 
         self.dataset.update(merge, batch)
 
     def _write(
-        self, draft: Draft, folders: list[str], orders: DataFrame, changes: DataFrame
+        self,
+        draft: Draft,
+        folders: list[str],
+        orders: DataFrame,
+        changes: DataFrame,
+        kept: DataFrame | None = None,
     ) -> None:
         in_parallel(
             self.dataset.spark,
-            lambda: draft.rewrite(self.table, folders, orders),
+            lambda: draft.rewrite(self.table, folders, orders, kept=kept),
             lambda: self._adjust_summary(draft, measure(changes)),
         )
 
