@@ -5,7 +5,7 @@
 as a table of ``upload_id``, ``line_no`` and ``line_text``, or as real files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -20,11 +20,12 @@ from quayside.operators.backlog import Backlog
 from quayside.operators.merge import latest_per_key, unmatched, upsert
 from quayside.session import in_parallel
 from quayside.sources.csv_lines import is_valid
-from quayside.storage.catalog import FOLDER_COLUMN
+from quayside.storage.catalog import FOLDER_COLUMN, checked_name
 from quayside.storage.checkpoints import measure
 from quayside.storage.dataset import Dataset
 from quayside.storage.drafts import Draft
 from quayside.storage.staging import StagingTable
+from quayside.storage.turns import turn_in
 from quayside.storage.versions import StreamBatch
 
 
@@ -34,8 +35,8 @@ class Loader:
     Every arrival gets a row in ``<table>_log``, published in the same step as the table. With
     ``keep_dead_letters``, failed upserts are also explained in ``<table>_dead_letters``.
 
-    Any number of loaders may work on a table at once, in any process. Each stages its own files,
-    and one that finds the table changed under it merges them again.
+    Any number of loaders may work on a table at once, in any process. They stage their own files
+    side by side and take turns to merge. One that still finds the table changed merges again.
     """
 
     def __init__(
@@ -75,17 +76,17 @@ class Loader:
         number at the moment of the merge. Simultaneous runs then never share a number.
         """
         with self.staged(arrivals, text, batch and batch.stream) as files:
-            self.dataset.update(partial(self.merge, files, text, renumber=renumber), batch)
+            self._update(partial(self.merge, files, text, renumber=renumber), batch)
 
     def append(self, arrivals: DataFrame, text: Text) -> None:
         """Add every row of each valid file, without matching keys."""
         with self.staged(arrivals, text) as files:
-            self.dataset.update(partial(self._append, files))
+            self._update(partial(self._append, files))
 
     def upsert_valid_lines(self, arrivals: DataFrame, text: Text) -> None:
         """Reject no file: upsert each key's last valid line and quarantine the invalid ones."""
         with self.staged(arrivals, text) as files:
-            self.dataset.update(partial(self._upsert_valid_lines, files))
+            self._update(partial(self._upsert_valid_lines, files))
 
     @contextmanager
     def staged(
@@ -107,9 +108,14 @@ class Loader:
         side_tables = {}
         if self.keep_dead_letters:
             side_tables[self.dead_letter_table] = dead_letters(files, backlog, text)
-        merged = backlog.merged_table(source=files.lines)
+        merged, kept = backlog.merged_parts()
         shift = draft.counter(self.log_table) if renumber else 0
-        self._write(draft, files, backlog.touched_parts, merged, outcomes, side_tables, shift)
+        self._write(draft, files, backlog.touched_parts, merged, outcomes, side_tables, kept, shift)
+
+    def _update(self, change: Callable[[Draft], None], batch: StreamBatch | None = None) -> None:
+        queue = self.dataset.folder / f"turns/{checked_name(self.table)}"
+        with turn_in(queue, self.dataset.patience):
+            self.dataset.update(change, batch)
 
     def _append(self, files: StagedFiles, draft: Draft) -> None:
         draft.create(self.table, self.feed.table_schema, self.feed.key)
@@ -146,10 +152,12 @@ class Loader:
         rows: DataFrame,
         outcomes: DataFrame,
         side_tables: dict[str, DataFrame],
+        kept: DataFrame | None = None,
         shift: int = 0,
     ) -> None:
-        """Replace some folders by ``rows``, and add to the log and other tables about arrivals."""
+        """Replace some folders by ``rows`` and ``kept``, and add to the log and side tables."""
         figures, rows = files.verdicts.figures, self._as_stored(rows)
+        kept, growth = None if kept is None else self._as_stored(kept), figures["data_lines"]
         last_seq = max(draft.counter(self.log_table), figures["last_seq"] + shift)
         draft.set_counter(self.log_table, last_seq)
 
@@ -158,7 +166,7 @@ class Loader:
 
         in_parallel(
             self.dataset.spark,
-            lambda: draft.rewrite(self.table, folders, rows, new_rows=figures["data_lines"]),
+            lambda: draft.rewrite(self.table, folders, rows, new_rows=growth, kept=kept),
             lambda: record(self.log_table, log_entries(outcomes, draft.row_count(self.table))),
             *(partial(record, *side_table) for side_table in side_tables.items()),
         )

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import sum_where
-from quayside.operators.joins import attach, having, lacking
+from quayside.operators.joins import attach, lacking, sift
 from quayside.operators.merge import retained
 from quayside.operators.rejections import rejected_turns
 from quayside.operators.running import running, total
-from quayside.storage.checkpoints import Rows, join_side, measure
+from quayside.storage.checkpoints import Rows, join_side, known_small, measure
 
 # The turn of the rows that were stored before any load.
 STORED = -(2**63)
@@ -45,11 +45,10 @@ class Backlog:
         most_copies = F.zeroifnull(F.max("copies"))
         sent = measure(loads.groupBy(*key, F.col(turn).alias("turn")).agg(copies), most=most_copies)
         place = (F.col(part) if part else F.lit("")).alias("_part")
-        # Counting first shrinks a hot key. If the loads are small, Spark filters first instead.
+        # A key is in ``sent`` at most once per load, and the join splits one that is hot in store.
+        hits = attach(target.select(*key, place), sent.for_join(*key), key, "left_semi")
         stored = measure(
-            having(target.groupBy(*key, place).agg(copies), sent, key),
-            most=most_copies,
-            parts=F.collect_set("_part"),
+            hits.groupBy(*key, "_part").agg(copies), most=most_copies, parts=F.collect_set("_part")
         )
         self.touched_parts: list[str] = sorted(stored.figures["parts"])
         if part:
@@ -72,23 +71,30 @@ class Backlog:
         """The rows of the loads that merge."""
         return attach(self.loads, self.rejected_loads(), [self.turn], "left_anti")
 
-    def merged_table(self, source: DataFrame | None = None) -> DataFrame:
-        """The table after every load has had its turn.
+    def merged_table(self) -> DataFrame:
+        """The table after every load has had its turn."""
+        return DataFrame.unionByName(*self.merged_parts())
 
-        The winning rows are picked by key and turn. So they can be taken from a ``source`` that
-        also has rows of other turns, if that is cheaper to read than the loads.
+    def merged_parts(self) -> tuple[DataFrame, DataFrame]:
+        """``merged_table`` in two parts, of which the second is stored rows that never moved.
+
+        Most keys have one holder, the table or a single load. Their rows need no join.
         """
-        first, last = F.col("first_turn"), F.col("last_turn")
-        winners = self._lives.for_join().select(
-            *self.key,
-            last.alias(self.turn),
-            F.when(first == last, 1).otherwise(F.col("table_copies")).alias("_copies"),
-        )
-        rows = attach(self.loads if source is None else source, winners, [*self.key, self.turn])
-        overwritten = self._lives.part_for_join((first == STORED) & (last != STORED), *self.key)
-        return retained(self.target, overwritten, self.key).unionByName(
-            self._copied(rows).select(*self.target.columns)
+        last = F.col("last_turn")
+        changing_hands = self._lives.rows.where(F.col("first_turn") != last)
+        contested = measure(changing_hands.select(*self.key, last, "table_copies"))
+        claiming, unopposed = sift(self.accepted_rows(), contested, self.key)
+        winners = (
+            attach(claiming, contested.for_join(), self.key, "left")
+            .where(last.isNull() | (F.col(self.turn) == last))
+            .withColumn("_copies", F.coalesce("table_copies", F.lit(1)))
         )
+        columns = self.target.columns
+        rows = unopposed.select(*columns).union(self._copied(winners).select(*columns))
+        doubtful, kept = sift(self.target, contested, self.key)
+        if not known_small(contested, *self.key):
+            rows = rows.unionByName(retained(doubtful, contested, self.key))
+        return rows, kept
 
     def conflicts(self) -> DataFrame:
         """The turn and key of each repeat that made a load fail."""

@@ -30,7 +30,8 @@ def rejected_turns(holdings: DataFrame, key: Sequence[str]) -> DataFrame:
     ``holdings`` has one row per ``turn`` and key, with ``repeated`` set if the load holds the key
     more than once. The stored table takes part as an earliest load that repeats nothing.
     """
-    contested = having(holdings, holdings.where("repeated"), key)
+    repeated = measure(holdings.where("repeated").select(*key))
+    contested = having(holdings, repeated, key)
     claims = measure(contested.select("turn", *key, "repeated"))
     rejected = []
     while claims.count > MAX_CLAIMS_PER_TASK:

@@ -59,7 +59,7 @@ FROM outcomes"""
 
 
 def concurrent_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Share the arrivals among runs that race for one table, with no lock or queue between them.
+    """Share the arrivals among runs that race for one table and have only its folder in common.
 
     The table ends up as if the runs had come one after another, in the order in which they won.
     """

@@ -1,17 +1,22 @@
 """A merge shuffles the rows that it changes, and not the table that they go into."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from quayside.feed import ORDERS
+from quayside.loading.loader import Loader
 from quayside.operators import joins
+from quayside.session import in_parallel
 from quayside.sources.inputs import SCHEMAS
-from quayside.storage import checkpoints, drafts
+from quayside.storage import checkpoints, drafts, turns
 from quayside.storage.checkpoints import measure
+from quayside.storage.dataset import Dataset
 from quayside.streaming.orders import FileSummaryService
-from tests.building import frame, settings
+from tests.building import frame, order_line, settings, uploads
 from tests.comparing import assert_same_rows, rows_of
 
 STORED_ROWS = 4000
@@ -90,3 +95,31 @@ def test_the_file_summary_follows_a_batch_cheaply(spark, dataset, wide_orders, t
     assert_merged(dataset.read("orders"))
     summary = dataset.read(service.summary_table).select("source_file", "row_count")
     assert_same_rows(summary, [("old", STORED_ROWS - 20), (None, 40)])
+
+
+def test_simultaneous_loads_merge_once_each(spark, dataset):
+    merges = []
+
+    class CountingLoader(Loader):
+        def merge(self, *arguments, **options):
+            merges.append(self)
+            super().merge(*arguments, **options)
+
+    def run(n):
+        own_handle = Dataset.open(spark, f"{dataset.name}_{n}", dataset.home.path)
+        files = uploads(spark, ("a.csv", [order_line(str(n))]), first_seq=n)
+        CountingLoader(own_handle, "orders").upsert(*files)
+
+    in_parallel(spark, *(partial(run, n) for n in range(3)))
+    assert len(merges) == 3
+    assert_same_rows(dataset.read("orders").select("order_id"), [("0",), ("1",), ("2",)])
+
+
+def test_a_ticket_lapses_only_if_its_writer_is_gone(dataset, monkeypatch):
+    monkeypatch.setattr(turns, "TICKET_SECONDS", 1)
+    queue, lapses = dataset.folder / "queue", int(time.time()) + 3
+    abandoned = (queue / f"0_{lapses}_killed").make()
+    with turns.turn_in(queue):
+        assert time.time() >= lapses
+        assert max(int(name.split("_")[1]) for name in queue.subfolders()) > lapses
+    assert queue.subfolders() == [abandoned.name]
