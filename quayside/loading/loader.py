@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from quayside.feed import ORDERS, Feed
 from quayside.loading.files import StagedFiles, Text, stage_files
 from quayside.loading.outcomes import dead_letters, log_entries, with_status
-from quayside.loading.upserts import folders_holding
+from quayside.loading.upserts import reach_within
+from quayside.operators.audit import repeated_keys
 from quayside.operators.backlog import Backlog
+from quayside.operators.joins import sift
 from quayside.operators.merge import latest_per_key, unmatched, upsert
 from quayside.session import in_parallel
 from quayside.sources.csv_lines import is_valid
@@ -128,10 +130,13 @@ class Loader:
         key, order = self._working.key, ["arrival_seq", "line_no"]
         valid = files.lines.where(is_valid()).select(*self._working.table_columns, *order)
         invalid = files.lines.select(*order, "source_file", "line_text", "faults")
-        batch = measure(latest_per_key(valid, key, order, first_seq=F.min("arrival_seq")))
-        keys = self._as_stored(batch.for_join(*key))
-        folders = folders_holding(draft, self.table, keys, self.feed.key)
-        target = self._as_working(draft.read(self.table, folders))
+        # Picking a last line sorts whole rows, which those of keys that come once are spared.
+        rivals, alone = sift(valid, measure(repeated_keys(valid, key)), key)
+        last = latest_per_key(rivals, key, order, first_seq=F.min("arrival_seq"))
+        batch = measure(last.unionByName(alone.withColumn("first_seq", F.col("arrival_seq"))))
+        near = draft.folders_near(self.table, self._as_stored(batch.rows.select(*key)))
+        stored = self._as_working(draft.read_with_folder(self.table, near))
+        folders, target, kept = reach_within(stored, batch, key)
         inserts = (
             unmatched(target, batch, key)
             .groupBy(F.col("first_seq").alias("arrival_seq"))
@@ -142,7 +147,7 @@ class Loader:
         )
         outcomes = with_status(tolerated).join(inserts, "arrival_seq", "left")
         side_tables = {self.quarantine_table: invalid.where(~is_valid())}
-        self._write(draft, files, folders, upsert(target, batch, key), outcomes, side_tables)
+        self._write(draft, files, folders, upsert(target, batch, key), outcomes, side_tables, kept)
 
     def _write(
         self,

@@ -123,3 +123,13 @@ def test_a_ticket_lapses_only_if_its_writer_is_gone(dataset, monkeypatch):
         assert time.time() >= lapses
         assert max(int(name.split("_")[1]) for name in queue.subfolders()) > lapses
     assert queue.subfolders() == [abandoned.name]
+
+
+def sent_lines():
+    return [order_line(str(n)) for n in SENT_IDS]
+
+
+def test_a_tolerant_load_is_cheap(spark, stocked):
+    with little_shuffled(spark):
+        Loader(stocked, "orders").upsert_valid_lines(*uploads(spark, ("a.csv", sent_lines())))
+    assert_merged(stocked.read("orders"))
