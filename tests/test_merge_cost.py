@@ -15,6 +15,7 @@ from quayside.sources.inputs import SCHEMAS
 from quayside.storage import checkpoints, drafts, turns
 from quayside.storage.checkpoints import measure
 from quayside.storage.dataset import Dataset
+from quayside.streaming.loading import start_loading
 from quayside.streaming.orders import FileSummaryService
 from tests.building import frame, order_line, settings, uploads
 from tests.comparing import assert_same_rows, rows_of
@@ -133,3 +134,14 @@ def test_a_tolerant_load_is_cheap(spark, stocked):
     with little_shuffled(spark):
         Loader(stocked, "orders").upsert_valid_lines(*uploads(spark, ("a.csv", sent_lines())))
     assert_merged(stocked.read("orders"))
+
+
+def load_as_stream(loader, arrivals, lines, folder):
+    start_loading(loader, as_stream(arrivals, "arrivals", folder), lambda: lines).awaitTermination()
+
+
+def test_a_batch_of_arrivals_is_cheap(spark, stocked, tmp_path):
+    files = uploads(spark, ("a.csv", sent_lines()))
+    with little_shuffled(spark):
+        load_as_stream(Loader(stocked, "orders"), *files, tmp_path)
+    assert_merged(stocked.read("orders"))
