@@ -43,8 +43,9 @@ def log_entries(outcomes: DataFrame, rows_before: int) -> DataFrame:
 
 def dead_letters(files: StagedFiles, backlog: Backlog, text: Text) -> DataFrame:
     """One row per failed arrival: how many lines are to blame, and the first of them as sent."""
+    conflicts = measure(backlog.conflicts()).for_join()
     clashes = (
-        attach(files.lines, backlog.conflicts(), ["arrival_seq", *backlog.key], "left_semi")
+        attach(files.lines, conflicts, ["arrival_seq", *backlog.key], "left_semi")
         .groupBy("arrival_seq")
         .agg(F.count("*").alias("clashing_lines"), F.min("line_no").alias("first_clash"))
     )

@@ -98,7 +98,9 @@ class Backlog:
 
     def conflicts(self) -> DataFrame:
         """The turn and key of each repeat that made a load fail."""
-        repeats = attach(self._holdings.where("repeated"), self._lives.for_join(), self.key)
+        repeated = measure(self._holdings.where("repeated"))
+        lives, _ = sift(self._lives.rows, repeated, self.key)
+        repeats = attach(repeated.rows, lives, self.key)
         clashing = repeats.where(F.col("first_turn") < F.col("turn"))
         return clashing.select(F.col("turn").alias(self.turn), *self.key)
 

@@ -145,3 +145,13 @@ def test_a_batch_of_arrivals_is_cheap(spark, stocked, tmp_path):
     with little_shuffled(spark):
         load_as_stream(Loader(stocked, "orders"), *files, tmp_path)
     assert_merged(stocked.read("orders"))
+
+
+def test_setting_a_file_aside_is_cheap(spark, stocked, tmp_path):
+    loader = Loader(stocked, "orders", keep_dead_letters=True)
+    files = uploads(spark, ("a.csv", sent_lines()), ("b.csv", [order_line("0")] * 2))
+    with little_shuffled(spark):
+        load_as_stream(loader, *files, tmp_path)
+    assert_merged(loader.read())
+    letters = stocked.read(loader.dead_letter_table).select("status", "offending_lines")
+    assert_same_rows(letters, [("merge_failed", 2)])
