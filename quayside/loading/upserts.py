@@ -130,12 +130,12 @@ def upsert_changed(dataset: Dataset, table: str, batch: Rows, feed: Feed) -> Non
     changed = differs_in(feed.values)
 
     def merge(draft: Draft) -> None:
-        folders = folders_holding(draft, table, batch, feed.key)
-        target = draft.read(table, folders)
+        folders, target, kept = reach_of(draft, table, batch, feed.key)
+        merged = upsert(target, batch, feed.key, changed)
         counts = merge_counts(target, batch, feed.key, changed)
         in_parallel(
             dataset.spark,
-            lambda: draft.rewrite(table, folders, upsert(target, batch, feed.key, changed)),
+            lambda: draft.rewrite(table, folders, merged, kept=kept),
             lambda: draft.append(f"{table}_merge_counts", counts),
         )
 

@@ -9,6 +9,7 @@ import pytest
 
 from quayside.feed import ORDERS
 from quayside.loading.loader import Loader
+from quayside.loading.upserts import upsert_changed
 from quayside.operators import joins
 from quayside.session import in_parallel
 from quayside.sources.inputs import SCHEMAS
@@ -155,3 +156,10 @@ def test_setting_a_file_aside_is_cheap(spark, stocked, tmp_path):
     assert_merged(loader.read())
     letters = stocked.read(loader.dead_letter_table).select("status", "offending_lines")
     assert_same_rows(letters, [("merge_failed", 2)])
+
+
+def test_counting_what_changes_is_cheap(spark, stocked):
+    with little_shuffled(spark):
+        upsert_changed(stocked, "orders", measure(sent_rows(spark)), ORDERS)
+    assert_merged(stocked.read("orders"))
+    assert_same_rows(stocked.read("orders_merge_counts"), [(20, 20, 0)])
