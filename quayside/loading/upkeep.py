@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from quayside.feed import ORDERS, Feed
-from quayside.loading.upserts import folders_holding
+from quayside.loading.upserts import folders_holding, reach_of
 from quayside.operators.audit import newest_copies, repeated_keys, surplus_copies
 from quayside.operators.backlog import Backlog
 from quayside.operators.joins import having, lacking
@@ -111,13 +111,13 @@ class DailyTotals:
         """Upsert one row per order, and adjust the totals by the rows that leave and enter."""
 
         def merge(draft: Draft) -> None:
-            folders = folders_holding(draft, self._orders, batch, ORDERS.key)
-            target = draft.read(self._orders, folders)
+            folders, target, kept = reach_of(draft, self._orders, batch, ORDERS.key)
+            merged = upsert(target, batch, ORDERS.key)
             changes = daily_totals(row_changes(target, batch, ORDERS.key))
             totals = add_totals(draft.read(self._totals), changes, DAILY_GROUP)
             in_parallel(
                 self._dataset.spark,
-                lambda: draft.rewrite(self._orders, folders, upsert(target, batch, ORDERS.key)),
+                lambda: draft.rewrite(self._orders, folders, merged, kept=kept),
                 lambda: draft.replace(self._totals, totals),
             )
 

@@ -9,6 +9,7 @@ import pytest
 
 from quayside.feed import ORDERS
 from quayside.loading.loader import Loader
+from quayside.loading.upkeep import DailyTotals
 from quayside.loading.upserts import upsert_changed
 from quayside.operators import joins
 from quayside.session import in_parallel
@@ -163,3 +164,12 @@ def test_counting_what_changes_is_cheap(spark, stocked):
         upsert_changed(stocked, "orders", measure(sent_rows(spark)), ORDERS)
     assert_merged(stocked.read("orders"))
     assert_same_rows(stocked.read("orders_merge_counts"), [(20, 20, 0)])
+
+
+def test_refreshing_the_totals_is_cheap(spark, stocked):
+    totals = DailyTotals(stocked, "orders")
+    totals.rebuild()
+    with little_shuffled(spark):
+        totals.upsert_orders(measure(sent_rows(spark)))
+    assert_merged(stocked.read("orders"))
+    assert_same_rows(totals.read().select("row_count"), [(STORED_ROWS + 20,)])
