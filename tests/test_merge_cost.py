@@ -173,3 +173,20 @@ def test_refreshing_the_totals_is_cheap(spark, stocked):
         totals.upsert_orders(measure(sent_rows(spark)))
     assert_merged(stocked.read("orders"))
     assert_same_rows(totals.read().select("row_count"), [(STORED_ROWS + 20,)])
+
+
+def test_a_resumed_stream_is_cheap_and_small_files_are_gathered(
+    spark, stocked, tmp_path, monkeypatch
+):
+    def resume(seq):
+        reopened = Dataset.open(spark, stocked.name, stocked.home.path)
+        files = uploads(spark, ("a.csv", sent_lines()), first_seq=seq)
+        load_as_stream(Loader(reopened, "orders"), *files, tmp_path)
+
+    with little_shuffled(spark):
+        resume(1)
+    monkeypatch.setattr(drafts, "MIN_ROWS_PER_FILE", STORED_ROWS)
+    resume(2)
+    assert_merged(stocked.read("orders"))
+    folders = stocked.refresh().folders["orders"]
+    assert stocked.count_files("orders", folders) == len(folders)
