@@ -72,10 +72,12 @@ def upsert_batch(
 ) -> None:
     """Upsert a batch that has one row per key. A table that is absent is created."""
     draft.create_for(table, plain(batch), key)
-    folders = folders_holding(draft, table, batch, key)
-    merged = upsert(draft.read(table, folders), batch, key, when) if folders else plain(batch)
     new_rows = batch.count if isinstance(batch, Measured) else 0
-    draft.rewrite(table, folders, merged, new_rows=new_rows)
+    if draft.folders(table) and (reach := reach_of(draft, table, batch, key)).folders:
+        merged = upsert(reach.rows, batch, key, when)
+        draft.rewrite(table, reach.folders, merged, new_rows=new_rows, kept=reach.kept)
+    else:
+        draft.append(table, plain(batch), new_rows)
 
 
 def insert_new(draft: Draft, table: str, batch: DataFrame, key: Sequence[str]) -> None:

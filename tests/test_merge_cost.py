@@ -10,7 +10,7 @@ import pytest
 from quayside.feed import ORDERS
 from quayside.loading.loader import Loader
 from quayside.loading.upkeep import DailyTotals
-from quayside.loading.upserts import upsert_changed
+from quayside.loading.upserts import upsert_changed, upsert_latest
 from quayside.operators import joins
 from quayside.session import in_parallel
 from quayside.sources.inputs import SCHEMAS
@@ -190,3 +190,10 @@ def test_a_resumed_stream_is_cheap_and_small_files_are_gathered(
     assert_merged(stocked.read("orders"))
     folders = stocked.refresh().folders["orders"]
     assert stocked.count_files("orders", folders) == len(folders)
+
+
+def test_keeping_the_latest_rows_is_cheap(spark, stocked):
+    rows = sent_rows(spark).select(*ORDERS.table_columns).fillna({"quantity": 1})
+    with little_shuffled(spark):
+        stocked.update(lambda draft: upsert_latest(draft, "orders", rows, ORDERS.key, ["quantity"]))
+    assert_merged(stocked.read("orders"))
