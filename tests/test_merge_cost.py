@@ -197,3 +197,11 @@ def test_keeping_the_latest_rows_is_cheap(spark, stocked):
     with little_shuffled(spark):
         stocked.update(lambda draft: upsert_latest(draft, "orders", rows, ORDERS.key, ["quantity"]))
     assert_merged(stocked.read("orders"))
+
+
+def test_a_backlog_of_files_is_cheap(spark, stocked):
+    outdated = [order_line(str(n), "cup") for n in SENT_IDS[::2]]
+    files = uploads(spark, ("a.csv", outdated), ("b.csv", sent_lines()))
+    with little_shuffled(spark):
+        Loader(stocked, "orders").upsert(*files)
+    assert_merged(stocked.read("orders"))
