@@ -15,7 +15,8 @@ ID_BYTES = 4
 MEMORY_BYTES = 48 * 1024 * 1024
 MAX_MEMORY_CHUNKS = 256
 WORDS_AT_ONCE = 256
-_LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+"
+# The dotted capital I is left out: in lower case it ends in a combining mark.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ]+"
 # Latin or Cyrillic letters, then sentence punctuation. Such a word has no combining mark, digit or
 # apostrophe, so lowering it and parting it from its punctuation cannot change its ids.
 _PLAIN_WORD = f"^{_LETTERS}[.,;:!?]*$"

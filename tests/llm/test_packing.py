@@ -39,6 +39,12 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(plain_ids, texts):
     assert list(map(ids_in, encoded)) == list(map(plain_ids, texts))
 
 
+def test_every_latin_and_cyrillic_letter_keeps_its_ids_before_punctuation(plain_ids):
+    texts = [f"{chr(code)}." for code in range(0x41, 0x500)]
+    encoded = queries.word_vocabulary().encode(pa.array([text.encode() for text in texts]))
+    assert list(map(ids_in, encoded)) == list(map(plain_ids, texts))
+
+
 def test_forgetting_words_changes_no_ids(plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 5_000)
     monkeypatch.setattr(tokens, "MAX_MEMORY_CHUNKS", 2)
