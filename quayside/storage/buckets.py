@@ -38,8 +38,8 @@ def folders_for(folders: Sequence[str], keys: DataFrame) -> list[str]:
     counts = {count for _, count in labels.values()}
     if counts <= {1}:
         return list(folders)
-    finest = keys.agg(F.collect_set(_bucket(keys.columns, max(counts))))
-    wanted = {(bucket % count, count) for bucket in finest.first()[0] for count in counts}
+    finest = keys.select(_bucket(keys.columns, max(counts))).distinct().collect()
+    wanted = {(bucket % count, count) for (bucket,) in finest for count in counts}
     return [folder for folder, label in labels.items() if label in wanted]
 
 
