@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 from quayside.feed import ORDERS
+from quayside.loading.folders import FolderLoader
 from quayside.loading.loader import Loader
 from quayside.loading.upkeep import DailyTotals
 from quayside.loading.upserts import upsert_changed, upsert_latest
@@ -19,7 +20,7 @@ from quayside.storage.checkpoints import measure
 from quayside.storage.dataset import Dataset
 from quayside.streaming.loading import start_loading
 from quayside.streaming.orders import FileSummaryService
-from tests.building import frame, order_line, settings, uploads
+from tests.building import HEADER, frame, order_line, settings, uploads
 from tests.comparing import assert_same_rows, rows_of
 
 STORED_ROWS = 4000
@@ -205,3 +206,10 @@ def test_a_backlog_of_files_is_cheap(spark, stocked):
     with little_shuffled(spark):
         Loader(stocked, "orders").upsert(*files)
     assert_merged(stocked.read("orders"))
+
+
+def test_loading_the_changes_of_a_folder_is_cheap(spark, stocked, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *sent_lines()]))
+    with little_shuffled(spark):
+        FolderLoader(Loader(stocked, "orders"), str(tmp_path)).load_changes()
+    assert_merged(stocked.read("orders"))
