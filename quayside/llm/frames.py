@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from quayside.session import ARROW_BATCH_SETTING, recommend
 from quayside.storage.checkpoints import write_inside
 from quayside.storage.folders import OwnFolder, shared_folder
 from quayside.workers import ship_library
@@ -70,6 +71,12 @@ def store(rows: DataFrame) -> DataFrame:
     return write_inside(OwnFolder(shared_folder(rows.sparkSession), "corpus"), rows)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers the library, and have texts sent to them a few MB at a time."""
+    ship_library(spark)
+    recommend(spark, ARROW_BATCH_SETTING)
+
+
 def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, converted a slice at a time."""
     for batch in batches:
@@ -81,7 +88,7 @@ def each_row(
     spark: SparkSession, function: Callable[..., object], result_type: str
 ) -> Callable[..., Column]:
     """A column function that applies ``function`` to every row of Arrow batches."""
-    ship_library(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:

@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.characters import word_points
-from quayside.llm.frames import each_row, python_rows, utf8, with_fields
+from quayside.llm.frames import each_row, prepare_workers, python_rows, utf8, with_fields
 from quayside.llm.ftrl import Ftrl, fit_temperature, softmax
 from quayside.storage.checkpoints import checkpoint
-from quayside.workers import ship_library
 
 UNDETERMINED = "und"
 # These bound the model, which is broadcast. With many languages it gets fewer features.
@@ -105,7 +104,7 @@ def train_language_model(
 
     Repeated rows count each in the document frequencies, but once in the sample.
     """
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     usable = F.col(label_column).isNotNull() & _has_letter(text_column)
     rows = labelled.where(usable).select(
         F.col(label_column).cast("string").alias("label"), utf8(text_column).alias("text")

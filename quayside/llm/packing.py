@@ -16,12 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import annotate, spare_name, store, utf8
+from quayside.llm.frames import annotate, prepare_workers, spare_name, store, utf8
 from quayside.llm.packing_plan import MAX_UNITS, Pattern, plan_patterns
 from quayside.llm.tokens import ID_BYTES, Vocabulary
 from quayside.operators.running import count_up_to, row_count, running
 from quayside.storage.checkpoints import measure
-from quayside.workers import ship_library
 
 TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 _PIECE = pa.schema(
@@ -60,7 +59,7 @@ def cut_pieces(
     Every row is cut, whether its id is null or repeated. Other columns are ignored, and an empty
     table gives no pieces.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def cut(batches):
         for doc_ids, texts in _portions(batches):
@@ -72,6 +71,8 @@ def cut_pieces(
                     part = ids[start * ID_BYTES : end * ID_BYTES]
                     pieces.append((doc_id, start, end - start, tokens, part))
             yield pa.record_batch(list(zip(*pieces)), schema=_PIECE)
+        # The worker outlives the task, and Arrow would hold on to all that it has freed.
+        pa.default_memory_pool().release_unused()
 
     return documents.select(F.col(id_column).cast("long"), utf8(text_column)).mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary"

@@ -7,6 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # No result depends on these settings; they only make the jobs cheaper.
 SETTINGS = {
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes to few folders, so it can keep them open instead of sorting its rows.
     OPEN_FILES_SETTING: "8",
+    # A batch is held several times outside the heap, by the executor and by its Python worker.
+    ARROW_BATCH_SETTING: "4m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a long-running stream shed the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -148,3 +148,16 @@ def test_placing_reads_only_the_length(spark):
 def test_an_empty_table(spark):
     pieces = cut_pieces(documents(spark, []), queries.word_vocabulary())
     assert assemble_sequences(place_pieces(pieces)).isEmpty()
+
+
+def test_long_texts_reach_a_worker_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    texts = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 4000) AS text")
+    # As in a session that was started elsewhere.
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    cut_pieces(texts, queries.word_vocabulary())
+    received = [size for (size,) in rows_of(texts.mapInArrow(sizes, "size long"))]
+    assert sum(received) > 40_000_000
+    assert max(received) < 5_000_000
