@@ -7,6 +7,7 @@ as a table of ``upload_id``, ``line_no`` and ``line_text``, or as real files.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,15 +18,17 @@ from quayside.loading.files import StagedFiles, Text, stage_files
 from quayside.loading.outcomes import dead_letters, log_entries, with_status
 from quayside.loading.upserts import reach_within
 from quayside.operators.audit import repeated_keys
-from quayside.operators.backlog import Backlog
+from quayside.operators.backlog import StoredBacklog
 from quayside.operators.joins import sift
 from quayside.operators.merge import latest_per_key, unmatched, upsert
+from quayside.operators.places import nowhere, with_places
 from quayside.session import in_parallel
 from quayside.sources.csv_lines import is_valid
 from quayside.storage.catalog import FOLDER_COLUMN, checked_name
-from quayside.storage.checkpoints import measure
+from quayside.storage.checkpoints import measure, write_inside
 from quayside.storage.dataset import Dataset
 from quayside.storage.drafts import Draft
+from quayside.storage.folders import OwnFolder, shared_folder
 from quayside.storage.staging import StagingTable
 from quayside.storage.turns import turn_in
 from quayside.storage.versions import StreamBatch
@@ -104,15 +107,19 @@ class Loader:
         key = self._working.key
         near = draft.folders_near(self.table, self._as_stored(files.lines.select(*key)))
         target = self._as_working(draft.read_with_folder(self.table, near))
-        backlog = Backlog(target, files.accepted_rows(), key, "arrival_seq", FOLDER_COLUMN)
-        outcomes = with_status(files.verdicts.rows, backlog.rejected_loads())
-        outcomes = outcomes.join(backlog.inserts(), "arrival_seq", "left")
-        side_tables = {}
-        if self.keep_dead_letters:
-            side_tables[self.dead_letter_table] = dead_letters(files, backlog, text)
-        merged, kept = backlog.merged_parts()
-        shift = draft.counter(self.log_table) if renumber else 0
-        self._write(draft, files, backlog.touched_parts, merged, outcomes, side_tables, kept, shift)
+        target = with_places(target) if near else nowhere(target)
+        loads = replace(files, lines=with_places(files.lines)).accepted_rows()
+        with OwnFolder(shared_folder(self.dataset.spark), "merge") as scratch:
+            keep = partial(write_inside, scratch)
+            backlog = StoredBacklog(target, loads, key, "arrival_seq", FOLDER_COLUMN, keep)
+            outcomes = with_status(files.verdicts.rows, backlog.rejected_loads())
+            outcomes = outcomes.join(backlog.inserts(), "arrival_seq", "left")
+            side_tables = {}
+            if self.keep_dead_letters:
+                side_tables[self.dead_letter_table] = dead_letters(files, backlog, text)
+            folders, (merged, kept) = backlog.touched_parts, backlog.merged_parts()
+            shift = draft.counter(self.log_table) if renumber else 0
+            self._write(draft, files, folders, merged, outcomes, side_tables, kept, shift)
 
     def _update(self, change: Callable[[Draft], None], batch: StreamBatch | None = None) -> None:
         queue = self.dataset.folder / f"turns/{checked_name(self.table)}"

@@ -7,7 +7,7 @@ from quayside.feed import ORDERS, Feed
 from quayside.functions.objects import is_csv
 from quayside.functions.times import load_label
 from quayside.loading.files import StagedFiles, Text, lines_of, stage_files
-from quayside.operators.backlog import Backlog, with_table_rows
+from quayside.operators.backlog import Backlog, StoredBacklog, with_table_rows
 from quayside.operators.joins import attach
 from quayside.storage.checkpoints import checkpoint, measure
 
@@ -41,7 +41,7 @@ def log_entries(outcomes: DataFrame, rows_before: int) -> DataFrame:
     )
 
 
-def dead_letters(files: StagedFiles, backlog: Backlog, text: Text) -> DataFrame:
+def dead_letters(files: StagedFiles, backlog: StoredBacklog, text: Text) -> DataFrame:
     """One row per failed arrival: how many lines are to blame, and the first of them as sent."""
     conflicts = measure(backlog.conflicts()).for_join()
     clashes = (

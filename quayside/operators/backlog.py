@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import sum_where
-from quayside.operators.joins import attach, lacking, sift
+from quayside.operators.joins import attach, lacking, narrowed, sift
 from quayside.operators.merge import retained
+from quayside.operators.places import PLACE, Places
 from quayside.operators.rejections import rejected_turns
 from quayside.operators.running import running, total
-from quayside.storage.checkpoints import Rows, join_side, known_small, measure
+from quayside.session import in_parallel
+from quayside.storage.checkpoints import Keep, Rows, checkpoint, join_side, known_small, measure
 
 # The turn of the rows that were stored before any load.
 STORED = -(2**63)
@@ -89,8 +91,8 @@ class Backlog:
             .where(last.isNull() | (F.col(self.turn) == last))
             .withColumn("_copies", F.coalesce("table_copies", F.lit(1)))
         )
-        columns = self.target.columns
-        rows = unopposed.select(*columns).union(self._copied(winners).select(*columns))
+        columns, copies = self.target.columns, _copied(winners, self.key, self._most_copies)
+        rows = unopposed.select(*columns).union(copies.select(*columns))
         doubtful, kept = sift(self.target, contested, self.key)
         if not known_small(contested, *self.key):
             rows = rows.unionByName(retained(doubtful, contested, self.key))
@@ -128,11 +130,7 @@ class Backlog:
 
     def inserts(self) -> DataFrame:
         """The ``rows_inserted`` of each load that inserts any; cheaper than all its outcomes."""
-        return (
-            self._lives.rows.where(F.col("first_turn") != STORED)
-            .groupBy(F.col("first_turn").alias(self.turn))
-            .agg(F.sum("table_copies").alias("rows_inserted"))
-        )
+        return _inserts(self._lives.rows, self.turn)
 
     def _key_lives(self) -> DataFrame:
         """Per key of the loads that ends up stored: its first and last turn and its row count."""
@@ -147,19 +145,123 @@ class Backlog:
             )
         )
 
-    def _copied(self, rows: DataFrame) -> DataFrame:
-        """Each row ``_copies`` times."""
-        copies = F.col("_copies")
-        if self._most_copies > MAX_COPIES_PER_TASK:
-            share = F.lit(MAX_COPIES_PER_TASK)
-            starts = F.sequence(F.lit(0), copies - 1, share)
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            rows = (
-                rows.withColumn("_start", F.explode(starts))
-                .withColumn("_copies", F.least(copies - F.col("_start"), share))
-                .repartition(tasks, *self.key, "_start")
-            )
-        return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+
+class StoredBacklog:
+    """A ``Backlog`` whose table and loads lie in files and have the ``PLACE`` of each row.
+
+    One aggregation of keys says which row wins and which is overwritten. Both are then picked by
+    place, so no whole row goes through a join. Only keys that end up in several rows, usually few,
+    are looked up by key. ``keep`` stores the aggregate, which has a row for each key of the loads.
+    """
+
+    def __init__(
+        self,
+        target: DataFrame,
+        loads: DataFrame,
+        key: Sequence[str],
+        turn: str,
+        part: str,
+        keep: Keep = checkpoint,
+    ):
+        self.loads, self.key, self.turn = loads, list(key), turn
+        sent = loads.select(*key, F.col(turn).alias("turn"), *PLACE)
+        stored = target.select(*key, F.lit(STORED).alias("turn"), *PLACE)
+        _, within_reach = in_parallel(
+            loads.sparkSession,
+            lambda: self._settle_rejections(sent, stored),
+            lambda: narrowed(stored, sent, key),
+        )
+        accepted = lacking(sent, self._rejected, ["turn"])
+        self._lives = keep(self._key_lives(accepted.union(within_reach)))
+
+        by_place, by_key = self._lives.where("NOT by_key"), self._lives.where("by_key")
+        by_key = by_key.select(*key, "first_turn", "last_turn", "table_copies")
+        self._by_key = measure(by_key, most=F.zeroifnull(F.max("table_copies")))
+        lost = by_place.where(F.col("first_turn") == STORED).select("lost.*")
+        if self._by_key.count:
+            copies = attach(sift(stored, self._by_key, key)[0], self._by_key.for_join(), key)
+            lost = lost.union(copies.where(F.col("last_turn") != STORED).select(*PLACE))
+        self._won, self._lost = in_parallel(
+            loads.sparkSession, lambda: Places(by_place.select("won.*")), lambda: Places(lost)
+        )
+        self.touched_parts: list[str] = []
+        if not self._lost.is_empty():
+            parts = self._lost.split(target)[0].select(part).distinct()
+            self.touched_parts = sorted(name for (name,) in parts.collect())
+        self.target = target.where(F.col(part).isin(self.touched_parts)).drop(part)
+
+    def rejected_loads(self) -> DataFrame:
+        """The turn of each rejected load."""
+        return join_side(self._rejected, "turn").withColumnRenamed("turn", self.turn)
+
+    def merged_parts(self) -> tuple[DataFrame, DataFrame]:
+        """What replaces the ``touched_parts``: new rows, and stored rows that never moved."""
+        columns = self.target.drop(*PLACE).columns
+        rows = self._won.split(self.loads)[0].select(*columns)
+        if self._by_key.count:
+            rows = rows.union(self._winners_by_key().select(*columns))
+        kept = self._lost.split(self.target)[1].select(*columns)
+        if self._lost.is_broadcast():
+            return rows, kept
+        return rows.union(kept), kept.where("false")
+
+    def conflicts(self) -> DataFrame:
+        """The turn and key of each repeat that made a load fail."""
+        holders = lacking(self._claims, self._rejected, ["turn"])
+        first = holders.groupBy(*self.key).agg(F.min("turn").alias("first_turn"))
+        repeats = attach(self._repeats.rows, first, self.key)
+        clashing = repeats.where(F.col("first_turn") < F.col("turn"))
+        return clashing.select(F.col("turn").alias(self.turn), *self.key)
+
+    def inserts(self) -> DataFrame:
+        """The ``rows_inserted`` of each load that inserts any."""
+        return _inserts(self._lives, self.turn)
+
+    def _settle_rejections(self, sent: DataFrame, stored: DataFrame) -> None:
+        copies, holding = F.count("*").alias("copies"), [*self.key, "turn"]
+        self._repeats = measure(sent.groupBy(*holding).agg(copies).where("copies > 1"))
+        self._claims = self._repeats.rows.select(*holding)
+        self._rejected: Rows = sent.select("turn").where("false")
+        if self._repeats.count:
+            rivals, _ = sift(sent.union(stored), self._repeats, self.key)
+            repeated = (F.count("*") > 1) & ~F.col("turn").eqNullSafe(STORED)
+            self._claims = checkpoint(rivals.groupBy(*holding).agg(repeated.alias("repeated")))
+            self._rejected = measure(rejected_turns(self._claims, self.key))
+
+    def _key_lives(self, holders: DataFrame) -> DataFrame:
+        """Per key of the loads: its first and last turn, its row count, and two places."""
+        turn, by_key = F.col("turn"), F.col("by_key")
+        lives = holders.groupBy(*self.key).agg(
+            F.min(turn).alias("first_turn"),
+            F.max(turn).alias("last_turn"),
+            F.bool_or(turn.isNull()).alias("unordered"),
+            F.count_if(turn == STORED).alias("stored_copies"),
+            F.struct(*(F.max_by(name, turn).alias(name) for name in PLACE)).alias("won"),
+            F.struct(
+                *(F.max(F.when(turn == STORED, F.col(name))).alias(name) for name in PLACE)
+            ).alias("lost"),
+        )
+        lives = lives.where((F.col("last_turn") != STORED) | F.col("unordered"))
+        repeats = self._repeats.for_join().withColumnRenamed("turn", "first_turn")
+        return (
+            attach(lives, repeats, [*self.key, "first_turn"], "left")
+            .withColumn("table_copies", F.greatest("stored_copies", "copies", F.lit(1)))
+            .withColumn("by_key", (F.col("table_copies") > 1) | F.col("unordered"))
+            .withColumns({name: F.when(by_key, F.col(name)) for name in [*self.key, "last_turn"]})
+            .drop("unordered", "stored_copies", "copies")
+        )
+
+    def _winners_by_key(self) -> DataFrame:
+        """All rows of a key that one load has to itself; otherwise copies of the last load's."""
+        accepted = attach(self.loads, self.rejected_loads(), [self.turn], "left_anti")
+        claiming, _ = sift(accepted, self._by_key, self.key)
+        unopposed = F.col("first_turn").eqNullSafe(F.col("last_turn"))
+        winners = (
+            attach(claiming, self._by_key.for_join(), self.key)
+            .where(unopposed | (F.col(self.turn) == F.col("last_turn")))
+            .withColumn("_copies", F.when(unopposed, 1).otherwise(F.col("table_copies")))
+        )
+        return _copied(winners, self.key, self._by_key.figures["most"])
 
 
 def with_table_rows(outcomes: DataFrame, turn: str, rows_before: int) -> DataFrame:
@@ -167,3 +269,26 @@ def with_table_rows(outcomes: DataFrame, turn: str, rows_before: int) -> DataFra
     inserted = F.zeroifnull("rows_inserted")
     summed = running(outcomes, [], [turn], before={"table_rows": total(inserted)})
     return summed.withColumn("table_rows", F.col("table_rows") + inserted + rows_before)
+
+
+def _inserts(lives: DataFrame, turn: str) -> DataFrame:
+    return (
+        lives.where(F.col("first_turn") != STORED)
+        .groupBy(F.col("first_turn").alias(turn))
+        .agg(F.sum("table_copies").alias("rows_inserted"))
+    )
+
+
+def _copied(rows: DataFrame, key: Sequence[str], most_copies: int) -> DataFrame:
+    """Each row ``_copies`` times."""
+    copies = F.col("_copies")
+    if most_copies > MAX_COPIES_PER_TASK:
+        share = F.lit(MAX_COPIES_PER_TASK)
+        starts = F.sequence(F.lit(0), copies - 1, share)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = (
+            rows.withColumn("_start", F.explode(starts))
+            .withColumn("_copies", F.least(copies - F.col("_start"), share))
+            .repartition(tasks, *key, "_start")
+        )
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.bloom import KEYS_PER_BLOCK, filter_of_size, screen_rows
-from quayside.storage.checkpoints import Measured, Rows, join_side, known_small
+from quayside.storage.checkpoints import Measured, Rows, join_side, known_small, sized
 
 # Bounds the Bloom filter that ``sift`` broadcasts to 16 MB of bits.
 MAX_FILTER_BLOCKS = 2**18
+# Putting a key into that filter costs about as much as shuffling the keys of this many rows.
+FILTER_COST_ROWS = 2
 # Two values of one of these types are equal only if their hashes are.
 HASHED_TYPES = {"string", "binary", "int", "bigint", "date", "timestamp"}
 
@@ -66,6 +68,18 @@ def sift(rows: DataFrame, others: Measured, key: Sequence[str]) -> tuple[DataFra
     return screened.where("_passes").drop("_passes"), screened.where("NOT _passes").drop("_passes")
 
 
+def narrowed(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first part of ``sift``, or all rows if a filter would cost more than it saves.
+
+    Both sides are read more than once, so they should come straight from files.
+    """
+    keys = sized(others.select(*key))
+    has_room = keys.count <= MAX_FILTER_BLOCKS * KEYS_PER_BLOCK
+    if keys.fits() or (has_room and keys.count * FILTER_COST_ROWS <= rows.count()):
+        return sift(rows, keys, key)[0]
+    return rows
+
+
 def _keys(rows: Rows, key: Sequence[str]) -> DataFrame:
     keys = join_side(rows, *key)
     # Repeats do no harm in a broadcast, so small keys need no shuffle at all.

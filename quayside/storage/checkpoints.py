@@ -86,13 +86,25 @@ def write_inside(folder: OwnFolder, rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, keep: Keep = checkpoint, **figures: Column) -> Measured:
     """Keep the rows, taking their count, size and further aggregates in the same pass."""
+    observation = Observation()
+    stored = keep(rows.observe(observation, *_aggregates(rows, figures)))
+    return _measured(stored, observation.get)
+
+
+def sized(rows: DataFrame) -> Measured:
+    """Like ``measure`` for rows that are cheap to read again, which are therefore not kept."""
+    return _measured(rows, rows.agg(*_aggregates(rows, {})).first().asDict())
+
+
+def _aggregates(rows: DataFrame, figures: dict[str, Column]) -> list[Column]:
     sums = (f"sum({_bytes_sql(f'`{field.name}`', field.dataType)})" for field in rows.schema)
     aggregates = {"_count": F.count("*"), "_sizes": F.expr(f"array({', '.join(sums)})"), **figures}
-    observation = Observation()
-    stored = keep(rows.observe(observation, *(c.alias(n) for n, c in aggregates.items())))
-    found = observation.get
+    return [column.alias(name) for name, column in aggregates.items()]
+
+
+def _measured(rows: DataFrame, found: dict[str, Any]) -> Measured:
     sizes = {name: size or 0 for name, size in zip(rows.columns, found.pop("_sizes"))}
-    return Measured(stored, found.pop("_count"), sizes, found)
+    return Measured(rows, found.pop("_count"), sizes, found)
 
 
 def _bytes_sql(column: str, data_type: DataType) -> str:

@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 
-from quayside.operators.backlog import Backlog
+from quayside.operators import places
+from quayside.operators.backlog import Backlog, StoredBacklog
 from quayside.operators.timeline import audit_timeline
 from tests.building import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
 ROW = "id string, loaded_at bigint, source_file string"
 
@@ -96,3 +97,41 @@ def test_copies_of_a_key_in_several_parts_of_the_table_all_count(spark):
     backlog = Backlog(target, loads, ["id"], part="part")
     assert backlog.touched_parts == ["p1", "p2"]
     assert_same_rows(backlog.merged_table(), [("a", 1, "g"), ("a", 1, "g"), ("b", 0, "f")])
+
+
+def in_files(rows, folder):
+    rows.repartition(3).write.parquet(str(folder))
+    return places.with_places(rows.sparkSession.read.parquet(str(folder)))
+
+
+def check_in_files(spark, folder, table, loads):
+    plain = backlog_of(spark, table, loads)
+    target = in_files(plain.target.selectExpr("*", "id AS part"), folder / "table")
+    sent = in_files(plain.loads, folder / "loads")
+    backlog = StoredBacklog(target, sent, ["id"], "load_seq", "part")
+    rows, kept = backlog.merged_parts()
+    untouched = target.where(~target["part"].isin(backlog.touched_parts)).select(rows.columns)
+    assert_same_rows(rows.union(kept).union(untouched), rows_of(plain.merged_table()))
+    assert_same_rows(backlog.rejected_loads(), rows_of(plain.rejected_loads()))
+    assert_same_rows(backlog.inserts(), rows_of(plain.inserts()))
+    assert_same_rows(backlog.conflicts(), rows_of(plain.conflicts()))
+
+
+@pytest.mark.parametrize("keys", [6, 90])
+def test_picking_rows_by_place_gives_the_same_merge(spark, tmp_path, keys):
+    table, loads = random_case(seed=keys, keys=keys)
+    table += [("twice", 0, "f"), ("twice", 1, "f"), ("once", 0, "f")]
+    loads |= {100: [("twice", 2, "g"), ("once", 2, "g")], None: [("unnumbered", 3, "h")]}
+    check_in_files(spark, tmp_path, table, loads)
+
+
+def test_places_too_many_to_broadcast(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(places, "MAX_BROADCAST_BLOCKS", 0)
+    check_in_files(spark, tmp_path, *random_case(seed=1, keys=40))
+
+
+def test_places_across_words_blocks_and_files(spark, tmp_path):
+    rows = in_files(spark.range(30_000), tmp_path / "rows")
+    chosen, others = places.Places(rows.where("id % 7 = 0").select(*places.PLACE)).split(rows)
+    assert_same_rows(chosen.select("id"), [(n,) for n in range(0, 30_000, 7)])
+    assert_same_rows(others.select("id"), [(n,) for n in range(30_000) if n % 7])

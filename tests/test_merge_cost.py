@@ -213,3 +213,23 @@ def test_loading_the_changes_of_a_folder_is_cheap(spark, stocked, tmp_path):
     with little_shuffled(spark):
         FolderLoader(Loader(stocked, "orders"), str(tmp_path)).load_changes()
     assert_merged(stocked.read("orders"))
+
+
+def wide_lines(wide_orders):
+    return [order_line(*row) for row in rows_of(wide_orders.select("order_id", "product_name"))]
+
+
+@pytest.fixture
+def corrected_folder(wide_orders, tmp_path, monkeypatch, no_keys_are_broadcast):
+    """Wide rows, then short ones for all their keys. Lists of files are broadcast, keys are not."""
+    monkeypatch.setattr(checkpoints, "BROADCAST_LIMIT_BYTES", 1024)
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *wide_lines(wide_orders)]))
+    corrected = [order_line(str(n)) for n in range(STORED_ROWS)]
+    (tmp_path / "b.csv").write_text("\n".join([HEADER, *corrected]))
+    return str(tmp_path)
+
+
+def test_rows_that_a_later_file_overwrites_are_not_shuffled(spark, stocked, corrected_folder):
+    with little_shuffled(spark):
+        FolderLoader(Loader(stocked, "orders"), corrected_folder).load_changes()
+    assert_same_rows(stocked.read("orders").groupBy("product_name").count(), [("mug", STORED_ROWS)])
