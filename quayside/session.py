@@ -13,8 +13,9 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task writes to few folders, so it can keep them open instead of sorting its rows.
-    OPEN_FILES_SETTING: "8",
+    # A task writes to few folders, so it can keep them open instead of sorting its rows. One that
+    # copies stored rows reads up to 32 files, which may each belong to another folder.
+    OPEN_FILES_SETTING: "33",
     # A batch is held several times outside the heap, by the executor and by its Python worker.
     ARROW_BATCH_SETTING: "4m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

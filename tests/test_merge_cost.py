@@ -13,7 +13,7 @@ from quayside.loading.loader import Loader
 from quayside.loading.upkeep import DailyTotals
 from quayside.loading.upserts import upsert_changed, upsert_latest
 from quayside.operators import joins
-from quayside.session import in_parallel
+from quayside.session import OPEN_FILES_SETTING, in_parallel
 from quayside.sources.inputs import SCHEMAS
 from quayside.storage import checkpoints, drafts, turns
 from quayside.storage.checkpoints import measure
@@ -233,3 +233,10 @@ def test_rows_that_a_later_file_overwrites_are_not_shuffled(spark, stocked, corr
     with little_shuffled(spark):
         FolderLoader(Loader(stocked, "orders"), corrected_folder).load_changes()
     assert_same_rows(stocked.read("orders").groupBy("product_name").count(), [("mug", STORED_ROWS)])
+
+
+def test_a_task_that_copies_all_buckets_has_a_file_open_for_each(spark, stocked):
+    # As in a session that was started elsewhere. Spark sorts once a task reaches the limit.
+    spark.conf.unset(OPEN_FILES_SETTING)
+    reopened = Dataset.open(spark, stocked.name, stocked.home.path)
+    assert int(spark.conf.get(OPEN_FILES_SETTING)) > len(reopened.refresh().folders["orders"])
