@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.feed import ORDERS, Feed
+from quayside.feed import ORDERS, STAMPS, Feed
 from quayside.operators.arrivals import csv_arrivals, with_source_file
-from quayside.operators.joins import attach
+from quayside.operators.joins import attach, sift
 from quayside.operators.validation import tally_faults, with_verdicts
 from quayside.sources.csv_lines import check_lines, is_valid
 from quayside.sources.text_files import TextFiles
-from quayside.storage.checkpoints import Keep, Measured, measure
+from quayside.storage.checkpoints import Keep, Measured, measure, sized
 
 # Where the text of the uploads is: in a table of lines, or in real files.
 Text = DataFrame | TextFiles
@@ -51,6 +51,8 @@ def stamp_lines(arrivals: DataFrame, text: Text, feed: Feed = ORDERS) -> DataFra
     Only invalid lines keep their ``line_text``.
     """
     stamps = csv_arrivals(arrivals).withColumn("loaded_at", F.col("arrived_at"))
+    if not isinstance(text, TextFiles):
+        stamps, text = _ready_to_join(stamps.select("upload_id", "arrival_seq", *STAMPS), text)
     return check_lines(lines_of(stamps, text), feed).select(
         "arrival_seq",
         "line_no",
@@ -82,3 +84,11 @@ def lines_near(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     """
     low, high = arrivals.agg(F.min("upload_id"), F.max("upload_id")).first()
     return lines.where(F.col("upload_id").between(F.lit(low), F.lit(high)))
+
+
+def _ready_to_join(arrivals: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Arrivals that fit are broadcast. Otherwise at most their own lines are shuffled."""
+    measured = sized(arrivals)
+    if measured.fits():
+        return measured.for_join(), lines
+    return arrivals, sift(lines, measured, ["upload_id"])[0]

@@ -240,3 +240,11 @@ def test_a_task_that_copies_all_buckets_has_a_file_open_for_each(spark, stocked)
     spark.conf.unset(OPEN_FILES_SETTING)
     reopened = Dataset.open(spark, stocked.name, stocked.home.path)
     assert int(spark.conf.get(OPEN_FILES_SETTING)) > len(reopened.refresh().folders["orders"])
+
+
+def test_a_batch_shuffles_no_lines_of_other_uploads(spark, stocked, wide_orders, tmp_path):
+    files = ("a.csv", []), ("earlier.csv", wide_lines(wide_orders)), ("b.csv", sent_lines())
+    arrivals, lines = uploads(spark, *files)
+    with little_shuffled(spark):
+        load_as_stream(Loader(stocked, "orders"), arrivals.where("upload_id <> 2"), lines, tmp_path)
+    assert_merged(stocked.read("orders"))
