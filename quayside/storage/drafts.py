@@ -27,6 +27,8 @@ MIN_ROWS_PER_FILE = 25_000
 SPLIT_COLUMN = "part-of-table"
 # A write counts once a version lists it, so it needs no marker file of its own.
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# About as fast as Spark's default, and the files, which merges write anew, are much smaller.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class Draft:
@@ -175,6 +177,7 @@ class Draft:
         self._written.append(output)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(split_by)
+        writer = writer.options(**COMPRESSION)
         _, replaced_rows = in_parallel(
             self._dataset.spark,
             lambda: writer.option(SUCCESS_MARKER_OPTION, False).parquet(output.path),

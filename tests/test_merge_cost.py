@@ -248,3 +248,16 @@ def test_a_batch_shuffles_no_lines_of_other_uploads(spark, stocked, wide_orders,
     with little_shuffled(spark):
         load_as_stream(Loader(stocked, "orders"), arrivals.where("upload_id <> 2"), lines, tmp_path)
     assert_merged(stocked.read("orders"))
+
+
+def stored_bytes(rows):
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return sum(size for _, size in rows_of(files))
+
+
+def test_a_resumed_stream_writes_a_compact_table(spark, stocked, tmp_path):
+    reopened = Dataset.open(spark, stocked.name, stocked.home.path)
+    load_as_stream(Loader(reopened, "orders"), *uploads(spark, ("a.csv", sent_lines())), tmp_path)
+    orders = reopened.entry("orders").read_folders(reopened.refresh().folders["orders"])
+    # A hexadecimal digit needs half a byte.
+    assert stored_bytes(orders) < 0.6 * STORED_ROWS * ROW_BYTES
