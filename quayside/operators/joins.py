@@ -73,9 +73,11 @@ def narrowed(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
 
     Both sides are read more than once, so they should come straight from files.
     """
+    if not (count := rows.count()):
+        return rows
     keys = sized(others.select(*key))
     has_room = keys.count <= MAX_FILTER_BLOCKS * KEYS_PER_BLOCK
-    if keys.fits() or (has_room and keys.count * FILTER_COST_ROWS <= rows.count()):
+    if keys.fits() or (has_room and keys.count * FILTER_COST_ROWS <= count):
         return sift(rows, keys, key)[0]
     return rows
 

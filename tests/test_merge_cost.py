@@ -261,3 +261,9 @@ def test_a_resumed_stream_writes_a_compact_table(spark, stocked, tmp_path):
     orders = reopened.entry("orders").read_folders(reopened.refresh().folders["orders"])
     # A hexadecimal digit needs half a byte.
     assert stored_bytes(orders) < 0.6 * STORED_ROWS * ROW_BYTES
+
+
+def test_a_first_load_shuffles_only_the_rows_that_stay(spark, dataset, corrected_folder):
+    with little_shuffled(spark):
+        FolderLoader(Loader(dataset, "orders"), corrected_folder).load()
+    assert_same_rows(dataset.read("orders").groupBy("product_name").count(), [("mug", STORED_ROWS)])
