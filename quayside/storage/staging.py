@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from quayside.storage.dataset import Dataset
+from quayside.storage.drafts import COMPRESSION
 from quayside.storage.folders import OwnFolder
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,8 @@ class StagingTable:
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table's contents and return them as read back by name."""
         _undropped.add(self)
-        rows.write.saveAsTable(self.name, "parquet", "overwrite", path=self.folder.path)
+        writer = rows.write.options(**COMPRESSION)
+        writer.saveAsTable(self.name, "parquet", "overwrite", path=self.folder.path)
         return self._spark.table(self.name)
 
     def exists(self) -> bool:

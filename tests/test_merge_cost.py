@@ -267,3 +267,9 @@ def test_a_first_load_shuffles_only_the_rows_that_stay(spark, dataset, corrected
     with little_shuffled(spark):
         FolderLoader(Loader(dataset, "orders"), corrected_folder).load()
     assert_same_rows(dataset.read("orders").groupBy("product_name").count(), [("mug", STORED_ROWS)])
+
+
+def test_staged_lines_are_compact(spark, dataset, wide_orders):
+    files = uploads(spark, ("a.csv", wide_lines(wide_orders)))
+    with Loader(dataset, "orders").staged(*files) as staged:
+        assert stored_bytes(staged.lines) < 0.6 * STORED_ROWS * ROW_BYTES
