@@ -108,10 +108,11 @@ class Loader:
         near = draft.folders_near(self.table, self._as_stored(files.lines.select(*key)))
         target = self._as_working(draft.read_with_folder(self.table, near))
         target = with_places(target) if near else nowhere(target)
+        size = draft.row_count(self.table) if near == draft.folders(self.table) else None
         loads = replace(files, lines=with_places(files.lines)).accepted_rows()
         with OwnFolder(shared_folder(self.dataset.spark), "merge") as scratch:
             keep = partial(write_inside, scratch)
-            backlog = StoredBacklog(target, loads, key, "arrival_seq", FOLDER_COLUMN, keep)
+            backlog = StoredBacklog(target, loads, key, "arrival_seq", FOLDER_COLUMN, keep, size)
             outcomes = with_status(files.verdicts.rows, backlog.rejected_loads())
             outcomes = outcomes.join(backlog.inserts(), "arrival_seq", "left")
             side_tables = {}

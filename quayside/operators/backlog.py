@@ -151,7 +151,9 @@ class StoredBacklog:
 
     One aggregation of keys says which row wins and which is overwritten. Both are then picked by
     place, so no whole row goes through a join. Only keys that end up in several rows, usually few,
-    are looked up by key. ``keep`` stores the aggregate, which has a row for each key of the loads.
+    are looked up by key. ``keep`` stores the aggregate, which has a row for each key of the loads,
+    and the table's keys that the loads may match, which then stand in for it until it is rewritten.
+    ``target_rows`` is the size of ``target``, if that is known.
     """
 
     def __init__(
@@ -162,17 +164,20 @@ class StoredBacklog:
         turn: str,
         part: str,
         keep: Keep = checkpoint,
+        target_rows: int | None = None,
     ):
         self.loads, self.key, self.turn = loads, list(key), turn
         sent = loads.select(*key, F.col(turn).alias("turn"), *PLACE)
-        stored = target.select(*key, F.lit(STORED).alias("turn"), *PLACE)
-        _, within_reach = in_parallel(
+        holdings = sent.groupBy(*key, "turn").agg(F.count("*").alias("copies"))
+        self._repeats, within_reach = in_parallel(
             loads.sparkSession,
-            lambda: self._settle_rejections(sent, stored),
-            lambda: narrowed(stored, sent, key),
+            lambda: measure(holdings.where("copies > 1")),
+            lambda: narrowed(target.select(*key, *PLACE, part), sent, key, keep, target_rows),
         )
+        stored = within_reach.select(*key, F.lit(STORED).alias("turn"), *PLACE)
+        self._settle_rejections(sent, stored)
         accepted = lacking(sent, self._rejected, ["turn"])
-        self._lives = keep(self._key_lives(accepted.union(within_reach)))
+        self._lives = keep(self._key_lives(accepted.union(stored)))
 
         by_place, by_key = self._lives.where("NOT by_key"), self._lives.where("by_key")
         by_key = by_key.select(*key, "first_turn", "last_turn", "table_copies")
@@ -186,7 +191,7 @@ class StoredBacklog:
         )
         self.touched_parts: list[str] = []
         if not self._lost.is_empty():
-            parts = self._lost.split(target)[0].select(part).distinct()
+            parts = self._lost.split(within_reach)[0].select(part).distinct()
             self.touched_parts = sorted(name for (name,) in parts.collect())
         self.target = target.where(F.col(part).isin(self.touched_parts)).drop(part)
 
@@ -218,8 +223,7 @@ class StoredBacklog:
         return _inserts(self._lives, self.turn)
 
     def _settle_rejections(self, sent: DataFrame, stored: DataFrame) -> None:
-        copies, holding = F.count("*").alias("copies"), [*self.key, "turn"]
-        self._repeats = measure(sent.groupBy(*holding).agg(copies).where("copies > 1"))
+        holding = [*self.key, "turn"]
         self._claims = self._repeats.rows.select(*holding)
         self._rejected: Rows = sent.select("turn").where("false")
         if self._repeats.count:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.bloom import KEYS_PER_BLOCK, filter_of_size, screen_rows
-from quayside.storage.checkpoints import Measured, Rows, join_side, known_small, sized
+from quayside.storage.checkpoints import Keep, Measured, Rows, join_side, known_small, sized
 
 # Bounds the Bloom filter that ``sift`` broadcasts to 16 MB of bits.
 MAX_FILTER_BLOCKS = 2**18
@@ -68,17 +68,21 @@ def sift(rows: DataFrame, others: Measured, key: Sequence[str]) -> tuple[DataFra
     return screened.where("_passes").drop("_passes"), screened.where("NOT _passes").drop("_passes")
 
 
-def narrowed(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+def narrowed(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], keep: Keep, count: int | None = None
+) -> DataFrame:
     """The first part of ``sift``, or all rows if a filter would cost more than it saves.
 
-    Both sides are read more than once, so they should come straight from files.
+    That part is stored by ``keep``, so using it again reads neither side. Both sides should come
+    straight from files. The rows are counted first, unless their ``count`` is given.
     """
-    if not (count := rows.count()):
+    count = rows.count() if count is None else count
+    if not count:
         return rows
     keys = sized(others.select(*key))
     has_room = keys.count <= MAX_FILTER_BLOCKS * KEYS_PER_BLOCK
     if keys.fits() or (has_room and keys.count * FILTER_COST_ROWS <= count):
-        return sift(rows, keys, key)[0]
+        return keep(sift(rows, keys, key)[0])
     return rows
 
 
