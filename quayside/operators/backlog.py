stream_landing_folder: pick a merge's winning rows in one scan

Symptom: A single key with several rows made each batch read all its staged lines twice, in all table columns, to write the table.
Evidence: The write was a union of two scans of the staging table, one picking rows by place and one by key. On the small input the query read 4,794,458 rows in 72 file scans and 259 stages.
Fix: Mark the winning places and look up the repeated keys in the same scan. Where that lookup or the copying needs a shuffle, it keeps its own scan, so that no further row is shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5392 -> 3654 s, shuffle 4.12 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.99 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 19768 -> 14652 s, shuffle 48.40 -> 48.37 GB, spill 0.66 -> 0.47 GB, read 29.73 -> 28.07 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 840 -> 840 MB; with hot keys, at 1 GB of input CPU 4098 -> 2765 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.93 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -8,7 +8,7 @@ aggregates, and the table is rewritten once however many loads there are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import sum_where
@@ -202,9 +202,7 @@ class StoredBacklog:
     def merged_parts(self) -> tuple[DataFrame, DataFrame]:
         """What replaces the ``touched_parts``: new rows, and stored rows that never moved."""
         columns = self.target.drop(*PLACE).columns
-        rows = self._won.split(self.loads)[0].select(*columns)
-        if self._by_key.count:
-            rows = rows.union(self._winners_by_key().select(*columns))
+        rows = self._winners().select(*columns)
         kept = self._lost.split(self.target)[1].select(*columns)
         if self._lost.is_broadcast():
             return rows, kept
@@ -255,17 +253,34 @@ class StoredBacklog:
             .drop("unordered", "stored_copies", "copies")
         )
 
-    def _winners_by_key(self) -> DataFrame:
-        """All rows of a key that one load has to itself; otherwise copies of the last load's."""
+    def _winners(self) -> DataFrame:
+        """The rows of the loads that end up in the table.
+
+        One scan picks them both by place and by key. If the latter takes a shuffle, it gets a scan
+        of its own, so that the other rows stay out of that.
+        """
+        by_place, _ = self._won.split(self.loads)
+        if not self._by_key.count:
+            return by_place
         accepted = attach(self.loads, self.rejected_loads(), [self.turn], "left_anti")
+        if self._by_key.fits() and self._by_key.figures["most"] <= MAX_COPIES_PER_TASK:
+            return self._winners_by_key(self._won.mark(accepted, "_won"), also=F.col("_won"))
         claiming, _ = sift(accepted, self._by_key, self.key)
+        return by_place.union(self._winners_by_key(claiming, also=F.lit(False)))
+
+    def _winners_by_key(self, rows: DataFrame, also: Column) -> DataFrame:
+        """All rows of a key that one load has to itself; otherwise copies of the last load's.
+
+        Rows of the keys that are not looked up pass where ``also`` holds.
+        """
         unopposed = F.col("first_turn").eqNullSafe(F.col("last_turn"))
+        wins = unopposed | (F.col(self.turn) == F.col("last_turn"))
         winners = (
-            attach(claiming, self._by_key.for_join(), self.key)
-            .where(unopposed | (F.col(self.turn) == F.col("last_turn")))
+            attach(rows, self._by_key.for_join(), self.key, "left")
+            .where(F.when(F.col("table_copies").isNull(), also).otherwise(wins))
             .withColumn("_copies", F.when(unopposed, 1).otherwise(F.col("table_copies")))
         )
-        return _copied(winners, self.key, self._by_key.figures["most"])
+        return _copied(winners, self.key, self._by_key.figures["most"]).select(self.loads.columns)
 
 
 def with_table_rows(outcomes: DataFrame, turn: str, rows_before: int) -> DataFrame:

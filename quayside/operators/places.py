@@ -52,12 +52,17 @@ class Places:
         """Whether ``split`` leaves each row in the task that read it."""
         return self._blocks.count <= MAX_BROADCAST_BLOCKS
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose place is in the set, and the others."""
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``: whether the row's place is in the set."""
         blocks = F.broadcast(self._blocks.rows) if self.is_broadcast() else self._blocks.rows
         probed = rows.withColumn("_block", _block()).join(blocks, [FILE, "_block"], "left")
         inside = F.zeroifnull(F.get("_words", _word())).bitwiseAND(_bit()) != 0
-        return probed.where(inside).select(rows.columns), probed.where(~inside).select(rows.columns)
+        return probed.select(*rows.columns, inside.alias(name))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose place is in the set, and the others."""
+        marked, inside = self.mark(rows, "_inside"), F.col("_inside")
+        return marked.where(inside).select(rows.columns), marked.where(~inside).select(rows.columns)
 
 
 def _block() -> Column:

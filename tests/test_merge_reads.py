@@ -73,3 +73,30 @@ def test_null_and_repeated_keys_are_found_in_every_part(spark, tmp_path, any_num
     rows, kept = backlog.merged_parts()
     assert_same_rows(rows, [(None, "new"), (None, "new"), ("", None)])
     assert_same_rows(kept, [("b", None)])
+
+
+@pytest.mark.parametrize(
+    "limit, scans",
+    [
+        (None, 1),
+        ("quayside.storage.checkpoints.BROADCAST_LIMIT_BYTES", 2),
+        ("quayside.operators.backlog.MAX_COPIES_PER_TASK", 2),
+    ],
+)
+def test_one_scan_picks_all_winners_unless_some_need_a_shuffle(
+    spark, tmp_path, monkeypatch, limit, scans
+):
+    if limit:
+        monkeypatch.setattr(limit, 1)
+    stored = [("a", "old", "p"), ("a", "old", "p"), ("b", "old", "p")]
+    outdated = [(1, "a", "early"), (1, "b", "early"), (None, "b", "no turn")]
+    winning = [(2, "a", None), (2, "b", "x"), (2, None, "x"), (2, None, "y"), (None, "", "z")]
+    rejected = [(3, "a", "late"), (3, "a", "late"), (3, "c", "late")]
+    sent = outdated + winning + rejected
+    target = in_files(spark, stored, "id string, text string, part string", tmp_path / "t")
+    loads = in_files(spark, sent, "seq bigint, id string, text string", tmp_path / "l")
+
+    rows, _ = StoredBacklog(target, loads, ["id"], "seq", "part").merged_parts()
+
+    assert_same_rows(rows, [("a", None), *(row[1:] for row in winning)])
+    assert rows_read(spark, lambda: rows.write.parquet(str(tmp_path / "w"))) == scans * len(sent)
