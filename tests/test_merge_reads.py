@@ -10,7 +10,7 @@ from quayside.loading.loader import Loader
 from quayside.operators.backlog import StoredBacklog
 from quayside.operators.places import with_places
 from quayside.storage import checkpoints
-from tests.building import HEADER, frame, order_line
+from tests.building import HEADER, at, frame, order_line
 from tests.comparing import assert_same_rows
 
 STORED_ROWS = 5000
@@ -100,3 +100,26 @@ def test_one_scan_picks_all_winners_unless_some_need_a_shuffle(
 
     assert_same_rows(rows, [("a", None), *(row[1:] for row in winning)])
     assert rows_read(spark, lambda: rows.write.parquet(str(tmp_path / "w"))) == scans * len(sent)
+
+
+def test_notices_for_one_file_and_an_absent_one_share_two_reads_of_the_table(
+    spark, dataset, tmp_path
+):
+    stored = [(str(n), "cup") for n in range(STORED_ROWS)]
+    orders = frame(spark, stored, "target_orders")
+    dataset.create_table("orders", ORDERS.table_schema, orders, ORDERS.key)
+    sent = [str(n) for n in range(100)]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *map(order_line, sent)]))
+    (tmp_path / "empty.csv").touch()
+    named = [(1, "a.csv"), (2, "absent.csv"), (3, "empty.csv"), (4, "a.csv")]
+    schema = "notice_id bigint, object_name string, published_at timestamp"
+    notices = frame(spark, [(*notice, at(0)) for notice in named], schema)
+    loader = Loader(dataset, "orders")
+
+    read = rows_read(spark, lambda: FolderLoader(loader, str(tmp_path)).load_notified(notices))
+
+    assert STORED_ROWS < read < 3 * STORED_ROWS
+    merged = [(key, "mug" if key in sent else name) for key, name in stored]
+    assert_same_rows(loader.read().select("order_id", "product_name"), merged)
+    outcomes = [("loaded", 100), ("load_failed", None), ("loaded", 0), ("loaded", 100)]
+    assert_same_rows(loader.read_log().select("status", "rows_loaded"), outcomes)
